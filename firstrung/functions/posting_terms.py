@@ -25,6 +25,9 @@ FULL_WINDOW_DAYS = 30
 # A rate over one posting says nothing about a company or a place.
 MIN_GROUP_POSTINGS = 2
 
+# The beginnings of words by which a company's name gives it away as a staffing agency.
+AGENCY_WORDS = ("placement", "recruit", "staffing", "talent")
+
 
 def seniority_of(level: ColumnOrName) -> Column:
     """The seniority class of a raw experience label; 'Unknown' for blanks and misspellings."""
@@ -60,6 +63,12 @@ def is_ghost() -> Column:
     return F.col("applicant_count") >= GHOST_APPLICANTS
 
 
+def is_agency() -> Column:
+    """Whether a company's name suggests that it hires for others; false for a null name."""
+    pattern = rf"(?i)\b(?:{'|'.join(AGENCY_WORDS)})"
+    return F.col("company_name").rlike(pattern).eqNullSafe(True)
+
+
 def is_reportable(postings: ColumnOrName) -> Column:
     """Whether a group with this many postings is large enough to report on."""
     return as_column(postings) >= MIN_GROUP_POSTINGS
