@@ -1,11 +1,14 @@
 """Arithmetic that neither overflows nor raises, and that rounds from exact values."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import ColumnOrName, as_column
 
 _BIGINT_LIMIT = 2.0**63
+_ALMOST_HALF = math.nextafter(0.5, 0)
 # Spark keeps six decimals of a wide decimal quotient, and rounding needs one to spare.
 _MAX_DECIMALS = 5
 
@@ -13,13 +16,12 @@ _MAX_DECIMALS = 5
 def whole_number(value: ColumnOrName) -> Column:
     """Round a double to a bigint, halves away from zero; null if no bigint can hold it.
 
-    Twice the fraction truncates to 1 or -1 exactly when it reaches a half. That avoids the detour
-    through decimal text that `round` takes for every double.
+    Moving away from zero by the last double below a half and then truncating is exact for every
+    double. It avoids the detour through decimal text that `round` takes.
     """
     value = as_column(value)
-    truncated = value.try_cast("bigint")
-    carry = ((value - truncated) * 2).try_cast("bigint")
-    return F.when((value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT), truncated + carry)
+    rounded = (value + F.signum(value) * _ALMOST_HALF).cast("bigint")
+    return F.when((value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT), rounded)
 
 
 def exact_sum(value: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import sql_string, string_array, with_column_once
+from firstrung.functions.text import or_blank
 
 INCLUDE = "include"
 EXCLUDE = "exclude"
@@ -29,8 +30,12 @@ class Keyword(NamedTuple):
 
 
 def with_lowered_title(rows: DataFrame) -> DataFrame:
-    """Add the lower-cased `title` that the expressions of a `TitleRule` read."""
-    return with_column_once(rows, LOWERED_TITLE, F.lower("title"))
+    """Add the lower-cased `title` that the expressions of a `TitleRule` read; '' for null.
+
+    Without null checks the code generated for the rule is half as long, and so stays within the
+    8,000 bytes beyond which the JVM would interpret it instead of compiling it.
+    """
+    return with_column_once(rows, LOWERED_TITLE, F.lower(or_blank("title")))
 
 
 @dataclass(frozen=True)
@@ -40,10 +45,8 @@ class TitleRule:
     keywords: tuple[Keyword, ...]
 
     def is_tech(self) -> Column:
-        """Whether the title is tech; false for a null title."""
-        return F.expr(
-            f"coalesce({self._matches(INCLUDE)} AND NOT {self._matches(EXCLUDE)}, false)"
-        )
+        """Whether the title is tech; never null."""
+        return F.expr(f"{self._matches(INCLUDE)} AND NOT {self._matches(EXCLUDE)}")
 
     def verdict(self) -> Column:
         """'no_match' without an include keyword, 'excluded' if vetoed, otherwise 'tech'."""

@@ -95,17 +95,16 @@ def approx_frequent_unmatched_titles(spark: SparkSession, source_dir: str) -> Da
         .withColumn("lane", _merge_lane())
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Without a key, an empty partition would yield an untyped sketch, which Spark cannot send.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("rows").alias("total_rows"),
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         )
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", at_most)
-    return (
-        summary.where(F.col("total_rows") > 0)
-        .select(F.inline(leaders).alias("title_key", "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= F.col("total_rows") * FREQUENT_SHARE)
-    )
+    titles = summary.select(F.inline(leaders).alias("title_key", "estimated_rows"), "total_rows")
+    return titles.where(F.col("estimated_rows") >= F.col("total_rows") * FREQUENT_SHARE)
 
 
 def _united_sketch() -> Column:
