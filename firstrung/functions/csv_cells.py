@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.columns import ColumnOrName, as_column
 
-QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{QUOTED_CONTENT}"|[^",\r\n]*+)'
+_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED_CONTENT}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 # A comma and the cell behind it; group 1 is the cell without its outer quotes.
-_NEXT_CELL = rf',"?+((?<="){QUOTED_CONTENT}|[^,]*+)"?+'
+_NEXT_CELL = rf',"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?+'
+# A quote opens a cell only at the cell's start, so that a stray one spoils only its own record.
+_UNCLOSED = rf'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'
 
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -51,6 +53,11 @@ def is_bad_number(cell: Column, data_type: str) -> Column:
     return cell.isNotNull() & (cell != "") & ~is_plain
 
 
+def ends_inside_quotes(line: ColumnOrName) -> Column:
+    """Whether a record's first line leaves a quoted cell open, so that the record goes on."""
+    return as_column(line).rlike(_UNCLOSED)
+
+
 def has_line_break(record: ColumnOrName) -> Column:
     """Whether a record holds a CR or an LF, quoted or not."""
     record = as_column(record)

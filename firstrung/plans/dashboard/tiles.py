@@ -1,15 +1,20 @@
-"""The data behind the dashboard's four charts and its date filter."""
+"""The data behind the dashboard's four charts and its date filter.
+
+A chart is a function of one mart's rows. `stored_tiles` feeds the charts from a built warehouse;
+the `tile_` jobs feed one of them straight from the raw postings.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.functions.numbers import percent, ratio, rounded_percent
+from firstrung.functions.numbers import percent, ratio, rounded_percent, sum_or_zero
 from firstrung.functions.posting_terms import ENTRY, MID, SENIOR, has_known_seniority, has_seniority
 from firstrung.operators.ranking import top_places, total_over
-from firstrung.plans.warehouse.marts import entry_competition, ghost_postings, mart_seniority_trends
+from firstrung.plans.warehouse import marts
 from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.sinks.warehouse import Warehouse
 
 BARS = 20
 COUNT_COLUMNS = {ENTRY: "entry_count", MID: "mid_count", SENIOR: "senior_count"}
@@ -17,38 +22,23 @@ COUNT_COLUMNS = {ENTRY: "entry_count", MID: "mid_count", SENIOR: "senior_count"}
 
 def tile_daily_by_seniority(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each day's tech postings by seniority, with the day's mid-to-entry ratio."""
-    days = seniority_mix_by_day(read_tech_postings(spark, source_dir))
-    return days.withColumn("mid_to_entry", ratio("mid_count", "entry_count"))
+    return daily_by_seniority(_single_counts(spark, source_dir))
 
 
 def tile_seniority_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each seniority's share of tech postings; 'Entry Level' is the share open to newcomers."""
-    return (
-        read_tech_postings(spark, source_dir)
-        .where(has_known_seniority())
-        .groupBy("seniority_category")
-        .agg(F.count("*").alias("job_count"))
-        .withColumn("all_jobs", total_over("job_count"))
-        .withColumn("share_pct", rounded_percent("job_count", "all_jobs"))
-        .drop("all_jobs")
-    )
+    """Give each seniority's share of tech postings; 'Entry Level' is that open to newcomers."""
+    return seniority_share(_single_counts(spark, source_dir))
 
 
 def tile_top_ghost_companies(spark: SparkSession, source_dir: str, bars: int = BARS) -> DataFrame:
-    """Rank the companies with the highest ghost rate; among equals, the larger comes first."""
-    companies = ghost_postings(read_tech_postings(spark, source_dir)).select(
-        "company_name", "total_tech_postings", "ghost_posting_count", "ghost_pct"
-    )
-    order = [F.desc("ghost_pct"), F.desc("total_tech_postings"), F.asc_nulls_last("company_name")]
-    return top_places(companies, order, bars)
+    """Rank the companies with the highest ghost rate."""
+    return top_ghost_companies(marts.ghost_postings(read_tech_postings(spark, source_dir)), bars)
 
 
 def tile_top_entry_competition(spark: SparkSession, source_dir: str, bars: int = BARS) -> DataFrame:
     """Rank the companies whose entry-level tech roles draw the most applicants on average."""
-    companies = entry_competition(read_tech_postings(spark, source_dir)).select(
-        "company_name", "entry_level_postings", "avg_applicants"
-    )
-    return top_places(companies, [F.desc("avg_applicants"), F.asc_nulls_last("company_name")], bars)
+    companies = marts.entry_competition(read_tech_postings(spark, source_dir))
+    return top_entry_competition(companies, bars)
 
 
 def trends_date_range(
@@ -59,19 +49,71 @@ def trends_date_range(
     last_date: date = date(2024, 3, 31),
 ) -> DataFrame:
     """Store the trends mart and answer the dashboard's date filter from it, both dates included."""
-    trends = mart_seniority_trends(spark, source_dir, warehouse_dir)
-    return summarize_date_range(trends, first_date, last_date)
+    trends = marts.mart_seniority_trends(spark, source_dir, warehouse_dir)
+    return date_range_summary(trends.where(F.col("posted_date").between(first_date, last_date)))
+
+
+def stored_tiles(
+    spark: SparkSession, warehouse_dir: str, first_date: date = date.min, last_date: date = date.max
+) -> dict[str, DataFrame]:
+    """The whole dashboard from the stored marts. The dates filter all but the company charts."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    in_range = F.col("posted_date").between(str(first_date), str(last_date))
+    trends = marts.SENIORITY_TRENDS.read(spark, warehouse).where(in_range)
+    return {
+        "daily_by_seniority": daily_by_seniority(trends),
+        "seniority_share": seniority_share(trends),
+        "date_range_summary": date_range_summary(trends),
+        "top_ghost_companies": top_ghost_companies(marts.GHOST_POSTINGS.read(spark, warehouse)),
+        "top_entry_competition": top_entry_competition(
+            marts.ENTRY_COMPETITION.read(spark, warehouse)
+        ),
+    }
+
+
+def daily_by_seniority(trends: DataFrame) -> DataFrame:
+    """The line chart: one row per posted date, with a count per seniority and their sum."""
+    counts = [
+        sum_or_zero("job_count", where=has_seniority(seniority)).alias(name)
+        for seniority, name in COUNT_COLUMNS.items()
+    ]
+    days = trends.groupBy("posted_date").agg(*counts, F.sum("job_count").alias("job_count"))
+    return days.withColumn("mid_to_entry", ratio("mid_count", "entry_count"))
+
+
+def seniority_share(trends: DataFrame) -> DataFrame:
+    """The donut. Its shares come from the counts, not from the mart's rounded daily shares."""
+    return (
+        trends.groupBy("seniority_category")
+        .agg(F.sum("job_count").alias("job_count"))
+        .withColumn("all_jobs", total_over("job_count"))
+        .withColumn("share_pct", rounded_percent("job_count", "all_jobs"))
+        .drop("all_jobs")
+    )
+
+
+def top_ghost_companies(ghost_mart: DataFrame, bars: int = BARS) -> DataFrame:
+    """The ghost bar chart. Among companies with the same rate, the larger comes first."""
+    shown = ["company_name", "total_tech_postings", "ghost_posting_count", "ghost_pct"]
+    order = [F.desc("ghost_pct"), F.desc("total_tech_postings"), F.asc_nulls_last("company_name")]
+    return top_places(ghost_mart.select(*shown), order, bars)
+
+
+def top_entry_competition(entry_mart: DataFrame, bars: int = BARS) -> DataFrame:
+    """The competition bar chart."""
+    shown = ["company_name", "entry_level_postings", "avg_applicants"]
+    order = [F.desc("avg_applicants"), F.asc_nulls_last("company_name")]
+    return top_places(entry_mart.select(*shown), order, bars)
 
 
-def summarize_date_range(trends: DataFrame, first_date: date, last_date: date) -> DataFrame:
-    """Each seniority's postings in a date range of the stored trends mart.
+def date_range_summary(trends_in_range: DataFrame) -> DataFrame:
+    """Each seniority's postings in some dates of the trends mart.
 
     Every mart row carries the grand total, so even the share of all dates needs no partition from
     outside the range.
     """
     return (
-        trends.where(F.col("posted_date").between(first_date, last_date))
-        .groupBy("seniority_category")
+        trends_in_range.groupBy("seniority_category")
         .agg(
             F.sum("job_count").alias("job_count"),
             F.count("*").alias("active_days"),
@@ -83,8 +125,7 @@ def summarize_date_range(trends: DataFrame, first_date: date, last_date: date) -
     )
 
 
-def seniority_mix_by_day(tech: DataFrame) -> DataFrame:
-    """One row per posted date, with a count per known seniority and their sum as `job_count`."""
-    counts = [F.count_if(has_seniority(name)).alias(column) for name, column in COUNT_COLUMNS.items()]
-    known = tech.where(has_known_seniority())
-    return known.groupBy("posted_date").agg(*counts, F.count("*").alias("job_count"))
+def _single_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The postings of the trends mart, each as a `job_count` of one."""
+    known = read_tech_postings(spark, source_dir).where(has_known_seniority())
+    return known.select(*marts.DAILY_KEYS, F.lit(1).alias("job_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.numbers import percent
 from firstrung.functions.posting_terms import has_known_seniority, is_entry
 from firstrung.operators.ranking import running_total, total_over
-from firstrung.plans.dashboard.tiles import seniority_mix_by_day
+from firstrung.plans.dashboard.tiles import tile_daily_by_seniority
 from firstrung.plans.warehouse.unified import read_tech_postings
 
 BASELINE_DAYS = 28
@@ -42,7 +42,7 @@ def hiring_surges(spark: SparkSession, source_dir: str) -> DataFrame:
     Days without postings count as zero in the baseline.
     """
     weeks_before = Window.orderBy(F.unix_date("posted_date")).rangeBetween(-BASELINE_DAYS, -1)
-    days = seniority_mix_by_day(read_tech_postings(spark, source_dir)).withColumns(
+    days = tile_daily_by_seniority(spark, source_dir).withColumns(
         {
             "jobs_before": F.coalesce(F.sum("job_count").over(weeks_before), F.lit(0)),
             "entry_before": F.sum("entry_count").over(weeks_before),

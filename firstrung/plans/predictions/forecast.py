@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import ratio
 from firstrung.operators.ranking import total_over
-from firstrung.plans.dashboard.tiles import COUNT_COLUMNS, seniority_mix_by_day
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.dashboard.tiles import COUNT_COLUMNS, tile_daily_by_seniority
 
 HORIZON_DAYS = 14
 HISTORY_DAYS = 56
@@ -20,8 +19,7 @@ def forecast_daily_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Only the eight weeks before them are learned from.
     """
-    days = seniority_mix_by_day(read_tech_postings(spark, source_dir))
-    series = _with_expected_total(_recent_calendar(days))
+    series = _with_expected_total(_recent_calendar(tile_daily_by_seniority(spark, source_dir)))
 
     is_history = F.col("day") < 0
     history_total = total_over(F.when(is_history, F.col("job_count")))

@@ -13,7 +13,7 @@ from firstrung.operators.ranking import best_per_key
 from firstrung.sinks.tables import replace_table, write_once, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import POSTINGS, VERSION_ORDER
-from firstrung.sources.tables import read_table, table_version
+from firstrung.sources.tables import read_table, version_of_tables
 
 TRACKED = ("title", "formatted_experience_level", "company_name", "expiry_date")
 
@@ -38,7 +38,7 @@ def upsert_postings(
     postings = _with_listing_month(read_table(spark, source_dir, "postings"))
     unversioned = updates.limit(0).unionByName(postings, allowMissingColumns=True)
     create = partial(write_table, unversioned, table.path, table.partition_by)
-    write_once(spark, table.path, table_version(spark, source_dir, "postings"), create)
+    write_once(spark, table.path, version_of_tables(spark, source_dir, "postings"), create)
 
     table.merge(updates)
     return table.read(spark).select(*POSTINGS.names, "update_id")

@@ -22,7 +22,7 @@ from firstrung.sinks.tables import (
 )
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import VERSION_ORDER
-from firstrung.sources.tables import read_table, read_title_rule, table_version
+from firstrung.sources.tables import read_table, read_title_rule, version_of_tables
 
 # More than the years 1 to 9999 have days.
 _MAX_DATES = 3_660_000
@@ -35,7 +35,7 @@ def refresh_trends_incremental(
 ) -> DataFrame:
     """Bring the stored daily seniority counts up to date, rewriting only the dates that change.
 
-    The counts of `postings` are taken once per load of them and kept as a baseline. A refresh then
+    The counts of `postings` are kept as a baseline until those or the title rule change. A refresh
     classifies only the updated jobs: their old rows are subtracted and their latest versions added.
     It rewrites the dates on which the table differs from that result, so a second run changes
     nothing and a stopped one is mended by the next. Returns the counts before and after.
@@ -44,7 +44,7 @@ def refresh_trends_incremental(
     rule = read_title_rule(spark, source_dir)
     postings = read_table(spark, source_dir, "postings")
     updates = read_table(spark, source_dir, "posting_updates")
-    load = table_version(spark, source_dir, "postings")
+    load = version_of_tables(spark, source_dir, "postings", "title_rules")
 
     counts, baseline_path = daily_counts(tech_postings(postings, rule)), warehouse.state("baseline")
     write_once(spark, baseline_path, load, partial(write_table, counts, baseline_path))

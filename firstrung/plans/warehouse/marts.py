@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstrung.functions.numbers import exact_sum, rounded_percent, rounded_ratio
 from firstrung.functions.posting_terms import (
@@ -25,7 +26,7 @@ from firstrung.functions.posting_terms import (
 from firstrung.operators.ranking import total_over
 from firstrung.plans.warehouse.staging import DATA_SOURCE
 from firstrung.plans.warehouse.unified import read_tech_postings
-from firstrung.sinks.tables import clustered, replace_table
+from firstrung.sinks.tables import clustered, read_stored, write_table
 from firstrung.sinks.warehouse import Warehouse
 
 DAILY_KEYS = ("posted_date", "seniority_category")
@@ -123,6 +124,7 @@ class Mart:
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
+    columns: str
     count_column: str
     pct_column: str
     cluster_by: tuple[str, ...]
@@ -131,12 +133,21 @@ class Mart:
     def store(self, tech: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the whole mart in the warehouse, and return it as stored."""
         arranged = clustered(self.compute(tech), self.cluster_by, self.partition_by)
-        return replace_table(arranged, warehouse.mart(self.name), self.partition_by)
+        write_table(arranged, warehouse.mart(self.name), self.partition_by)
+        return self.read(tech.sparkSession, warehouse)
+
+    def read(self, spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+        """The mart as the warehouse holds it."""
+        return read_stored(spark, warehouse.mart(self.name), StructType.fromDDL(self.columns))
 
 
 SENIORITY_TRENDS = Mart(
     name="seniority_trends",
     compute=seniority_trends,
+    columns="""
+        posted_date date, post_year bigint, seniority_category string, data_source string,
+        job_count bigint, total_tech_jobs bigint, pct_of_total double
+    """,
     count_column="job_count",
     pct_column="pct_of_total",
     cluster_by=("seniority_category", "data_source"),
@@ -145,6 +156,10 @@ SENIORITY_TRENDS = Mart(
 GHOST_POSTINGS = Mart(
     name="ghost_postings",
     compute=ghost_postings,
+    columns="""
+        company_name string, total_tech_postings bigint, ghost_posting_count bigint,
+        ghost_pct double, avg_applicants double, avg_days_listed double
+    """,
     count_column="total_tech_postings",
     pct_column="ghost_pct",
     cluster_by=("company_name",),
@@ -152,6 +167,10 @@ GHOST_POSTINGS = Mart(
 ENTRY_COMPETITION = Mart(
     name="entry_competition",
     compute=entry_competition,
+    columns="""
+        company_name string, entry_level_postings bigint, avg_applicants double,
+        avg_days_listed double, remote_count bigint, onsite_count bigint, remote_pct double
+    """,
     count_column="entry_level_postings",
     pct_column="remote_pct",
     cluster_by=("company_name",),

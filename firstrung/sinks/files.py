@@ -49,11 +49,3 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, glob = resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
-
-
-def version_of(spark: SparkSession, path: str) -> str:
-    """A label for a table's present content, which changes when the table is written again."""
-    file_system, target = resolve(spark, path)
-    summary = file_system.getContentSummary(target)
-    modified = file_system.getFileStatus(target).getModificationTime()
-    return f"{modified}-{summary.getFileCount()}-{summary.getLength()}"

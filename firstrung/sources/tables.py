@@ -1,10 +1,10 @@
 """Reading source tables. A table is the Parquet file or folder `<source_dir>/<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstrung.functions.title_rule import EXCLUDE, INCLUDE, Keyword, TitleRule
 from firstrung.operators.bounded import collect_at_most
-from firstrung.sinks import files
 from firstrung.sources.schemas import SCHEMAS
 
 # The title rule is hand-kept configuration of about a hundred keywords.
@@ -20,9 +20,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def table_version(spark: SparkSession, source_dir: str, name: str) -> str:
-    """A label for one load of a source table, by which derived state knows when it is outdated."""
-    return files.version_of(spark, table_path(source_dir, name))
+def version_of_tables(spark: SparkSession, source_dir: str, *names: str) -> str:
+    """A label for the present files of source tables, by which derived state knows it is outdated.
+
+    It comes from their names, sizes and times; no file is opened.
+    """
+    paths = [table_path(source_dir, name) for name in names]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    (combined,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(combined or 0) % 2**64:016x}"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

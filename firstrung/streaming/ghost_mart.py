@@ -23,7 +23,7 @@ from firstrung.sinks.scratch import working_folder
 from firstrung.sinks.tables import clustered, replace_table, write_once, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import VERSION_ORDER
-from firstrung.sources.tables import read_table, read_title_rule, stream_table, table_version
+from firstrung.sources.tables import read_table, read_title_rule, stream_table, version_of_tables
 from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
 
 TABLE = "ghost_postings"
@@ -41,12 +41,12 @@ def stream_ghost_mart(
 ) -> DataFrame:
     """Keep each company's ghost rate current, withdrawing what superseded versions contributed.
 
-    The mart starts from `postings`. When those are loaded anew, it starts over from them and
+    The mart starts from `postings`. When those or the title rule change, it starts over and
     applies all updates again.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     rule = read_title_rule(spark, source_dir)
-    load = table_version(spark, source_dir, "postings")
+    load = version_of_tables(spark, source_dir, "postings", "title_rules")
     ledger = _Ledger(f"{warehouse.state(TABLE)}/{load}", warehouse.live(TABLE))
 
     postings = read_table(spark, source_dir, "postings")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from firstrung.session import overridden
 
 
 @dataclass(frozen=True)
@@ -45,13 +45,9 @@ def run_stream(
         .trigger(**trigger)
     )
     # A stream copies the session's settings when it starts.
-    settings = stream.sparkSession.conf
-    session_partitions = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or session_partitions)
-    try:
+    own_settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with overridden(stream.sparkSession, own_settings):
         query = writer.start()
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, session_partitions)
     try:
         query.awaitTermination()
     finally:
