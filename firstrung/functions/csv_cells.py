@@ -8,6 +8,8 @@ Every quantifier below is possessive, so a record of any length is matched in li
 constant stack.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,13 +25,25 @@ _UNCLOSED = rf'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'
 
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# Any 18 digits fit a bigint.
+_USUAL_CELL = {"string": _CELL, "bigint": "[0-9]{0,18}+", "double": r"(?:[0-9]++(?:\.[0-9]++)?+)?+"}
 
 
 def split_cells(record: ColumnOrName) -> Column:
     """A record's cells, inner quotes still doubled; null if its quoting is broken."""
     record = as_column(record)
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_CELL), 1)
-    return F.when(record.rlike(_RECORD), cells)
+    is_bare = ~(record.contains('"') | has_line_break(record))
+    return F.when(is_bare, F.split(record, ",")).when(record.rlike(_RECORD), cells)
+
+
+def is_evidently_sound(record: ColumnOrName, data_types: Iterable[str]) -> Column:
+    """Whether a record has just the cells of these types, all plainly written.
+
+    One match clears nearly all records without cutting them up. The others may be sound too.
+    """
+    cells = ",".join(_USUAL_CELL[data_type] for data_type in data_types)
+    return as_column(record).rlike(rf"\A{cells}\z")
 
 
 def cell_text(cell: Column) -> Column:

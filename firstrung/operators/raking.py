@@ -2,15 +2,15 @@
 
 A raked weight is always a row factor times a column factor, and the row factor follows from the
 column factors and that row's own counts. So the only state between passes is one number per group
-and column. Each pass is one aggregation over the same stored rows, and no lineage builds up.
+and column, each pass is one aggregation over the same stored rows, and no lineage builds up.
 """
 
 import json
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import string_array
@@ -19,6 +19,11 @@ from firstrung.operators.bounded import collect_at_most
 from firstrung.sinks.scratch import materialize
 
 MAX_GROUPS = 10_000
+# A table with no more rows than this is not worth a Spark job per pass.
+MAX_ROWS_IN_MEMORY = 10_000
+
+# One number per column, for each group.
+_PerColumn = dict[int, np.ndarray]
 
 
 def rake(
@@ -29,6 +34,7 @@ def rake(
     column_values: Sequence[str],
     count: str,
     passes: int,
+    max_rows_in_memory: int = MAX_ROWS_IN_MEMORY,
 ) -> DataFrame:
     """Add the `weight` of one unit to each (group, row, column) cell.
 
@@ -36,43 +42,61 @@ def rake(
     in all groups together. Categories that a group lacks are skipped there. Groups are whole
     numbers and few, like years; rows may be any number.
     """
-    slots = range(len(column_values))
     counts = [sum_or_zero(count, where=F.col(column) == value) for value in column_values]
     table = materialize(
-        cells.groupBy(group, row)
-        .agg(F.array(*counts).alias("counts"), F.sum(count).alias("row_total"))
-        .withColumn("pooled_row_total", F.sum("row_total").over(Window.partitionBy(row)))
+        cells.groupBy(F.col(group).alias("group"), F.col(row).alias("row"))
+        .agg(F.array(*counts).alias("counts"), F.sum(count).alias("total"))
+        .withColumn("pooled_total", F.sum("total").over(Window.partitionBy("row")))
+    )
+    first_rows = table.select("group", "counts", "pooled_total").take(max_rows_in_memory + 1)
+    if len(first_rows) <= max_rows_in_memory:
+        after_row_step = partial(_row_step_in_memory, first_rows)
+    else:
+        after_row_step = partial(_row_step, table, len(column_values))
+
+    unweighted = _column_totals(table, len(column_values), F.lit(1.0))
+    pooled = sum(unweighted.values())
+    targets = {key: own.sum() * pooled / pooled.sum() for key, own in unweighted.items()}
+    earlier = factors = {key: np.ones(len(column_values)) for key in targets}
+    for _ in range(passes):
+        earlier, totals = factors, after_row_step(factors)
+        factors = {key: targets[key] / np.where(totals[key], totals[key], 1) for key in targets}
+
+    weights = table.select(
+        F.col("group").alias(group),
+        F.col("row").alias(row),
+        _row_factor(earlier).alias("row_factor"),
+        F.map_from_arrays(string_array(column_values), _of_group(factors)).alias("column_factors"),
     )
+    weight = F.col("row_factor") * F.col("column_factors")[F.col(column)]
+    return cells.join(weights, [group, row]).select(*cells.columns, weight.alias("weight"))
 
-    def sums_by_group(rows: DataFrame, sums: Column) -> dict[int, list[float]]:
-        return dict(collect_at_most(rows.groupBy(group).agg(sums), MAX_GROUPS, "groups to rake"))
 
-    def with_factors(rows: DataFrame, name: str, factors: dict[int, list[float]]) -> DataFrame:
-        by_group = F.from_json(F.lit(json.dumps(factors)), "map<string,array<double>>")
-        return rows.withColumn(name, by_group[F.col(group).cast("string")])
+def _row_step(table: DataFrame, width: int, factors: _PerColumn) -> _PerColumn:
+    """What the columns' counts add up to under the row factors that go with the column factors."""
+    scaled = table.withColumn("row_factor", _row_factor(factors))
+    return _column_totals(scaled, width, F.col("row_factor"))
 
-    unweighted = sums_by_group(table, F.array(*(F.sum(F.col("counts")[slot]) for slot in slots)))
-    targets = _column_targets(unweighted)
 
-    # Row targets are left short of their group's scale, which the column step restores.
-    row_weight = reduce(add, (F.col("counts")[slot] * F.col("factors")[slot] for slot in slots))
-    row_factor = F.col("pooled_row_total") / row_weight
-    after_row_step = F.array(*(F.sum(F.col("counts")[slot] * row_factor) for slot in slots))
-    factors = {key: [1.0] * len(slots) for key in targets}
-    for _ in range(passes):
-        scaled = with_factors(table, "factors", factors)
-        factors = {
-            key: [target / total if total else 0.0 for target, total in zip(targets[key], totals)]
-            for key, totals in sums_by_group(scaled, after_row_step).items()
-        }
-
-    weights = with_factors(scaled.select(group, row, row_factor.alias("weight")), "last", factors)
-    column_factor = F.map_from_arrays(string_array(column_values), "last")[F.col(column)]
-    weighted = cells.join(weights, [group, row])
-    return weighted.select(*cells.columns, (F.col("weight") * column_factor).alias("weight"))
-
-
-def _column_targets(totals: dict[int, list[float]]) -> dict[int, list[float]]:
-    """What each group's columns would total if it had the column shares of all groups together."""
-    pooled = [sum(column) for column in zip(*totals.values())]
-    return {key: [sum(own) * part / sum(pooled) for part in pooled] for key, own in totals.items()}
+def _row_step_in_memory(table: list[Row], factors: _PerColumn) -> _PerColumn:
+    totals = {key: np.zeros_like(own) for key, own in factors.items()}
+    for key, counts, pooled_total in table:
+        totals[key] += np.multiply(counts, pooled_total / np.dot(counts, factors[key]))
+    return totals
+
+
+def _row_factor(factors: _PerColumn) -> Column:
+    """Row targets are left short of their group's scale, which the column step restores."""
+    weighted = F.zip_with("counts", _of_group(factors), lambda count, factor: count * factor)
+    return F.col("pooled_total") / F.aggregate(weighted, F.lit(0.0), lambda a, b: a + b)
+
+
+def _of_group(factors: _PerColumn) -> Column:
+    text = json.dumps({key: own.tolist() for key, own in factors.items()})
+    return F.from_json(F.lit(text), "map<string,array<double>>")[F.col("group").cast("string")]
+
+
+def _column_totals(table: DataFrame, width: int, row_weight: Column) -> _PerColumn:
+    sums = F.array(*(F.sum(F.col("counts")[slot] * row_weight) for slot in range(width)))
+    groups = collect_at_most(table.groupBy("group").agg(sums), MAX_GROUPS, "groups to rake")
+    return {key: np.array(totals) for key, totals in groups}

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import column_names
 from firstrung.functions.text import digest, or_blank
-from firstrung.plans.ingest.postings import parse_postings
-from firstrung.plans.ingest.records import accepted, is_data_record, is_header
+from firstrung.plans.ingest.postings import accepted_postings
+from firstrung.plans.ingest.records import is_data_record, is_header
 from firstrung.plans.ingest.survey import read_survey_records
 from firstrung.sinks.scratch import materialize
-from firstrung.sources.schemas import POSTING_NUMBERS, POSTING_TEXTS, POSTINGS
+from firstrung.sources.schemas import POSTING_NUMBERS, POSTING_TEXTS
 from firstrung.sources.tables import read_table
 
 LANDED_SOURCES = ("postings_csv", "supplement_csv", "survey_csv")
@@ -106,7 +106,7 @@ def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     were read; there is no join, so a much-repeated job id costs nothing extra.
     """
     old = read_table(spark, source_dir, "postings")
-    new = accepted(parse_postings(read_table(spark, source_dir, "postings_csv")), POSTINGS.names)
+    new = accepted_postings(read_table(spark, source_dir, "postings_csv"))
     content = [*POSTING_NUMBERS, digest(*map(or_blank, POSTING_TEXTS)).alias("texts")]
     is_new = F.col("is_new")
     versions = (

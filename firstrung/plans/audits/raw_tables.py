@@ -96,11 +96,12 @@ def supplement_version_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def postings_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile each raw postings column, keeping null apart from blank as staging does."""
-    cells = read_table(spark, source_dir, "postings").select(
-        F.inline(F.array(*(_profiled_cell(name) for name in POSTING_TYPES)))
-    )
-    values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))
+    """Profile each raw postings column, keeping null apart from blank as staging does.
+
+    Each column has a scan of its own. In Parquet that still reads every byte just once.
+    """
+    postings = read_table(spark, source_dir, "postings")
+    values = reduce(DataFrame.union, (_distinct_values(postings, name) for name in POSTING_TYPES))
     # An empty table has no values, but it still has columns.
     every_column = spark.range(1, numPartitions=1).select(
         F.explode(string_array(POSTING_TYPES)).alias("column_name")
@@ -163,18 +164,15 @@ def seniority_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _profiled_cell(name: str) -> Column:
-    """One cell in a shape that all columns share. A long text is stood in for by its digest."""
-    value, kind = F.col(name), POSTING_TYPES[name]
-    fields = dict.fromkeys(("bigint", "double", "string", "length", "is_padded"), F.lit(None))
-    fields[kind] = value
-    if kind == "string":
+def _distinct_values(postings: DataFrame, name: str) -> DataFrame:
+    """A row that describes each distinct value of a column. Long texts compare by their digests."""
+    value = F.col(name)
+    key, length, is_padded = value, F.lit(None), F.lit(None)
+    if name in POSTING_TEXTS:
         is_short = F.octet_length(value) < _DIGEST_BYTES
-        fields[kind] = F.when(is_short, value.cast("binary")).otherwise(digest(value))
-        fields["length"] = F.length(value)
-        fields["is_padded"] = value.startswith(" ") | value.endswith(" ")
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        value.isNull().alias("is_null"),
-        *(column.alias(field) for field, column in fields.items()),
-    )
+        key = F.when(is_short, value.cast("binary")).when(~is_short, digest(value))
+        length, is_padded = F.length(value), value.startswith(" ") | value.endswith(" ")
+    values = postings.groupBy(key.alias("key"), length.alias("length"), is_padded.alias("is_padded"))
+    return values.agg(
+        F.lit(name).alias("column_name"), key.isNull().alias("is_null"), F.count("*").alias("rows")
+    ).drop("key")

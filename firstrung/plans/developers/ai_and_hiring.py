@@ -20,6 +20,8 @@ from firstrung.sinks.scratch import materialize
 # An adoption rate among fewer developers is mostly noise, and would pull every slope towards zero.
 MIN_DEVELOPERS = 10
 
+_WORD_BREAKS = r"""[\t\r\n.,;:!?*/()\[\]"'-]"""
+
 
 def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set each technology's AI adoption against the entry-level share of its postings, per year.
@@ -109,5 +111,5 @@ def _comparison_points(exposure: DataFrame) -> DataFrame:
 
 
 def _spaced_words(text: Column) -> Column:
-    """The text's words with one space around each, so that substrings match as whole words."""
-    return F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}+#]++", " ")
+    """The text with spaces around it and for its punctuation, so that terms match whole words."""
+    return F.concat(F.lit(" "), F.regexp_replace(text, _WORD_BREAKS, " "), F.lit(" "))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.functions.csv_cells import cell_value, is_bad_number
+from firstrung.functions.csv_cells import cell_value, is_bad_number, is_evidently_sound
 from firstrung.operators.concurrency import run_together
 from firstrung.plans.ingest.records import (
     accepted,
@@ -32,17 +32,27 @@ def ingest_postings(
     records = read_table(spark, source_dir, "postings_csv")
     _check_files(records, warehouse, strict)
 
-    parsed = parse_postings(records)
     stored, _ = run_together(
         spark,
-        partial(replace_table, accepted(parsed, POSTINGS.names), warehouse.raw("postings")),
-        partial(write_table, rejected(parsed), warehouse.quarantine("postings")),
+        partial(replace_table, accepted_postings(records), warehouse.raw("postings")),
+        partial(write_table, rejected_postings(records), warehouse.quarantine("postings")),
     )
     return stored.drop("file_name")
 
 
-def parse_postings(records: DataFrame) -> DataFrame:
-    """Add the posting columns and a `reason` to the data records, static or streaming.
+def accepted_postings(records: DataFrame) -> DataFrame:
+    """The raw postings that landed records give, each with its record id and file."""
+    return accepted(_parse(records), POSTINGS.names)
+
+
+def rejected_postings(records: DataFrame) -> DataFrame:
+    """The landed records that give no posting, each with its reason."""
+    doubtful = records.where(~is_evidently_sound("record_text", POSTING_TYPES.values()))
+    return rejected(_parse(doubtful))
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    """Add the posting columns and a `reason` to the data records.
 
     Cells map to columns by position. Short records are filled with nulls and extra cells ignored;
     only broken quoting or a number that is not plainly written rejects a record.

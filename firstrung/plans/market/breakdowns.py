@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.numbers import exact_sum, percent, ratio
 from firstrung.functions.posting_terms import has_known_seniority, is_entry, is_ghost, is_reportable
 from firstrung.functions.title_rule import LOWERED_TITLE
+from firstrung.operators.joins import lookup_join
 from firstrung.operators.ranking import running_total, total_over
 from firstrung.plans.warehouse.staging import stage_job_skills
 from firstrung.plans.warehouse.unified import (
@@ -106,7 +107,7 @@ def skill_demand_by_seniority(spark: SparkSession, source_dir: str) -> DataFrame
     """Test, skill by skill, whether entry-level tech postings ask for as much as experienced ones.
 
     Shares are of all postings of the kind, those without skills included. Postings are counted per
-    job and skills made distinct before the join, so repeats on either side never multiply.
+    job before the join, so that repeats on the two sides never multiply.
     """
     jobs = materialize(
         read_tech_postings(spark, source_dir)
@@ -116,7 +117,8 @@ def skill_demand_by_seniority(spark: SparkSession, source_dir: str) -> DataFrame
     )
     totals = jobs.agg(F.struct(_summed("entry"), _summed("experienced"))).scalar()
     skills = (
-        jobs.join(stage_job_skills(spark, source_dir).distinct(), "job_id")
+        lookup_join(stage_job_skills(spark, source_dir), jobs, "job_id", "inner")
+        .distinct()
         .groupBy("skill_id")
         .agg(_summed("entry"), _summed("experienced"))
         .withColumn("totals", totals)

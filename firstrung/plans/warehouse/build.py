@@ -17,7 +17,7 @@ from firstrung.plans.ingest.supplements import ingest_supplements
 from firstrung.plans.ingest.survey import ingest_survey
 from firstrung.plans.warehouse.marts import MART_INPUTS, MARTS
 from firstrung.plans.warehouse.staging import clean_job_skills, clean_postings, clean_survey
-from firstrung.plans.warehouse.unified import dated_postings, unify
+from firstrung.plans.warehouse.unified import tech_postings, unify
 from firstrung.sinks.scratch import working_folder
 from firstrung.sinks.tables import replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
@@ -100,12 +100,11 @@ def build_models(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> dic
     publish("stage_postings", clean_postings(postings, rule))
     staged_skills = publish("stage_job_skills", clean_job_skills(skills))
     publish("stage_survey", clean_survey(survey))
-    dated = dated_postings(postings, rule)
-    publish("jobs_unified", unify(dated, staged_skills))
+    publish("jobs_unified", unify(postings, rule, staged_skills))
 
     # One narrow snapshot gives all marts the same rows, and runs the title rule once for the three.
     with working_folder(spark) as folder:
-        tech = replace_table(dated.where("is_tech_role").select(*MART_INPUTS), f"{folder}/tech")
+        tech = replace_table(tech_postings(postings, rule).select(*MART_INPUTS), f"{folder}/tech")
         stored = run_together(spark, *(partial(mart.store, tech, warehouse) for mart in MARTS))
     for mart, table in zip(MARTS, stored):
         publish(f"mart_{mart.name}", table)

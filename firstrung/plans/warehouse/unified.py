@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from firstrung.functions.dates import days_between, is_calendar_time
 from firstrung.functions.posting_terms import has_applicants
 from firstrung.functions.title_rule import TitleRule
-from firstrung.operators.joins import lookup_join
+from firstrung.operators.joins import hot_keys, lookup_join
 from firstrung.plans.warehouse.staging import clean_postings, is_stageable, stage_job_skills
 from firstrung.sources.tables import read_table, read_title_rule
 
 
 def jobs_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every dated, cleaned posting with its skill count and listing duration."""
-    return unify(read_dated_postings(spark, source_dir), stage_job_skills(spark, source_dir))
+    raw, rule = read_table(spark, source_dir, "postings"), read_title_rule(spark, source_dir)
+    return unify(raw, rule, stage_job_skills(spark, source_dir))
 
 
 def jobs_with_skills_and_industries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,18 +40,20 @@ def jobs_with_skills_and_industries(spark: SparkSession, source_dir: str) -> Dat
             F.sort_array(F.collect_set("industry_id")).alias("industries"),
         )
     )
-    postings = read_dated_postings(spark, source_dir).select(
+    raw = read_table(spark, source_dir, "postings")
+    postings = dated_postings(raw, read_title_rule(spark, source_dir)).select(
         "job_id", "company_name", "job_title", "posted_date", "is_tech_role"
     )
-    return lookup_join(postings, codes, "job_id").withColumns(
+    return lookup_join(postings, codes, "job_id", hot=hot_keys(raw, "job_id")).withColumns(
         {name: F.coalesce(name, F.array()) for name in ("skills", "industries")}
     )
 
 
-def unify(dated: DataFrame, staged_skills: DataFrame) -> DataFrame:
-    """Add each dated posting's number of skill rows. They are counted first, so no row multiplies."""
+def unify(raw: DataFrame, rule: TitleRule, staged_skills: DataFrame) -> DataFrame:
+    """The dated postings with their number of skill rows, which are counted before the join."""
+    dated = dated_postings(raw, rule)
     counts = staged_skills.groupBy("job_id").agg(F.count("*").alias("skill_count"))
-    return lookup_join(dated, counts, "job_id").select(
+    return lookup_join(dated, counts, "job_id", hot=hot_keys(raw, "job_id")).select(
         *dated.drop("days_listed").columns,
         F.coalesce("skill_count", F.lit(0)).alias("skill_count"),
         "days_listed",

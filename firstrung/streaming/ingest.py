@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from firstrung.functions.dates import date_of_millis
 from firstrung.functions.numbers import sum_or_zero
 from firstrung.operators.concurrency import run_together
-from firstrung.plans.ingest.postings import parse_postings
-from firstrung.plans.ingest.records import accepted, rejected
+from firstrung.plans.ingest.postings import accepted_postings, rejected_postings
 from firstrung.sinks import files
 from firstrung.sinks.tables import replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.schemas import POSTINGS
 from firstrung.sources.tables import stream_table
 from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -45,16 +43,15 @@ def stream_ingest_postings(
 
 
 def _load_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
-    def partition_of(table: str) -> str:
-        return f"{table}/batch={batch}"
+    def store(rows: DataFrame, table: str) -> DataFrame:
+        return replace_table(rows, f"{table}/batch={batch}")
 
-    parsed = parse_postings(records)
     loaded, refused = run_together(
         records.sparkSession,
-        partial(replace_table, accepted(parsed, POSTINGS.names), partition_of(warehouse.raw(TABLE))),
-        partial(replace_table, rejected(parsed), partition_of(warehouse.quarantine(TABLE))),
+        partial(store, accepted_postings(records), warehouse.raw(TABLE)),
+        partial(store, rejected_postings(records), warehouse.quarantine(TABLE)),
     )
-    write_table(_load_log(records, loaded, refused), partition_of(warehouse.report(TABLE)))
+    store(_load_log(records, loaded, refused), warehouse.report(TABLE))
 
 
 def _load_log(records: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:
