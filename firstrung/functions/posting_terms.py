@@ -65,7 +65,7 @@ def is_ghost() -> Column:
 
 def is_agency() -> Column:
     """Whether a company's name suggests that it hires for others; false for a null name."""
-    pattern = rf"(?i)\b(?:{'|'.join(AGENCY_WORDS)})"
+    pattern = f"(?i)(?<![a-z])(?:{'|'.join(AGENCY_WORDS)})"
     return F.col("company_name").rlike(pattern).eqNullSafe(True)
 
 

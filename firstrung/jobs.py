@@ -5,13 +5,14 @@ from firstrung.plans.dashboard import kpis, tiles
 from firstrung.plans.developers import ai_adoption, ai_and_hiring, technologies
 from firstrung.plans.employers import comparisons, identity, segments
 from firstrung.plans.estimates import sketches
-from firstrung.plans.ghosts import evidence
+from firstrung.plans.ghosts import evidence, suspects
 from firstrung.plans.ingest.postings import ingest_postings
 from firstrung.plans.ingest.supplements import ingest_supplements
 from firstrung.plans.ingest.survey import ingest_survey
 from firstrung.plans.market import breakdowns, timeline
 from firstrung.plans.predictions import applicants, forecast, from_text
 from firstrung.plans.titles import canonical, rule_review
+from firstrung.plans.updates.movements import applicant_growth, seniority_relabelling
 from firstrung.plans.updates.postings import posting_history, upsert_postings
 from firstrung.plans.updates.trends import refresh_trends_incremental
 from firstrung.plans.warehouse import build, marts, staging, unified
@@ -36,6 +37,7 @@ JOBS_BY_SUBJECT = {
     ),
     "Audits": (
         landing.landing_audit,
+        landing.rejection_preview,
         landing.survey_header_drift,
         landing.snapshot_diff,
         raw_tables.source_freshness,
@@ -76,6 +78,8 @@ JOBS_BY_SUBJECT = {
         evidence.ghost_flagged_postings,
         evidence.ghost_threshold_sweep,
         evidence.repost_chains,
+        suspects.ghost_rate_intervals,
+        suspects.ghosts_by_employer_kind,
     ),
     "Employers": (
         comparisons.entry_top_employers,
@@ -96,7 +100,13 @@ JOBS_BY_SUBJECT = {
         ai_and_hiring.ai_exposure_by_technology,
         ai_and_hiring.ai_effect_on_entry_hiring,
     ),
-    "Updates": (upsert_postings, refresh_trends_incremental, posting_history),
+    "Updates": (
+        upsert_postings,
+        refresh_trends_incremental,
+        posting_history,
+        applicant_growth,
+        seniority_relabelling,
+    ),
     "Streams": (
         stream_ingest_postings,
         stream_seniority_trends,

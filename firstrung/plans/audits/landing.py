@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import column_names
 from firstrung.functions.text import digest, or_blank
-from firstrung.plans.ingest.postings import accepted_postings
-from firstrung.plans.ingest.records import is_data_record, is_header
-from firstrung.plans.ingest.survey import read_survey_records
+from firstrung.plans.ingest.postings import accepted_postings, rejected_postings
+from firstrung.plans.ingest.records import is_data_record, is_header, rejected
+from firstrung.plans.ingest.supplements import parse_supplements
+from firstrung.plans.ingest.survey import parse_survey, read_survey_records
 from firstrung.sinks.scratch import materialize
 from firstrung.sources.schemas import POSTING_NUMBERS, POSTING_TEXTS
 from firstrung.sources.tables import read_table
@@ -57,6 +58,27 @@ def landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return files.withColumn("status", status)
 
 
+def rejection_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count per file and reason the records that loading would quarantine, without loading any.
+
+    `first_record_no` tells where in the file to look first.
+    """
+    rejections = (
+        rejected_postings(read_table(spark, source_dir, "postings_csv")),
+        rejected(parse_supplements(read_table(spark, source_dir, "supplement_csv"))),
+        rejected(parse_survey(read_survey_records(spark, source_dir))),
+    )
+    sources = [
+        records.withColumn("source", F.lit(name))
+        for name, records in zip(LANDED_SOURCES, rejections)
+    ]
+    return (
+        reduce(DataFrame.unionByName, sources)
+        .groupBy("source", "file_name", "reason")
+        .agg(F.count("*").alias("records"), F.min("record_no").alias("first_record_no"))
+    )
+
+
 def survey_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which columns each survey year's files have and where, to catch dropped or moved ones."""
     header_texts = (

@@ -16,18 +16,19 @@ from firstrung.functions.posting_terms import (
     has_applicants,
     has_known_seniority,
     is_entry,
-    is_ghost,
     is_reportable,
     seniority_of,
 )
 from firstrung.functions.title_rule import with_lowered_title
 from firstrung.operators.ranking import total_over
 from firstrung.plans.dashboard.tiles import tile_daily_by_seniority
+from firstrung.plans.warehouse.marts import ghost_counts
 from firstrung.plans.warehouse.staging import is_stageable
 from firstrung.plans.warehouse.unified import (
     is_dated_posting,
     is_tech_posting,
     read_eligible_postings,
+    read_tech_postings,
 )
 from firstrung.sources.tables import read_table, read_title_rule
 
@@ -55,13 +56,8 @@ def kpi_ghost_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The mart leaves out companies with a single posting, so its rows do not add up to the market.
     """
-    companies = (
-        read_eligible_postings(spark, source_dir)
-        .groupBy("company_name")
-        .agg(F.count("*").alias("eligible"), F.count_if(is_ghost()).alias("ghosts"))
-    )
     in_mart = is_reportable("eligible")
-    return companies.agg(
+    return ghost_counts(read_tech_postings(spark, source_dir)).agg(
         sum_or_zero("eligible").alias("eligible_postings"),
         sum_or_zero("ghosts").alias("ghost_postings"),
         rounded_percent(F.sum("ghosts"), F.sum("eligible")).alias("ghost_pct"),

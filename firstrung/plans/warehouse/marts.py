@@ -78,6 +78,12 @@ def seniority_trends(tech: DataFrame) -> DataFrame:
     )
 
 
+def ghost_counts(tech: DataFrame) -> DataFrame:
+    """Every company's `eligible` postings and `ghosts`, also if it has too few for the mart."""
+    companies = tech.where(has_applicants()).groupBy("company_name")
+    return companies.agg(F.count("*").alias("eligible"), F.count_if(is_ghost()).alias("ghosts"))
+
+
 def ghost_postings(tech: DataFrame) -> DataFrame:
     """The rows of the ghost mart. Postings of unknown seniority count; duration is not tested."""
     postings, ghosts = F.count("*"), F.count_if(is_ghost())

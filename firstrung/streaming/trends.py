@@ -7,7 +7,7 @@ from firstrung.plans.warehouse.unified import tech_postings
 from firstrung.sinks import files
 from firstrung.sinks.tables import read_stored, write_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.tables import read_title_rule, stream_table
+from firstrung.sources.tables import read_title_rule, stream_table, version_of_tables
 from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
 
 TABLE = "seniority_trends"
@@ -20,18 +20,20 @@ def stream_seniority_trends(
     """Keep the daily seniority counts current as postings arrive, late ones included.
 
     Spark holds the counts as streaming state. That is three numbers per calendar day whatever the
-    volume, so no date ever has to be closed and each batch can store the whole table anew.
+    volume, so no date ever has to be closed and each batch can store the whole table anew. When the
+    title rule changes, counting starts over.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     path = warehouse.live(TABLE)
     postings = stream_table(spark, source_dir, "postings", pace.max_files_per_batch)
     counts = daily_counts(tech_postings(postings, read_title_rule(spark, source_dir)))
+    rule_version = version_of_tables(spark, source_dir, "title_rules")
 
     files.make_folder(spark, path)
     run_stream(
         counts,
         lambda all_counts, _: write_table(all_counts, path),
-        warehouse.state(TABLE),
+        f"{warehouse.state(TABLE)}/{rule_version}",
         pace,
         output_mode="complete",
         state_partitions=_STATE_PARTITIONS,

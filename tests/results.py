@@ -1,6 +1,8 @@
 """Reading and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from firstrung.definitions import sql_definition
 
+# Settings under which small tables are planned as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result, or some of its columns, as sorted tuples with nulls first."""
@@ -33,6 +41,19 @@ def defined_result(name: str, source_dir: str) -> pa.Table:
     return database_over(source_dir).sql(sql_definition(name)).to_arrow_table()
 
 
+def selected_from(name: str, source_dir: str, columns: str, where: str = "true") -> pa.Table:
+    """Some columns, or groups and their aggregates, of some rows of a SQL definition."""
+    kept = database_over(source_dir).sql(sql_definition(name)).filter(where)
+    return (kept.aggregate(columns) if "count(" in columns else kept.select(columns)).to_arrow_table()
+
+
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_result(actual: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows; doubles may differ in their last digits."""
     types = [(field.name, from_arrow_type(field.type).simpleString()) for field in expected.schema]
