@@ -42,5 +42,5 @@ def weighted_line_fit(x: ColumnOrName, y: ColumnOrName, weight: ColumnOrName) ->
         mean_y=mean(y),
         slope=slope,
         standard_error=F.sqrt(ratio(unexplained, variance_x * (F.count("*") - 2))),
-        correlation=ratio(covariance, F.sqrt(variance_x * variance_y)),
+        correlation=F.signum(slope) * F.sqrt(ratio(variance_y - unexplained, variance_y)),
     )

@@ -18,7 +18,7 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark materialized rows for broadcast if they measure small; otherwise leave them to shuffle."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+def fits_a_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether materialized rows measure small enough to be sent to every executor."""
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= max_bytes

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.operators.bounded import broadcast_if_small
+from firstrung.operators.bounded import fits_a_broadcast
 from firstrung.sinks.scratch import materialize
 
 
@@ -38,6 +38,7 @@ def frequent_itemsets(
         frequent = counted.where(F.col(weight) >= min_weight)
         if size < max_size:
             frequent = materialize(frequent)
-            extendable = candidates.join(broadcast_if_small(frequent.select(*keys)), keys, "semi")
+            known = F.broadcast(frequent) if fits_a_broadcast(frequent) else frequent
+            extendable = candidates.join(known.select(*keys), keys, "left_semi")
         levels.append(frequent.select(F.array(*keys).alias("itemset"), *totals))
     return reduce(DataFrame.unionByName, levels)

@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads hot keys over the cluster.
+"""Many-to-one joins that spread hot keys over the cluster.
 
 Spark splits a skewed join by itself only if both sides come straight from a shuffle. A lookup side
 is usually an aggregate, which rules that out, so hot keys are salted here.
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstrung.operators.bounded import MAX_BROADCAST_BYTES, fits_a_broadcast
 from firstrung.sinks.tables import shuffle_partitions
 
 # A key with fewer rows than this is light work for one task.
@@ -56,3 +57,15 @@ def lookup_join(
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(every_salt))
     return rows.withColumn(_SALT, own_salt).join(copied, [key, _SALT], how).drop(_SALT)
+
+
+def measured_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A `lookup_join` that leaves the rows in place if the materialized lookup measures small.
+
+    Left to itself, Spark would only find that out after it had begun to shuffle the rows.
+    """
+    if fits_a_broadcast(lookup, max_bytes):
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstrung.operators.bounded import collect_at_most
-from firstrung.operators.joins import hot_keys, lookup_join
+from firstrung.operators.joins import measured_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.sinks import files
 from firstrung.sinks.scratch import materialize, working_folder
@@ -57,15 +57,15 @@ class VersionedTable:
 
         stored = self.read(spark)
         winners = materialize(self._better_than_stored(offered, stored))
-        keys, hot = winners.select(self.key), hot_keys(stored, self.key)
-        losers = lookup_join(stored, keys, self.key, "left_semi", hot)
+        keys = winners.select(self.key)
+        losers = measured_join(stored, keys, self.key, "left_semi")
         partitions = losers.unionByName(winners).select(self.partition_by).distinct()
         touched = [value for (value,) in collect_at_most(partitions, MAX_PARTITIONS, "partitions")]
         if not touched:
             return
 
         affected = stored.where(F.col(self.partition_by).isin(touched))
-        merged = lookup_join(affected, keys, self.key, "left_anti", hot).unionByName(winners)
+        merged = measured_join(affected, keys, self.key, "left_anti").unionByName(winners)
         with working_folder(spark, f"{self.path}/_pending") as pending:
             write_table(merged, pending, self.partition_by)
             # A folder without files records that its partition is to be emptied.

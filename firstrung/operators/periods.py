@@ -1,4 +1,4 @@
-"""Turning sightings into periods of unchanged values, as a type 2 slowly changing dimension does."""
+"""Turning sightings into periods of unchanged values: a type 2 slowly changing dimension."""
 
 from collections.abc import Sequence
 
@@ -39,7 +39,7 @@ def unchanged_periods(
 def _join_up(
     pieces: DataFrame, key: str, tracked: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
-    """Within each key and lane, end every open piece at the next, or merge the two if they agree."""
+    """Within each key and lane, end every open piece at the next, or merge the two if equal."""
     in_order = Window.partitionBy(key, "lane").orderBy("valid_from")
     values = F.struct(*tracked)
     follows_open_piece = F.lag("valid_to").over(in_order).isNull()

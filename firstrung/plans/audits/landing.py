@@ -80,7 +80,7 @@ def rejection_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def survey_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which columns each survey year's files have and where, to catch dropped or moved ones."""
+    """Show which columns each survey year has and where, to catch dropped or moved ones."""
     header_texts = (
         read_survey_records(spark, source_dir)
         .where(is_header())

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import string_array
@@ -76,10 +76,10 @@ def supplement_version_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = ("postings", *SUPPLEMENTS)
     ids = [
-        read_table(spark, source_dir, name).select("job_id", F.lit(number).alias("table"))
-        for number, name in enumerate(tables)
+        read_table(spark, source_dir, name).select("job_id", F.lit(name).alias("table"))
+        for name in tables
     ]
-    counts = [F.count_if(F.col("table") == number).alias(name) for number, name in enumerate(tables)]
+    counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
     jobs = reduce(DataFrame.unionByName, ids).where(F.col("job_id").isNotNull())
     sides = (
         jobs.groupBy("job_id")
@@ -172,7 +172,9 @@ def _distinct_values(postings: DataFrame, name: str) -> DataFrame:
         is_short = F.octet_length(value) < _DIGEST_BYTES
         key = F.when(is_short, value.cast("binary")).when(~is_short, digest(value))
         length, is_padded = F.length(value), value.startswith(" ") | value.endswith(" ")
-    values = postings.groupBy(key.alias("key"), length.alias("length"), is_padded.alias("is_padded"))
-    return values.agg(
-        F.lit(name).alias("column_name"), key.isNull().alias("is_null"), F.count("*").alias("rows")
-    ).drop("key")
+    return (
+        postings.groupBy(key.alias("key"), length.alias("length"), is_padded.alias("is_padded"))
+        .agg(F.count("*").alias("rows"))
+        .withColumns({"column_name": F.lit(name), "is_null": F.col("key").isNull()})
+        .drop("key")
+    )

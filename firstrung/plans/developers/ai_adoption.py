@@ -19,7 +19,7 @@ RAKING_PASSES = 20
 
 
 def survey_ai_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track AI tool adoption by survey year and experience, among those who answered the question."""
+    """Track AI tool adoption by survey year and experience, among those who answered."""
     answered, users = F.count_if(is_answered("ai_select")), F.count_if(uses_ai())
     return (
         read_professionals(spark, source_dir)
@@ -53,7 +53,8 @@ def survey_ai_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
     years = countries.groupBy("survey_year").agg(
         percent(F.sum(balance), F.sum("answered")).alias("year_net_score")
     )
-    return countries.withColumn("net_score", percent(balance, "answered")).join(years, "survey_year")
+    scored = countries.withColumn("net_score", percent(balance, "answered"))
+    return scored.join(years, "survey_year")
 
 
 def survey_reweighted_adoption(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Distinct employers, applicant percentiles and frequent titles, none of which shuffles its values."""
+"""Distinct employers, applicant percentiles and frequent titles, without shuffling the values."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ def estimate_employers() -> Column:
 
 
 def approx_applicant_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate applicant percentiles for tech and other roles, to see where the ghost threshold lies.
+    """Estimate applicant percentiles for tech and other roles, to place the ghost threshold.
 
     Each is a count that occurs in its group, at a rank within 0.05% of the exact one.
     """

@@ -106,12 +106,13 @@ def repost_chains(
     )
 
     same_role = Window.partitionBy(*ROLE).orderBy("posted_date")
+    gap = days_between(F.lag("posted_date").over(same_role), "posted_date")
     starts_chain = F.col("gap").isNull() | (F.col("gap") > max_gap_days)
     chain_start = F.max(F.when(starts_chain, F.col("posted_date"))).over(same_role)
     job_last_posted = F.col("job_last_posted")
     is_new_to_chain = job_last_posted.isNull() | (job_last_posted < F.col("first_posted"))
     return (
-        role_days.withColumn("gap", days_between(F.lag("posted_date").over(same_role), "posted_date"))
+        role_days.withColumn("gap", gap)
         .withColumn("first_posted", chain_start)
         .groupBy(*ROLE, "first_posted")
         .agg(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import cell_value, column_names, has_line_break, is_bad_number
 from firstrung.operators.concurrency import run_together
-from firstrung.operators.joins import lookup_join
+from firstrung.operators.joins import measured_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.ingest.records import (
     accepted,
@@ -18,6 +18,7 @@ from firstrung.plans.ingest.records import (
     rejected,
     report_gap,
 )
+from firstrung.sinks.scratch import materialize
 from firstrung.sinks.tables import replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import SURVEY_RESPONSES
@@ -87,7 +88,7 @@ def parse_survey(records: DataFrame) -> DataFrame:
         name: cell_value(cell[name], SURVEY_RESPONSES[name].dataType.simpleString())
         for name in HEADER_OF_COLUMN
     }
-    with_layout = lookup_join(records, _file_layouts(records), "file_name")
+    with_layout = measured_join(records, materialize(_file_layouts(records)), "file_name", "left")
     return (
         data_cells(with_layout)
         .withColumns({**values, "reason": reason})

@@ -47,7 +47,7 @@ def entry_competition_by_location(spark: SparkSession, source_dir: str) -> DataF
 
 
 def market_summary_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise competition for every mix of seniority, work type and remote status, with subtotals.
+    """Summarise competition by seniority, work type and remote status, with every subtotal.
 
     `rolled_up` tells a subtotal from a null value: it adds 4 if seniority is left out, 2 for work
     type and 1 for remote status. Subtotals come from the finest cells, not from the postings.

@@ -1 +1 @@
-"""Models that fill in what postings lack, or look ahead. Each returns held-out rows to judge it by."""
+"""Models that fill in what postings lack, or look ahead. Each also returns held-out rows."""

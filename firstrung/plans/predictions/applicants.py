@@ -31,7 +31,7 @@ _POSTINGS_FOR_HALF_TRUST = 2
 def learn_missing_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate applicants for the tech postings that lack a count and so miss both company marts.
 
-    Page views tell most of it; a posting without them is judged by what it offers. Returns every
+    Page views tell most of it; without them it goes by what the posting offers. Returns every
     tech posting that was not trained on, held-out ones with their actual count.
     """
     has_count = F.coalesce(F.col("applicant_count") >= 0, F.lit(False))
@@ -63,7 +63,7 @@ def learn_missing_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def learn_ghost_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score a tech posting's risk of becoming a suspected ghost from what is known when it is listed.
+    """Score a tech posting's risk of becoming a suspected ghost from what is known on day one.
 
     That is what the posting offers, and how its employer's training postings fared. Returns every
     tech posting that was not trained on; their own applicants and views play no part.
@@ -83,7 +83,8 @@ def learn_ghost_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     features, in_training = list(map(F.col, traits)), F.col("drawn").isNotNull()
     usual = fit_least_squares(postings.where(in_training), features, F.col("drawn"))
     postings = _with_employer_appeal(postings.withColumn("surplus", F.col("drawn") - usual))
-    risk = fit_logistic(postings.where(in_training), [*features, F.col("appeal")], F.col("is_ghost"))
+    features.append(F.col("appeal"))
+    risk = fit_logistic(postings.where(in_training), features, F.col("is_ghost"))
     return postings.where(~in_training).select(
         "job_id", "company_name", "is_ghost", risk.alias("ghost_risk")
     )

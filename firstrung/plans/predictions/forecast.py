@@ -15,7 +15,7 @@ HISTORY_DAYS = 56
 
 
 def forecast_daily_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Forecast tech postings per seniority for the last two weeks of data, beside the actual counts.
+    """Forecast tech postings per seniority for the last two weeks, beside the actual counts.
 
     Only the eight weeks before them are learned from.
     """
@@ -41,7 +41,7 @@ def forecast_daily_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _recent_calendar(days: DataFrame) -> DataFrame:
-    """Every date of the history and the horizon, with zeros on empty ones. Day 0 opens the horizon."""
+    """Every date of history and horizon, with zeros on empty ones. Day 0 opens the horizon."""
     horizon_start = F.date_sub(F.max("posted_date").over(Window.partitionBy()), HORIZON_DAYS - 1)
     counts = F.struct("job_count", *COUNT_COLUMNS.values())
     return (

@@ -108,7 +108,8 @@ def role_wording(title: Column) -> Column:
 
     def bare(part: Column) -> Column:
         spaced = F.trim(F.regexp_replace(part, _NOT_WORDING, " "))
-        return F.regexp_replace(F.regexp_replace(spaced, _LEADING_SENIORITY, ""), _TRAILING_GRADE, "")
+        without_seniority = F.regexp_replace(spaced, _LEADING_SENIORITY, "")
+        return F.regexp_replace(without_seniority, _TRAILING_GRADE, "")
 
     parts = F.transform(F.split(F.regexp_replace(title, _ASIDES, " "), _SEPARATORS), bare)
     return or_blank(F.get(F.filter(parts, lambda part: ~part.rlike(_NO_ROLE)), 0))

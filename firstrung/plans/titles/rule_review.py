@@ -14,7 +14,7 @@ from firstrung.sources.tables import read_table, read_title_rule
 
 
 def title_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Explain the tech flag of every distinct title: the keywords that admit it and that veto it."""
+    """Explain the tech flag of every distinct title: the keywords that admit and veto it."""
     rule = read_title_rule(spark, source_dir)
     return with_lowered_title(read_distinct_titles(spark, source_dir)).select(
         "title",

@@ -24,7 +24,8 @@ def applicant_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     sightings = _read_tech_sightings(spark, source_dir).where(has_applicants())
     jobs = _first_and_latest(sightings, "seniority_category", "applicant_count")
     before, after = F.col("first.applicant_count"), F.col("latest.applicant_count")
-    days_watched = (F.unix_micros("latest.seen_at") - F.unix_micros("first.seen_at")) / MICROS_PER_DAY
+    micros_watched = F.unix_micros("latest.seen_at") - F.unix_micros("first.seen_at")
+    days_watched = micros_watched / MICROS_PER_DAY
     turned_ghost = (before < GHOST_APPLICANTS) & (after >= GHOST_APPLICANTS)
     gains = exact_sum(after) - exact_sum(before)
     return (

@@ -27,7 +27,8 @@ def upsert_postings(
     The table is created from `postings` once per load of them. It is partitioned by listing month:
     sightings are mostly of recent postings, so a merge leaves the older months alone.
     """
-    updates = _with_listing_month(read_table(spark, source_dir, "posting_updates")).drop("arrived_at")
+    sightings = read_table(spark, source_dir, "posting_updates")
+    updates = _with_listing_month(sightings.drop("arrived_at"))
     table = VersionedTable(
         path=Warehouse.at(spark, warehouse_dir).live("postings"),
         schema=updates.schema,

@@ -30,7 +30,7 @@ def stage_job_skills(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_survey(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep the professional developers of all survey years, with their technology and AI answers."""
+    """Keep the professional developers of all years, with their technology and AI answers."""
     return clean_survey(read_table(spark, source_dir, "survey_responses"))
 
 

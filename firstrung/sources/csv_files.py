@@ -53,7 +53,7 @@ def store_records(spark: SparkSession, folder: str, name_pattern: str, path: str
 
 
 def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """Each line with its block, and whether it ends inside quotes if it begins outside or inside."""
+    """Each line with its block, and whether it ends in quotes if begun outside and if inside."""
     lines = spark.read.text(
         folder, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
@@ -83,7 +83,7 @@ def _summarize_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]:
-    """Per block: whether it begins inside quotes, and the id and number of the last record begun."""
+    """Per block: whether it begins in quotes, and the id and number of the last record begun."""
     starts, record_id = {}, 0
     for file_name, blocks in groupby(sorted(summaries), key=attrgetter("file_name")):
         inside, record_no = False, 0

@@ -1,4 +1,4 @@
-"""The tech-title rule with which a new lake starts. From then on, the `title_rules` table counts."""
+"""The tech-title rule with which a new lake starts. After that, its `title_rules` table counts."""
 
 from firstrung.functions.title_rule import EXCLUDE, INCLUDE, Keyword
 

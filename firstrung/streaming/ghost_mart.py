@@ -65,7 +65,7 @@ class _Ledger:
     mart_path: str
 
     def apply_versions(self, versions: DataFrame, batch: int) -> None:
-        """Post the versions that are newer than all earlier ones, and withdraw what they replace."""
+        """Post the versions that are newer than any before, and withdraw what they replace."""
         spark = versions.sparkSession
         earlier = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.folder}/ledger")
         earlier = earlier.where(F.col("batch") < batch)

@@ -58,6 +58,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return table + random.choices(table, k=len(table) // 8)
 
     skill_codes = ["IT", "it", "ENG", "IT;ENG", "😀", "￮", "", None]
+    industries = [9, 10, -1, None]
     hours = [0, 0.25, 0.5, 0.75, 1, 1.5, 2, 30, 800, -500_000.5]
     return {
         "postings": with_repeats([_posting(random) for _ in range(900)]),
@@ -75,7 +76,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             [{"job_id": _job_id(random), "skill_abr": pick(skill_codes)} for _ in range(500)]
         ),
         "job_industries": with_repeats(
-            [{"job_id": _job_id(random), "industry_id": pick([9, 10, -1, None])} for _ in range(400)]
+            [{"job_id": _job_id(random), "industry_id": pick(industries)} for _ in range(400)]
         ),
         "companies": [
             {"company_id": number, "name": pick(NAMES), "company_size": pick([1, 4, 7, None])}
@@ -127,7 +128,7 @@ def _response(random: Random, number: int, year: int) -> dict:
     return {
         "response_id": number,
         "survey_year": year,
-        "country": random.choice(["North", "North", "South", "south", f"In {year}", "NA", "", None]),
+        "country": random.choice(["East", "East", "West", "west", f"In {year}", "NA", "", None]),
         "years_code_pro": random.choice(years[: 2 if year == 2021 else None]),
         "main_branch": _mostly(random, PROFESSIONAL, [PROFESSIONAL.lower(), "Student", None]),
         "language_have_worked_with": answers(),
@@ -158,9 +159,10 @@ def _postings_files(random: Random) -> list[dict]:
     }
     body = _csv_records(random, list(pools.values()), 300)
     header = ",".join(POSTINGS.names)
+    long_record = '1,1,,,,,,,,,"' + 'long ""quote"" ' * 9000 + '"'
     return records(
         {
-            "postings_0.csv": [header, *body[:200], '1,1,,,,,,,,,"' + 'long ""quote"" ' * 9000 + '"'],
+            "postings_0.csv": [header, *body[:200], long_record],
             "postings_1.csv": [None, *body[200:250]],
             "postings_2.csv": [header, *body[250:], *[None] * 70, "8"],
             "postings_3.csv": [header, ""],

@@ -41,10 +41,10 @@ def defined_result(name: str, source_dir: str) -> pa.Table:
     return database_over(source_dir).sql(sql_definition(name)).to_arrow_table()
 
 
-def selected_from(name: str, source_dir: str, columns: str, where: str = "true") -> pa.Table:
-    """Some columns, or groups and their aggregates, of some rows of a SQL definition."""
-    kept = database_over(source_dir).sql(sql_definition(name)).filter(where)
-    return (kept.aggregate(columns) if "count(" in columns else kept.select(columns)).to_arrow_table()
+def selected_from(name: str, source_dir: str, columns: str, clauses: str) -> pa.Table:
+    """The result of a SELECT over a SQL definition."""
+    query = f"SELECT {columns} FROM ({sql_definition(name)}) {clauses}"
+    return database_over(source_dir).sql(query).to_arrow_table()
 
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:

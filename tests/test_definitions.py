@@ -1,4 +1,4 @@
-"""Every job that has a SQL definition returns what that says, on usual, awkward and empty tables."""
+"""Every job with a SQL definition returns what that says, on usual, awkward and empty tables."""
 
 import pytest
 

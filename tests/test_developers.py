@@ -30,7 +30,7 @@ MARKET = {
 def test_reweighted_adoption_matches_raking_by_hand(spark, request, tables):
     source_dir = request.getfixturevalue(tables)
     columns = "survey_year, country, experience_band, count(*), count(*) FILTER (uses_ai)"
-    kept = "answered_ai AND country NOT IN ('', 'NA')"
+    kept = "WHERE answered_ai AND country NOT IN ('', 'NA') GROUP BY ALL"
     cells = rows(selected_from("professionals", source_dir, columns, kept))
     weights = raked_weights({cell[:3]: cell[3] for cell in cells}, passes=20)
     everyone, users = Counter(), Counter()

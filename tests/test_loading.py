@@ -71,7 +71,8 @@ def test_gaps_in_a_download_are_logged_or_stop_the_load(spark, source, warehouse
 
 
 def test_supplement_tables_hold_exactly_the_loaded_rows(spark, source, warehouse_dir):
-    source_dir, warehouse = source(supplement_csv=records(SUPPLEMENT_FILES)), Warehouse(warehouse_dir)
+    source_dir = source(supplement_csv=records(SUPPLEMENT_FILES))
+    warehouse = Warehouse(warehouse_dir)
     for _ in range(2):
         ingest_supplements(spark, source_dir, warehouse_dir)
 
@@ -94,7 +95,8 @@ def test_survey_years_align_by_header_and_are_reported(spark, source, warehouse_
     assert rows(loaded, *columns) == [(2022, 1, "North", None), (2023, 1, "NA", "")]
     reasons = rows(spark.read.parquet(warehouse.quarantine("survey_responses")), "reason")
     assert reasons == [("bad_response_id",), ("no_usable_header",), ("short",)]
-    assert rows(spark.read.parquet(warehouse.report("survey_years"))) == [(2022, 1, 3), (2023, 1, 2)]
+    report = spark.read.parquet(warehouse.report("survey_years"))
+    assert rows(report) == [(2022, 1, 3), (2023, 1, 2)]
     assert "no survey responses have landed for [2024]" in caplog.text
 
 

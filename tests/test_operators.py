@@ -8,11 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firstrung.operators.bounded import TooManyRows, broadcast_if_small, collect_at_most
+from firstrung.operators.bounded import TooManyRows, collect_at_most
 from firstrung.operators.components import connected_components
 from firstrung.operators.concurrency import run_together
 from firstrung.operators.itemsets import frequent_itemsets
-from firstrung.operators.joins import hot_keys, lookup_join
+from firstrung.operators.joins import hot_keys, lookup_join, measured_join
 from firstrung.operators.linear_models import fit_least_squares, fit_logistic
 from firstrung.operators.mentions import count_mentions
 from firstrung.operators.raking import rake
@@ -25,7 +25,7 @@ from tests.results import AS_IF_LARGE, plan_of, rows
 def test_a_salted_join_returns_what_a_plain_one_does(spark, how):
     keys = [None, 1, 1, 1, 2, 3, 3, 4] * 5
     many = spark.createDataFrame(enumerate(keys), "number int, key int").repartition(5)
-    lookup = spark.createDataFrame([(None, "-"), (1, "a"), (1, "b"), (2, "c")], "key int, to string")
+    lookup = spark.createDataFrame([(None, 0), (1, 10), (1, 11), (2, 20)], "key int, value int")
     salted = lookup_join(many, lookup, "key", how, hot=[None, 1, 3])
     assert rows(salted) == rows(many.join(lookup, "key", how))
 
@@ -119,7 +119,8 @@ def test_too_many_rows_to_collect_are_an_error_and_not_a_cut(spark):
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_only_what_measures_small_is_broadcast(spark, max_bytes, is_broadcast):
     with overridden(spark, AS_IF_LARGE):
-        joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id")
+        joined = measured_join(spark.range(1000), spark.range(100), "id", "inner", max_bytes)
+        assert joined.count() == 100
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 

@@ -78,7 +78,7 @@ def test_every_awkward_row_is_predicted_without_held_out_labels(spark, source, n
     result = JOBS[name](spark, source_dir)
     predictions = rows(result, "job_id", result.columns[-1])
 
-    expected = selected_from("described_postings", source_dir, "job_id", returned)
+    expected = selected_from("described_postings", source_dir, "job_id", f"WHERE {returned}")
     assert [(job_id,) for job_id, _ in predictions] == rows(expected)
     assert all(isinstance(value, str) or 0 <= value < math.inf for _, value in predictions)
 
@@ -123,11 +123,10 @@ def test_segments_explain_most_of_the_spread(spark, sample_dir):
 
 def test_segments_describe_every_company_of_the_ghost_mart(spark, awkward_dir):
     shares = "avg(is_ghost::INT), avg(is_entry::INT), avg((is_remote IS TRUE)::INT)"
-    expected = selected_from("eligible_postings", awkward_dir, f"company_name, count(*), {shares}")
+    columns, groups = f"company_name, count(*), {shares}", "GROUP BY ALL HAVING count(*) >= 2"
+    expected = rows(selected_from("eligible_postings", awkward_dir, columns, groups))
     result = rows(employer_segments(spark, awkward_dir))
-    assert [row[:-1] for row in result] == [
-        pytest.approx(company) for company in rows(expected) if company[1] >= 2
-    ]
+    assert [row[:-1] for row in result] == [pytest.approx(company) for company in expected]
     assert len({row[1:] for row in result}) == len({row[1:-1] for row in result})
 
 
@@ -144,7 +143,8 @@ def test_the_forecast_beats_the_mean_of_four_weeks(spark, large_sample_dir):
     trends = defined_result("mart_seniority_trends", large_sample_dir).to_pandas()
     start = days.posted_date.min()
     before = trends[trends.posted_date.between(start - timedelta(28), start - timedelta(1))]
-    baseline = days.seniority_category.map(before.groupby("seniority_category").job_count.sum() / 28)
+    daily_means = before.groupby("seniority_category").job_count.sum() / 28
+    baseline = days.seniority_category.map(daily_means)
     assert len(days) == 42
     error = (days.job_count - days.forecast).abs().sum()
     assert error <= 0.7 * (days.job_count - baseline).abs().sum()

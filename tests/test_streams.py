@@ -58,7 +58,8 @@ def test_a_company_leaves_the_ghost_mart_with_its_second_posting(spark, source,
 
     moved = update(1, hour=0, job_id=2, company_name="Other", applies=55.0)
     add_file(source_dir, "posting_updates", [moved])
-    assert rows(stream_ghost_mart(spark, source_dir, warehouse_dir)) == [("Other", 2, 1, 50.0, 32.5)]
+    mart = stream_ghost_mart(spark, source_dir, warehouse_dir)
+    assert rows(mart) == [("Other", 2, 1, 50.0, 32.5)]
 
 
 def test_the_trends_are_recounted_under_a_changed_title_rule(spark, source, warehouse_dir):

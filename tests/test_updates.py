@@ -61,7 +61,8 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, source, warehouse_dir, a
 
 
 def test_a_refresh_rewrites_only_the_dates_that_change(spark, source, warehouse_dir):
-    source_dir = source(postings=[posting(job_id=1, original_listed_time=JANUARY), posting(job_id=2)])
+    postings = [posting(job_id=1, original_listed_time=JANUARY), posting(job_id=2)]
+    source_dir = source(postings=postings)
     table = Warehouse(warehouse_dir).live("daily_counts")
     refresh_trends_incremental(spark, source_dir, warehouse_dir)
     before = data_files(table)

@@ -68,7 +68,7 @@ def test_company_marts_are_files_of_disjoint_name_ranges(spark, sample_dir, ware
     assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
 
 
-def test_a_build_publishes_views_and_marts_that_feed_the_dashboard(spark, awkward_dir, warehouse_dir):
+def test_a_build_publishes_views_and_feeds_the_dashboard(spark, awkward_dir, warehouse_dir):
     report = build_warehouse(spark, awkward_dir, warehouse_dir)
     for (model,) in rows(report, "model"):
         assert_same_result(spark.table(model), defined_result(model, awkward_dir))
@@ -78,7 +78,8 @@ def test_a_build_publishes_views_and_marts_that_feed_the_dashboard(spark, awkwar
     for name, tile in tiles.items():
         assert_same_result(tile, defined_result(f"tile_{name}", awkward_dir))
     march = stored_tiles(spark, warehouse_dir, date(2024, 3, 1), date(2024, 3, 31))
-    assert_same_result(march["date_range_summary"], defined_result("trends_date_range", awkward_dir))
+    expected = defined_result("trends_date_range", awkward_dir)
+    assert_same_result(march["date_range_summary"], expected)
 
 
 def test_nothing_is_built_on_a_raw_table_that_lacks_a_column(spark, source, warehouse_dir):
