@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from firstrung.operators.bounded import fits_a_broadcast
 from firstrung.sinks.scratch import materialize
 
+# Up to this many frequent items are listed in the plan, to rule out all others early.
+_MAX_LISTED_ITEMS = 2_000
+
 
 def frequent_itemsets(
     baskets: DataFrame, weight: str, min_weight: int, max_size: int, measures: Sequence[str] = ()
@@ -21,17 +24,19 @@ def frequent_itemsets(
 
     A basket's `items` must be sorted and distinct. Returns each sorted `itemset` with the sums of
     `weight` and `measures` over the baskets that contain it. Only sets that proved frequent are
-    extended, and tasks add up their own candidates before the shuffle.
+    extended, only by items that did, and tasks add up their own candidates before the shuffle.
     """
     totals = [weight, *measures]
     keys = []
     levels = []
     extendable = baskets.withColumn("position", F.lit(-1))
+    can_extend = F.col("next_position") > F.col("position")
     for size in range(1, max_size + 1):
         keys = [*keys, f"item_{size}"]
         candidates = (
-            extendable.select("*", F.posexplode("items").alias("next_position", keys[-1]))
-            .where(F.col("next_position") > F.col("position"))
+            extendable.select("*", F.posexplode("items").alias("next_position", "item"))
+            .where(can_extend)
+            .withColumnRenamed("item", keys[-1])
             .select("items", *totals, *keys, F.col("next_position").alias("position"))
         )
         counted = candidates.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in totals))
@@ -40,5 +45,9 @@ def frequent_itemsets(
             frequent = materialize(frequent)
             known = F.broadcast(frequent) if fits_a_broadcast(frequent) else frequent
             extendable = candidates.join(known.select(*keys), keys, "left_semi")
+        if size == 1:
+            items = [row.item_1 for row in frequent.take(_MAX_LISTED_ITEMS + 1)]
+            if len(items) <= _MAX_LISTED_ITEMS:
+                can_extend &= F.col("item").isin(items)
         levels.append(frequent.select(F.array(*keys).alias("itemset"), *totals))
     return reduce(DataFrame.unionByName, levels)

@@ -13,7 +13,7 @@ from firstrung.operators.bounded import MAX_BROADCAST_BYTES, fits_a_broadcast
 from firstrung.sinks.tables import shuffle_partitions
 
 # A key with fewer rows than this is light work for one task.
-HOT_KEY_ROWS = 20_000
+HOT_KEY_ROWS = 10_000
 # Any key beyond the commonest 500 holds less than a 500th of the rows.
 MAX_HOT_KEYS = 500
 _PROBE_FRACTION = 0.01
@@ -23,7 +23,7 @@ _SALT = "_salt"
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of `key`, null included, that are common enough to be worth spreading.
 
-    This is an estimate, and may be one: it decides where rows are joined, never whether.
+    This is an estimate, and may be one: it decides where rows are processed, never whether.
     """
     common = (
         rows.select(key)
@@ -36,13 +36,19 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", hot: Sequence | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Sequence | None = None,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, with the result of a plain join.
 
-    The lookup rows of a hot key are copied once per salt, and the key's rows take the salt of the
-    partition they are in. Unlike a random salt, that one is the same when a lost task is repeated.
-    Pass `hot` to reuse the answer of `hot_keys`.
+    The lookup rows of a hot key are copied once per salt. The key's rows take a salt from their
+    content and their partition, which parts even exact copies and, unlike a random salt, is the
+    same when a lost task is repeated. Pass `hot` to reuse an answer of `hot_keys`, and `spread_by`
+    to hash only some columns, so that Spark can still prune the others.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
@@ -53,7 +59,8 @@ def lookup_join(
 
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts))
+    own_salt = F.when(is_hot | F.col(key).isNull(), lot.cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = lookup.withColumn(_SALT, F.explode(every_salt))
     return rows.withColumn(_SALT, own_salt).join(copied, [key, _SALT], how).drop(_SALT)

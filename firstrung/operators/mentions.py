@@ -13,7 +13,7 @@ from firstrung.functions.text import or_blank
 from firstrung.sinks.scratch import materialize
 
 # Up to here, one substring search per term is quicker than a trip through Python.
-MAX_INLINE_TERMS = 200
+MAX_INLINE_TERMS = 20
 # The bound on what one scan broadcasts.
 MAX_CHARACTERS_PER_SCAN = 8_000_000
 
@@ -46,10 +46,11 @@ def count_mentions(
         found = F.filter(string_array(first_terms), lambda term: F.col("text").contains(term))
         return tally(F.concat(found, every_row))
 
-    tallies = [tally(every_row)]
+    tallies = []
     for chunk in _chunks(terms, max_characters_per_scan):
         shared = rows.sparkSession.sparkContext.broadcast(chunk)
-        tallies.append(materialize(tally(_found_by_automaton(shared))))
+        found = _found_by_automaton(shared)
+        tallies.append(materialize(tally(found if tallies else F.concat(found, every_row))))
         shared.destroy()
     return reduce(DataFrame.unionByName, tallies)
 

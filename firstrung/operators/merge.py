@@ -57,17 +57,14 @@ class VersionedTable:
 
         stored = self.read(spark)
         winners = materialize(self._better_than_stored(offered, stored))
-        keys = winners.select(self.key)
-        losers = measured_join(stored, keys, self.key, "left_semi")
-        partitions = losers.unionByName(winners).select(self.partition_by).distinct()
-        touched = [value for (value,) in collect_at_most(partitions, MAX_PARTITIONS, "partitions")]
+        touched = self._touched_partitions(winners, stored)
         if not touched:
             return
 
         affected = stored.where(F.col(self.partition_by).isin(touched))
-        merged = measured_join(affected, keys, self.key, "left_anti").unionByName(winners)
+        kept = measured_join(affected, winners.select(self.key), self.key, "left_anti")
         with working_folder(spark, f"{self.path}/_pending") as pending:
-            write_table(merged, pending, self.partition_by)
+            write_table(kept.unionByName(winners), pending, self.partition_by)
             # A folder without files records that its partition is to be emptied.
             for value in touched:
                 files.make_folder(spark, f"{pending}/{self.partition_by}={value}")
@@ -83,6 +80,13 @@ class VersionedTable:
         is_better = version > held if self.latest_wins else version < held
         return compared.where(held.isNull() | is_better).drop("held_version")
 
+    def _touched_partitions(self, winners: DataFrame, stored: DataFrame) -> list[str]:
+        """The partitions that gain a winning version, or lose a row to one."""
+        places = stored.select(self.key, self.partition_by)
+        losers = measured_join(places, winners.select(self.key), self.key, "left_semi")
+        touched = losers.select(self.partition_by).union(winners.select(self.partition_by))
+        return [row[0] for row in collect_at_most(touched.distinct(), MAX_PARTITIONS, "partitions")]
+
     def _publish(self, spark: SparkSession, pending: str) -> None:
         emptied = [
             folder.rpartition("=")[2]

@@ -5,34 +5,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SLICE_SECONDS = 3600
+from firstrung.operators.joins import hot_keys
+from firstrung.operators.ranking import best_per_key
+from firstrung.sinks.tables import shuffle_partitions
 
 
 def unchanged_periods(
-    sightings: DataFrame, key: str, time: str, tracked: Sequence[str], carried: Sequence[str] = ()
+    sightings: DataFrame,
+    key: str,
+    order: Sequence[str],
+    tracked: Sequence[str],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key and longest run of sightings with equal `tracked` values.
+    """One row per key, which is never null, and longest run of equal `tracked` values.
 
-    A key must have one sighting per `time`. A period runs from `valid_from` to the next period's
-    start in `valid_to`, which is null for the last. `versions` counts its sightings, and the
-    `carried` columns are those of the last of them.
+    `order` names a timestamp and then tie-breakers; of sightings at one instant the last counts. A
+    period runs from `valid_from` to the next period's start in `valid_to`, which is null for the
+    last. `versions` counts its sightings, and the `carried` columns are those of the last of them.
 
-    No task sorts a key's whole history. Periods are first formed within each hour. Only an hour's
-    first and last period can join up with others, so only those are brought together per key.
+    No task sorts a hot key's whole history. It is cut into lanes of equal size, and periods are
+    formed in each. Only a lane's first and last period can join up with others, so only those meet.
     """
-    pieces = sightings.select(
-        key,
-        F.floor(F.unix_seconds(time) / _SLICE_SECONDS).alias("lane"),
-        F.col(time).alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        *tracked,
-        F.lit(1).alias("versions"),
-        *carried,
-    )
-    hourly = _join_up(pieces, key, tracked, carried)
-    is_settled = (F.col("period") > 1) & F.col("valid_to").isNotNull()
-    own_or_shared_lane = F.when(is_settled, F.col("lane"))
-    periods = _join_up(hourly.withColumn("lane", own_or_shared_lane), key, tracked, carried)
+
+    def single_pieces(rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, [key, order[0]], order).withColumns(
+            {
+                "lane": F.lit(0),
+                "valid_from": F.col(order[0]),
+                "valid_to": F.lit(None).cast("timestamp"),
+                "versions": F.lit(1),
+            }
+        )
+
+    hot = hot_keys(sightings, key)
+    is_hot = F.col(key).isin(hot)
+    ordinary = single_pieces(sightings.where(~is_hot).repartition(key))
+    periods = _join_up(ordinary, key, tracked, carried)
+    if hot:
+        lanes = (
+            single_pieces(sightings.where(is_hot))
+            .repartitionByRange(shuffle_partitions(sightings.sparkSession), key, "valid_from")
+            .withColumn("lane", F.spark_partition_id())
+        )
+        is_settled = (F.col("period") > 1) & F.col("valid_to").isNotNull()
+        own_or_shared_lane = F.when(is_settled, F.col("lane"))
+        pieces = _join_up(lanes, key, tracked, carried).withColumn("lane", own_or_shared_lane)
+        periods = periods.unionByName(_join_up(pieces, key, tracked, carried))
     return periods.select(key, "valid_from", "valid_to", *tracked, "versions", *carried)
 
 

@@ -28,7 +28,7 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
 
     Postings are the tech ones of known seniority from the survey's year that name the technology
     as whole words and in its own case, which keeps 'Go' and 'R' out of ordinary prose. The row with
-    a null technology is the whole market.
+    a null technology is the whole market. Rates are given from ten developers on.
     """
     own_and_market = F.array_append(technologies(), F.lit(None).cast("string"))
     adoption = materialize(
@@ -40,6 +40,7 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
             F.count("*").alias("developers"),
             percent(F.count_if(uses_ai()), F.count("*")).alias("adoption_pct"),
         )
+        .where(F.col("developers") >= MIN_DEVELOPERS)
         .withColumn("term", _spaced_words(F.col("technology")))
     )
     terms = adoption.where(F.trim("term") != "").select("term").distinct()
@@ -89,7 +90,7 @@ def ai_effect_on_entry_hiring(spark: SparkSession, source_dir: str) -> DataFrame
 def _comparison_points(exposure: DataFrame) -> DataFrame:
     is_market = F.col("technology").isNull()
     year_before = Window.partitionBy("technology").orderBy("survey_year").rangeBetween(-1, -1)
-    rows = exposure.where(F.col("developers") >= MIN_DEVELOPERS).withColumn(
+    rows = exposure.withColumn(
         "before", F.first(F.struct("adoption_pct", "entry_pct", "job_count")).over(year_before)
     )
     level = F.struct(

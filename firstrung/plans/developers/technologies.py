@@ -9,6 +9,7 @@ from firstrung.functions.numbers import percent, sum_or_zero
 from firstrung.functions.posting_terms import is_entry
 from firstrung.functions.survey_answers import list_entries, technologies, uses_ai
 from firstrung.operators.itemsets import frequent_itemsets
+from firstrung.operators.joins import measured_join
 from firstrung.operators.mentions import count_mentions
 from firstrung.operators.ranking import value_standings
 from firstrung.plans.developers.ai_adoption import read_professionals
@@ -35,19 +36,22 @@ def survey_technology_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     question = ["survey_year", "kind"]
     counts = materialize(_count_entries(lists, "answer", question))
     respondents = counts.groupBy(*question).agg(F.sum("named_first").alias("respondents"))
+    same_standing = F.concat_ws(" ", *question, "users")
+    standings = materialize(
+        value_standings(counts, "users", *question)
+        .join(respondents, question)
+        .select(same_standing.alias("standing"), "above", "respondents")
+    )
     last_year = Window.partitionBy("kind", "technology").orderBy("survey_year").rangeBetween(-1, -1)
     share = percent("users", "respondents")
-    return (
-        counts.join(respondents, question)
-        .join(value_standings(counts, "users", *question), [*question, "users"])
-        .select(
-            *question,
-            "technology",
-            "users",
-            share.alias("share_pct"),
-            (F.col("above") + 1).cast("int").alias("place"),
-            F.max(share).over(last_year).alias("previous_share_pct"),
-        )
+    keyed = counts.withColumn("standing", same_standing)
+    return measured_join(keyed, standings, "standing", "inner").select(
+        *question,
+        "technology",
+        "users",
+        share.alias("share_pct"),
+        (F.col("above") + 1).cast("int").alias("place"),
+        F.max(share).over(last_year).alias("previous_share_pct"),
     )
 
 

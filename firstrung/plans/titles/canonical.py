@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.columns import string_array, with_column_once
 from firstrung.functions.text import or_blank, words
-from firstrung.operators.joins import lookup_join
+from firstrung.operators.joins import lookup_join, measured_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.titles.rule_review import read_distinct_titles
 from firstrung.sinks.scratch import materialize
@@ -154,7 +154,8 @@ def _corrections(spellings: DataFrame) -> DataFrame:
     )
     order = ["meant_rows", "meant_key"]
     common = forms.where(F.col("rows") >= MISSPELLING_ODDS).toDF("meant_key", "meant_rows", "form")
-    slips = forms.join(best_per_key(common, ["form"], order), "form").where(
+    commonest = materialize(best_per_key(common, ["form"], order))
+    slips = measured_join(forms, commonest, "form", "inner").where(
         F.col("meant_rows") >= F.col("rows") * MISSPELLING_ODDS
     )
     return best_per_key(slips, ["role_key"], order).select("role_key", "meant_key")

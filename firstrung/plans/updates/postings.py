@@ -9,7 +9,6 @@ from firstrung.functions.dates import date_of_millis, month_label
 from firstrung.functions.numbers import whole_number
 from firstrung.operators.merge import VersionedTable
 from firstrung.operators.periods import unchanged_periods
-from firstrung.operators.ranking import best_per_key
 from firstrung.sinks.tables import replace_table, write_once, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import POSTINGS, VERSION_ORDER
@@ -59,8 +58,7 @@ def posting_history(
         .withColumn("applicant_count", whole_number("applies"))
         .select("job_id", *VERSION_ORDER, *TRACKED, "applicant_count")
     )
-    versions = best_per_key(sightings, ["job_id", "seen_at"], ["update_id"])
-    history = unchanged_periods(versions, "job_id", "seen_at", TRACKED, ["applicant_count"])
+    history = unchanged_periods(sightings, "job_id", VERSION_ORDER, TRACKED, ["applicant_count"])
     return replace_table(history, Warehouse.at(spark, warehouse_dir).mart("posting_history"))
 
 

@@ -62,7 +62,8 @@ def refresh_trends_incremental(
 def _count_changes(postings: DataFrame, updates: DataFrame, rule: TitleRule) -> DataFrame:
     """Signed daily counts: minus the updated jobs' old rows, plus their latest versions."""
     latest = best_per_key(updates.select(*_DECIDING, *VERSION_ORDER), ["job_id"], VERSION_ORDER)
-    superseded = lookup_join(postings, updates.select("job_id").distinct(), "job_id", "left_semi")
+    updated_jobs = updates.select("job_id").distinct()
+    superseded = lookup_join(postings, updated_jobs, "job_id", "left_semi", spread_by=_DECIDING)
     signed = superseded.withColumn("sign", F.lit(-1)).unionByName(
         latest.withColumn("sign", F.lit(1)), allowMissingColumns=True
     )

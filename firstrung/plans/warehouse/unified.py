@@ -44,7 +44,7 @@ def jobs_with_skills_and_industries(spark: SparkSession, source_dir: str) -> Dat
     postings = dated_postings(raw, read_title_rule(spark, source_dir)).select(
         "job_id", "company_name", "job_title", "posted_date", "is_tech_role"
     )
-    return lookup_join(postings, codes, "job_id", hot=hot_keys(raw, "job_id")).withColumns(
+    return _join_by_job(postings, codes, raw).withColumns(
         {name: F.coalesce(name, F.array()) for name in ("skills", "industries")}
     )
 
@@ -53,7 +53,7 @@ def unify(raw: DataFrame, rule: TitleRule, staged_skills: DataFrame) -> DataFram
     """The dated postings with their number of skill rows, which are counted before the join."""
     dated = dated_postings(raw, rule)
     counts = staged_skills.groupBy("job_id").agg(F.count("*").alias("skill_count"))
-    return lookup_join(dated, counts, "job_id", hot=hot_keys(raw, "job_id")).select(
+    return _join_by_job(dated, counts, raw).select(
         *dated.drop("days_listed").columns,
         F.coalesce("skill_count", F.lit(0)).alias("skill_count"),
         "days_listed",
@@ -99,3 +99,9 @@ def read_tech_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_eligible_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tech postings of a source folder whose applicant count is known."""
     return read_tech_postings(spark, source_dir).where(has_applicants())
+
+
+def _join_by_job(dated: DataFrame, per_job: DataFrame, raw: DataFrame) -> DataFrame:
+    """A left join whose hot job ids are sought in the raw rows, where that reads one column."""
+    hot = hot_keys(raw, "job_id")
+    return lookup_join(dated, per_job, "job_id", hot=hot, spread_by=["posted_date"])

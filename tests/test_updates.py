@@ -103,3 +103,13 @@ def test_history_starts_a_new_period_on_a_return_to_earlier_values(spark, source
         (seen[4], seen[6], "A", 2, 5),
         (seen[6], None, None, 2, 7),
     ]
+
+
+def test_history_of_a_job_seen_thousands_of_times_in_minutes(spark, source):
+    def title(number):
+        return "Steady" if 3000 < number < 12_000 else f"Title {number // 7 % 3}"
+
+    burst = [update(number, number // 2 / 1e5, title=title(number)) for number in range(20_000)]
+    source_dir = source(posting_updates=[*burst, update(-1, hour=0, job_id=2)])
+    history = posting_history(spark, source_dir)
+    assert_same_result(history, defined_result("posting_history", source_dir))
