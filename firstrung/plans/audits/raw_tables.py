@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import string_array
@@ -30,13 +30,18 @@ REVIEW_DATES = (date(2025, 1, 1), date(2025, 7, 1), date(2026, 1, 1))
 _DIGEST_BYTES = 32
 
 
+class StaleSource(RuntimeError):
+    """The postings are too old to build on."""
+
+
 def source_freshness(
-    spark: SparkSession, source_dir: str, as_of: Sequence[date] = REVIEW_DATES
+    spark: SparkSession, source_dir: str, as_of: Sequence[date] = REVIEW_DATES, strict: bool = False
 ) -> DataFrame:
     """Check the raw sources for staleness: warn after 400 days, fail after 500, skip static ones.
 
     Age is measured from midnight UTC of each `as_of` date and never from the clock, so that a check
-    can be repeated. Postings without any usable listing time fail.
+    can be repeated. Postings without any usable listing time fail. If `strict`, a failure is raised
+    and not just listed, so that a scheduler notices it.
     """
     newest = F.max(epoch_millis("original_listed_time"))
     newest_by_source = {"postings": newest} | dict.fromkeys(STATIC_SOURCES, F.lit(None))
@@ -54,7 +59,7 @@ def source_freshness(
         .when(age_days <= ERROR_AFTER_DAYS, "warn")
         .otherwise("error")
     )
-    return (
+    report = (
         reduce(DataFrame.unionByName, summaries)
         .withColumn("as_of", F.explode(F.lit(list(as_of))))
         .select(
@@ -66,6 +71,9 @@ def source_freshness(
             status.alias("status"),
         )
     )
+    if strict and not report.where(F.col("status") == "error").isEmpty():
+        raise StaleSource(f"no posting in {source_dir} is within {ERROR_AFTER_DAYS} days")
+    return report
 
 
 def supplement_version_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,19 +104,24 @@ def supplement_version_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def postings_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profile each raw postings column, keeping null apart from blank as staging does.
-
-    Each column has a scan of its own. In Parquet that still reads every byte just once.
-    """
-    postings = read_table(spark, source_dir, "postings")
-    values = reduce(DataFrame.union, (_distinct_values(postings, name) for name in POSTING_TYPES))
-    # An empty table has no values, but it still has columns.
-    every_column = spark.range(1, numPartitions=1).select(
-        F.explode(string_array(POSTING_TYPES)).alias("column_name")
+    """Profile each raw postings column, keeping null apart from blank as staging does."""
+    values = (
+        read_table(spark, source_dir, "postings")
+        .select(F.posexplode(F.array(*map(_profiled_cell, POSTING_TYPES))).alias("id", "cell"))
+        .groupBy("id", "cell.bigint", "cell.double", "cell.string")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("cell.length").alias("length"),
+            F.max("cell.is_padded").alias("is_padded"),
+        )
+        .withColumn("is_null", F.coalesce("bigint", "double").isNull() & F.col("string").isNull())
     )
+    # An empty table has no values, but it still has columns.
+    every_column = spark.range(len(POSTING_TYPES), numPartitions=1)
     is_text = F.col("column_name").isin(*POSTING_TEXTS)
     return (
         values.unionByName(every_column, allowMissingColumns=True)
+        .withColumn("column_name", string_array(POSTING_TYPES)[F.col("id")])
         .groupBy("column_name")
         .agg(
             sum_or_zero("rows").alias("row_count"),
@@ -164,17 +177,14 @@ def seniority_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _distinct_values(postings: DataFrame, name: str) -> DataFrame:
-    """A row that describes each distinct value of a column. Long texts compare by their digests."""
-    value = F.col(name)
-    key, length, is_padded = value, F.lit(None), F.lit(None)
-    if name in POSTING_TEXTS:
-        is_short = F.octet_length(value) < _DIGEST_BYTES
-        key = F.when(is_short, value.cast("binary")).when(~is_short, digest(value))
-        length, is_padded = F.length(value), value.startswith(" ") | value.endswith(" ")
-    return (
-        postings.groupBy(key.alias("key"), length.alias("length"), is_padded.alias("is_padded"))
-        .agg(F.count("*").alias("rows"))
-        .withColumns({"column_name": F.lit(name), "is_null": F.col("key").isNull()})
-        .drop("key")
-    )
+def _profiled_cell(name: str) -> Column:
+    """One cell in a shape that all columns share. A long text is stood in for by its digest."""
+    value, kind = F.col(name), POSTING_TYPES[name]
+    fields = dict.fromkeys(("bigint", "double", "string", "length", "is_padded"), F.lit(None))
+    fields[kind] = value
+    if kind == "string":
+        is_long = F.octet_length(value) >= _DIGEST_BYTES
+        fields[kind] = F.when(is_long, digest(value)).otherwise(value.cast("binary"))
+        fields["length"] = F.length(value)
+        fields["is_padded"] = value.startswith(" ") | value.endswith(" ")
+    return F.struct(*(column.alias(field) for field, column in fields.items()))

@@ -72,8 +72,16 @@ def _check_files(records: DataFrame, warehouse: Warehouse, strict: bool) -> None
     )
     report_path = warehouse.report("postings_files")
     report = replace_table(per_file, report_path)
-    files, empty = report.agg(F.count("*"), F.count_if(F.col("data_records") == 0)).first()
+
+    number = F.regexp_extract("file_name", r"_([0-9]+)\.csv\z", 1).try_cast("bigint")
+    files, empty, missing = report.agg(
+        F.count("*"),
+        F.count_if(F.col("data_records") == 0),
+        F.greatest(F.max(number) - F.min(number) - F.count(number) + 1, F.lit(0)),
+    ).first()
     if not files:
         report_gap("no postings file has landed", strict)
-    elif empty:
+    if missing:
+        report_gap(f"{missing} numbered postings files did not land; see {report_path}", strict)
+    if empty:
         report_gap(f"{empty} of {files} postings files hold no data; see {report_path}", strict)

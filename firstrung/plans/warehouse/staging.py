@@ -1,8 +1,9 @@
 """Staging: raw tables under consistent names and types. No repeated row is removed."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def is_stageable() -> Column:
 def clean_postings(raw: DataFrame, rule: TitleRule, keep: Sequence[str] = ()) -> DataFrame:
     """Stage raw postings, static or streaming. Columns named in `keep` pass through."""
     return with_lowered_title(raw.where(is_stageable())).select(
-        *_typed_columns(),
+        *_typed_columns(raw.sparkSession.sparkContext),
         rule.is_tech().alias("is_tech_role"),
         seniority_of("formatted_experience_level").alias("seniority_category"),
         *keep,
@@ -70,8 +71,9 @@ def clean_survey(raw: DataFrame) -> DataFrame:
     )
 
 
-@cache
-def _typed_columns() -> tuple[Column, ...]:
+@lru_cache(maxsize=1)
+def _typed_columns(_context: SparkContext) -> tuple[Column, ...]:
+    """Built once per Spark context: nearly every job needs them, and they take many JVM calls."""
     posted_date = date_of_millis("original_listed_time")
     return (
         F.col("job_id"),

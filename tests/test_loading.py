@@ -67,7 +67,11 @@ def test_gaps_in_a_download_are_logged_or_stop_the_load(spark, source, warehouse
 
     with pytest.raises(IncompleteDownload, match="no postings file"):
         ingest_postings(spark, source(), warehouse_dir, strict=True)
-    assert spark.read.parquet(Warehouse(warehouse_dir).raw("postings")).count() == 2
+    with_gap = records({"postings_0.csv": ["header", "8"], "postings_3.csv": ["header", "9"]})
+    with pytest.raises(IncompleteDownload, match="2 numbered postings files"):
+        ingest_postings(spark, source(postings_csv=with_gap), warehouse_dir, strict=True)
+    kept = spark.read.parquet(Warehouse(warehouse_dir).raw("postings"))
+    assert rows(kept, "job_id") == [(1,), (2,)]
 
 
 def test_supplement_tables_hold_exactly_the_loaded_rows(spark, source, warehouse_dir):
