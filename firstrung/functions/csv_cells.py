@@ -52,24 +52,26 @@ def cell_text(cell: Column) -> Column:
 
 
 def cell_value(cell: Column, data_type: str) -> Column:
-    """A cell as 'string', 'bigint' or 'double'. A blank cell is '' as text and null as a number."""
+    """A cell as a value of a SQL type. A blank cell is '' as text and null as a number."""
     if data_type == "string":
         return cell_text(cell)
     return F.when(cell != "", cell.try_cast(data_type))
 
 
 def is_bad_number(cell: Column, data_type: str) -> Column:
-    """Whether a cell is present, not blank, and not a plainly written 'bigint' or 'double'."""
-    if data_type == "bigint":
-        is_plain = cell.rlike(_INTEGER) & cell.try_cast("bigint").isNotNull()
-    else:
+    """Whether a cell is present, not blank, and not a plainly written number of a SQL type."""
+    if data_type == "double":
         is_plain = cell.rlike(_DECIMAL)
+    else:
+        is_plain = cell.rlike(_INTEGER) & cell.try_cast(data_type).isNotNull()
     return cell.isNotNull() & (cell != "") & ~is_plain
 
 
-def ends_inside_quotes(line: ColumnOrName) -> Column:
-    """Whether a record's first line leaves a quoted cell open, so that the record goes on."""
-    return as_column(line).rlike(_UNCLOSED)
+def ends_inside_quotes(line: ColumnOrName, begins_inside: bool) -> Column:
+    """Whether a line of a file leaves a quoted cell open, so that its record goes on."""
+    line = as_column(line)
+    from_cell_start = F.concat(F.lit('"'), line) if begins_inside else line
+    return F.when(line.contains('"'), from_cell_start.rlike(_UNCLOSED)).otherwise(begins_inside)
 
 
 def has_line_break(record: ColumnOrName) -> Column:

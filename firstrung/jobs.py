@@ -6,6 +6,7 @@ from firstrung.plans.developers import ai_adoption, ai_and_hiring, technologies
 from firstrung.plans.employers import comparisons, identity, segments
 from firstrung.plans.estimates import sketches
 from firstrung.plans.ghosts import evidence, suspects
+from firstrung.plans.ingest.companies import ingest_companies
 from firstrung.plans.ingest.postings import ingest_postings
 from firstrung.plans.ingest.supplements import ingest_supplements
 from firstrung.plans.ingest.survey import ingest_survey
@@ -22,7 +23,7 @@ from firstrung.streaming.ingest import stream_ingest_postings
 from firstrung.streaming.trends import stream_seniority_trends
 
 JOBS_BY_SUBJECT = {
-    "Loading": (ingest_postings, ingest_supplements, ingest_survey),
+    "Loading": (ingest_postings, ingest_supplements, ingest_survey, ingest_companies),
     "Warehouse": (
         staging.stage_postings,
         staging.stage_job_skills,

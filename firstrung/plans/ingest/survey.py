@@ -5,23 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.functions.columns import with_column_once
-from firstrung.functions.csv_cells import cell_value, column_names, has_line_break, is_bad_number
+from firstrung.functions.csv_cells import cell_value, has_line_break, is_bad_number
 from firstrung.operators.concurrency import run_together
-from firstrung.operators.joins import measured_join
-from firstrung.operators.ranking import best_per_key
-from firstrung.plans.ingest.records import (
-    accepted,
-    data_cells,
-    is_data_record,
-    is_header,
-    rejected,
-    report_gap,
-)
-from firstrung.sinks.scratch import materialize
+from firstrung.plans.ingest.headers import aligned_cells, cell_of, misalignment
+from firstrung.plans.ingest.records import accepted, is_data_record, is_header, rejected, report_gap
 from firstrung.sinks.tables import replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.schemas import SURVEY_RESPONSES
+from firstrung.sources.schemas import SURVEY_RESPONSES, type_names
 from firstrung.sources.tables import read_table
 
 EXPECTED_YEARS = (2022, 2023, 2024)
@@ -52,9 +42,9 @@ def ingest_survey(
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     records = read_survey_records(spark, source_dir)
-    _check_years(records, warehouse, strict)
+    check = partial(_check_years, records, warehouse, strict)
+    parsed, _ = run_together(spark, partial(parse_survey, records), check)
 
-    parsed = parse_survey(records)
     responses = accepted(parsed, ["survey_year", *HEADER_OF_COLUMN])
     stored, _ = run_together(
         spark,
@@ -72,42 +62,15 @@ def read_survey_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_survey(records: DataFrame) -> DataFrame:
-    """Add the survey columns and a `reason` to the data records.
-
-    Every record is read by the header of its own file; a column that the file lacks is null.
-    """
-    cell = {name: F.get("cells", F.col("positions")[name]) for name in HEADER_OF_COLUMN}
+    """Add the survey columns and a `reason` to the data records."""
+    types = type_names(SURVEY_RESPONSES)
+    values = {name: cell_value(cell_of(name), types[name]) for name in HEADER_OF_COLUMN}
     reason = (
-        F.when(F.col("header_width").isNull(), "no_usable_header")
-        .when(F.col("cells").isNull(), "broken_quoting")
+        misalignment()
         .when(has_line_break("record_text"), "line_break")
-        .when(F.size("cells") < F.col("header_width"), "short")
-        .when(is_bad_number(cell["response_id"], "bigint"), "bad_response_id")
-    )
-    values = {
-        name: cell_value(cell[name], SURVEY_RESPONSES[name].dataType.simpleString())
-        for name in HEADER_OF_COLUMN
-    }
-    with_layout = measured_join(records, materialize(_file_layouts(records)), "file_name", "left")
-    return (
-        data_cells(with_layout)
-        .withColumns({**values, "reason": reason})
-        .drop("cells", "positions", "header_width")
-    )
-
-
-def _file_layouts(records: DataFrame) -> DataFrame:
-    """Per file, the header's width and the position (from 0) of each wanted column."""
-    headers = best_per_key(records.where(is_header()), ["file_name"], ["record_id"], latest=False)
-    positions = [
-        (F.nullif(F.array_position("names", header), F.lit(0)) - 1).cast("int").alias(column)
-        for column, header in HEADER_OF_COLUMN.items()
-    ]
-    return with_column_once(headers, "names", column_names("record_text")).select(
-        "file_name",
-        F.array_size("names").alias("header_width"),
-        F.struct(*positions).alias("positions"),
+        .when(is_bad_number(cell_of("response_id"), "bigint"), "bad_response_id")
     )
+    return aligned_cells(records, HEADER_OF_COLUMN).withColumns({**values, "reason": reason})
 
 
 def _check_years(records: DataFrame, warehouse: Warehouse, strict: bool) -> None:

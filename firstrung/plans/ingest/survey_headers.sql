@@ -1,8 +1,2 @@
--- The usable header of each survey file, as column names.
-SELECT
-    record_id,
-    file_name,
-    survey_year,
-    [regexp_replace(cell, '[^A-Za-z0-9]', '_', 'g') FOR cell IN cells] AS names
-FROM landed_records
-WHERE survey_year IS NOT NULL AND record_no = 1 AND record_text <> '' AND cells IS NOT NULL
+-- The usable headers of the survey files.
+SELECT file_name, survey_year, names FROM file_headers WHERE survey_year IS NOT NULL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.numbers import sum_or_zero
 from firstrung.functions.title_rule import TitleRule
 from firstrung.operators.bounded import collect_at_most
+from firstrung.operators.concurrency import run_together
 from firstrung.operators.joins import lookup_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.warehouse.marts import DAILY_KEYS, daily_counts
@@ -45,16 +46,18 @@ def refresh_trends_incremental(
     postings = read_table(spark, source_dir, "postings")
     updates = read_table(spark, source_dir, "posting_updates")
     load = version_of_tables(spark, source_dir, "postings", "title_rules")
-
-    counts, baseline_path = daily_counts(tech_postings(postings, rule)), warehouse.state("baseline")
-    write_once(spark, baseline_path, load, partial(write_table, counts, baseline_path))
-    baseline = read_stored(spark, baseline_path, counts.schema)
-
-    path = warehouse.live("daily_counts")
-    write_once(spark, path, load, partial(write_table, _by_date(baseline), path, "posted_date"))
-
-    current = baseline.unionByName(_count_changes(postings, updates, rule))
-    refresh = materialize(_compare(baseline, current))
+    path, baseline_path = warehouse.live("daily_counts"), warehouse.state("daily_counts")
+    counts = daily_counts(tech_postings(postings, rule))
+
+    def store_baseline() -> DataFrame:
+        write_once(spark, baseline_path, load, partial(write_table, counts, baseline_path))
+        stored = read_stored(spark, baseline_path, counts.schema)
+        write_once(spark, path, load, partial(write_table, _by_date(stored), path, "posted_date"))
+        return stored
+
+    count_changes = partial(_count_changes, postings, updates, rule)
+    baseline, changes = run_together(spark, store_baseline, count_changes)
+    refresh = materialize(_compare(baseline, baseline.unionByName(changes)))
     _rewrite_changed_dates(path, _compare(read_stored(spark, path, counts.schema), refresh))
     return refresh
 
@@ -67,7 +70,8 @@ def _count_changes(postings: DataFrame, updates: DataFrame, rule: TitleRule) ->
     signed = superseded.withColumn("sign", F.lit(-1)).unionByName(
         latest.withColumn("sign", F.lit(1)), allowMissingColumns=True
     )
-    return daily_counts(tech_postings(signed, rule, keep=["sign"]), count=F.sum("sign"))
+    tech = tech_postings(signed, rule, keep=["sign"])
+    return materialize(daily_counts(tech, count=F.sum("sign")))
 
 
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,17 +2,22 @@
 
 Spark's `multiLine` option gives each file to a single task. Here a file is read in blocks of lines,
 like any text. A block cannot tell whether it begins inside a quoted cell, so a first pass works out
-both cases, and chaining those few numbers settles where every block stands. The second pass then
-assembles records where they were read; only those that straddle blocks are shuffled.
+both cases, and chaining those few numbers settles where every block stands. Records are then
+assembled where they are read; only the few that come in pieces are shuffled.
 """
 
+import posixpath
+import re
 import sys
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
-from operator import attrgetter, itemgetter
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +25,20 @@ from pyspark.sql import functions as F
 from firstrung.functions.csv_cells import ends_inside_quotes
 from firstrung.operators.bounded import collect_at_most
 from firstrung.session import overridden
+from firstrung.sinks.scratch import materialize
 from firstrung.sinks.tables import replace_table
 from firstrung.sources.schemas import CSV_RECORDS
 
 # 256 TB in blocks of Spark's default size.
 MAX_BLOCKS = 2_000_000
-_RECORDS_PER_BATCH = 5_000
-_COMPRESSION_SUFFIX = r"\.(?:gz|bz2|zst)\z"
+_COMPRESSION_SUFFIX = r"\.(?:gz|bz2|zst)$"
 _SUMMARY = "file_name string, offset bigint, ends_inside array<boolean>, begun array<bigint>"
-_PIECE = (
-    "record_id bigint, file_name string, record_no bigint, record_text string,"
-    " offset bigint, is_whole boolean"
-)
+_PIECE = """
+    record_id bigint, file_name string, record_no bigint, record_text string,
+    offset bigint, batch bigint, is_first boolean, is_last boolean
+"""
+
+_Batches = Iterator[pa.RecordBatch]
 
 # Tasks receive this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,14 +49,15 @@ def store_records(spark: SparkSession, folder: str, name_pattern: str, path: str
 
     Files are UTF-8, may be compressed, and must differ in name. Lines end in LF or CR LF.
     """
-    # Both passes must cut the same blocks, even if the cluster grows or shrinks between them.
+    # All passes must cut the same blocks, even if the cluster grows or shrinks between them.
     same_blocks = {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}
     with overridden(spark, same_blocks):
         lines = _read_lines(spark, folder, name_pattern)
-        summaries = lines.drop("text").mapInPandas(_summarize_blocks, _SUMMARY)
+        _require_distinct_names(lines.inputFiles())
+        summaries = materialize(lines.drop("text").mapInArrow(_summarize_blocks, _SUMMARY))
         starts = _chain(collect_at_most(summaries, MAX_BLOCKS, "file blocks"))
         assemble = partial(_assemble_pieces, spark.sparkContext.broadcast(starts))
-        return replace_table(_whole_records(lines.mapInPandas(assemble, _PIECE)), path)
+        return replace_table(_whole_records(lines.mapInArrow(assemble, _PIECE)), path)
 
 
 def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
@@ -58,28 +66,51 @@ def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
         folder, lineSep="\n", pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
     return lines.select(
-        F.regexp_replace("_metadata.file_name", _COMPRESSION_SUFFIX, "").alias("file_name"),
+        "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("offset"),
-        ends_inside_quotes("value").alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), "value")).alias("stays_open"),
+        ends_inside_quotes("value", begins_inside=False).alias("opens"),
+        ends_inside_quotes("value", begins_inside=True).alias("stays_open"),
         F.make_valid_utf8("value").alias("text"),
     )
 
 
-def _lines_by_block(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
-    lines = (line for batch in batches for line in batch.itertuples(index=False, name=None))
-    return groupby(lines, key=itemgetter(0, 1))
+def _require_distinct_names(paths: list[str]) -> None:
+    names = Counter(re.sub(_COMPRESSION_SUFFIX, "", posixpath.basename(path)) for path in paths)
+    for name, files in names.items():
+        if files > 1:
+            raise ValueError(f"several files are named {name}")
+
+
+def _by_block(batches: _Batches) -> Iterator[tuple[tuple[str, int], _Batches]]:
+    """A task's batches of lines, cut and grouped by the file name and offset of their blocks."""
+
+    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        changes = (pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "offset"))
+        return [batch[start:end] for start, end in pairwise([0, *np.union1d(*changes)])]
+
+    def block_of(lines: pa.RecordBatch) -> tuple[str, int]:
+        return lines["file_name"][0].as_py(), lines["offset"][0].as_py()
 
+    return groupby((lines for batch in batches for lines in cut(batch)), key=block_of)
 
-def _summarize_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _quote_states(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+    """Whether the text is inside quotes before each line, and after the last."""
+    outcomes = zip(*(np.asarray(lines[name]).tolist() for name in ("opens", "stays_open")))
+    states = accumulate(outcomes, lambda state, outcome: outcome[state], initial=bool(inside))
+    return np.fromiter(states, bool)
+
+
+def _summarize_blocks(batches: _Batches) -> _Batches:
     """Per block, how it ends and how many records it begins: if entered outside, and if inside."""
-    for block, lines in _lines_by_block(batches):
+    for (file_name, offset), block in _by_block(batches):
         inside, begun = [False, True], [0, 0]
-        for _, _, opens, stays_open in lines:
-            for case in (0, 1):
-                begun[case] += not inside[case]
-                inside[case] = stays_open if inside[case] else opens
-        yield pd.DataFrame([(*block, inside, begun)])
+        for lines in block:
+            states = np.array([_quote_states(lines, case) for case in inside])
+            inside, begun = states[:, -1], begun + (~states[:, :-1]).sum(axis=1)
+        yield pa.RecordBatch.from_pylist(
+            [{"file_name": file_name, "offset": offset, "ends_inside": inside, "begun": begun}]
+        )
 
 
 def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]:
@@ -88,8 +119,6 @@ def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]
     for file_name, blocks in groupby(sorted(summaries), key=attrgetter("file_name")):
         inside, record_no = False, 0
         for block in blocks:
-            if (file_name, block.offset) in starts:
-                raise ValueError(f"several files are named {file_name}")
             starts[file_name, block.offset] = (inside, record_id, record_no)
             record_id += block.begun[inside]
             record_no += block.begun[inside]
@@ -97,36 +126,43 @@ def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]
     return starts
 
 
-def _assemble_pieces(starts: Broadcast, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for block, lines in _lines_by_block(batches):
-        pieces = _pieces_of_block(*block, lines, *starts.value[block])
-        while batch := list(islice(pieces, _RECORDS_PER_BATCH)):
-            yield pd.DataFrame(batch)
-
-
-def _pieces_of_block(
-    file_name: str, offset: int, lines: Iterable[tuple], inside: bool, record_id: int, number: int
-) -> Iterator[tuple]:
-    """A block's records. Its first may have begun in an earlier block, and its last may go on."""
-    texts, begun_here = [], False
-    for _, _, opens, stays_open, text in lines:
-        if not inside:
-            record_id, number, begun_here = record_id + 1, number + 1, True
-        texts.append(text)
-        inside = stays_open if inside else opens
-        if not inside:
-            record = "\n".join(texts).removesuffix("\r")
-            yield record_id, file_name, number, record, offset, begun_here
-            texts = []
-    if texts:
-        yield record_id, file_name, number, "\n".join(texts), offset, False
+def _assemble_pieces(starts: Broadcast, batches: _Batches) -> _Batches:
+    """Join each batch's lines into records. Its first and last may be pieces of one."""
+    for key, block in _by_block(batches):
+        inside, record_id, record_no = starts.value[key]
+        for batch, lines in enumerate(block):
+            states = _quote_states(lines, inside)
+            firsts = np.union1d(0, np.flatnonzero(~states[:-1]))
+            bounds, begun = np.append(firsts, len(lines)), np.cumsum(~states[firsts])
+            grouped_lines = pa.ListArray.from_arrays(bounds, lines["text"])
+            line_feed = pa.scalar("\n", lines["text"].type)
+            yield pa.record_batch(
+                {
+                    "record_id": record_id + begun,
+                    "file_name": lines["file_name"].take(firsts),
+                    "record_no": record_no + begun,
+                    "record_text": pc.binary_join(grouped_lines, line_feed),
+                    "offset": lines["offset"].take(firsts),
+                    "batch": np.full(len(firsts), batch),
+                    "is_first": ~states[firsts],
+                    "is_last": ~states[bounds[1:]],
+                }
+            )
+            inside, record_id, record_no = states[-1], record_id + begun[-1], record_no + begun[-1]
 
 
 def _whole_records(pieces: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "record_text")))
+    text = F.col("record_text")
+    has_line_end = F.col("is_last") & text.endswith("\r")
+    bare = F.when(has_line_end, F.left(text, F.length(text) - 1)).otherwise(text)
+    plain_name = F.regexp_replace("file_name", _COMPRESSION_SUFFIX, "")
+    pieces = pieces.withColumns({"record_text": bare, "file_name": plain_name})
+
+    is_whole = F.col("is_first") & F.col("is_last")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "batch", text)))
     rejoined = (
-        pieces.where(~F.col("is_whole"))
+        pieces.where(~is_whole)
         .groupBy("record_id", "file_name", "record_no")
         .agg(F.array_join(in_order["record_text"], "\n").alias("record_text"))
     )
-    return pieces.where("is_whole").select(*CSV_RECORDS.names).unionByName(rejoined)
+    return pieces.where(is_whole).select(*CSV_RECORDS.names).unionByName(rejoined)

@@ -17,6 +17,11 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def type_names(schema: StructType) -> dict[str, str]:
+    """Each column's SQL type, such as 'bigint'."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 POSTINGS = schema_of(
     job_id=LongType(),
     company_id=LongType(),
@@ -86,6 +91,6 @@ SCHEMAS = {
     "survey_csv": CSV_RECORDS,
 }
 
-POSTING_TYPES = {field.name: field.dataType.simpleString() for field in POSTINGS}
+POSTING_TYPES = type_names(POSTINGS)
 POSTING_TEXTS = tuple(name for name, kind in POSTING_TYPES.items() if kind == "string")
 POSTING_NUMBERS = tuple(name for name, kind in POSTING_TYPES.items() if kind != "string")

@@ -20,7 +20,7 @@ from firstrung.operators.joins import hot_keys, lookup_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.warehouse.unified import is_tech_posting
 from firstrung.sinks.scratch import working_folder
-from firstrung.sinks.tables import clustered, replace_table, write_once, write_table
+from firstrung.sinks.tables import replace_table, write_once, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import VERSION_ORDER
 from firstrung.sources.tables import read_table, read_title_rule, stream_table, version_of_tables
@@ -100,8 +100,8 @@ class _Ledger:
             before = spark.read.schema(_TOTALS_SCHEMA).parquet(self._totals_path(batch - 1))
             amounts = amounts.unionByName(before)
         totals = amounts.groupBy("company_name").agg(*_sums()).where(F.col("postings") > 0)
-        totals = replace_table(clustered(totals, ["company_name"]), self._totals_path(batch))
-        write_table(_mart_rows(totals), self.mart_path)
+        totals = replace_table(totals, self._totals_path(batch))
+        write_table(_mart_rows(totals).sortWithinPartitions("company_name"), self.mart_path)
 
     def _totals_path(self, batch: int) -> str:
         # Spark repeats only the last batch, so two alternating copies are enough.

@@ -174,11 +174,14 @@ def _supplement_files(random: Random) -> list[dict]:
     def body(code_pool: list[str]) -> list[str]:
         return ["job_id,code", *_csv_records(random, [NUMBER_CELLS, code_pool], 100)]
 
+    ids = NUMBER_CELLS + [str(number) for number in range(40)]
+    companies = _csv_records(random, [TEXT_CELLS, ids, TEXT_CELLS, NUMBER_CELLS], 100)
     return records(
         {
             "job_skills_0.csv": body(TEXT_CELLS),
             "job_industries_0.csv": body(NUMBER_CELLS),
             "companies_0.csv": body(TEXT_CELLS),
+            "companies_1.csv": ["name,company_id,motto,company_size", *companies],
             "old_job_skills.csv": body(TEXT_CELLS),
         }
     )

@@ -30,7 +30,12 @@ def land(spark, tmp_path):
             path = tmp_path / "download" / name
             path.parent.mkdir(parents=True, exist_ok=True)
             path.write_bytes(content)
-        with overridden(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        cuts = {
+            "spark.sql.files.maxPartitionBytes": block_bytes,
+            "spark.sql.files.openCostInBytes": 1,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+        }
+        with overridden(spark, cuts):
             return store_records(spark, f"{tmp_path}/download", "*.csv*", f"{tmp_path}/records")
 
     return land_files
