@@ -19,6 +19,7 @@ MAX_COMBINATIONS = 200_000
 # A ridge penalty worth one row keeps the fit defined for constant and collinear features.
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
+_STEP_LENGTHS = (1, 0.3, 0.1, 0.01, 0)
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
@@ -34,13 +35,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column) -
     design, counts, shares = _combinations(rows, features, outcome)
     if (shares == 0).all() or (shares == 1).all():
         return F.lit(None).cast("double")
-    coefficients = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        log_odds = design @ coefficients
-        chances = (1 + np.tanh(log_odds / 2)) / 2
-        weights = counts * chances * (1 - chances)
-        coefficients = _solve(design, weights, weights * log_odds + counts * (shares - chances))
-    return (1 + F.tanh(_linear(features, coefficients) / 2)) / 2
+    log_odds = _linear(features, _solve_logistic(design, counts, shares))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _combinations(
@@ -60,7 +56,26 @@ def _combinations(
 
 def _solve(design: np.ndarray, weights: np.ndarray, weighted_targets: np.ndarray) -> np.ndarray:
     penalty = np.diag([0.0] + [_RIDGE] * (design.shape[1] - 1))
-    return np.linalg.solve(design.T * weights @ design + penalty, design.T @ weighted_targets)
+    normal_matrix = design.T * weights @ design + penalty
+    return np.linalg.lstsq(normal_matrix, design.T @ weighted_targets, rcond=None)[0]
+
+
+def _solve_logistic(design: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Newton's method. A step is shortened where it overshoots, as it does on separable data."""
+
+    def loss(coefficients: np.ndarray) -> float:
+        log_odds, slopes = design @ coefficients, coefficients[1:]
+        misfit = counts @ (np.logaddexp(0, log_odds) - shares * log_odds)
+        return misfit + _RIDGE * (slopes @ slopes) / 2
+
+    best = np.zeros(design.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        log_odds = design @ best
+        chances = np.exp(-np.logaddexp(0, -log_odds))
+        weights = counts * chances * (1 - chances)
+        step = _solve(design, weights, weights * log_odds + counts * (shares - chances)) - best
+        best = min((best + length * step for length in _STEP_LENGTHS), key=loss)
+    return best
 
 
 def _linear(features: Sequence[Column], coefficients: np.ndarray) -> Column:

@@ -110,6 +110,12 @@ def test_linear_models_recover_their_coefficients(spark):
     assert np.abs(rows(errors)).max() < 0.005
 
 
+def test_a_logistic_fit_stays_finite_when_a_feature_decides_the_outcome(spark):
+    points, x = spark.range(-300, 300), F.col("id")
+    chances = rows(points.select(x, fit_logistic(points, [x], x >= 0)))
+    assert all(0 <= chance <= 1 and (chance > 0.5) == (value >= 0) for value, chance in chances)
+
+
 def test_too_many_rows_to_collect_are_an_error_and_not_a_cut(spark):
     assert len(collect_at_most(spark.range(3), 3, "numbers")) == 3
     with pytest.raises(TooManyRows, match="at most 3 numbers"):
