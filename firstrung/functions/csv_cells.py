@@ -4,7 +4,7 @@ Spark's CSV reader repairs broken quoting silently and reads a blank cell as nul
 report the former, and must keep a blank experience level ('') apart from a missing one (null):
 staging drops only the second, and about a quarter of all postings have the first.
 
-Every quantifier below is possessive, so a record of any length is matched in linear time and
+No pattern below backtracks into a cell, so a record of any length is matched in linear time and
 constant stack.
 """
 
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.columns import ColumnOrName, as_column
 
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_CONTENT}"|[^",\r\n]*+)'
+_QUOTED_CONTENT = r'(?:[^"]+|"")*+'
+_CELL = rf'(?>"{_QUOTED_CONTENT}"|[^",\r\n]*)'
 _RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
 # A comma and the cell behind it; group 1 is the cell without its outer quotes.
-_NEXT_CELL = rf',"?+((?<="){_QUOTED_CONTENT}|[^,]*+)"?+'
+_NEXT_CELL = rf',"?+((?<="){_QUOTED_CONTENT}|[^,]*)"?+'
 # A quote opens a cell only at the cell's start, so that a stray one spoils only its own record.
 _UNCLOSED = rf'\A(?:(?:"{_QUOTED_CONTENT}"|(?!"))[^,]*+,)*+"{_QUOTED_CONTENT}\z'
 

@@ -79,4 +79,7 @@ def add_file(folder: Path | str, name: str, table: list[dict]) -> None:
     table_dir = Path(folder) / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     path = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(table), to_arrow_schema(SCHEMAS[name])), path)
+    # Under a hidden name, a running stream cannot pick the file up half written.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(table), to_arrow_schema(SCHEMAS[name])), hidden)
+    hidden.rename(path)

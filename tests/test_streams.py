@@ -1,5 +1,8 @@
 """A stream's result depends on neither batch boundaries nor order nor restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from firstrung.jobs import JOBS
@@ -13,6 +16,7 @@ from tests.results import assert_same_result, defined_result, rows
 from tests.tables import add_file, posting, update
 
 FILE_BY_FILE = Pace(max_files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 @pytest.mark.parametrize(
@@ -67,3 +71,19 @@ def test_the_trends_are_recounted_under_a_changed_title_rule(spark, source, ware
     assert rows(stream_seniority_trends(spark, source_dir, warehouse_dir), "job_count") == [(1,)]
     add_file(source_dir, "title_rules", [{"keyword": "nurse", "effect": "include", "family": ""}])
     assert rows(stream_seniority_trends(spark, source_dir, warehouse_dir), "job_count") == [(2,)]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, source):
+    source_dir = source(postings=[posting()])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_seniority_trends, spark, source_dir, pace=EVERY_SECOND)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                add_file(source_dir, "postings", [posting()])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows(job.result(), "job_count") == [(2,)]

@@ -60,6 +60,20 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, source, warehouse_dir, a
     assert rows(merged, "job_id", "original_listed_time") == [(1, APRIL), (2, APRIL)]
 
 
+def test_a_month_lost_in_the_middle_of_a_merge_is_restored(spark, source, warehouse_dir):
+    postings = [posting(job_id=1), posting(job_id=2)]
+    source_dir = source(postings=postings, posting_updates=[update(1, hour=0, job_id=1)])
+    table = Warehouse(warehouse_dir).live("postings")
+    upsert_postings(spark, source_dir, warehouse_dir)
+
+    add_file(source_dir, "posting_updates", [update(2, hour=1, job_id=1)])
+    with stopped_at(table):
+        upsert_postings(spark, source_dir, warehouse_dir)
+    spark.range(0).write.parquet(f"{table}/listing_month=2024-03", mode="overwrite")
+    merged = upsert_postings(spark, source_dir, warehouse_dir)
+    assert rows(merged, "job_id", "update_id") == [(1, 2), (2, None)]
+
+
 def test_a_refresh_rewrites_only_the_dates_that_change(spark, source, warehouse_dir):
     postings = [posting(job_id=1, original_listed_time=JANUARY), posting(job_id=2)]
     source_dir = source(postings=postings)
