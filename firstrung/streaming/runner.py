@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +23,9 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A stream copies the session's settings when it starts, so streams take turns at changing them.
+_STARTING = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -44,9 +48,8 @@ def run_stream(
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
     )
-    # A stream copies the session's settings when it starts.
     own_settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    with overridden(stream.sparkSession, own_settings):
+    with _STARTING, overridden(stream.sparkSession, own_settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,14 +1,23 @@
 """Every job with a SQL definition returns what that says, on usual, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from firstrung.definitions import defined_names
 from firstrung.jobs import JOBS
+from firstrung.operators.concurrency import run_together
 from tests.results import assert_same_result, defined_result
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in defined_names()])
-def test_job_matches_its_definition(spark, request, name, tables):
-    source_dir = request.getfixturevalue(tables)
-    assert_same_result(JOBS[name](spark, source_dir), defined_result(name, source_dir))
+def test_job_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
+    def compare_on(source_dir):
+        try:
+            assert_same_result(JOBS[name](spark, source_dir), defined_result(name, source_dir))
+        except Exception as error:
+            error.add_note(f"on the tables in {source_dir}")
+            raise
+
+    source_dirs = (sample_dir, awkward_dir, empty_dir)
+    run_together(spark, *(partial(compare_on, source_dir) for source_dir in source_dirs))
