@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from firstrung.jobs import JOBS
 from firstrung.plans.dashboard.tiles import stored_tiles
 from firstrung.plans.ingest.download import land_download
+from firstrung.plans.warehouse.build import query_warehouse
 from firstrung.session import build_session
 from firstrung.sinks.tables import write_table
 from firstrung.sources.tables import table_path
 from firstrung.streaming.runner import Pace
 
-COMMANDS = {"land_download": land_download, "stored_tiles": stored_tiles, **JOBS}
+COMMANDS = {job.__name__: job for job in (land_download, stored_tiles, query_warehouse)} | JOBS
 
 # How a job's parameter of each type is given on the command line. All others are text.
 _OPTION_BY_TYPE = {

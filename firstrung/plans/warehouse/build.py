@@ -1,10 +1,11 @@
-"""The two end-to-end jobs: raw tables to marts, and landed files to marts.
+"""Building the warehouse, from raw tables or from landed files, and querying what was built.
 
 Every step replaces its whole output from its inputs and appends nothing. A stopped run is resumed
 by running it again, and a second run leaves what the first did.
 """
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ _STACKED_MART_COLUMNS = (
 )
 
 
+class _RawTables(NamedTuple):
+    postings: DataFrame
+    skills: DataFrame
+    survey: DataFrame
+    rule: TitleRule
+
+
 def build_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -44,7 +52,7 @@ def build_warehouse(
     The report has a row per model: its layer, its rows and, for marts, the postings they cover.
     """
     models = build_models(spark, source_dir, Warehouse.at(spark, warehouse_dir))
-    covered = {f"mart_{mart.name}": sum_or_zero(mart.count_column) for mart in MARTS}
+    covered = {mart.model: sum_or_zero(mart.count_column) for mart in MARTS}
     lines = [
         _report_line(name, model, covered.get(name, F.lit(None))) for name, model in models.items()
     ]
@@ -74,7 +82,7 @@ def annual_refresh(
 
     models = build_models(spark, warehouse.raw_dir, warehouse)
     marts = [
-        models[f"mart_{mart.name}"]
+        models[mart.model]
         .withColumn("mart", F.lit(mart.name))
         .withColumnsRenamed({mart.count_column: "posting_count", mart.pct_column: "pct"})
         for mart in MARTS
@@ -89,34 +97,50 @@ def build_models(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> dic
     A failure ends the build, so nothing is ever built on a failed model. The earlier marts are not
     touched until the postings behind the new ones have been read in full.
     """
-    postings, skills, survey, rule = _read_raw_tables(spark, raw_dir)
-    models = {}
-
-    def publish(name: str, model: DataFrame) -> DataFrame:
-        model.createOrReplaceTempView(name)
-        models[name] = model
-        return model
-
-    publish("stage_postings", clean_postings(postings, rule))
-    staged_skills = publish("stage_job_skills", clean_job_skills(skills))
-    publish("stage_survey", clean_survey(survey))
-    publish("jobs_unified", unify(postings, rule, staged_skills))
+    raw = _read_raw_tables(spark, raw_dir)
+    views = _published(_views(raw))
 
     # One narrow snapshot gives all marts the same rows, and runs the title rule once for the three.
     with working_folder(spark) as folder:
-        tech = replace_table(tech_postings(postings, rule).select(*MART_INPUTS), f"{folder}/tech")
+        narrow = tech_postings(raw.postings, raw.rule).select(*MART_INPUTS)
+        tech = replace_table(narrow, f"{folder}/tech")
         stored = run_together(spark, *(partial(mart.store, tech, warehouse) for mart in MARTS))
-    for mart, table in zip(MARTS, stored):
-        publish(f"mart_{mart.name}", table)
-    return models
+    return views | _published({mart.model: table for mart, table in zip(MARTS, stored)})
+
+
+def query_warehouse(
+    spark: SparkSession, warehouse_dir: str, sql: str, source_dir: str | None = None
+) -> DataFrame:
+    """Run Spark SQL over the seven models of a built warehouse, without building anything.
+
+    The views read the raw tables in `source_dir`, by default the warehouse's own.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    views = _views(_read_raw_tables(spark, source_dir or warehouse.raw_dir))
+    _published(views | {mart.model: mart.read(spark, warehouse) for mart in MARTS})
+    return spark.sql(sql)
 
 
-def _read_raw_tables(
-    spark: SparkSession, raw_dir: str
-) -> tuple[DataFrame, DataFrame, DataFrame, TitleRule]:
+def _read_raw_tables(spark: SparkSession, raw_dir: str) -> _RawTables:
     names = ("postings", "job_skills", "survey_responses")
     reads = [partial(read_checked_table, spark, raw_dir, name) for name in names]
-    return tuple(run_together(spark, *reads, partial(read_title_rule, spark, raw_dir)))
+    return _RawTables(*run_together(spark, *reads, partial(read_title_rule, spark, raw_dir)))
+
+
+def _views(raw: _RawTables) -> dict[str, DataFrame]:
+    staged_skills = clean_job_skills(raw.skills)
+    return {
+        "stage_postings": clean_postings(raw.postings, raw.rule),
+        "stage_job_skills": staged_skills,
+        "stage_survey": clean_survey(raw.survey),
+        "jobs_unified": unify(raw.postings, raw.rule, staged_skills),
+    }
+
+
+def _published(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, model in models.items():
+        model.createOrReplaceTempView(name)
+    return models
 
 
 def _report_line(name: str, model: DataFrame, postings_covered: Column) -> DataFrame:

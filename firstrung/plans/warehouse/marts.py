@@ -136,6 +136,11 @@ class Mart:
     cluster_by: tuple[str, ...]
     partition_by: str | None = None
 
+    @property
+    def model(self) -> str:
+        """The name by which SQL and the build report know the mart."""
+        return f"mart_{self.name}"
+
     def store(self, tech: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Replace the whole mart in the warehouse, and return it as stored."""
         arranged = clustered(self.compute(tech), self.cluster_by, self.partition_by)

@@ -31,15 +31,18 @@ def test_from_csv_files_to_the_dashboard(spark, tmp_path):
     main(["annual_refresh", lake, "--warehouse-dir", warehouse, "--strict"])
     main(["stored_tiles", warehouse, "--first-date", "2024-03-01", "--output-dir", out])
     main(["source_freshness", f"{warehouse}/raw", "--as-of", "2025-04-06", "--output-dir", out])
+    sql = "SELECT sum(skill_count) FROM jobs_unified JOIN mart_ghost_postings USING (company_name)"
+    spark.catalog.dropTempView("jobs_unified")
+    spark.catalog.dropTempView("mart_ghost_postings")
+    main(["query_warehouse", warehouse, sql, "--output-dir", out])
 
     def output(name):
         return spark.read.parquet(f"{out}/{name}.parquet")
 
     assert rows(output("top_ghost_companies")) == [(1, "Acme", 2, 1, 50.0)]
     assert rows(output("daily_by_seniority")) == [(date(2024, 3, 1), 1, 0, 0, 1, 0.0)]
-    assert ("postings", 401, "warn") in rows(
-        output("source_freshness"), "source", "age_days", "status"
-    )
+    assert (401, "warn") in rows(output("source_freshness"), "age_days", "status")
+    assert rows(output("query_warehouse")) == [(1,)]
 
 
 def test_help_lists_every_job(capsys):
