@@ -161,11 +161,11 @@ def seniority_label_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The null label has no class, because staging drops its rows.
     """
-    rule = read_title_rule(spark, source_dir)
+    has_tech_title = F.col("title").isNotNull() & read_title_rule(spark, source_dir).is_tech()
     labels = materialize(
         with_lowered_title(read_table(spark, source_dir, "postings"))
         .groupBy(F.col("formatted_experience_level").alias("seniority_level"))
-        .agg(F.count("*").alias("row_count"), F.count_if(rule.is_tech()).alias("tech_title_rows"))
+        .agg(F.count("*").alias("row_count"), F.count_if(has_tech_title).alias("tech_title_rows"))
     )
     label = F.col("seniority_level")
     return labels.select(

@@ -44,8 +44,9 @@ def employer_segments(spark: SparkSession, source_dir: str, segments: int = 5) -
         return companies.withColumn("segment", F.lit(0))
 
     points = companies.withColumn("features", array_to_vector(F.array(*varying)))
+    # MLlib's block solver fails if there are fewer distinct points than segments.
     starts = (
-        KMeans(k=segments, maxIter=_ITERATIONS, seed=seed, predictionCol="segment")
+        KMeans(k=segments, maxIter=_ITERATIONS, seed=seed, solver="row", predictionCol="segment")
         for seed in range(_STARTS)
     )
     models = run_together(spark, *(partial(start.fit, points) for start in starts))

@@ -81,5 +81,7 @@ def add_file(folder: Path | str, name: str, table: list[dict]) -> None:
     path = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
     # Under a hidden name, a running stream cannot pick the file up half written.
     hidden = path.with_name(f".{path.name}")
-    pq.write_table(pa.Table.from_pylist(list(table), to_arrow_schema(SCHEMAS[name])), hidden)
+    content = pa.Table.from_pylist(list(table), to_arrow_schema(SCHEMAS[name]))
+    # Statistics leave out NaN, and DuckDB would conclude from them that there is none.
+    pq.write_table(content, hidden, write_statistics=False)
     hidden.rename(path)

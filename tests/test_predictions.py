@@ -138,6 +138,14 @@ def test_segments_of_fewer_companies_than_segments(spark, source, applicants):
     assert len(set(segments)) == len(set(applicants))
 
 
+def test_segments_of_two_companies_that_differ_in_every_trait(spark, source):
+    unlike = posting(
+        company_name="Other", applies=90.0, remote_allowed=1.0, formatted_experience_level=""
+    )
+    source_dir = source(postings=[posting()] * 2 + [unlike] * 3)
+    assert rows(employer_segments(spark, source_dir), "segment") == [(0,), (1,)]
+
+
 def test_the_forecast_beats_the_mean_of_four_weeks(spark, large_sample_dir):
     days = frame(forecast_daily_postings(spark, large_sample_dir))
     trends = defined_result("mart_seniority_trends", large_sample_dir).to_pandas()
