@@ -19,8 +19,8 @@ from firstrung.sinks import files
 from firstrung.sinks.scratch import materialize, working_folder
 from firstrung.sinks.tables import read_stored, replace_partitions, write_table
 
-# More than the years 1 to 9999 have months.
-MAX_PARTITIONS = 120_000
+# More than the years 1 to 9999 have weeks.
+MAX_PARTITIONS = 530_000
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from firstrung.plans.ingest.survey import ingest_survey
 from firstrung.plans.warehouse.marts import MART_INPUTS, MARTS
 from firstrung.plans.warehouse.staging import clean_job_skills, clean_postings, clean_survey
 from firstrung.plans.warehouse.unified import tech_postings, unify
-from firstrung.sinks.scratch import working_folder
+from firstrung.sinks.scratch import materialize, working_folder
 from firstrung.sinks.tables import replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.tables import read_checked_table, read_title_rule
@@ -74,7 +74,8 @@ def annual_refresh(
         ingest_supplements(spark, source_dir, warehouse.root)
 
     def copy_title_rules() -> None:
-        rules = read_checked_table(spark, source_dir, "title_rules")
+        # Read in full first, in case the lake is the warehouse's own raw folder.
+        rules = materialize(read_checked_table(spark, source_dir, "title_rules"))
         write_table(rules, warehouse.raw("title_rules"))
 
     load_survey = partial(ingest_survey, spark, source_dir, warehouse.root, strict)

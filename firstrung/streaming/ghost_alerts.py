@@ -1,8 +1,9 @@
 """Alerts for postings that cross the ghost threshold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firstrung.functions.dates import date_of_timestamp, days_between, month_label
+from firstrung.functions.dates import date_of_timestamp, days_between
 from firstrung.functions.posting_terms import is_ghost
 from firstrung.operators.merge import VersionedTable
 from firstrung.plans.warehouse.unified import tech_postings
@@ -20,7 +21,8 @@ def stream_ghost_alerts(
     """Raise one alert per tech posting, for the first sighting with 50 or more applicants.
 
     A sighting that arrives late but was made earlier corrects the alert; a later fall in applicants
-    never withdraws it. The stored alerts are the only state, so nothing piles up in executors.
+    never withdraws it. The stored alerts are the only state, so nothing piles up in executors, and
+    a batch rewrites only the weeks in which it raises or corrects one.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     updates = stream_table(spark, source_dir, "posting_updates", pace.max_files_per_batch)
@@ -34,14 +36,14 @@ def stream_ghost_alerts(
         "job_title",
         "applicant_count",
         days_between("posted_date", seen_on).alias("days_to_alert"),
-        month_label(seen_on).alias("alert_month"),
+        F.trunc(seen_on, "week").cast("string").alias("alert_week"),
     )
     alerts = VersionedTable(
         path=warehouse.live(TABLE),
         schema=candidates.schema,
         key="job_id",
         version=VERSION_ORDER,
-        partition_by="alert_month",
+        partition_by="alert_week",
         latest_wins=False,
     )
     run_stream(candidates, lambda batch, _: alerts.merge(batch), warehouse.state(TABLE), pace)

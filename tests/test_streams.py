@@ -49,10 +49,10 @@ def test_a_late_sighting_corrects_an_alert_and_a_fall_does_not(spark, source, wa
     source_dir = source(posting_updates=[update(1, hour=5, applies=70.0)])
     assert rows(stream_ghost_alerts(spark, source_dir, warehouse_dir), "update_id") == [(1,)]
 
-    in_the_month_before = update(2, hour=-5, applies=50.0)
-    add_file(source_dir, "posting_updates", [in_the_month_before, update(3, hour=9, applies=1.0)])
+    in_the_week_before = update(2, hour=-100, applies=50.0)
+    add_file(source_dir, "posting_updates", [in_the_week_before, update(3, hour=9, applies=1.0)])
     alerts = stream_ghost_alerts(spark, source_dir, warehouse_dir)
-    assert rows(alerts, "update_id", "applicant_count", "days_to_alert") == [(2, 50, 60)]
+    assert rows(alerts, "update_id", "applicant_count", "days_to_alert") == [(2, 50, 56)]
 
 
 def test_a_company_leaves_the_ghost_mart_with_its_second_posting(spark, source, warehouse_dir):

@@ -18,7 +18,7 @@ from firstrung.plans.warehouse.marts import (
 )
 from firstrung.session import overridden
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.tables import SchemaMismatch
+from firstrung.sources.tables import SchemaMismatch, read_title_rule
 from tests.faults import stopped_at
 from tests.results import AS_IF_LARGE, assert_same_result, defined_result, rows
 from tests.tables import millis, posting, write_tables
@@ -125,3 +125,10 @@ def test_a_refresh_survives_stops_at_every_stage(spark, awkward_dir, warehouse_d
             annual_refresh(spark, awkward_dir, warehouse_dir)
     refreshed = annual_refresh(spark, awkward_dir, warehouse_dir)
     assert sorted(rows(refreshed), key=repr) == refreshed_rows
+
+
+def test_a_lake_inside_the_warehouse_keeps_its_title_rule(spark, warehouse_dir):
+    lake_dir = write_tables(Path(Warehouse(warehouse_dir).raw_dir))
+    before = read_title_rule(spark, lake_dir)
+    assert rows(annual_refresh(spark, lake_dir, warehouse_dir)) == []
+    assert read_title_rule(spark, lake_dir) == before
