@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 from operator import attrgetter
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +75,12 @@ def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     )
 
 
-def _require_distinct_names(paths: list[str]) -> None:
-    names = Counter(re.sub(_COMPRESSION_SUFFIX, "", posixpath.basename(path)) for path in paths)
-    for name, files in names.items():
+def _plain_name(url: str) -> str:
+    return re.sub(_COMPRESSION_SUFFIX, "", unquote(posixpath.basename(url)))
+
+
+def _require_distinct_names(urls: list[str]) -> None:
+    for name, files in Counter(map(_plain_name, urls)).items():
         if files > 1:
             raise ValueError(f"several files are named {name}")
 
@@ -128,21 +132,21 @@ def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]
 
 def _assemble_pieces(starts: Broadcast, batches: _Batches) -> _Batches:
     """Join each batch's lines into records. Its first and last may be pieces of one."""
-    for key, block in _by_block(batches):
-        inside, record_id, record_no = starts.value[key]
+    for (file_name, offset), block in _by_block(batches):
+        inside, record_id, record_no = starts.value[file_name, offset]
         for batch, lines in enumerate(block):
             states = _quote_states(lines, inside)
             firsts = np.union1d(0, np.flatnonzero(~states[:-1]))
             bounds, begun = np.append(firsts, len(lines)), np.cumsum(~states[firsts])
             grouped_lines = pa.ListArray.from_arrays(bounds, lines["text"])
-            line_feed = pa.scalar("\n", lines["text"].type)
+            as_text = partial(pa.scalar, type=lines["text"].type)
             yield pa.record_batch(
                 {
                     "record_id": record_id + begun,
-                    "file_name": lines["file_name"].take(firsts),
+                    "file_name": pa.repeat(as_text(_plain_name(file_name)), len(firsts)),
                     "record_no": record_no + begun,
-                    "record_text": pc.binary_join(grouped_lines, line_feed),
-                    "offset": lines["offset"].take(firsts),
+                    "record_text": pc.binary_join(grouped_lines, as_text("\n")),
+                    "offset": np.full(len(firsts), offset),
                     "batch": np.full(len(firsts), batch),
                     "is_first": ~states[firsts],
                     "is_last": ~states[bounds[1:]],
@@ -155,8 +159,7 @@ def _whole_records(pieces: DataFrame) -> DataFrame:
     text = F.col("record_text")
     has_line_end = F.col("is_last") & text.endswith("\r")
     bare = F.when(has_line_end, F.left(text, F.length(text) - 1)).otherwise(text)
-    plain_name = F.regexp_replace("file_name", _COMPRESSION_SUFFIX, "")
-    pieces = pieces.withColumns({"record_text": bare, "file_name": plain_name})
+    pieces = pieces.withColumn("record_text", bare)
 
     is_whole = F.col("is_first") & F.col("is_last")
     in_order = F.sort_array(F.collect_list(F.struct("offset", "batch", text)))

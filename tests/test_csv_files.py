@@ -57,7 +57,7 @@ def test_compressed_marked_and_cut_off_files(land):
     landed = land(
         {
             "deep/a.csv.gz": gzip.compress(b'id\n"x\ny"\n'),
-            "b.csv": "﻿id\nno line end".encode(),
+            "b (1+2).csv": "\ufeffid\nno line end".encode(),
             "c.csv": b'id\nbad \xff byte\n1,"cut\noff',
             "notes.txt": b"not wanted",
         }
@@ -65,10 +65,10 @@ def test_compressed_marked_and_cut_off_files(land):
     assert rows(landed, "file_name", "record_no", "record_text") == [
         ("a.csv", 1, "id"),
         ("a.csv", 2, '"x\ny"'),
-        ("b.csv", 1, "id"),
-        ("b.csv", 2, "no line end"),
+        ("b (1+2).csv", 1, "id"),
+        ("b (1+2).csv", 2, "no line end"),
         ("c.csv", 1, "id"),
-        ("c.csv", 2, "bad � byte"),
+        ("c.csv", 2, "bad \ufffd byte"),
         ("c.csv", 3, '1,"cut\noff'),
     ]
 
