@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from firstrung.functions.survey_answers import PROFESSIONAL
 from firstrung.sources.schemas import SCHEMAS
 
 RULES = [
@@ -56,6 +57,11 @@ def update(update_id: int, hour: float, **changes) -> dict:
     return {"update_id": update_id, "seen_at": seen_at, "arrived_at": seen_at, **posting(**changes)}
 
 
+def response(response_id: int, **answers) -> dict:
+    """A professional developer's response to the 2024 survey; other questions are unanswered."""
+    return {"response_id": response_id, "survey_year": 2024, "main_branch": PROFESSIONAL, **answers}
+
+
 def records(files: dict[str, list[str | None]], first_id: int = 1) -> list[dict]:
     """The landed records of files given as lists of texts. None is a record that went missing."""
     numbered = [

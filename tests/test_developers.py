@@ -5,7 +5,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from firstrung.functions.survey_answers import PROFESSIONAL
 from firstrung.plans.developers.ai_adoption import survey_reweighted_adoption
 from firstrung.plans.developers.ai_and_hiring import (
     ai_effect_on_entry_hiring,
@@ -13,7 +12,7 @@ from firstrung.plans.developers.ai_and_hiring import (
 )
 from tests.by_hand import raked_weights
 from tests.results import rows, selected_from
-from tests.tables import millis, posting, write_tables
+from tests.tables import millis, posting, response, write_tables
 
 # Per year and technology: AI users among its 20 developers, its entry postings, all its postings.
 MARKET = {
@@ -49,13 +48,12 @@ def market_dir(tmp_path_factory):
     responses, postings = [], []
     for (year, technology), (ai_users, entry_jobs, jobs) in MARKET.items():
         responses += [
-            {
-                "response_id": len(responses) + number,
-                "survey_year": year,
-                "main_branch": PROFESSIONAL,
-                "language_have_worked_with": f" {technology};NA;{technology}",
-                "ai_select": answer,
-            }
+            response(
+                len(responses) + number,
+                survey_year=year,
+                language_have_worked_with=f" {technology};NA;{technology}",
+                ai_select=answer,
+            )
             for number, answer in enumerate(["Yes"] * ai_users + ["No"] * (20 - ai_users) + ["NA"])
         ]
         postings += [

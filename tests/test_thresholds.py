@@ -4,6 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from firstrung.plans.dashboard.kpis import kpi_surge_day
+from firstrung.plans.dashboard.tiles import tile_top_entry_competition, tile_top_ghost_companies
+from firstrung.plans.developers.technologies import framework_supply_demand, survey_common_stacks
 from firstrung.plans.employers.comparisons import (
     applicant_concentration,
     entry_top_employers,
@@ -13,7 +16,7 @@ from firstrung.plans.ghosts.evidence import repost_chains
 from firstrung.plans.ghosts.suspects import ghost_rate_intervals
 from firstrung.plans.market.timeline import hiring_surges
 from tests.results import rows
-from tests.tables import millis, posting
+from tests.tables import millis, posting, response
 
 
 def day(number: int) -> date:
@@ -83,3 +86,33 @@ def test_many_ghosts_are_better_evidence_than_two_out_of_two(spark, source):
         ("Many", pytest.approx(58.40, abs=0.01), True),
         ("None", 0.0, False),
     ]
+
+
+@pytest.mark.parametrize("chart", [tile_top_ghost_companies, tile_top_entry_competition])
+def test_tied_companies_go_by_code_point_with_null_last(spark, source, chart):
+    names = ["", "Zeta", "alpha", "\uffee", "😀", None]
+    postings = [posting(company_name=name) for name in reversed(names)] * 2
+    bars = chart(spark, source(postings=postings))
+    assert rows(bars, "place", "company_name") == list(enumerate(names, 1))
+
+
+def test_of_two_equally_busy_days_the_earlier_is_the_surge_day(spark, source):
+    postings = [posted_on(number) for number in (9, 9, 5, 5, 1)]
+    assert rows(kpi_surge_day(spark, source(postings=postings)), "posted_date") == [(day(5),)]
+
+
+@pytest.mark.parametrize(("others", "stacks"), [(19, [("Go;Rust", 5.0)]), (20, [])])
+def test_a_stack_is_common_from_exactly_five_percent(spark, source, others, stacks):
+    answers = ["Rust;Go", "NA", *["Go"] * others]
+    responses = [response(n, language_have_worked_with=answer) for n, answer in enumerate(answers)]
+    common = survey_common_stacks(spark, source(survey_responses=responses))
+    assert rows(common, "stack", "support_pct") == stacks
+
+
+def test_a_mention_does_not_reach_from_the_title_into_the_description(spark, source):
+    source_dir = source(
+        survey_responses=[response(1, webframe_have_worked_with="Spring Boot;SpringBoot;Boot")],
+        postings=[posting(title="Data Engineer, Spring", description="Boot camps welcome.")],
+    )
+    demand = rows(framework_supply_demand(spark, source_dir), "framework", "job_count")
+    assert demand == [("Boot", 1), ("Spring Boot", 0), ("SpringBoot", 0)]
