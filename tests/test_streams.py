@@ -6,14 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from firstrung.jobs import JOBS
+from firstrung.sinks.warehouse import Warehouse
 from firstrung.streaming.ghost_alerts import stream_ghost_alerts
 from firstrung.streaming.ghost_mart import stream_ghost_mart
+from firstrung.streaming.ingest import stream_ingest_postings
 from firstrung.streaming.runner import Pace
 from firstrung.streaming.trends import stream_seniority_trends
 from tests.awkward import awkward_tables
 from tests.faults import stopped_at
 from tests.results import assert_same_result, defined_result, rows
-from tests.tables import add_file, posting, update
+from tests.tables import add_file, posting, records, update
 
 FILE_BY_FILE = Pace(max_files_per_batch=1)
 EVERY_SECOND = Pace(interval="1 second")
@@ -45,6 +47,18 @@ def test_a_stream_resumes_after_a_stop(spark, source, warehouse_dir, name, table
         assert_same_result(run(), defined_result(name, source_dir))
 
 
+def test_a_repeated_batch_stores_each_record_once(spark, source, warehouse_dir):
+    source_dir = source(postings_csv=records({"postings_0.csv": ["header", "1", "not a job id"]}))
+    warehouse = Warehouse(warehouse_dir)
+    with stopped_at("*/reports/*"):
+        stream_ingest_postings(spark, source_dir, warehouse_dir)
+    stream_ingest_postings(spark, source_dir, warehouse_dir)
+
+    assert rows(spark.read.parquet(warehouse.raw("streamed_postings")), "job_id") == [(1,)]
+    quarantine = spark.read.parquet(warehouse.quarantine("streamed_postings"))
+    assert rows(quarantine, "record_no", "reason") == [(3, "bad_job_id")]
+
+
 def test_a_late_sighting_corrects_an_alert_and_a_fall_does_not(spark, source, warehouse_dir):
     source_dir = source(posting_updates=[update(1, hour=5, applies=70.0)])
     assert rows(stream_ghost_alerts(spark, source_dir, warehouse_dir), "update_id") == [(1,)]
