@@ -1,87 +1,82 @@
 """Connected components by repeated contraction.
 
-In each pass every node picks, among itself and its neighbours, the one with the smallest hash, and
-nodes with the same pick become one. That removes a constant share of the nodes in expectation
-whatever the graph's shape, so even one long chain takes a logarithmic number of passes (Lacki,
-Mirrokni and Wlodarczyk, "Connected Components at Scale via Local Contractions", 2018).
+In each pass, every edge goes to the task of one of its ends, drawn by lot. A task contracts what is
+connected among its own edges to the smallest node. A node that several tasks have seen joins their
+results, and these joins are the edges of the next pass. The lot makes the number of passes
+independent of how the nodes are numbered: even one long chain shrinks by a constant share per pass.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.joins import lookup_join
-from firstrung.sinks.scratch import materialize, working_folder
-from firstrung.sinks.tables import replace_table
+from firstrung.sinks.scratch import materialize, workspace
 
-# 16 MB of edges: below this, one task is quicker than any number of further passes.
-MAX_EDGES_IN_ONE_TASK = 1_000_000
+# What a task holds in memory at a time. It contracts further edges in further chunks.
+EDGES_PER_CHUNK = 500_000
 
 
-def connected_components(
-    edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
-    """Label the ends of undirected edges, given as two bigint columns without nulls.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Label the ends of undirected edges, given as two columns of one sortable type.
 
-    Returns `node` and `component` for every node that has an edge to another. A component's label
-    is one of its nodes, though not necessarily the smallest.
+    Returns `node` and `component`, the smallest node that can be reached from it, for every node
+    that has an edge to another. Edges with a null end are ignored.
     """
-    with working_folder(edges.sparkSession) as folder:
-        edges = replace_table(_simplified(edges.toDF("a", "b")), f"{folder}/edges")
-        picks = []
-        while edges.count() > max_edges_in_one_task:
-            depth = len(picks)
-            picks.append(replace_table(_pick_leaders(edges, seed=depth), f"{folder}/picks-{depth}"))
-            edges = replace_table(_contracted(edges, picks[-1]), f"{folder}/edges-{depth}")
-
-        labels = _label_in_one_task(edges)
-        for depth in reversed(range(len(picks))):
-            labels = replace_table(_hand_down(labels, picks[depth]), f"{folder}/labels-{depth}")
+    edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
+    with workspace(edges.sparkSession) as store:
+        parents = []
+        while not parents or not edges.isEmpty():
+            contracted = store(_local_roots(edges, len(parents), edges_per_chunk))
+            parent = F.array_min("roots")
+            parents.append(contracted.select("node", parent.alias("parent")))
+            others = F.explode(F.array_remove("roots", parent))
+            edges = contracted.select(parent.alias("a"), others.alias("b"))
+
+        labels = parents.pop().toDF("node", "component")
+        while parents:
+            labels = _hand_down(labels, parents.pop())
         return materialize(labels)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """Each `node` with the `roots` that it was contracted to, at most one for each chunk."""
 
-
-def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
-    leader = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
-    return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
-
-
-def _contracted(edges: DataFrame, picks: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        joined = lookup_join(edges, picks.withColumnRenamed("node", end), end, "inner")
-        edges = joined.drop(end).withColumnRenamed("leader", end)
-    return _simplified(edges)
-
-
-def _hand_down(labels: DataFrame, picks: DataFrame) -> DataFrame:
-    """Give each node its leader's label. A leader without one had absorbed its whole component."""
-    labelled = lookup_join(picks, labels.withColumnRenamed("node", "leader"), "leader")
-    return labelled.select("node", F.coalesce("component", "leader").alias("component"))
-
-
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = positions.reshape(2, -1)
+    def contract(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in chunk])
+        nodes = ends.unique().sort()
+        a, b = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+        return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    def contract_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield contract(chunk)
+                chunk = []
+        if chunk:
+            yield contract(chunk)
+
+    lot_a, lot_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    owner = F.when(lot_a < lot_b, F.col("a")).otherwise(F.col("b"))
+    # Rebalancing lets Spark split the edges of a hub over several tasks.
+    dealt = edges.withColumn("owner", owner).hint("rebalance", "owner").drop("owner")
+    node_type = edges.schema["a"].dataType.simpleString()
+    local = dealt.mapInArrow(contract_chunks, f"node {node_type}, root {node_type}")
+    return local.groupBy("node").agg(F.collect_set("root").alias("roots"))
+
+
+def _hand_down(labels: DataFrame, parents: DataFrame) -> DataFrame:
+    """Give each node its parent's label. A parent without one had absorbed its whole component."""
+    labelled = lookup_join(parents, labels.withColumnRenamed("node", "parent"), "parent")
+    return labelled.select("node", F.coalesce("component", "parent").alias("component"))

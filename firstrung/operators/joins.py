@@ -1,69 +1,30 @@
-"""Many-to-one joins that spread hot keys over the cluster.
-
-Spark splits a skewed join by itself only if both sides come straight from a shuffle. A lookup side
-is usually an aggregate, which rules that out, so hot keys are salted here.
-"""
-
-from collections.abc import Sequence
+"""Many-to-one joins that spread hot keys over the cluster."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.operators.bounded import MAX_BROADCAST_BYTES, fits_a_broadcast
-from firstrung.sinks.tables import shuffle_partitions
-
-# A key with fewer rows than this is light work for one task.
-HOT_KEY_ROWS = 10_000
-# Any key beyond the commonest 500 holds less than a 500th of the rows.
-MAX_HOT_KEYS = 500
-_PROBE_FRACTION = 0.01
-_SALT = "_salt"
 
+_ECHO = "_echo_of_key"
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that are common enough to be worth spreading.
-
-    This is an estimate, and may be one: it decides where rows are processed, never whether.
-    """
-    common = (
-        rows.select(key)
-        .sample(_PROBE_FRACTION, seed=0)
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
-    )
-    return [row[key] for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "left",
-    hot: Sequence | None = None,
-    spread_by: Sequence[str] | None = None,
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key, with the result of a plain join.
 
-    The lookup rows of a hot key are copied once per salt. The key's rows take a salt from their
-    content and their partition, which parts even exact copies and, unlike a random salt, is the
-    same when a lost task is repeated. Pass `hot` to reuse an answer of `hot_keys`, and `spread_by`
-    to hash only some columns, so that Spark can still prune the others.
+    Adaptive execution splits every oversized partition of a join by its measured size, but only if
+    both sides come straight from a shuffle and no later step leans on that shuffle. A lookup is
+    usually an aggregate by the key, which rules this out. Joining also on a hash of the key changes
+    no match and gives the join shuffles of its own, at the price of moving the lookup once more.
+
+    The plan stays open to the optimiser: filters reach the scan, and a left join to a lookup that
+    is grouped by the key disappears if nothing reads its columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    if hot is None:
-        hot = hot_keys(rows, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns)), F.lit(salts))
-    own_salt = F.when(is_hot | F.col(key).isNull(), lot.cast("int")).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = lookup.withColumn(_SALT, F.explode(every_salt))
-    return rows.withColumn(_SALT, own_salt).join(copied, [key, _SALT], how).drop(_SALT)
+        raise ValueError(f"the rows of a {how} join cannot be split")
+    # Seeded by the lookup, so that of two joins in a row the second does not lean on the first.
+    echo = F.hash(key, F.lit(" ".join([how, *lookup.columns])))
+    joined = rows.withColumn(_ECHO, echo).join(lookup.withColumn(_ECHO, echo), [key, _ECHO], how)
+    return joined.drop(_ECHO)
 
 
 def measured_join(

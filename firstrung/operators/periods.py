@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstrung.operators.joins import hot_keys
 from firstrung.operators.ranking import best_per_key
 from firstrung.sinks.tables import shuffle_partitions
 
+# A key with fewer rows than this is light work for one task.
+HOT_KEY_ROWS = 10_000
+_PROBE_FRACTION = 0.01
+
 
 def unchanged_periods(
     sightings: DataFrame,
@@ -54,6 +57,23 @@ def unchanged_periods(
     return periods.select(key, "valid_from", "valid_to", *tracked, "versions", *carried)
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of `key`, null included, that are common enough to be worth spreading.
+
+    There are at most as many as a shuffle has partitions, so any key left out holds less than one
+    task's share. This is an estimate, and may be one: it decides where rows go, never whether.
+    """
+    common = (
+        rows.select(key)
+        .sample(_PROBE_FRACTION, seed=0)
+        .groupBy(key)
+        .count()
+        .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
+        .orderBy(F.desc("count"))
+    )
+    return [row[key] for row in common.take(shuffle_partitions(rows.sparkSession))]
+
+
 def _join_up(
     pieces: DataFrame, key: str, tracked: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:

@@ -66,7 +66,7 @@ def _count_changes(postings: DataFrame, updates: DataFrame, rule: TitleRule) ->
     """Signed daily counts: minus the updated jobs' old rows, plus their latest versions."""
     latest = best_per_key(updates.select(*_DECIDING, *VERSION_ORDER), ["job_id"], VERSION_ORDER)
     updated_jobs = updates.select("job_id").distinct()
-    superseded = lookup_join(postings, updated_jobs, "job_id", "left_semi", spread_by=_DECIDING)
+    superseded = lookup_join(postings, updated_jobs, "job_id", "left_semi")
     signed = superseded.withColumn("sign", F.lit(-1)).unionByName(
         latest.withColumn("sign", F.lit(1)), allowMissingColumns=True
     )

@@ -3,27 +3,36 @@
 Nothing is kept only on an executor, so losing one never costs more than its running tasks.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstrung.session import overridden
 from firstrung.sinks import files
+from firstrung.sinks.tables import replace_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a local session may go without naming one."""
+    """The session's shared folder.
+
+    Only a local session may go without naming one. It gets a new one that ends with the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="firstrung-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -51,3 +60,13 @@ def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
     file_system.mkdirs(folder)
     yield path
     file_system.delete(folder, True)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For the steps of a long job: a function that stores rows until the end of the block.
+
+    Nothing needs a step's shuffle files once its result is stored, so they are freed at once.
+    """
+    with working_folder(spark) as folder, overridden(spark, _FREE_SHUFFLES_AT_ONCE):
+        yield lambda rows: replace_table(rows, f"{folder}/{uuid.uuid4().hex}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.numbers import rounded_percent, rounded_ratio, whole_number
 from firstrung.functions.posting_terms import has_applicants, is_ghost, is_reportable
 from firstrung.functions.title_rule import TitleRule, with_lowered_title
-from firstrung.operators.joins import hot_keys, lookup_join
+from firstrung.operators.joins import lookup_join
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.warehouse.unified import is_tech_posting
 from firstrung.sinks.scratch import working_folder
@@ -69,13 +69,12 @@ class _Ledger:
         spark = versions.sparkSession
         earlier = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.folder}/ledger")
         earlier = earlier.where(F.col("batch") < batch)
-        hot = hot_keys(earlier, "job_id")
 
         with working_folder(spark) as scratch:
             latest = best_per_key(versions, ["job_id"], ["version"])
             latest = replace_table(latest, f"{scratch}/latest")
             balances = (
-                lookup_join(earlier, latest.select("job_id"), "job_id", "left_semi", hot)
+                lookup_join(earlier, latest.select("job_id"), "job_id", "left_semi")
                 .groupBy("job_id", "company_name")
                 .agg(F.max("version").alias("version"), *_sums())
             )
@@ -85,7 +84,7 @@ class _Ledger:
             is_newer = F.col("held").isNull() | (F.col("version") > F.col("held"))
             winners = latest.join(held, "job_id", "left").where(is_newer).drop("held")
             withdrawals = (
-                lookup_join(balances, winners.select("job_id"), "job_id", "left_semi", hot)
+                lookup_join(balances, winners.select("job_id"), "job_id", "left_semi")
                 .where(F.col("postings") > 0)
                 .withColumns({name: -F.col(name) for name in _MEASURES})
             )

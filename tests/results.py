@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from firstrung.definitions import sql_definition
@@ -17,6 +18,13 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+# Settings under which a few thousand rows on one key make an oversized partition.
+AS_IF_SKEWED = AS_IF_LARGE | {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -26,6 +34,12 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=lambda row: [_sort_key(value) for value in row])
 
 
+def task_sizes(result: DataFrame) -> list[int]:
+    """How many rows each task of a result's last stage returns."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
+
+
 def database_over(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a source folder."""
     database = duckdb.connect()

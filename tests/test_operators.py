@@ -12,46 +12,42 @@ from firstrung.operators.bounded import TooManyRows, collect_at_most
 from firstrung.operators.components import connected_components
 from firstrung.operators.concurrency import run_together
 from firstrung.operators.itemsets import frequent_itemsets
-from firstrung.operators.joins import hot_keys, lookup_join, measured_join
+from firstrung.operators.joins import lookup_join, measured_join
 from firstrung.operators.linear_models import fit_least_squares, fit_logistic
 from firstrung.operators.mentions import count_mentions
 from firstrung.operators.raking import rake
 from firstrung.session import overridden
 from tests.by_hand import raked_weights
-from tests.results import AS_IF_LARGE, plan_of, rows
+from tests.results import AS_IF_LARGE, AS_IF_SKEWED, plan_of, rows, task_sizes
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_returns_what_a_plain_one_does(spark, how):
+def test_a_lookup_join_returns_what_a_plain_one_does(spark, how):
     keys = [None, 1, 1, 1, 2, 3, 3, 4] * 5
     many = spark.createDataFrame(enumerate(keys), "number int, key int").repartition(5)
     lookup = spark.createDataFrame([(None, 0), (1, 10), (1, 11), (2, 20)], "key int, value int")
-    salted = lookup_join(many, lookup, "key", how, hot=[None, 1, 3])
-    assert rows(salted) == rows(many.join(lookup, "key", how))
+    assert rows(lookup_join(many, lookup, "key", how)) == rows(many.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, hot_key):
+def test_a_key_with_a_third_of_the_rows_is_spread(spark, hot_key):
     key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).alias("key")
-    many = spark.range(120_000, numPartitions=32).select(key)
-    assert hot_keys(many, "key") == [hot_key]
-
-    with overridden(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": 32}):
-        joined = lookup_join(many, spark.range(100).toDF("key"), "key")
-        task_sizes = Counter(rows(joined.select(F.spark_partition_id())))
-    assert max(task_sizes.values()) < 120_000 / 10
-
-
-@pytest.mark.parametrize("max_edges_in_one_task", [10, 1000])
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, max_edges_in_one_task):
-    chain = Random(0).sample(range(-60, 60), 120)
-    star = [(500, leaf) for leaf in range(501, 560)]
-    edges = [*zip(chain, chain[1:]), *star, (2**62, 900), (900, 2**62), (999, 999)]
-    labels = connected_components(
-        spark.createDataFrame(edges, "a bigint, b bigint"), max_edges_in_one_task
-    )
-    members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert rows(members, "nodes") == [(sorted(chain),), (list(range(500, 560)),), ([900, 2**62],)]
+    many = spark.range(120_000, numPartitions=32).select("id", key)
+    with overridden(spark, AS_IF_SKEWED):
+        assert max(task_sizes(lookup_join(many, many.groupBy("key").count(), "key"))) < 120_000 / 10
+
+
+@pytest.mark.parametrize("edges_per_chunk", [10, 1000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_chunk):
+    chain = [*range(-60, 0), *Random(0).sample(range(60), 60)]
+    star = [(560, leaf) for leaf in range(500, 560)]
+    edges = [*zip(chain, chain[1:]), *star, (2**62, 900), (900, 2**62), (999, 999), (1, None)]
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    with overridden(spark, AS_IF_LARGE | small_batches):
+        table = spark.createDataFrame(edges, "a bigint, b bigint")
+        labels = connected_components(table, edges_per_chunk)
+    smallest = dict.fromkeys(chain, -60) | dict.fromkeys(range(500, 561), 500)
+    assert rows(labels) == sorted((smallest | {900: 900, 2**62: 900}).items())
 
 
 def test_frequent_itemsets_stop_at_their_size_limit(spark):

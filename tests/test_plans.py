@@ -39,7 +39,8 @@ def test_the_date_filter_prunes_partitions(spark, sample_dir):
 def test_unified_postings_are_shuffled_once(spark, sample_dir):
     with overridden(spark, AS_IF_LARGE):
         plan = plan_of(JOBS["jobs_unified"](spark, sample_dir))
-    assert plan.count("Exchange") == 2
+    postings_side, skills_side, _ = plan.split("FileScan")
+    assert (postings_side.count("Exchange"), skills_side.count("Exchange")) == (1, 2)
 
 
 def test_the_title_sample_is_cut_down_before_its_shuffle(spark, sample_dir):
