@@ -37,10 +37,12 @@ def weighted_line_fit(x: ColumnOrName, y: ColumnOrName, weight: ColumnOrName) ->
     variance_x, variance_y = variance(x), variance(y)
     slope = ratio(covariance, variance_x)
     unexplained = F.greatest(variance_y - slope * covariance, F.lit(0.0))
+    correlation = F.signum(slope) * F.sqrt(ratio(variance_y - unexplained, variance_y))
     return LineFit(
         mean_x=mean(x),
         mean_y=mean(y),
         slope=slope,
         standard_error=F.sqrt(ratio(unexplained, variance_x * (F.count("*") - 2))),
-        correlation=F.signum(slope) * F.sqrt(ratio(variance_y - unexplained, variance_y)),
+        # Any two points lie on a line, so their correlation is no finding.
+        correlation=F.when(F.count("*") > 2, correlation),
     )

@@ -1,84 +1,55 @@
-"""Linear and logistic regression in a single aggregation, for features with few values.
+"""Linear and logistic regression by MLlib, with the fitted model as a column expression.
 
-Rows with the same features are interchangeable, so Spark reduces them to a count and a mean per
-combination. The coefficients are solved from that small table, and come back as a column
-expression. Features must not be null; use indicators, and logarithms of anything unbounded.
+Features must not be null; use indicators, and logarithms of anything unbounded. A ridge penalty
+worth one row keeps a fit defined for constant and collinear features, and for separable outcomes.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.operators.bounded import collect_at_most
+from firstrung.sinks.scratch import materialize
 
-# For fitting, features are rounded to this step. Predictions use them as they are.
-FEATURE_STEP = 0.1
-MAX_COMBINATIONS = 200_000
-# A ridge penalty worth one row keeps the fit defined for constant and collinear features.
-_RIDGE = 1.0
-_NEWTON_STEPS = 25
-_STEP_LENGTHS = (1, 0.3, 0.1, 0.01, 0)
+# Further digits of a coefficient depend on the order in which tasks happen to finish.
+_DECIMALS = 8
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
     """The expression that predicts `target` from the features; null if there are no rows."""
-    design, counts, means = _combinations(rows, features, target)
-    if not len(counts):
-        return F.lit(None).cast("double")
-    return _linear(features, _solve(design, counts, counts * means))
+    examples = _examples(rows, features, target)
+    count, lowest, highest = _label_range(examples)
+    if lowest == highest:
+        return F.lit(lowest).cast("double")
+    learner = LinearRegression(regParam=1 / count, standardization=False)
+    return _linear(features, learner.fit(examples))
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """The expression for the probability of a boolean `outcome`; null unless both values occur."""
-    design, counts, shares = _combinations(rows, features, outcome)
-    if (shares == 0).all() or (shares == 1).all():
+    examples = _examples(rows, features, outcome)
+    count, lowest, highest = _label_range(examples)
+    if lowest == highest:
         return F.lit(None).cast("double")
-    log_odds = _linear(features, _solve_logistic(design, counts, shares))
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _combinations(
-    rows: DataFrame, features: Sequence[Column], target: Column
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct feature rows behind a constant 1, how often each comes, and its mean target."""
-    steps = {
-        f"feature_{number}": F.rint(feature.cast("double") / FEATURE_STEP)
-        for number, feature in enumerate(features)
-    }
-    cells = rows.withColumns(steps).groupBy(*steps).agg(F.count("*"), F.avg(target.cast("double")))
-    collected = sorted(collect_at_most(cells, MAX_COMBINATIONS, "feature combinations"))
-    table = np.array(collected, dtype=float).reshape(-1, len(features) + 2)
-    design = np.column_stack([np.ones(len(table)), table[:, :-2] * FEATURE_STEP])
-    return design, table[:, -2], table[:, -1]
-
-
-def _solve(design: np.ndarray, weights: np.ndarray, weighted_targets: np.ndarray) -> np.ndarray:
-    penalty = np.diag([0.0] + [_RIDGE] * (design.shape[1] - 1))
-    normal_matrix = design.T * weights @ design + penalty
-    return np.linalg.lstsq(normal_matrix, design.T @ weighted_targets, rcond=None)[0]
+    learner = LogisticRegression(regParam=1 / count, standardization=False)
+    return 1 / (1 + F.exp(-_linear(features, learner.fit(examples))))
 
 
-def _solve_logistic(design: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Newton's method. A step is shortened where it overshoots, as it does on separable data."""
+def _examples(rows: DataFrame, features: Sequence[Column], target: Column) -> DataFrame:
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    return materialize(rows.select(vector.alias("features"), target.cast("double").alias("label")))
 
-    def loss(coefficients: np.ndarray) -> float:
-        log_odds, slopes = design @ coefficients, coefficients[1:]
-        misfit = counts @ (np.logaddexp(0, log_odds) - shares * log_odds)
-        return misfit + _RIDGE * (slopes @ slopes) / 2
 
-    best = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        log_odds = design @ best
-        chances = np.exp(-np.logaddexp(0, -log_odds))
-        weights = counts * chances * (1 - chances)
-        step = _solve(design, weights, weights * log_odds + counts * (shares - chances)) - best
-        best = min((best + length * step for length in _STEP_LENGTHS), key=loss)
-    return best
+def _label_range(examples: DataFrame) -> tuple[int, float | None, float | None]:
+    return examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
 
 
-def _linear(features: Sequence[Column], coefficients: np.ndarray) -> Column:
-    intercept, *slopes = coefficients.tolist()
+def _linear(
+    features: Sequence[Column], model: LinearRegressionModel | LogisticRegressionModel
+) -> Column:
+    slopes = model.coefficients.toArray().round(_DECIMALS).tolist()
     terms = (feature.cast("double") * slope for feature, slope in zip(features, slopes))
-    return sum(terms, F.lit(intercept))
+    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))

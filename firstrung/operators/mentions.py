@@ -1,81 +1,59 @@
-"""Counting the texts that contain each of a table of terms, without pairing texts with terms."""
+"""Counting the texts that contain each of a table of terms, without pairing texts with terms.
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+The terms are indexed by their first two bytes, their lead. Wherever a text has one of the leads, a
+window as long as that lead's longest term is cut out, joined to the lead's terms and verified. Only
+such windows can be shuffled, never a whole text.
+"""
+
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.functions.columns import string_array, with_column_once
+from firstrung.functions.columns import with_column_once
 from firstrung.functions.text import or_blank
+from firstrung.operators.joins import measured_join
 from firstrung.sinks.scratch import materialize
 
-# Up to here, one substring search per term is quicker than a trip through Python.
-MAX_INLINE_TERMS = 20
-# The bound on what one scan broadcasts.
-MAX_CHARACTERS_PER_SCAN = 8_000_000
+# So there are at most 65,536 leads, which bounds their broadcast.
+_LEAD_BYTES = 2
+# No UTF-8 text holds these bytes. Appended to every text, they are the term that all rows mention.
+_END_MARK = b"\xff" * _LEAD_BYTES
 
 
-def count_mentions(
-    rows: DataFrame,
-    text: Column,
-    terms: DataFrame,
-    by: Sequence[str],
-    max_inline_terms: int = MAX_INLINE_TERMS,
-    max_characters_per_scan: int = MAX_CHARACTERS_PER_SCAN,
-) -> DataFrame:
+def count_mentions(rows: DataFrame, text: Column, terms: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per `term` and `by` columns, the number of `rows` whose whole text contains the term.
 
     `terms` has one column of distinct, non-empty strings. Under a null term come the numbers of all
     rows, so that shares need no second scan.
-
-    A short list of terms becomes part of the scan. A long one is matched with an Aho-Corasick
-    automaton, in as many scans as it takes to keep every broadcast within its bound.
     """
-    texts = with_column_once(rows, "text", or_blank(text)).select(*by, "text")
-
-    def tally(found: Column) -> DataFrame:
-        mentions = texts.select(F.explode(found).alias("term"), *by)
-        return mentions.groupBy("term", *by).agg(F.count("*").alias("rows"))
-
-    every_row = F.array(F.lit(None).cast("string"))
-    first_terms = [term for (term,) in terms.take(max_inline_terms + 1)]
-    if len(first_terms) <= max_inline_terms:
-        found = F.filter(string_array(first_terms), lambda term: F.col("text").contains(term))
-        return tally(F.concat(found, every_row))
-
-    tallies = []
-    for chunk in _chunks(terms, max_characters_per_scan):
-        shared = rows.sparkSession.sparkContext.broadcast(chunk)
-        found = _found_by_automaton(shared)
-        tallies.append(materialize(tally(found if tallies else F.concat(found, every_row))))
-        shared.destroy()
-    return reduce(DataFrame.unionByName, tallies)
-
-
-def _chunks(terms: DataFrame, max_characters: int) -> Iterator[list[str]]:
-    chunk, characters = [], 0
-    for (term,) in terms.toLocalIterator():
-        if chunk and characters + len(term) > max_characters:
-            yield chunk
-            chunk, characters = [], 0
-        chunk.append(term)
-        characters += len(term)
-    yield chunk
-
-
-def _found_by_automaton(terms: Broadcast) -> Column:
-    @F.pandas_udf("array<string>")
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for term in terms.value:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        for texts in batches:
-            yield texts.map(lambda text: list({term for _, term in automaton.iter(text)}))
-
-    return find("text")
+    index = materialize(_by_lead(terms))
+    leads = index.groupBy("lead").agg(F.max(F.length("bytes")).alias("longest"))
+
+    marked = F.concat(or_blank(text).cast("binary"), F.lit(_END_MARK))
+    windows = (
+        with_column_once(rows, "text", marked)
+        .select(*by, "text", F.monotonically_increasing_id().alias("row"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") - 1)))
+        .withColumn("lead", F.substring("text", F.col("place"), _LEAD_BYTES))
+        .join(F.broadcast(leads), "lead")
+        .select(*by, "row", "lead", F.substring("text", "place", "longest").alias("window"))
+    )
+    return (
+        measured_join(windows, index, "lead", "inner")
+        .where(F.startswith("window", "bytes"))
+        .groupBy("term", *by)
+        .agg(F.count_distinct("row").alias("rows"))
+    )
+
+
+def _by_lead(terms: DataFrame) -> DataFrame:
+    """Each `term` with its `bytes` and `lead`. One of a single byte has all leads that start so."""
+    every_row = terms.sparkSession.range(1).select(F.lit(None).cast("string"))
+    own = F.coalesce(F.col("term").cast("binary"), F.lit(_END_MARK))
+    next_bytes = F.sequence(F.lit(0), F.when(F.length(own) < _LEAD_BYTES, 255).otherwise(0))
+    leads = F.transform(
+        next_bytes, lambda byte: F.substring(F.concat(own, F.unhex(F.hex(byte))), 1, _LEAD_BYTES)
+    )
+    listed = terms.toDF("term").union(every_row)
+    return listed.select("term", own.alias("bytes"), F.explode(leads).alias("lead"))

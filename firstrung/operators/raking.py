@@ -7,10 +7,9 @@ and column, each pass is one aggregation over the same stored rows, and no linea
 
 import json
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import string_array
@@ -19,8 +18,6 @@ from firstrung.operators.bounded import collect_at_most
 from firstrung.sinks.scratch import materialize
 
 MAX_GROUPS = 10_000
-# A table with no more rows than this is not worth a Spark job per pass.
-MAX_ROWS_IN_MEMORY = 10_000
 
 # One number per column, for each group.
 _PerColumn = dict[int, np.ndarray]
@@ -34,7 +31,6 @@ def rake(
     column_values: Sequence[str],
     count: str,
     passes: int,
-    max_rows_in_memory: int = MAX_ROWS_IN_MEMORY,
 ) -> DataFrame:
     """Add the `weight` of one unit to each (group, row, column) cell.
 
@@ -48,18 +44,12 @@ def rake(
         .agg(F.array(*counts).alias("counts"), F.sum(count).alias("total"))
         .withColumn("pooled_total", F.sum("total").over(Window.partitionBy("row")))
     )
-    first_rows = table.select("group", "counts", "pooled_total").take(max_rows_in_memory + 1)
-    if len(first_rows) <= max_rows_in_memory:
-        after_row_step = partial(_row_step_in_memory, first_rows)
-    else:
-        after_row_step = partial(_row_step, table, len(column_values))
-
     unweighted = _column_totals(table, len(column_values), F.lit(1.0))
     pooled = sum(unweighted.values())
     targets = {key: own.sum() * pooled / pooled.sum() for key, own in unweighted.items()}
     earlier = factors = {key: np.ones(len(column_values)) for key in targets}
     for _ in range(passes):
-        earlier, totals = factors, after_row_step(factors)
+        earlier, totals = factors, _row_step(table, len(column_values), factors)
         factors = {key: targets[key] / np.where(totals[key], totals[key], 1) for key in targets}
 
     weights = table.select(
@@ -78,13 +68,6 @@ def _row_step(table: DataFrame, width: int, factors: _PerColumn) -> _PerColumn:
     return _column_totals(scaled, width, F.col("row_factor"))
 
 
-def _row_step_in_memory(table: list[Row], factors: _PerColumn) -> _PerColumn:
-    totals = {key: np.zeros_like(own) for key, own in factors.items()}
-    for key, counts, pooled_total in table:
-        totals[key] += np.multiply(counts, pooled_total / np.dot(counts, factors[key]))
-    return totals
-
-
 def _row_factor(factors: _PerColumn) -> Column:
     """Row targets are left short of their group's scale, which the column step restores."""
     weighted = F.zip_with("counts", _of_group(factors), lambda count, factor: count * factor)

@@ -8,18 +8,15 @@ among the postings that name it. All of this measures association, not cause.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstrung.functions.numbers import percent, sum_or_zero
-from firstrung.functions.posting_terms import has_known_seniority, is_entry
+from firstrung.functions.numbers import percent, ratio, sum_or_zero
+from firstrung.functions.posting_terms import is_entry
 from firstrung.functions.regression import weighted_line_fit
 from firstrung.functions.survey_answers import is_answered, technologies, uses_ai
 from firstrung.operators.mentions import count_mentions
 from firstrung.plans.developers.ai_adoption import read_professionals
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.unified import read_known_postings
 from firstrung.sinks.scratch import materialize
 
-# An adoption rate among fewer developers is mostly noise, and would pull every slope towards zero.
-MIN_DEVELOPERS = 10
-
 _WORD_BREAKS = r"""[\t\r\n.,;:!?*/()\[\]"'-]"""
 
 
@@ -28,7 +25,7 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
 
     Postings are the tech ones of known seniority from the survey's year that name the technology
     as whole words and in its own case, which keeps 'Go' and 'R' out of ordinary prose. The row with
-    a null technology is the whole market. Rates are given from ten developers on.
+    a null technology is the whole market. A technology that no posting names has counts of 0.
     """
     own_and_market = F.array_append(technologies(), F.lit(None).cast("string"))
     adoption = materialize(
@@ -40,11 +37,10 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
             F.count("*").alias("developers"),
             percent(F.count_if(uses_ai()), F.count("*")).alias("adoption_pct"),
         )
-        .where(F.col("developers") >= MIN_DEVELOPERS)
         .withColumn("term", _spaced_words(F.col("technology")))
     )
     terms = adoption.where(F.trim("term") != "").select("term").distinct()
-    known = read_tech_postings(spark, source_dir).where(has_known_seniority())
+    known = read_known_postings(spark, source_dir)
     text = _spaced_words(F.concat_ws(" ", "job_title", "job_description"))
     hiring = (
         count_mentions(known, text, terms, ["post_year", "seniority_category"])
@@ -56,8 +52,9 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
     )
     same_year = F.col("survey_year") == F.col("post_year")
     return (
-        adoption.join(hiring, same_year & F.col("term").eqNullSafe(F.col("named")))
+        adoption.join(hiring, same_year & F.col("term").eqNullSafe(F.col("named")), "left")
         .drop("term", "named", "post_year")
+        .fillna(0, ["job_count", "entry_count"])
         .withColumn("entry_pct", percent("entry_count", "job_count"))
     )
 
@@ -65,15 +62,17 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
 def ai_effect_on_entry_hiring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how the entry-level share of tech postings moves with developers' AI adoption.
 
-    `slope` is points of entry-level share per point of adoption, fitted with postings as weights.
-    There is one row per comparison and year:
+    `slope` is points of entry-level share per point of adoption. A point is as uncertain as its
+    two shares together, so it weighs little if it rests on few postings or on few developers. There
+    is one row per comparison and year:
 
         across_years           the whole market, one point per year
         across_technologies    one year's technologies against each other
         yearly_change          each technology's change since the year before, which cancels
                                whatever is peculiar to a technology or common to a year
 
-    A posting may name several technologies, so `standard_error` is on the optimistic side.
+    A posting may name several technologies, so `standard_error` is on the optimistic side. Like
+    `correlation`, it is null below three points.
     """
     points = _comparison_points(ai_exposure_by_technology(spark, source_dir))
     fit = weighted_line_fit("adoption", "entry", "weight")
@@ -90,22 +89,25 @@ def ai_effect_on_entry_hiring(spark: SparkSession, source_dir: str) -> DataFrame
 def _comparison_points(exposure: DataFrame) -> DataFrame:
     is_market = F.col("technology").isNull()
     year_before = Window.partitionBy("technology").orderBy("survey_year").rangeBetween(-1, -1)
-    rows = exposure.withColumn(
-        "before", F.first(F.struct("adoption_pct", "entry_pct", "job_count")).over(year_before)
+    figures = F.struct("adoption_pct", "entry_pct", "uncertainty")
+    rows = (
+        exposure.where(F.col("entry_pct").isNotNull())
+        .withColumn("uncertainty", ratio(F.lit(1), "job_count") + ratio(F.lit(1), "developers"))
+        .withColumn("before", F.first(figures).over(year_before))
     )
     level = F.struct(
         F.when(is_market, "across_years").otherwise("across_technologies").alias("comparison"),
         F.when(~is_market, F.col("survey_year")).alias("survey_year"),
         F.col("adoption_pct").alias("adoption"),
         F.col("entry_pct").alias("entry"),
-        F.col("job_count").cast("double").alias("weight"),
+        (1 / F.col("uncertainty")).alias("weight"),
     )
     change = F.struct(
         F.lit("yearly_change").alias("comparison"),
         F.col("survey_year"),
         (F.col("adoption_pct") - F.col("before.adoption_pct")).alias("adoption"),
         (F.col("entry_pct") - F.col("before.entry_pct")).alias("entry"),
-        (1 / (1 / F.col("job_count") + 1 / F.col("before.job_count"))).alias("weight"),
+        (1 / (F.col("uncertainty") + F.col("before.uncertainty"))).alias("weight"),
     )
     points = rows.select(F.inline(F.array(level, F.when(~is_market, change))))
     return points.where(F.col("weight").isNotNull())

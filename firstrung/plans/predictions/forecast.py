@@ -1,31 +1,35 @@
 """Forecasting daily postings as weekday pattern times trend times seniority mix.
 
-After the postings are counted per day, everything here works on ten weeks of daily rows.
+After the postings are counted per day, everything here works on at most one row per calendar day.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import ratio
-from firstrung.operators.ranking import total_over
+from firstrung.operators.ranking import running_total, total_over
 from firstrung.plans.dashboard.tiles import COUNT_COLUMNS, tile_daily_by_seniority
 
-HORIZON_DAYS = 14
-HISTORY_DAYS = 56
+HORIZON_WEEKS = 2
+# The age at which a week counts half.
+HALF_LIFE_WEEKS = 2
+# A history with less weight or spread than this says nothing about the present.
+_NEGLIGIBLE = 1e-9
 
 
 def forecast_daily_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forecast tech postings per seniority for the last two weeks, beside the actual counts.
 
-    Only the eight weeks before them are learned from.
+    All earlier days are learned from, the recent ones most.
     """
-    series = _with_expected_total(_recent_calendar(tile_daily_by_seniority(spark, source_dir)))
+    series = _with_expected_total(_calendar(tile_daily_by_seniority(spark, source_dir)))
+
+    def history_total(count: str) -> Column:
+        return total_over(F.col("weight") * F.col(count))
 
-    is_history = F.col("day") < 0
-    history_total = total_over(F.when(is_history, F.col("job_count")))
     forecasts = []
     for seniority, count in COUNT_COLUMNS.items():
-        share = ratio(total_over(F.when(is_history, F.col(count))), history_total)
+        share = ratio(history_total(count), history_total("job_count"))
         forecasts.append(
             F.struct(
                 F.lit(seniority).alias("seniority_category"),
@@ -35,48 +39,59 @@ def forecast_daily_postings(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     return (
         series.withColumn("forecasts", F.array(*forecasts))
-        .where(~is_history)
+        .where(F.col("week") >= 0)
         .select("posted_date", F.inline("forecasts"))
     )
 
 
-def _recent_calendar(days: DataFrame) -> DataFrame:
-    """Every date of history and horizon, with zeros on empty ones. Day 0 opens the horizon."""
-    horizon_start = F.date_sub(F.max("posted_date").over(Window.partitionBy()), HORIZON_DAYS - 1)
+def _calendar(days: DataFrame) -> DataFrame:
+    """Every day of the horizon and of each earlier week with postings, with zeros on empty ones.
+
+    Week 0 opens the horizon, and only earlier days have a `weight`. A week without any posting is
+    taken for a gap in the collection, so a stray date in 1970 adds no decades of zeros.
+    """
+    last_date = F.max("posted_date").over(Window.partitionBy())
+    own_week = F.floor(F.col("day") / 7).cast("int")
+    weeks = F.when(own_week < 0, F.array(own_week)).otherwise(F.lit(list(range(HORIZON_WEEKS))))
     counts = F.struct("job_count", *COUNT_COLUMNS.values())
+    week, day = F.col("week"), F.col("week") * 7 + F.col("weekday")
     return (
-        days.withColumn("start", horizon_start)
+        days.withColumn("start", F.date_sub(last_date, 7 * HORIZON_WEEKS - 1))
         .withColumn("day", F.datediff("posted_date", "start"))
-        .where(F.col("day") >= -HISTORY_DAYS)
-        .groupBy("start")
+        .withColumn("week", F.explode(weeks))
+        .groupBy("start", "week")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", counts))).alias("by_day"))
-        .withColumn("day", F.explode(F.sequence(F.lit(-HISTORY_DAYS), F.lit(HORIZON_DAYS - 1))))
-        .withColumn("counts", F.col("by_day")[F.col("day")])
-        .select(F.date_add("start", "day").alias("posted_date"), "day", "counts.*")
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("counts", F.col("by_day")[day])
+        .select(F.date_add("start", day).alias("posted_date"), "week", "weekday", "counts.*")
         .fillna(0)
+        .withColumn("weight", F.when(week < 0, 2.0 ** (week / HALF_LIFE_WEEKS)))
     )
 
 
 def _with_expected_total(calendar: DataFrame) -> DataFrame:
     """Add `expected`, the postings of all seniorities that the history suggests for a day.
 
-    Days before the history's first posting are left out, and so are surges, which do not recur:
-    days with over twice their weekday's median, give or take the noise of small counts.
+    Surges do not recur and are left out: days with over twice their weekday's weighted median,
+    give or take the noise of small counts.
     """
-    day, job_count = F.col("day"), F.col("job_count")
-    everything, same_weekday = Window.partitionBy(), Window.partitionBy(F.pmod(day, F.lit(7)))
-    first_active_day = F.min(F.when(job_count > 0, day)).over(everything)
-    surge_limit = 2 * F.median("observed").over(same_weekday) + 3
-    ordinary_weekday_means = F.when(F.col("ordinary").isNotNull(), F.col("weekday_mean"))
-    week_level = ratio(total_over("ordinary", "week"), total_over(ordinary_weekday_means, "week"))
-    level_at_start = F.regr_intercept("level", "week").over(everything)
-    weekly_growth = F.regr_slope("level", "week").over(everything)
-    trend = F.coalesce(level_at_start + weekly_growth * F.col("week"), F.lit(1))
+    job_count, week, weight = F.col("job_count"), F.col("week"), F.col("ordinary_weight")
+
+    def mean(value: Column, *keys: str) -> Column:
+        total_weight = total_over(F.when(value.isNotNull(), weight), *keys)
+        return total_over(weight * value, *keys) / F.greatest(total_weight, F.lit(_NEGLIGIBLE))
+
+    weight_up_to_here = running_total("weight", job_count, "weekday")
+    in_upper_half = 2 * weight_up_to_here >= total_over("weight", "weekday")
+    median = F.min(F.when(F.col("in_upper_half"), job_count)).over(Window.partitionBy("weekday"))
+    level = ratio(mean(job_count, "week"), mean(F.col("weekday_mean"), "week"))
+    age = F.col("centred_week")
+    weekly_growth = mean(age * F.col("level")) / F.greatest(mean(age * age), F.lit(_NEGLIGIBLE))
     return (
-        calendar.withColumn("week", F.floor(day / 7))
-        .withColumn("observed", F.when(day.between(first_active_day, -1), job_count))
-        .withColumn("ordinary", F.when(F.col("observed") <= surge_limit, job_count))
-        .withColumn("weekday_mean", F.avg("ordinary").over(same_weekday))
-        .withColumn("level", week_level)
-        .withColumn("expected", F.col("weekday_mean") * trend)
+        calendar.withColumn("in_upper_half", in_upper_half)
+        .withColumn("ordinary_weight", F.when(job_count <= 2 * median + 3, F.col("weight")))
+        .withColumn("weekday_mean", mean(job_count, "weekday"))
+        .withColumns({"level": level, "centred_week": week - mean(week)})
+        .withColumn("trend", mean(F.col("level")) + weekly_growth * age)
+        .withColumn("expected", F.col("weekday_mean") * F.col("trend"))
     )

@@ -2,6 +2,7 @@
 
     dated       staged postings that have a posted date
     tech        dated postings with a tech title
+    known       tech postings whose level maps to a seniority
     eligible    tech postings whose applicant count is known
 """
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.dates import days_between, is_calendar_time
-from firstrung.functions.posting_terms import has_applicants
+from firstrung.functions.posting_terms import KNOWN_SENIORITIES, LEVELS_BY_SENIORITY, has_applicants
 from firstrung.functions.title_rule import TitleRule
 from firstrung.operators.joins import lookup_join
 from firstrung.plans.warehouse.staging import clean_postings, is_stageable, stage_job_skills
@@ -96,6 +97,23 @@ def read_tech_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_dated_postings(spark, source_dir).where("is_tech_role")
 
 
-def read_eligible_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The tech postings of a source folder whose applicant count is known."""
-    return read_tech_postings(spark, source_dir).where(has_applicants())
+def read_eligible_postings(spark: SparkSession, source_dir: str, *seniorities: str) -> DataFrame:
+    """The tech postings whose applicant count is known, of some seniorities or of any."""
+    has_count = F.col("applies").isNotNull()
+    return _read_narrowed(spark, source_dir, has_count, seniorities).where(has_applicants())
+
+
+def read_known_postings(spark: SparkSession, source_dir: str, *seniorities: str) -> DataFrame:
+    """The tech postings of some known seniorities, or of any known one."""
+    return _read_narrowed(spark, source_dir, F.lit(True), seniorities or KNOWN_SENIORITIES)
+
+
+def _read_narrowed(
+    spark: SparkSession, source_dir: str, wanted: Column, seniorities: Sequence[str]
+) -> DataFrame:
+    """Filters the raw columns, because Parquet cannot apply a filter on a derived one."""
+    raw = read_table(spark, source_dir, "postings").where(wanted)
+    if seniorities:
+        levels = [level for name in seniorities for level in LEVELS_BY_SENIORITY[name]]
+        raw = raw.where(F.col("formatted_experience_level").isin(levels))
+    return tech_postings(raw, read_title_rule(spark, source_dir))

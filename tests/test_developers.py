@@ -78,23 +78,34 @@ def test_exposure_counts_whole_word_mentions(spark, market_dir):
     assert whole_market == [(60, 35), (60, 48)]
 
 
+def test_a_technology_with_one_developer_and_no_posting_has_a_row(spark, source):
+    lone_user = response(1, language_have_worked_with="Zig", ai_select="Yes")
+    source_dir = source(survey_responses=[lone_user], postings=[posting()])
+    assert rows(ai_exposure_by_technology(spark, source_dir)) == [
+        (2024, None, 1, 100.0, 1, 1, 100.0),
+        (2024, "Zig", 1, 100.0, 0, 0, None),
+    ]
+
+
 def test_the_effect_is_a_weighted_line_fit(spark, market_dir):
     users, entry, jobs = np.array(list(MARKET.values())).T.reshape(3, 2, -1)
-    adoption, share = 5 * users, 100 * entry / jobs
+    adoption, share, uncertainty = 5 * users, 100 * entry / jobs, 1 / jobs + 1 / 20
 
     def fit(x, y, weights):
         (slope, _), covariance = np.polyfit(x, y, 1, w=np.sqrt(weights), cov=True)
         return pytest.approx(slope), pytest.approx(np.sqrt(covariance[0, 0]))
 
     market_slope = np.diff(100 * entry.sum(1) / jobs.sum(1))[0] / np.diff(adoption.mean(1))[0]
-    change = fit(adoption[1] - adoption[0], share[1] - share[0], 1 / (1 / jobs).sum(0))
-    effect = ai_effect_on_entry_hiring(spark, market_dir)
+    change = fit(adoption[1] - adoption[0], share[1] - share[0], 1 / uncertainty.sum(0))
+    effect = ai_effect_on_entry_hiring(spark, market_dir).toArrow()
     assert rows(effect, "comparison", "survey_year", "slope", "standard_error") == [
-        ("across_technologies", 2023, *fit(adoption[0], share[0], jobs[0])),
-        ("across_technologies", 2024, *fit(adoption[1], share[1], jobs[1])),
+        ("across_technologies", 2023, *fit(adoption[0], share[0], 1 / uncertainty[0])),
+        ("across_technologies", 2024, *fit(adoption[1], share[1], 1 / uncertainty[1])),
         ("across_years", None, pytest.approx(market_slope), None),
         ("yearly_change", 2024, *change),
     ]
+    correlations = rows(effect, "points", "correlation")
+    assert [points for points, correlation in correlations if correlation is None] == [2]
 
 
 def test_the_effect_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir):

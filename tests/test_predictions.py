@@ -174,6 +174,14 @@ def test_the_forecast_ignores_surges_and_the_test_period(spark, source, weeks_of
     ]
 
 
+def test_the_forecast_learns_from_weeks_long_past(spark, source):
+    dates = ["2024-01-01"] * 6 + ["2024-04-14"]
+    postings = [posting(original_listed_time=millis(day)) for day in dates]
+    forecast = forecast_daily_postings(spark, source(postings=postings)).where("forecast > 0")
+    mondays = [(date(2024, 4, day), pytest.approx(6)) for day in (1, 8)]
+    assert rows(forecast, "posted_date", "forecast") == mondays
+
+
 def test_the_forecast_without_history_or_without_postings(spark, awkward_dir, empty_dir):
     assert rows(forecast_daily_postings(spark, awkward_dir), "forecast") == [(0.0,)] * 42
     assert rows(forecast_daily_postings(spark, empty_dir)) == []
