@@ -28,7 +28,6 @@ from firstrung.plans.warehouse.unified import (
     is_dated_posting,
     is_tech_posting,
     read_eligible_postings,
-    read_tech_postings,
 )
 from firstrung.sources.tables import read_table, read_title_rule
 
@@ -57,7 +56,7 @@ def kpi_ghost_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     The mart leaves out companies with a single posting, so its rows do not add up to the market.
     """
     in_mart = is_reportable("eligible")
-    return ghost_counts(read_tech_postings(spark, source_dir)).agg(
+    return ghost_counts(read_eligible_postings(spark, source_dir)).agg(
         sum_or_zero("eligible").alias("eligible_postings"),
         sum_or_zero("ghosts").alias("ghost_postings"),
         rounded_percent(F.sum("ghosts"), F.sum("eligible")).alias("ghost_pct"),

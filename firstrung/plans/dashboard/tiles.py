@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import percent, ratio, rounded_percent, sum_or_zero
-from firstrung.functions.posting_terms import ENTRY, MID, SENIOR, has_known_seniority, has_seniority
+from firstrung.functions.posting_terms import ENTRY, MID, SENIOR, has_seniority
 from firstrung.operators.ranking import top_places, total_over
 from firstrung.plans.warehouse import marts
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.unified import read_eligible_postings, read_known_postings
 from firstrung.sinks.warehouse import Warehouse
 
 BARS = 20
@@ -32,12 +32,13 @@ def tile_seniority_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tile_top_ghost_companies(spark: SparkSession, source_dir: str, bars: int = BARS) -> DataFrame:
     """Rank the companies with the highest ghost rate."""
-    return top_ghost_companies(marts.ghost_postings(read_tech_postings(spark, source_dir)), bars)
+    companies = marts.ghost_postings(read_eligible_postings(spark, source_dir))
+    return top_ghost_companies(companies, bars)
 
 
 def tile_top_entry_competition(spark: SparkSession, source_dir: str, bars: int = BARS) -> DataFrame:
     """Rank the companies whose entry-level tech roles draw the most applicants on average."""
-    companies = marts.entry_competition(read_tech_postings(spark, source_dir))
+    companies = marts.entry_competition(read_eligible_postings(spark, source_dir, ENTRY))
     return top_entry_competition(companies, bars)
 
 
@@ -127,5 +128,5 @@ def date_range_summary(trends_in_range: DataFrame) -> DataFrame:
 
 def _single_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The postings of the trends mart, each as a `job_count` of one."""
-    known = read_tech_postings(spark, source_dir).where(has_known_seniority())
+    known = read_known_postings(spark, source_dir)
     return known.select(*marts.DAILY_KEYS, F.lit(1).alias("job_count"))

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import exact_sum, percent, ratio, rounded_percent, rounded_ratio
-from firstrung.functions.posting_terms import is_entry, is_ghost, is_reportable
+from firstrung.functions.posting_terms import ENTRY, is_entry, is_ghost, is_reportable
 from firstrung.operators.ranking import total_over, value_standings
-from firstrung.plans.warehouse.unified import read_eligible_postings, read_tech_postings
+from firstrung.plans.warehouse.unified import (
+    read_eligible_postings,
+    read_known_postings,
+    read_tech_postings,
+)
 from firstrung.sinks.scratch import materialize
 from firstrung.sources.tables import read_table
 
@@ -76,7 +80,7 @@ def applicant_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
     positively once per company below it and negatively once per company above it.
     """
     companies = (
-        read_tech_postings(spark, source_dir)
+        read_eligible_postings(spark, source_dir)
         .where(F.col("applicant_count") >= 0)
         .groupBy("seniority_category", "company_name")
         .agg(exact_sum("applicant_count").alias("total"))
@@ -137,8 +141,7 @@ def experience_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
     mentions = F.regexp_extract_all("job_description", F.lit(_YEARS_ASKED), 1).cast("array<int>")
     stating, inflated = F.count("years"), F.count_if(F.col("years") >= INFLATED_YEARS)
     return (
-        read_tech_postings(spark, source_dir)
-        .where(is_entry())
+        read_known_postings(spark, source_dir, ENTRY)
         .select("company_name", F.array_max(mentions).alias("years"))
         .groupBy("company_name")
         .agg(

@@ -7,7 +7,7 @@ from firstrung.functions.numbers import percent
 from firstrung.functions.posting_terms import is_agency, is_reportable
 from firstrung.operators.ranking import total_over
 from firstrung.plans.warehouse.marts import ghost_counts
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.unified import read_eligible_postings
 from firstrung.sinks.scratch import materialize
 
 # The normal quantile of a two-sided 95% interval.
@@ -20,7 +20,7 @@ def ghost_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     Two ghosts out of two postings top the mart, but are weak evidence. The interval is Wilson's,
     which stays meaningful for few postings and at rates of 0 and 100%.
     """
-    companies = materialize(ghost_counts(read_tech_postings(spark, source_dir)))
+    companies = materialize(ghost_counts(read_eligible_postings(spark, source_dir)))
     market_pct = companies.agg(percent(F.sum("ghosts"), F.sum("eligible"))).scalar()
     return (
         companies.where(is_reportable("eligible"))
@@ -41,7 +41,7 @@ def ghosts_by_employer_kind(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     only_ghosts = is_reportable("eligible") & (F.col("ghosts") == F.col("eligible"))
     kinds = (
-        ghost_counts(read_tech_postings(spark, source_dir))
+        ghost_counts(read_eligible_postings(spark, source_dir))
         .groupBy(kind.alias("employer_kind"))
         .agg(
             F.count("*").alias("companies"),

@@ -11,6 +11,7 @@ from firstrung.operators.ranking import running_total, total_over
 from firstrung.plans.warehouse.staging import stage_job_skills
 from firstrung.plans.warehouse.unified import (
     read_eligible_postings,
+    read_known_postings,
     read_tech_postings,
     tech_postings,
 )
@@ -110,8 +111,7 @@ def skill_demand_by_seniority(spark: SparkSession, source_dir: str) -> DataFrame
     job before the join, so that repeats on the two sides never multiply.
     """
     jobs = materialize(
-        read_tech_postings(spark, source_dir)
-        .where(has_known_seniority())
+        read_known_postings(spark, source_dir)
         .groupBy("job_id")
         .agg(F.count_if(is_entry()).alias("entry"), F.count_if(~is_entry()).alias("experienced"))
     )

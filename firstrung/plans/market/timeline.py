@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import percent
-from firstrung.functions.posting_terms import has_known_seniority, is_entry
+from firstrung.functions.posting_terms import is_entry
 from firstrung.operators.ranking import running_total, total_over
 from firstrung.plans.dashboard.tiles import tile_daily_by_seniority
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.unified import read_known_postings, read_tech_postings
 
 BASELINE_DAYS = 28
 # With fewer active days than this, the baseline is too thin to call anything a surge.
@@ -25,8 +25,7 @@ def monthly_accessible_share(spark: SparkSession, source_dir: str) -> DataFrame:
     The change is against the calendar month before, and null if that month has no postings.
     """
     months = (
-        read_tech_postings(spark, source_dir)
-        .where(has_known_seniority())
+        read_known_postings(spark, source_dir)
         .groupBy(F.trunc("posted_date", "month").alias("post_month"))
         .agg(F.count("*").alias("job_count"), F.count_if(is_entry()).alias("entry_count"))
         .withColumn("entry_pct", percent("entry_count", "job_count"))

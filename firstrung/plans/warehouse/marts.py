@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from firstrung.functions.numbers import exact_sum, rounded_percent, rounded_ratio
 from firstrung.functions.posting_terms import (
+    ENTRY,
     has_applicants,
     has_known_seniority,
     is_entry,
@@ -25,7 +26,7 @@ from firstrung.functions.posting_terms import (
 )
 from firstrung.operators.ranking import total_over
 from firstrung.plans.warehouse.staging import DATA_SOURCE
-from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.unified import read_eligible_postings, read_known_postings
 from firstrung.sinks.tables import clustered, read_stored, write_table
 from firstrung.sinks.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def mart_seniority_trends(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store the daily tech postings by seniority, each row with its share of all dates."""
-    tech = read_tech_postings(spark, source_dir)
+    tech = read_known_postings(spark, source_dir)
     return SENIORITY_TRENDS.store(tech, Warehouse.at(spark, warehouse_dir))
 
 
@@ -46,7 +47,7 @@ def mart_ghost_postings(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each company's rate of suspected ghosts: tech postings with 50 or more applicants."""
-    tech = read_tech_postings(spark, source_dir)
+    tech = read_eligible_postings(spark, source_dir)
     return GHOST_POSTINGS.store(tech, Warehouse.at(spark, warehouse_dir))
 
 
@@ -54,7 +55,7 @@ def mart_entry_competition(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Store each company's entry-level tech postings: applicants, duration and remote split."""
-    tech = read_tech_postings(spark, source_dir)
+    tech = read_eligible_postings(spark, source_dir, ENTRY)
     return ENTRY_COMPETITION.store(tech, Warehouse.at(spark, warehouse_dir))
 
 

@@ -31,6 +31,13 @@ def test_a_company_chart_is_one_narrow_filtered_scan_and_one_shuffle(spark, samp
     assert "TakeOrderedAndProject" in plan
 
 
+def test_the_entry_scope_is_applied_by_the_scan(spark, sample_dir):
+    plan = plan_of(JOBS["tile_top_entry_competition"](spark, sample_dir), "formatted")
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plan)
+    assert "IsNotNull(applies)" in pushed
+    assert "In(formatted_experience_level, [Associate,Entry level,Internship])" in pushed
+
+
 def test_the_date_filter_prunes_partitions(spark, sample_dir):
     plan = plan_of(JOBS["trends_date_range"](spark, sample_dir), "formatted")
     assert re.search(r"PartitionFilters: .*>= 2024-03-01.*<= 2024-03-31", plan)
