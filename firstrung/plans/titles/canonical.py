@@ -1,75 +1,30 @@
 """Folding free-text job titles into canonical roles.
 
-    'Sr. Front-End Developer II (Remote) - Arlenford'   the title as typed
-    'Front-End Developer'                               its wording of the role
-    'frontenddeveloper'                                 the key that all spellings share
-    'Frontend Developer'                                the commonest wording of that key
+A title has several readings: each of its parts, and for a lone word followed by another part also
+the two turned around. The corpus decides between them, by how often a reading is a whole title.
 
-A rare key that is one slip of the finger from a far commoner one is folded into it as well.
+    'Acme - Sr. Engineer, Dtaa (Remote)'               the title as typed
+    'Acme', 'Engineer', 'Dtaa Engineer', ...           its readings
+    'dataengineer'                                     the key of the best, with typos corrected
+    'Data Engineer'                                    the commonest wording of that key
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstrung.functions.columns import string_array, with_column_once
-from firstrung.functions.text import or_blank, words
-from firstrung.operators.joins import lookup_join, measured_join
+from firstrung.functions.columns import with_column_once
+from firstrung.functions.numbers import sum_or_zero
+from firstrung.functions.title_parts import plain_words, title_parts
+from firstrung.operators.joins import lookup_join
 from firstrung.operators.ranking import best_per_key
+from firstrung.operators.spelling import corrections
 from firstrung.plans.titles.rule_review import read_distinct_titles
 from firstrung.sinks.scratch import materialize
 
-# Words that grade a role without changing it. 'Chief ... Officer' and 'Lead Generation' are roles.
-_SENIORITY_WORDS = (
-    "associate",
-    "chief(?!.* officer)",
-    "entry[ -]level",
-    "graduate",
-    "head(?! of)",
-    "intern",
-    "jr",
-    "junior",
-    "lead(?! gen)",
-    "mid[ -]level",
-    "principal",
-    "senior",
-    "sr",
-    "staff",
-    "trainee",
-)
-_GRADES = ("i{1,3}", "iv", "[1-5]", "intern", "jr", "junior", "senior", "sr", "trainee")
-# Terms of employment, which sometimes come before the role.
-_WORK_TERMS = ("contract", "full.time", "hybrid", "on.?site", "part.time", "remote", "urgent")
-
-# Short forms and the words that they stand for.
-_ABBREVIATIONS = {
-    "admin": "administrator",
-    "asst": "assistant",
-    "dba": "database administrator",
-    "dev": "developer",
-    "dotnet": "net",
-    "eng": "engineer",
-    "engr": "engineer",
-    "golang": "go",
-    "mgr": "manager",
-    "ml": "machine learning",
-    "programmer": "developer",
-    "rn": "registered nurse",
-    "sre": "site reliability engineer",
-    "swe": "software engineer",
-}
-_ACCENTED, _UNACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ", "aaaaaaceeeeiiiinooooouuuuyy"
-
-_ASIDES = r'\([^()]*+\)|\[[^\[\]]*+\]|"[^"]*+"|(?<![\p{L}])#[0-9]++'
-_SEPARATORS = r"\s[-/]\s|[,;:|–—]"
-_NOT_WORDING = r"[^\p{L}\p{M}\p{N}+#.&/'-]++"
-_LEADING_SENIORITY = rf"(?i)\A(?:(?:{'|'.join(_SENIORITY_WORDS)})\.?(?: |\z))++"
-_TRAILING_GRADE = rf"(?i) (?:level )?(?:{'|'.join(_GRADES)})\.?\z"
-_NO_ROLE = rf"(?i)\A(?:{'|'.join(_WORK_TERMS)}|\P{{L}}*+)\z"
-
-# A key is a misspelling only of one that is this many times as common.
-MISSPELLING_ODDS = 20
-# In shorter keys, one letter makes another word.
-MIN_MISSPELT_LENGTH = 10
+# How the English words for people in a job end. This helps where the corpus knows no reading.
+_NAMES_A_PERSON = r"(?:ant|er|ian|ist|or|yst)\z"
+# A part that follows this many different phrases is a place, a team or a shift.
+_PHRASES_BEFORE_A_SUFFIX = 2
 
 
 def canonical_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,84 +33,96 @@ def canonical_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     `canonical_title` is null for a title that names no role. `role_titles` and `role_rows` count
     the distinct titles and the postings that share the role.
     """
-    worded = with_column_once(
-        read_distinct_titles(spark, source_dir), "wording", role_wording(F.col("title"))
-    )
-    titles = materialize(worded.withColumn("role_key", role_key(F.col("wording"))))
-    spellings = materialize(_spellings(titles))
-    corrected = materialize(
-        spellings.join(_corrections(spellings), "role_key", "left").withColumn(
-            "meant_key", F.coalesce("meant_key", "role_key")
+    readings = materialize(_readings(read_distinct_titles(spark, source_dir)))
+    keyed = materialize(lookup_join(readings, _role_keys(readings), "wording"))
+    chosen = materialize(_best_readings(keyed))
+    roles = (
+        chosen.groupBy("role_key", "wording")
+        .agg(F.count("*").alias("titles"), F.sum("row_count").alias("rows"))
+        .groupBy("role_key")
+        .agg(
+            F.max_by("wording", F.struct("rows", "wording")).alias("commonest"),
+            F.sum("titles").alias("role_titles"),
+            F.sum("rows").alias("role_rows"),
         )
     )
-    roles = corrected.groupBy("meant_key").agg(
-        F.max_by("wording", F.struct("rows", "wording")).alias("canonical_title"),
-        F.sum("titles").alias("role_titles"),
-        F.sum("rows").alias("role_rows"),
-    )
-    role_of_key = corrected.select("role_key", "meant_key").join(roles, "meant_key")
-    return lookup_join(titles, role_of_key, "role_key").select(
-        "title",
-        F.nullif("canonical_title", F.lit("")).alias("canonical_title"),
-        "row_count",
-        "role_titles",
-        "role_rows",
+    canonical_title = F.nullif("commonest", F.lit("")).alias("canonical_title")
+    return lookup_join(chosen, roles, "role_key").select(
+        "title", canonical_title, "row_count", "role_titles", "role_rows"
     )
 
 
-def role_wording(title: Column) -> Column:
-    """The first part of a title that names a role, without seniority words; '' if none does."""
+def _readings(titles: DataFrame) -> DataFrame:
+    """Each title's `wording`s, with the parts around them; '' for a title without any part."""
 
-    def bare(part: Column) -> Column:
-        spaced = F.trim(F.regexp_replace(part, _NOT_WORDING, " "))
-        without_seniority = F.regexp_replace(spaced, _LEADING_SENIORITY, "")
-        return F.regexp_replace(without_seniority, _TRAILING_GRADE, "")
+    def readings_from(part: Column, place: Column) -> Column:
+        before, after = F.get("parts", place - 1), F.get("parts", place + 1)
 
-    parts = F.transform(F.split(F.regexp_replace(title, _ASIDES, " "), _SEPARATORS), bare)
-    return or_blank(F.get(F.filter(parts, lambda part: ~part.rlike(_NO_ROLE)), 0))
+        def reading(wording: Column, is_turned: bool) -> Column:
+            return F.struct(
+                wording.alias("wording"),
+                place.alias("place"),
+                F.when(F.lit(not is_turned), before).alias("predecessor"),
+                F.when(F.lit(is_turned), after).alias("qualifier"),
+            )
 
+        turned = F.when(~part.contains(" "), F.concat(after, F.lit(" "), part))
+        return F.array(reading(part, False), reading(turned, True))
 
-def role_key(wording: Column) -> Column:
-    """A wording without case, accents, short forms, spaces and punctuation."""
-    long_forms = F.map_from_arrays(
-        string_array(_ABBREVIATIONS), string_array(_ABBREVIATIONS.values())
-    )
-    plain = words(F.translate(F.lower(wording), _ACCENTED, _UNACCENTED))
-    spelt_out = F.transform(plain, lambda word: F.coalesce(long_forms[word], word))
-    return F.replace(F.array_join(spelt_out, ""), F.lit(" "))
+    parted = with_column_once(titles, "parts", title_parts(F.col("title")))
+    found = F.flatten(F.transform("parts", readings_from))
+    each = F.inline_outer(F.filter(found, lambda reading: reading["wording"].isNotNull()))
+    is_whole = (F.size("parts") == 1).alias("is_whole")
+    return parted.select("title", "row_count", is_whole, each).fillna({"wording": ""})
 
 
-def _spellings(titles: DataFrame) -> DataFrame:
-    """Per role key, its commonest wording and its numbers of titles and rows."""
-    wordings = titles.groupBy("role_key", "wording").agg(
-        F.count("*").alias("titles"), F.sum("row_count").alias("rows")
+def _role_keys(readings: DataFrame) -> DataFrame:
+    """Per wording, the `role_key` that all its spellings share, and its last word."""
+    words = materialize(
+        readings.groupBy("wording")
+        .agg(sum_or_zero("row_count", where=F.isnull("qualifier")).alias("rows"))
+        .select("*", F.posexplode_outer(plain_words(F.col("wording"))).alias("position", "word"))
     )
-    return wordings.groupBy("role_key").agg(
-        F.max_by("wording", F.struct("rows", "wording")).alias("wording"),
-        F.sum("titles").alias("titles"),
-        F.sum("rows").alias("rows"),
+    counts = words.groupBy("word").agg(F.sum("rows").alias("rows"))
+    spelt = F.struct("position", F.coalesce("meant", "word", F.lit("")).alias("word"))
+    in_order = F.sort_array(F.collect_list(spelt))["word"]
+    return (
+        lookup_join(words, corrections(counts), "word")
+        .groupBy("wording")
+        .agg(
+            F.array_join(in_order, "").alias("role_key"),
+            F.element_at(in_order, -1).alias("last_word"),
+            (F.count("*") > 1).alias("is_phrase"),
+        )
     )
 
 
-def _corrections(spellings: DataFrame) -> DataFrame:
-    """The `meant_key` of each role key that looks like a misspelling.
+def _best_readings(keyed: DataFrame) -> DataFrame:
+    """Each title with the `role_key` and `wording` of the reading that looks most like a role.
 
-    Two keys are a slip apart if leaving out at most one letter of each makes them equal. Each such
-    shortened form keeps only its commonest key, so keys are never compared in pairs. The first two
-    letters must agree: 'AI Engineer' is not a slip for 'UI Engineer' or 'API Engineer'.
+    First comes the phrase that is most often a whole title. Failing that, a reading must end as
+    roles do. Then a phrase beats a lone word, unless it was made with a mere suffix.
     """
-    key = F.col("role_key")
-    shortened = F.transform(
-        F.sequence(F.lit(3), F.length(key) + 1),
-        lambda position: F.xxhash64(F.overlay(key, F.lit(""), position, F.lit(1))),
-    )
-    forms = spellings.where(F.length(key) >= MIN_MISSPELT_LENGTH).select(
-        key, "rows", F.explode(F.array_distinct(shortened)).alias("form")
+    whole_titles = keyed.where("is_whole")
+    support = whole_titles.groupBy("role_key").agg(F.sum("row_count").alias("support"))
+    endings = whole_titles.groupBy("last_word").agg(F.lit(True).alias("ends_a_title"))
+    is_suffix = F.count_distinct(F.lower("predecessor")) >= _PHRASES_BEFORE_A_SUFFIX
+    suffixes = (
+        keyed.where(F.col("predecessor").contains(" "))
+        .groupBy(F.lower("wording").alias("qualifier"))
+        .agg(is_suffix.alias("is_suffix"))
     )
-    order = ["meant_rows", "meant_key"]
-    common = forms.where(F.col("rows") >= MISSPELLING_ODDS).toDF("meant_key", "meant_rows", "form")
-    commonest = materialize(best_per_key(common, ["form"], order))
-    slips = measured_join(forms, commonest, "form", "inner").where(
-        F.col("meant_rows") >= F.col("rows") * MISSPELLING_ODDS
+    judged = keyed.withColumn("qualifier", F.lower("qualifier"))
+    for evidence, key in ((support, "role_key"), (endings, "last_word"), (suffixes, "qualifier")):
+        judged = lookup_join(judged, evidence, key)
+
+    merit = F.struct(
+        F.when(F.col("is_phrase"), F.col("support")),
+        F.coalesce("ends_a_title", F.col("last_word").rlike(_NAMES_A_PERSON)),
+        ~F.col("is_suffix").eqNullSafe(True),
+        "is_phrase",
+        "support",
+        -F.col("place"),
     )
-    return best_per_key(slips, ["role_key"], order).select("role_key", "meant_key")
+    merited = judged.select("title", "row_count", "role_key", "wording", merit.alias("merit"))
+    return best_per_key(merited, ["title"], ["merit", "wording"]).drop("merit")
