@@ -1,98 +1,42 @@
-"""Merging versioned rows into a plain, partitioned Parquet table.
+"""Merging versioned rows into a stored table, at the cost of the buckets that change."""
 
-Only the partitions that a merge changes are rewritten. Their new content is first completed in a
-pending folder and then copied over them, so a run that stops between the two, or in the middle of
-the copy, is finished by the next. There must be one writer at a time.
-"""
+from collections.abc import Sequence
 
-import posixpath
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from firstrung.operators.bounded import collect_at_most
 from firstrung.operators.joins import measured_join
 from firstrung.operators.ranking import best_per_key
-from firstrung.sinks import files
-from firstrung.sinks.scratch import materialize, working_folder
-from firstrung.sinks.tables import read_stored, replace_partitions, write_table
-
-# More than the years 1 to 9999 have weeks.
-MAX_PARTITIONS = 530_000
+from firstrung.sinks.buckets import BucketedTable
+from firstrung.sinks.scratch import materialize
 
 
-@dataclass(frozen=True)
-class VersionedTable:
-    """A stored table in which, for each key, the best version seen so far replaces all other rows.
+def merge_versions(
+    table: BucketedTable, changes: DataFrame, version: Sequence[str], latest_wins: bool = True
+) -> None:
+    """For each key, let the best version seen so far replace all other rows.
 
     Versions compare by the `version` columns, and the latest or the earliest is the best. Stored
-    rows without a version lose to any that has one. `partition_by` names a text column that is
-    never null and whose values can serve as folder names.
+    rows without a version lose to any that has one. The order, batching and repetition of changes
+    do not matter. Only the buckets of offered keys are read, and only those with a winner written.
     """
-
-    path: str
-    schema: StructType
-    key: str
-    version: tuple[str, ...]
-    partition_by: str
-    latest_wins: bool = True
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table as stored; empty before its first merge."""
-        files.make_folder(spark, self.path)
-        return read_stored(spark, self.path, self.schema)
-
-    def merge(self, changes: DataFrame) -> None:
-        """Merge rows of the table's schema. Their order, batching and repetition do not matter."""
-        spark = changes.sparkSession
-        offered = best_per_key(changes, [self.key], self.version, self.latest_wins)
-        if not files.exists(spark, self.path):
-            write_table(offered, self.path, self.partition_by)
-            return
-
-        for marker in files.matching(spark, f"{self.path}/_pending/*/_READY"):
-            self._publish(spark, posixpath.dirname(marker))
-
-        stored = self.read(spark)
-        winners = materialize(self._better_than_stored(offered, stored))
-        touched = self._touched_partitions(winners, stored)
-        if not touched:
-            return
-
-        affected = stored.where(F.col(self.partition_by).isin(touched))
-        kept = measured_join(affected, winners.select(self.key), self.key, "left_anti")
-        with working_folder(spark, f"{self.path}/_pending") as pending:
-            write_table(kept.unionByName(winners), pending, self.partition_by)
-            # A folder without files records that its partition is to be emptied.
-            for value in touched:
-                files.make_folder(spark, f"{pending}/{self.partition_by}={value}")
-            files.touch(spark, f"{pending}/_READY")
-            self._publish(spark, pending)
-
-    def _better_than_stored(self, offered: DataFrame, stored: DataFrame) -> DataFrame:
-        version, held = F.struct(*self.version), F.col("held_version")
-        versioned = stored.where(F.col(self.version[0]).isNotNull())
-        compared = offered.join(
-            versioned.select(self.key, version.alias("held_version")), self.key, "left"
-        )
-        is_better = version > held if self.latest_wins else version < held
-        return compared.where(held.isNull() | is_better).drop("held_version")
-
-    def _touched_partitions(self, winners: DataFrame, stored: DataFrame) -> list[str]:
-        """The partitions that gain a winning version, or lose a row to one."""
-        places = stored.select(self.key, self.partition_by)
-        losers = measured_join(places, winners.select(self.key), self.key, "left_semi")
-        touched = losers.select(self.partition_by).union(winners.select(self.partition_by))
-        return [row[0] for row in collect_at_most(touched.distinct(), MAX_PARTITIONS, "partitions")]
-
-    def _publish(self, spark: SparkSession, pending: str) -> None:
-        emptied = [
-            folder.rpartition("=")[2]
-            for folder in files.matching(spark, f"{pending}/{self.partition_by}=*")
-            if files.is_empty_folder(spark, folder)
-        ]
-        rows = read_stored(spark, pending, self.schema)
-        replace_partitions(rows, self.path, self.partition_by, emptied)
-        files.rename(spark, f"{pending}/_READY", f"{pending}/_PUBLISHED")
+    offered = best_per_key(changes, [table.key], version, latest_wins)
+    if not table.exists():
+        table.create(materialize(offered))
+        return
+
+    stored = table.read(table.buckets_of(changes))
+    winners = materialize(better_than_stored(offered, stored, table.key, version, latest_wins))
+    if touched := table.buckets_of(winners):
+        kept = measured_join(table.read(touched), winners.select(table.key), table.key, "left_anti")
+        table.replace(kept.unionByName(winners), touched)
+
+
+def better_than_stored(
+    offered: DataFrame, stored: DataFrame, key: str, version: Sequence[str], latest_wins: bool
+) -> DataFrame:
+    """Those offered rows, one per key, that beat the version stored for their key, if any is."""
+    own, held = F.struct(*version), F.col("held_version")
+    versioned = stored.where(F.col(version[0]).isNotNull()).select(key, own.alias("held_version"))
+    is_better = own > held if latest_wins else own < held
+    return offered.join(versioned, key, "left").where(held.isNull() | is_better).drop(held)

@@ -1,47 +1,38 @@
 """Keeping the raw postings current, and keeping their history."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from firstrung.functions.dates import date_of_millis, month_label
+from firstrung.functions.dates import date_of_millis
 from firstrung.functions.numbers import whole_number
-from firstrung.operators.merge import VersionedTable
+from firstrung.operators.merge import merge_versions
 from firstrung.operators.periods import unchanged_periods
-from firstrung.sinks.tables import replace_table, write_once, write_table
+from firstrung.sinks.buckets import BucketedTable
+from firstrung.sinks.tables import replace_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import POSTINGS, VERSION_ORDER
-from firstrung.sources.tables import read_table, version_of_tables
+from firstrung.sources.tables import read_table
 
 TRACKED = ("title", "formatted_experience_level", "company_name", "expiry_date")
 
 
 def upsert_postings(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, reset: bool = False
 ) -> DataFrame:
     """Merge later sightings into the stored postings, and return the merged table.
 
     All rows of an updated job give way to its latest version; `update_id` is null in the others.
-    The table is created from `postings` once per load of them. It is partitioned by listing month:
-    sightings are mostly of recent postings, so a merge leaves the older months alone.
+    The table is created from `postings` only if it is absent, or on `reset`, which forgets all that
+    was merged before. A merge rewrites only the buckets of the jobs that change.
     """
-    sightings = read_table(spark, source_dir, "posting_updates")
-    updates = _with_listing_month(sightings.drop("arrived_at"))
-    table = VersionedTable(
-        path=Warehouse.at(spark, warehouse_dir).live("postings"),
-        schema=updates.schema,
-        key="job_id",
-        version=VERSION_ORDER,
-        partition_by="listing_month",
-    )
-    postings = _with_listing_month(read_table(spark, source_dir, "postings"))
-    unversioned = updates.limit(0).unionByName(postings, allowMissingColumns=True)
-    create = partial(write_table, unversioned, table.path, table.partition_by)
-    write_once(spark, table.path, version_of_tables(spark, source_dir, "postings"), create)
+    updates = read_table(spark, source_dir, "posting_updates").drop("arrived_at")
+    path = Warehouse.at(spark, warehouse_dir).live("postings")
+    table = BucketedTable(spark, path, updates.schema, "job_id")
+    if reset or not table.exists():
+        postings = read_table(spark, source_dir, "postings")
+        table.create(updates.limit(0).unionByName(postings, allowMissingColumns=True))
 
-    table.merge(updates)
-    return table.read(spark).select(*POSTINGS.names, "update_id")
+    merge_versions(table, updates, VERSION_ORDER)
+    return table.read().select(*POSTINGS.names, "update_id")
 
 
 def posting_history(
@@ -60,8 +51,3 @@ def posting_history(
     )
     history = unchanged_periods(sightings, "job_id", VERSION_ORDER, TRACKED, ["applicant_count"])
     return replace_table(history, Warehouse.at(spark, warehouse_dir).mart("posting_history"))
-
-
-def _with_listing_month(postings: DataFrame) -> DataFrame:
-    month = month_label(date_of_millis("original_listed_time"))
-    return postings.withColumn("listing_month", F.coalesce(month, F.lit("undated")))

@@ -3,6 +3,8 @@
 They go through the session's Hadoop configuration, so they work wherever Spark can write.
 """
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -14,16 +16,16 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, so that it means the same to a process with another working folder."""
     file_system, target = resolve(spark, path)
-    return file_system.exists(target)
+    return file_system.makeQualified(target).toString()
 
 
-def is_empty_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing folder holds nothing."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
     file_system, target = resolve(spark, path)
-    return not len(file_system.listStatus(target))
+    return file_system.exists(target)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -38,6 +40,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(target).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, target = resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, target = resolve(spark, path)
+    with closing(file_system.open(target)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file another name."""
     file_system, source = resolve(spark, path)

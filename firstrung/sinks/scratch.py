@@ -51,15 +51,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
-    """A new folder under `parent` (by default the shared folder) for the length of a block.
-
-    It is removed when the block ends normally. After a failure it stays, for whoever picks up.
-    """
+    """A new folder under `parent` (by default the shared folder) for the length of a block."""
     path = f"{parent or shared_folder(spark)}/work-{uuid.uuid4().hex}"
     file_system, folder = files.resolve(spark, path)
     file_system.mkdirs(folder)
-    yield path
-    file_system.delete(folder, True)
+    try:
+        yield path
+    finally:
+        file_system.delete(folder, True)
 
 
 @contextmanager

@@ -1,8 +1,10 @@
 """Writing Parquet tables: whole replacement, and replacement of single partitions."""
 
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstrung.sinks import files
@@ -13,6 +15,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table of a schema."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A stored table, with its partition column where the schema has it. It may be empty."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
@@ -42,6 +50,19 @@ def replace_partitions(
         write_table(rows.drop(partition_by).limit(0), f"{path}/{partition_by}={value}")
 
 
+def move_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Add the data files that a write left in `folder` to the table at `path`, without copying."""
+    files.make_folder(spark, path)
+    for part in files.matching(spark, f"{folder}/part-*"):
+        files.rename(spark, part, f"{path}/{posixpath.basename(part)}")
+
+
+def replace_by_files(spark: SparkSession, schema: StructType, folder: str, path: str) -> None:
+    """Replace the table at `path` by the data files in `folder`, of which there may be none."""
+    write_table(no_rows(spark, schema), path)
+    move_files(spark, folder, path)
+
+
 def clustered(
     rows: DataFrame, cluster_by: Sequence[str], partition_by: str | None = None
 ) -> DataFrame:

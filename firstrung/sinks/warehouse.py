@@ -1,11 +1,14 @@
 """The layout of a warehouse folder."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from firstrung.sinks.scratch import new_folder
-from firstrung.sources.tables import table_path
+from firstrung.operators.concurrency import run_together
+from firstrung.sinks.scratch import new_folder, working_folder
+from firstrung.sinks.tables import replace_by_files, write_table
+from firstrung.sources.tables import read_checked_table, table_path
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,21 @@ class Warehouse:
         """A table loaded from landed files."""
         return table_path(self.raw_dir, name)
 
+    def adopt(self, spark: SparkSession, source_dir: str, *names: str) -> None:
+        """Replace raw tables by copies of those in a source folder, which may be the raw folder."""
+
+        def copy(name: str) -> None:
+            rows = read_checked_table(spark, source_dir, name)
+            with working_folder(spark, self.state("loads")) as folder:
+                write_table(rows, folder)
+                replace_by_files(spark, rows.schema, folder, self.raw(name))
+
+        run_together(spark, *(partial(copy, name) for name in names))
+
+    def view(self, name: str) -> str:
+        """The definition of a view."""
+        return f"{self.root}/views/{name}.json"
+
     def quarantine(self, name: str) -> str:
         """The records that a load refused, each with its reason."""
         return table_path(f"{self.root}/quarantine", name)

@@ -1,6 +1,7 @@
 """The declared schema of every source table. Nothing is inferred from the data."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -78,6 +79,15 @@ CSV_RECORDS = schema_of(
     record_id=LongType(), file_name=StringType(), record_no=LongType(), record_text=StringType()
 )
 
+# One row per delivered block of a raw file; `source` names the landed table that it is for.
+DOWNLOAD_BLOCKS = schema_of(
+    block_id=LongType(),
+    source=StringType(),
+    file_name=StringType(),
+    block_no=LongType(),
+    content=BinaryType(),
+)
+
 SCHEMAS = {
     "postings": POSTINGS,
     "posting_updates": POSTING_UPDATES,
@@ -89,6 +99,7 @@ SCHEMAS = {
     "postings_csv": CSV_RECORDS,
     "supplement_csv": CSV_RECORDS,
     "survey_csv": CSV_RECORDS,
+    "download_blocks": DOWNLOAD_BLOCKS,
 }
 
 POSTING_TYPES = type_names(POSTINGS)

@@ -1,6 +1,8 @@
 """Reading source tables. A table is the Parquet file or folder `<source_dir>/<name>.parquet`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.title_rule import EXCLUDE, INCLUDE, Keyword, TitleRule
@@ -25,10 +27,16 @@ def version_of_tables(spark: SparkSession, source_dir: str, *names: str) -> str:
 
     It comes from their names, sizes and times; no file is opened.
     """
-    paths = [table_path(source_dir, name) for name in names]
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    (combined,) = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{(combined or 0) % 2**64:016x}"
+    return _label_of_files(spark, source_dir, names, F.bit_xor("identity"))
+
+
+def generation_of_table(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A label that stays while files are added to a table, and changes when it is replaced.
+
+    It is that of the oldest file, so it holds whichever program does the replacing.
+    """
+    oldest = F.min_by("identity", F.struct("modificationTime", "path"))
+    return _label_of_files(spark, source_dir, [name], oldest)
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -66,3 +74,13 @@ def read_title_rule(spark: SparkSession, source_dir: str) -> TitleRule:
     if unknown:
         raise ValueError(f"title_rules has effects other than include and exclude: {unknown}")
     return TitleRule(tuple(sorted(keywords)))
+
+
+def _label_of_files(
+    spark: SparkSession, source_dir: str, names: Sequence[str], summary: Column
+) -> str:
+    paths = [table_path(source_dir, name) for name in names]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    identity = F.xxhash64("path", "length", "modificationTime")
+    (label,) = listing.withColumn("identity", identity).agg(summary).first()
+    return f"{(label or 0) % 2**64:016x}"

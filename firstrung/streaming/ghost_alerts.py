@@ -1,12 +1,12 @@
 """Alerts for postings that cross the ghost threshold."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstrung.functions.dates import date_of_timestamp, days_between
 from firstrung.functions.posting_terms import is_ghost
-from firstrung.operators.merge import VersionedTable
+from firstrung.operators.merge import merge_versions
 from firstrung.plans.warehouse.unified import tech_postings
+from firstrung.sinks.buckets import BucketedTable
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import VERSION_ORDER
 from firstrung.sources.tables import read_title_rule, stream_table
@@ -22,7 +22,7 @@ def stream_ghost_alerts(
 
     A sighting that arrives late but was made earlier corrects the alert; a later fall in applicants
     never withdraws it. The stored alerts are the only state, so nothing piles up in executors, and
-    a batch rewrites only the weeks in which it raises or corrects one.
+    a batch reads only the buckets of its own jobs, and rewrites those in which an alert changes.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     updates = stream_table(spark, source_dir, "posting_updates", pace.max_files_per_batch)
@@ -36,15 +36,11 @@ def stream_ghost_alerts(
         "job_title",
         "applicant_count",
         days_between("posted_date", seen_on).alias("days_to_alert"),
-        F.trunc(seen_on, "week").cast("string").alias("alert_week"),
     )
-    alerts = VersionedTable(
-        path=warehouse.live(TABLE),
-        schema=candidates.schema,
-        key="job_id",
-        version=VERSION_ORDER,
-        partition_by="alert_week",
-        latest_wins=False,
-    )
-    run_stream(candidates, lambda batch, _: alerts.merge(batch), warehouse.state(TABLE), pace)
-    return alerts.read(spark).drop(alerts.partition_by)
+    alerts = BucketedTable(spark, warehouse.live(TABLE), candidates.schema, "job_id")
+
+    def raise_alerts(batch: DataFrame, _: int) -> None:
+        merge_versions(alerts, batch, VERSION_ORDER, latest_wins=False)
+
+    run_stream(candidates, raise_alerts, warehouse.state(TABLE), pace)
+    return alerts.read()

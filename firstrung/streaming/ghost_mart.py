@@ -1,10 +1,11 @@
 """Ghost rates per company that follow a stream of posting updates.
 
 A new version of a job must take back whatever the old one added, possibly at another company. So
-the job keeps a ledger: each batch appends the contributions of its winning versions and, negated,
-those that they supersede. A company's totals are the sum of its ledger rows.
+the job keeps each job's current contribution, in buckets by job, and each company's totals, in
+buckets by company. A batch reads and rewrites only the buckets of its own jobs and companies.
 
-A batch reads only what earlier batches wrote, so repeating it writes the same again.
+The contributions are written last and the totals record their batch. So a repeated batch finds the
+same changes again, and does not add them twice.
 """
 
 from dataclasses import dataclass
@@ -12,28 +13,32 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstrung.functions.numbers import rounded_percent, rounded_ratio, whole_number
 from firstrung.functions.posting_terms import has_applicants, is_ghost, is_reportable
 from firstrung.functions.title_rule import TitleRule, with_lowered_title
+from firstrung.operators.concurrency import run_together
 from firstrung.operators.joins import lookup_join
+from firstrung.operators.merge import better_than_stored
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.warehouse.unified import is_tech_posting
-from firstrung.sinks.scratch import working_folder
-from firstrung.sinks.tables import replace_table, write_once, write_table
+from firstrung.sinks.buckets import BucketedTable
+from firstrung.sinks.scratch import materialize
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import VERSION_ORDER
 from firstrung.sources.tables import read_table, read_title_rule, stream_table, version_of_tables
-from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
+from firstrung.streaming.runner import CATCH_UP, Pace, checkpoint_for, run_stream
 
 TABLE = "ghost_postings"
 
-# The postings enter the ledger as the batch before the stream's first.
-_OPENING_BATCH = -1
 _MEASURES = ("postings", "ghosts", "applicants")
-_VERSION_TYPE = "struct<seen_at: timestamp, update_id: bigint>"
-_TOTALS_SCHEMA = "company_name string, postings bigint, ghosts bigint, applicants decimal(38,0)"
-_LEDGER_SCHEMA = f"job_id bigint, version {_VERSION_TYPE}, {_TOTALS_SCHEMA}, batch bigint"
+_TOTALS = "company_name string, postings bigint, ghosts bigint, applicants decimal(38,0)"
+_JOBS = f"job_id bigint, seen_at timestamp, update_id bigint, {_TOTALS}"
+_MART = """
+    company_name string, total_tech_postings bigint, ghost_posting_count bigint,
+    ghost_pct double, avg_applicants double
+"""
 
 
 def stream_ghost_mart(
@@ -45,69 +50,85 @@ def stream_ghost_mart(
     applies all updates again.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
+    tables = GhostTables.within(spark, warehouse)
     rule = read_title_rule(spark, source_dir)
-    load = version_of_tables(spark, source_dir, "postings", "title_rules")
-    ledger = _Ledger(f"{warehouse.state(TABLE)}/{load}", warehouse.live(TABLE))
 
-    postings = read_table(spark, source_dir, "postings")
-    opening = _contributions(postings, rule, F.lit(None)).where(F.col("postings") > 0)
-    write_once(spark, ledger.folder, load, partial(ledger.post, opening, _OPENING_BATCH))
+    no_version = {"seen_at": F.lit(None).cast("timestamp"), "update_id": F.lit(None).cast("bigint")}
+    postings = read_table(spark, source_dir, "postings").withColumns(no_version)
+    load = version_of_tables(spark, source_dir, "postings", "title_rules")
+    start_over = partial(tables.start_from, _contributions(postings, rule))
+    checkpoint_dir = checkpoint_for(spark, warehouse.state(TABLE), load, start_over)
 
     updates = stream_table(spark, source_dir, "posting_updates", pace.max_files_per_batch)
-    versions = _contributions(updates, rule, F.struct(*VERSION_ORDER))
-    run_stream(versions, ledger.apply_versions, f"{ledger.folder}/checkpoint", pace)
-    return spark.read.parquet(ledger.mart_path)
+    run_stream(_contributions(updates, rule), tables.apply_versions, checkpoint_dir, pace)
+    return tables.mart.read()
 
 
 @dataclass(frozen=True)
-class _Ledger:
-    folder: str
-    mart_path: str
+class GhostTables:
+    """What each job contributes, each company's totals, and the mart of those large enough."""
+
+    jobs: BucketedTable
+    totals: BucketedTable
+    mart: BucketedTable
+
+    @classmethod
+    def within(cls, spark: SparkSession, warehouse: Warehouse) -> "GhostTables":
+        """The three tables of a warehouse."""
+        state = warehouse.state(TABLE)
+        return cls(
+            BucketedTable(spark, f"{state}/jobs", StructType.fromDDL(_JOBS), "job_id"),
+            BucketedTable(spark, f"{state}/totals", StructType.fromDDL(_TOTALS), "company_name"),
+            BucketedTable(spark, warehouse.live(TABLE), StructType.fromDDL(_MART), "company_name"),
+        )
+
+    def start_from(self, contributions: DataFrame) -> None:
+        """Replace all three tables. Rows without a job id count, but no update can reach them."""
+        in_scope = contributions.where(F.col("postings") > 0)
+        jobs = materialize(in_scope.groupBy("job_id", *VERSION_ORDER, "company_name").agg(*_sums()))
+        totals = materialize(_totals(jobs))
+        run_together(
+            jobs.sparkSession,
+            partial(self.jobs.create, jobs.where(F.col("job_id").isNotNull())),
+            partial(self.totals.create, totals),
+            partial(self.mart.create, _mart_rows(totals)),
+        )
 
     def apply_versions(self, versions: DataFrame, batch: int) -> None:
-        """Post the versions that are newer than any before, and withdraw what they replace."""
-        spark = versions.sparkSession
-        earlier = spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.folder}/ledger")
-        earlier = earlier.where(F.col("batch") < batch)
-
-        with working_folder(spark) as scratch:
-            latest = best_per_key(versions, ["job_id"], ["version"])
-            latest = replace_table(latest, f"{scratch}/latest")
-            balances = (
-                lookup_join(earlier, latest.select("job_id"), "job_id", "left_semi")
-                .groupBy("job_id", "company_name")
-                .agg(F.max("version").alias("version"), *_sums())
-            )
-            balances = replace_table(balances, f"{scratch}/balances")
-
-            held = balances.groupBy("job_id").agg(F.max("version").alias("held"))
-            is_newer = F.col("held").isNull() | (F.col("version") > F.col("held"))
-            winners = latest.join(held, "job_id", "left").where(is_newer).drop("held")
-            withdrawals = (
-                lookup_join(balances, winners.select("job_id"), "job_id", "left_semi")
-                .where(F.col("postings") > 0)
-                .withColumns({name: -F.col(name) for name in _MEASURES})
-            )
-            self.post(winners.unionByName(withdrawals), batch)
-
-    def post(self, entries: DataFrame, batch: int) -> None:
-        """Store a batch's entries, add them to the totals before it, and replace the mart."""
-        spark = entries.sparkSession
-        entries = replace_table(entries, f"{self.folder}/ledger/batch={batch}")
-        amounts = entries.select("company_name", *_MEASURES)
-        if batch != _OPENING_BATCH:
-            before = spark.read.schema(_TOTALS_SCHEMA).parquet(self._totals_path(batch - 1))
-            amounts = amounts.unionByName(before)
-        totals = amounts.groupBy("company_name").agg(*_sums()).where(F.col("postings") > 0)
-        totals = replace_table(totals, self._totals_path(batch))
-        write_table(_mart_rows(totals).sortWithinPartitions("company_name"), self.mart_path)
-
-    def _totals_path(self, batch: int) -> str:
-        # Spark repeats only the last batch, so two alternating copies are enough.
-        return f"{self.folder}/totals-{batch % 2}"
-
-
-def _contributions(raw: DataFrame, rule: TitleRule, version: Column) -> DataFrame:
+        """Add the versions that are newer than any before, and withdraw what they replace."""
+        latest = best_per_key(versions, ["job_id"], VERSION_ORDER)
+        known = self.jobs.read(self.jobs.buckets_of(versions))
+        winners = materialize(better_than_stored(latest, known, "job_id", VERSION_ORDER, True))
+        touched = self.jobs.buckets_of(winners)
+        if not touched:
+            return
+
+        stored, job_ids = self.jobs.read(touched), winners.select("job_id")
+        superseded = lookup_join(stored, job_ids, "job_id", "left_semi")
+        withdrawals = superseded.withColumns({name: -F.col(name) for name in _MEASURES})
+        self._add_to_companies(winners.unionByName(withdrawals), batch)
+        kept = lookup_join(stored, job_ids, "job_id", "left_anti")
+        self.jobs.replace(kept.unionByName(winners), touched)
+
+    def _add_to_companies(self, amounts: DataFrame, batch: int) -> None:
+        counted = amounts.where(F.col("postings") != 0)
+        changes = materialize(counted.groupBy("company_name").agg(*_sums()))
+        touched = self.totals.buckets_of(changes)
+        if not touched:
+            return
+        if self.totals.manifest().batch != batch:
+            totals = _totals(self.totals.read(touched).unionByName(changes))
+            self.totals.replace(totals, touched, batch)
+
+        names = changes.select(F.col("company_name").alias("changed"))
+        is_changed = F.col("company_name").eqNullSafe(F.col("changed"))
+        renewed = _mart_rows(self.totals.read(touched).join(names, is_changed, "left_semi"))
+        touched = self.mart.buckets_of(changes)
+        kept = self.mart.read(touched).join(names, is_changed, "left_anti")
+        self.mart.replace(kept.unionByName(renewed), touched)
+
+
+def _contributions(raw: DataFrame, rule: TitleRule) -> DataFrame:
     """What each raw row adds to its company. A row out of scope adds 0, but still has a version."""
     applicants = F.when(is_tech_posting(rule), whole_number("applies"))
     return (
@@ -115,7 +136,7 @@ def _contributions(raw: DataFrame, rule: TitleRule, version: Column) -> DataFram
         .withColumn("applicant_count", applicants)
         .select(
             "job_id",
-            version.cast(_VERSION_TYPE).alias("version"),
+            *VERSION_ORDER,
             "company_name",
             has_applicants().cast("bigint").alias("postings"),
             is_ghost().eqNullSafe(True).cast("bigint").alias("ghosts"),
@@ -128,6 +149,10 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _MEASURES]
 
 
+def _totals(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("company_name").agg(*_sums()).where(F.col("postings") > 0)
+
+
 def _mart_rows(totals: DataFrame) -> DataFrame:
     return totals.where(is_reportable("postings")).select(
         "company_name",

@@ -1,12 +1,14 @@
 """Running a stream into a function that stores its batches."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from firstrung.session import overridden
+from firstrung.sinks import files
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,23 @@ CATCH_UP = Pace()
 _STARTING = Lock()
 
 
+def checkpoint_for(
+    spark: SparkSession, state_dir: str, version: str, start_over: Callable[[], object]
+) -> str:
+    """The checkpoint folder of a stream whose state holds for one `version` of its inputs.
+
+    If the last run was for another version, `start_over` is called and the folder is a new one.
+    """
+    pointer = f"{state_dir}/current"
+    current = files.read_text(spark, pointer) if files.exists(spark, pointer) else ""
+    if not current.startswith(f"{version}-"):
+        files.write_text(spark, pointer, "")
+        start_over()
+        current = f"{version}-{uuid.uuid4().hex}"
+        files.write_text(spark, pointer, current)
+    return f"{state_dir}/{current}"
+
+
 def run_stream(
     stream: DataFrame,
     store_batch: Callable[[DataFrame, int], None],

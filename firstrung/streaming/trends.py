@@ -1,14 +1,20 @@
 """Daily seniority counts that follow the arriving postings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstrung.plans.warehouse.marts import daily_counts
 from firstrung.plans.warehouse.unified import tech_postings
-from firstrung.sinks import files
-from firstrung.sinks.tables import read_stored, write_table
+from firstrung.sinks.tables import no_rows, read_stored, write_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.tables import read_title_rule, stream_table, version_of_tables
-from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
+from firstrung.sources.tables import (
+    generation_of_table,
+    read_title_rule,
+    stream_table,
+    version_of_tables,
+)
+from firstrung.streaming.runner import CATCH_UP, Pace, checkpoint_for, run_stream
 
 TABLE = "seniority_trends"
 _STATE_PARTITIONS = 4
@@ -21,19 +27,20 @@ def stream_seniority_trends(
 
     Spark holds the counts as streaming state. That is three numbers per calendar day whatever the
     volume, so no date ever has to be closed and each batch can store the whole table anew. When the
-    title rule changes, counting starts over.
+    postings are replaced or the title rule changes, the next run counts from the start.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     path = warehouse.live(TABLE)
     postings = stream_table(spark, source_dir, "postings", pace.max_files_per_batch)
     counts = daily_counts(tech_postings(postings, read_title_rule(spark, source_dir)))
-    rule_version = version_of_tables(spark, source_dir, "title_rules")
+    version = generation_of_table(spark, source_dir, "postings")
+    version += version_of_tables(spark, source_dir, "title_rules")
+    clear = partial(write_table, no_rows(spark, counts.schema), path)
 
-    files.make_folder(spark, path)
     run_stream(
         counts,
         lambda all_counts, _: write_table(all_counts, path),
-        f"{warehouse.state(TABLE)}/{rule_version}",
+        checkpoint_for(spark, warehouse.state(TABLE), version, clear),
         pace,
         output_mode="complete",
         state_partitions=_STATE_PARTITIONS,

@@ -7,6 +7,7 @@ import pytest
 
 from firstrung.plans.updates.postings import posting_history, upsert_postings
 from firstrung.plans.updates.trends import refresh_trends_incremental
+from firstrung.sinks import buckets, files
 from firstrung.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.faults import stopped_at
@@ -29,51 +30,82 @@ def test_updates_merge_alike_in_any_batches(spark, source, warehouse_dir):
         assert_same_result(merged, defined_result("upsert_postings", source_dir))
 
 
-def test_a_merge_rewrites_only_the_months_that_change(spark, source, warehouse_dir):
+def test_disjoint_batches_from_reloaded_folders_merge_like_one(spark, source, warehouse_dir):
+    tables = awkward_tables(seed=1)
+    postings, updates = tables["postings"], tables["posting_updates"]
+    for start in (2, 0, 1):
+        batch = source(postings=postings, posting_updates=updates[start::3])
+        merged = upsert_postings(spark, batch, warehouse_dir)
+    all_at_once = source(postings=postings, posting_updates=updates)
+    assert_same_result(merged, defined_result("upsert_postings", all_at_once))
+
+
+def test_an_older_version_wins_only_after_a_reset(spark, source, warehouse_dir):
+    newer = source(postings=[posting()], posting_updates=[update(1, hour=5, applies=99.0)])
+    older = source(postings=[posting()], posting_updates=[update(2, hour=1, applies=20.0)])
+    upsert_postings(spark, newer, warehouse_dir)
+    assert rows(upsert_postings(spark, older, warehouse_dir), "applies") == [(99.0,)]
+    assert rows(upsert_postings(spark, older, warehouse_dir, reset=True), "applies") == [(20.0,)]
+
+
+def test_a_merge_writes_only_the_bucket_that_changes_and_only_once(spark, source, warehouse_dir):
     source_dir = source(
-        postings=[posting(job_id=1, original_listed_time=JANUARY), posting(job_id=2)],
+        postings=[posting(job_id=job_id) for job_id in range(1, 200)],
         posting_updates=[update(1, hour=5, job_id=2, applies=20.0)],
     )
-    table = Warehouse(warehouse_dir).live("postings")
-    upsert_postings(spark, source_dir, warehouse_dir)
-    before = data_files(table)
+    before = set(upsert_postings(spark, source_dir, warehouse_dir).inputFiles())
+    assert len(before) == buckets.MIN_BUCKETS
 
     add_file(source_dir, "posting_updates", [update(2, hour=4, job_id=2, applies=15.0)])
-    upsert_postings(spark, source_dir, warehouse_dir)
-    assert data_files(table) == before
+    assert set(upsert_postings(spark, source_dir, warehouse_dir).inputFiles()) == before
 
     add_file(source_dir, "posting_updates", [update(3, hour=5, job_id=2, applies=30.0)])
+    stored_before = set(Path(warehouse_dir).rglob("part-*"))
     merged = upsert_postings(spark, source_dir, warehouse_dir)
-    assert rows(merged, "job_id", "applies", "update_id") == [(1, 10.0, None), (2, 30.0, 3)]
-    assert {path.parent.name for path in data_files(table) ^ before} == {"listing_month=2024-03"}
+    assert rows(merged, "job_id", "applies", "update_id")[:2] == [(1, 10.0, None), (2, 30.0, 3)]
+    assert len(set(merged.inputFiles()) & before) == len(before) - 1
+    assert len(set(Path(warehouse_dir).rglob("part-*")) - stored_before) == 1
 
 
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_stopped_merge_is_finished_by_the_next(spark, source, warehouse_dir, after_writing):
     source_dir = source(postings=[posting(job_id=1), posting(job_id=2, original_listed_time=APRIL)])
+    table = Warehouse(warehouse_dir).live("postings")
     upsert_postings(spark, source_dir, warehouse_dir)
     add_file(source_dir, "posting_updates", [update(1, 0, job_id=1, original_listed_time=APRIL)])
 
-    with stopped_at(Warehouse(warehouse_dir).live("postings"), after_writing):
+    with stopped_at(table, after_writing):
         upsert_postings(spark, source_dir, warehouse_dir)
     merged = upsert_postings(spark, source_dir, warehouse_dir)
     assert rows(merged, "job_id", "original_listed_time") == [(1, APRIL), (2, APRIL)]
+    assert all(path.name.startswith("slot=") for path in Path(table).iterdir() if path.is_dir())
 
 
-def test_a_month_lost_in_the_middle_of_a_merge_is_restored(spark, source, warehouse_dir):
+def test_a_merge_that_stops_within_its_manifest_loses_nothing(spark, source, warehouse_dir):
     postings = [posting(job_id=1), posting(job_id=2)]
     source_dir = source(postings=postings, posting_updates=[update(1, hour=0, job_id=1)])
     table = Warehouse(warehouse_dir).live("postings")
     upsert_postings(spark, source_dir, warehouse_dir)
 
     add_file(source_dir, "posting_updates", [update(2, hour=1, job_id=1)])
-    with stopped_at(table):
+    with stopped_at(table, after_writing=True):
         upsert_postings(spark, source_dir, warehouse_dir)
-    spark.range(0).write.parquet(f"{table}/listing_month=2024-03", mode="overwrite")
+    # Deliberately corrupted: the third manifest, cut off where the run stopped.
+    files.write_text(spark, f"{table}/_manifest-1", '{"number": 3, "buck')
+    intact = upsert_postings(spark, source(), warehouse_dir)
+    assert rows(intact, "job_id", "update_id") == [(1, 1), (2, None)]
     merged = upsert_postings(spark, source_dir, warehouse_dir)
     assert rows(merged, "job_id", "update_id") == [(1, 2), (2, None)]
 
 
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, source, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 20)
+    new_jobs = [update(job_id, hour=0, job_id=job_id) for job_id in range(600)]
+    merged = upsert_postings(spark, source(posting_updates=new_jobs), warehouse_dir)
+    assert len(merged.inputFiles()) == 30
+    assert rows(merged, "job_id") == list(zip(range(600)))
+
+
 def test_a_refresh_rewrites_only_the_dates_that_change(spark, source, warehouse_dir):
     postings = [posting(job_id=1, original_listed_time=JANUARY), posting(job_id=2)]
     source_dir = source(postings=postings)
