@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame
 
 from firstrung.jobs import JOBS
 from firstrung.plans.dashboard.tiles import stored_tiles
-from firstrung.plans.ingest.download import land_download
+from firstrung.plans.ingest.download import land_files
 from firstrung.plans.warehouse.build import query_warehouse
+from firstrung.plans.warehouse.guarded import refresh_what_landed
+from firstrung.plans.warehouse.views import read_view
 from firstrung.session import build_session
 from firstrung.sinks.tables import write_table
 from firstrung.sources.tables import table_path
 from firstrung.streaming.runner import Pace
 
-COMMANDS = {job.__name__: job for job in (land_download, stored_tiles, query_warehouse)} | JOBS
+_TOOLS = (land_files, refresh_what_landed, stored_tiles, read_view, query_warehouse)
+COMMANDS = {tool.__name__: tool for tool in _TOOLS} | JOBS
 
 # How a job's parameter of each type is given on the command line. All others are text.
 _OPTION_BY_TYPE = {
-    bool: {"action": "store_true"},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
@@ -29,6 +32,8 @@ _OPTION_BY_TYPE = {
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
     Pace: {"type": lambda interval: Pace(interval=interval), "metavar": "INTERVAL"},
 }
+# An unattended run must not replace a good warehouse by an incomplete download.
+_DEFAULTS = {"strict": True}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,7 +77,8 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
         else:
             option = _OPTION_BY_TYPE.get(parameter.annotation, {})
             flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, **option)
+            default = _DEFAULTS.get(parameter.name, parameter.default)
+            command.add_argument(flag, default=default, **option)
 
 
 if __name__ == "__main__":

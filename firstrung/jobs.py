@@ -6,6 +6,7 @@ from firstrung.plans.developers import ai_adoption, ai_and_hiring, technologies
 from firstrung.plans.employers import comparisons, identity, segments
 from firstrung.plans.estimates import sketches
 from firstrung.plans.ghosts import evidence, suspects
+from firstrung.plans.ingest.blocks import land_download
 from firstrung.plans.ingest.companies import ingest_companies
 from firstrung.plans.ingest.postings import ingest_postings
 from firstrung.plans.ingest.supplements import ingest_supplements
@@ -16,14 +17,20 @@ from firstrung.plans.titles import canonical, rule_review
 from firstrung.plans.updates.movements import applicant_growth, seniority_relabelling
 from firstrung.plans.updates.postings import posting_history, upsert_postings
 from firstrung.plans.updates.trends import refresh_trends_incremental
-from firstrung.plans.warehouse import build, marts, staging, unified
+from firstrung.plans.warehouse import build, marts, staging, unified, views
 from firstrung.streaming.ghost_alerts import stream_ghost_alerts
 from firstrung.streaming.ghost_mart import stream_ghost_mart
 from firstrung.streaming.ingest import stream_ingest_postings
 from firstrung.streaming.trends import stream_seniority_trends
 
 JOBS_BY_SUBJECT = {
-    "Loading": (ingest_postings, ingest_supplements, ingest_survey, ingest_companies),
+    "Loading": (
+        land_download,
+        ingest_postings,
+        ingest_supplements,
+        ingest_survey,
+        ingest_companies,
+    ),
     "Warehouse": (
         staging.stage_postings,
         staging.stage_job_skills,
@@ -35,6 +42,7 @@ JOBS_BY_SUBJECT = {
         marts.mart_entry_competition,
         build.build_warehouse,
         build.annual_refresh,
+        views.stored_views,
     ),
     "Audits": (
         landing.landing_audit,

@@ -23,6 +23,24 @@ def running_total(value: ColumnOrName, order: ColumnOrName, *keys: str) -> Colum
     return F.sum(value).over(so_far)
 
 
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, order: str, *keys: str
+) -> DataFrame:
+    """Add the sum of `value` over the rows with the same keys and a smaller, distinct `order`.
+
+    The whole numbers of `order` are taken 65,536 at a time. Only the totals of such ranges meet in
+    one task, so a key may hold all rows. Keys must not be null, and the rows are read twice.
+    """
+    ranged = rows.withColumn("range", F.shiftright(order, 16))
+    totals = ranged.groupBy(*keys, "range").agg(F.sum(value).alias("total"))
+    carried = running_total("total", "range", *keys) - F.col("total")
+    return (
+        ranged.join(totals.select(*keys, "range", carried.alias(name)), [*keys, "range"])
+        .withColumn(name, F.col(name) + running_total(value, order, *keys, "range") - value)
+        .drop("range")
+    )
+
+
 def top_places(rows: DataFrame, order: Sequence[Column], places: int) -> DataFrame:
     """The first rows in a total order, numbered from 1 in a leading `place` column.
 

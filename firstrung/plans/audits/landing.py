@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import column_names
 from firstrung.functions.text import digest, or_blank
+from firstrung.plans.ingest.companies import parse_companies
 from firstrung.plans.ingest.postings import accepted_postings, rejected_postings
 from firstrung.plans.ingest.records import is_data_record, is_header, rejected
 from firstrung.plans.ingest.supplements import parse_supplements
@@ -63,15 +64,14 @@ def rejection_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
     `first_record_no` tells where in the file to look first.
     """
+    supplements = read_table(spark, source_dir, "supplement_csv")
     rejections = (
-        rejected_postings(read_table(spark, source_dir, "postings_csv")),
-        rejected(parse_supplements(read_table(spark, source_dir, "supplement_csv"))),
-        rejected(parse_survey(read_survey_records(spark, source_dir))),
+        ("postings_csv", rejected_postings(read_table(spark, source_dir, "postings_csv"))),
+        ("supplement_csv", rejected(parse_supplements(supplements))),
+        ("supplement_csv", rejected(parse_companies(supplements))),
+        ("survey_csv", rejected(parse_survey(read_survey_records(spark, source_dir)))),
     )
-    sources = [
-        records.withColumn("source", F.lit(name))
-        for name, records in zip(LANDED_SOURCES, rejections)
-    ]
+    sources = [records.withColumn("source", F.lit(name)) for name, records in rejections]
     return (
         reduce(DataFrame.unionByName, sources)
         .groupBy("source", "file_name", "reason")

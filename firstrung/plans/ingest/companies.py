@@ -1,16 +1,13 @@
 """Loading the employer register from the companies files of a download."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.csv_cells import cell_value, is_bad_number
-from firstrung.operators.concurrency import run_together
 from firstrung.operators.ranking import best_per_key
 from firstrung.plans.ingest.headers import aligned_cells, cell_of, misalignment
-from firstrung.plans.ingest.records import accepted, rejected
-from firstrung.sinks.tables import replace_table, write_table
+from firstrung.plans.ingest.records import ACCEPTED, REJECTED, staged, with_outcome
+from firstrung.sinks.tables import replace_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import COMPANIES, type_names
 from firstrung.sources.tables import read_table
@@ -25,18 +22,19 @@ def ingest_companies(
     never multiplies postings: of several records for an id, the last to land counts.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    records = read_table(spark, source_dir, "supplement_csv")
-    parsed = _parse(records.where(F.col("file_name").startswith("companies")))
-    register = best_per_key(accepted(parsed, COMPANIES.names), ["company_id"], ["record_id"])
-    stored, _ = run_together(
-        spark,
-        partial(replace_table, register, warehouse.raw("companies")),
-        partial(write_table, rejected(parsed), warehouse.quarantine("companies")),
-    )
+    parsed = parse_companies(read_table(spark, source_dir, "supplement_csv"))
+    quarantine = {REJECTED: warehouse.quarantine("companies")}
+    with staged(with_outcome(parsed, COMPANIES.names), warehouse, quarantine) as outcomes:
+        listed = outcomes.where(F.col("outcome") == ACCEPTED)
+        listed = listed.select("record_id", "file_name", *COMPANIES.names)
+        register = best_per_key(listed, ["company_id"], ["record_id"])
+        stored = replace_table(register, warehouse.raw("companies"))
     return stored.drop("file_name")
 
 
-def _parse(records: DataFrame) -> DataFrame:
+def parse_companies(records: DataFrame) -> DataFrame:
+    """Add the register's columns and a `reason` to the records of the companies files."""
+    records = records.where(F.col("file_name").startswith("companies"))
     types = type_names(COMPANIES)
     values = {name: cell_value(cell_of(name), kind) for name, kind in types.items()}
     lacks_id = values["company_id"].isNull() | is_bad_number(cell_of("company_id"), "bigint")

@@ -17,7 +17,7 @@ FILE_PATTERNS = {
 }
 
 
-def land_download(spark: SparkSession, download_dir: str, lake_dir: str) -> DataFrame:
+def land_files(spark: SparkSession, download_dir: str, lake_dir: str) -> DataFrame:
     """Replace the lake's landed records by those of a download's files, and audit what landed.
 
     A lake without a title rule gets the default one.

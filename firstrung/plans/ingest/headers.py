@@ -9,12 +9,12 @@ from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import column_names
 from firstrung.operators.joins import measured_join
 from firstrung.operators.ranking import best_per_key
-from firstrung.plans.ingest.records import data_cells, is_header
+from firstrung.plans.ingest.records import is_header, with_cells
 from firstrung.sinks.scratch import materialize
 
 
 def aligned_cells(records: DataFrame, header_of_column: Mapping[str, str]) -> DataFrame:
-    """The data records with what `cell_of` and `misalignment` need to know about their file."""
+    """The records with what `cell_of` and `misalignment` need to know about their file."""
     headers = best_per_key(records.where(is_header()), ["file_name"], ["record_id"], latest=False)
     positions = [
         (F.nullif(F.array_position("names", header), F.lit(0)) - 1).cast("int").alias(column)
@@ -25,7 +25,7 @@ def aligned_cells(records: DataFrame, header_of_column: Mapping[str, str]) -> Da
         F.array_size("names").alias("header_width"),
         F.struct(*positions).alias("positions"),
     )
-    return data_cells(measured_join(records, materialize(layouts), "file_name", "left"))
+    return with_cells(measured_join(records, materialize(layouts), "file_name", "left"))
 
 
 def cell_of(column: str) -> Column:

@@ -1,58 +1,68 @@
 """Loading the postings files."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.csv_cells import cell_value, is_bad_number, is_evidently_sound
-from firstrung.operators.concurrency import run_together
 from firstrung.plans.ingest.records import (
+    ACCEPTED,
+    REJECTED,
+    SKIPPED,
     accepted,
-    data_cells,
-    is_data_record,
     rejected,
     report_gap,
+    staged,
+    with_cells,
+    with_outcome,
 )
-from firstrung.sinks.tables import replace_table, write_table
+from firstrung.sinks.tables import read_stored, replace_table, write_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import POSTING_NUMBERS, POSTING_TYPES, POSTINGS
 from firstrung.sources.tables import read_table
 
+# The report that lists the lake's files which the last full load has read.
+LOADED_LAKE_FILES = "postings_lake_files"
+
 
 def ingest_postings(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the landed postings files into the flat raw table, replacing the previous load.
 
-    Rejected records go to the quarantine, and the record counts per file to a report. Missing or
-    empty files are logged or, if `strict`, stop the load while the previous one is still intact.
+    Rejected records go to the quarantine, and the record counts per file to a report. Missing and
+    empty files are logged. If `strict`, a missing file or a download without any data stops the
+    load while the previous one is still intact.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     records = read_table(spark, source_dir, "postings_csv")
-    _check_files(records, warehouse, strict)
+    rows = with_outcome(parse_postings(records), POSTINGS.names)
+    tables = {ACCEPTED: warehouse.raw("postings"), REJECTED: warehouse.quarantine("postings")}
+    with staged(rows, warehouse, tables) as outcomes:
+        _check_files(outcomes, warehouse, strict)
+    write_table(records.select(lake_file()).distinct(), warehouse.report(LOADED_LAKE_FILES))
+    return read_stored(spark, tables[ACCEPTED], rows.select("record_id", *POSTINGS.names).schema)
 
-    stored, _ = run_together(
-        spark,
-        partial(replace_table, accepted_postings(records), warehouse.raw("postings")),
-        partial(write_table, rejected_postings(records), warehouse.quarantine("postings")),
-    )
-    return stored.drop("file_name")
+
+def lake_file() -> Column:
+    """The name, size and time of the lake's file that a record was read from."""
+    written = F.unix_millis("_metadata.file_modification_time")
+    identity = F.concat_ws(" ", "_metadata.file_name", "_metadata.file_size", written)
+    return identity.alias("lake_file")
 
 
 def accepted_postings(records: DataFrame) -> DataFrame:
     """The raw postings that landed records give, each with its record id and file."""
-    return accepted(_parse(records), POSTINGS.names)
+    return accepted(parse_postings(records), POSTINGS.names)
 
 
 def rejected_postings(records: DataFrame) -> DataFrame:
     """The landed records that give no posting, each with its reason."""
     doubtful = records.where(~is_evidently_sound("record_text", POSTING_TYPES.values()))
-    return rejected(_parse(doubtful))
+    return rejected(parse_postings(doubtful))
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    """Add the posting columns and a `reason` to the data records.
+def parse_postings(records: DataFrame) -> DataFrame:
+    """Add the posting columns and a `reason` to the records.
 
     Cells map to columns by position. Short records are filled with nulls and extra cells ignored;
     only broken quoting or a number that is not plainly written rejects a record.
@@ -62,13 +72,13 @@ def _parse(records: DataFrame) -> DataFrame:
     for name in POSTING_NUMBERS:
         reason = reason.when(is_bad_number(cell[name], POSTING_TYPES[name]), f"bad_{name}")
     values = {name: cell_value(cell[name], kind) for name, kind in POSTING_TYPES.items()}
-    return data_cells(records).withColumns({**values, "reason": reason}).drop("cells")
+    return with_cells(records).withColumns({**values, "reason": reason}).drop("cells")
 
 
-def _check_files(records: DataFrame, warehouse: Warehouse, strict: bool) -> None:
-    per_file = records.groupBy("file_name").agg(
-        F.count_if(is_data_record()).alias("data_records"),
-        F.count_if(~is_data_record()).alias("skipped_records"),
+def _check_files(outcomes: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    per_file = outcomes.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") != SKIPPED).alias("data_records"),
+        F.count_if(F.col("outcome") == SKIPPED).alias("skipped_records"),
     )
     report_path = warehouse.report("postings_files")
     report = replace_table(per_file, report_path)
@@ -84,4 +94,5 @@ def _check_files(records: DataFrame, warehouse: Warehouse, strict: bool) -> None
     if missing:
         report_gap(f"{missing} numbered postings files did not land; see {report_path}", strict)
     if empty:
-        report_gap(f"{empty} of {files} postings files hold no data; see {report_path}", strict)
+        problem = f"{empty} of {files} postings files hold no data; see {report_path}"
+        report_gap(problem, strict and empty == files)

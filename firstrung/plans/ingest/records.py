@@ -1,21 +1,29 @@
 """What all loads have in common.
 
-A load parses the data records of its files into typed columns and a `reason`, which is null for
-the records that it accepts. Parsing is row by row, so a file of any size spreads over the cluster.
+A load parses the records of its files into typed columns and a `reason`, which is null for the data
+records that it accepts. Parsing is row by row, so a file of any size spreads over the cluster.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import with_column_once
 from firstrung.functions.csv_cells import split_cells
+from firstrung.operators.concurrency import run_together
+from firstrung.sinks.scratch import working_folder
+from firstrung.sinks.tables import replace_by_files, replace_table
+from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import CSV_RECORDS
 
 logger = logging.getLogger(__name__)
 
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+
 
 class IncompleteDownload(RuntimeError):
     """Files that a load expects have not landed, or hold no data."""
@@ -31,19 +39,61 @@ def is_data_record() -> Column:
     return ~is_header() & (F.col("record_text") != "")
 
 
-def data_cells(records: DataFrame) -> DataFrame:
-    """The data records, each with its `cells`, which are null where the quoting is broken."""
-    return with_column_once(records.where(is_data_record()), "cells", split_cells("record_text"))
+def with_cells(records: DataFrame) -> DataFrame:
+    """The records, each with its `cells`, which are null where the quoting is broken."""
+    return with_column_once(records, "cells", split_cells("record_text"))
 
 
 def accepted(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows for a raw table, each traceable to its record and file."""
-    return parsed.where(F.col("reason").isNull()).select("record_id", "file_name", *columns)
+    is_accepted = is_data_record() & F.col("reason").isNull()
+    return parsed.where(is_accepted).select("record_id", "file_name", *columns)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rows for a quarantine: records as they landed, so that they can be mended and resent."""
-    return parsed.where(F.col("reason").isNotNull()).select(*CSV_RECORDS.names, "reason")
+    is_rejected = is_data_record() & F.col("reason").isNotNull()
+    return parsed.where(is_rejected).select(*CSV_RECORDS.names, "reason")
+
+
+def with_outcome(
+    parsed: DataFrame,
+    columns: Sequence[str],
+    kept: Sequence[str] = (),
+    accepted_as: Column | str = ACCEPTED,
+) -> DataFrame:
+    """Every record with its `outcome`, in one layout for raw tables and quarantines.
+
+    Only accepted records keep their `columns`, only rejected ones their text and reason, and all
+    of them what is named in `kept`.
+    """
+    is_accepted = is_data_record() & F.col("reason").isNull()
+    is_rejected = is_data_record() & F.col("reason").isNotNull()
+    outcome = F.when(is_accepted, accepted_as).when(is_rejected, REJECTED).otherwise(SKIPPED)
+    return parsed.select(
+        "record_id",
+        "file_name",
+        "record_no",
+        *kept,
+        *(F.when(is_accepted, F.col(name)).alias(name) for name in columns),
+        *(F.when(is_rejected, F.col(name)).alias(name) for name in ("record_text", "reason")),
+        outcome.alias("outcome"),
+    )
+
+
+@contextmanager
+def staged(rows: DataFrame, warehouse: Warehouse, tables: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Parse and write the rows once, by outcome, and offer them to a block for checking.
+
+    Unless the block raises, the files of each outcome then replace the table at the path that
+    `tables` gives for it.
+    """
+    spark = rows.sparkSession
+    with working_folder(spark, warehouse.state("loads")) as folder:
+        yield replace_table(rows, folder, "outcome")
+        publish = partial(replace_by_files, spark, rows.drop("outcome").schema)
+        moves = (partial(publish, f"{folder}/outcome={name}", tables[name]) for name in tables)
+        run_together(spark, *moves)
 
 
 def report_gap(problem: str, strict: bool) -> None:

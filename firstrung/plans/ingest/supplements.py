@@ -1,61 +1,53 @@
 """Loading the skills, industries and companies files that come with a postings download."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.csv_cells import cell_value, has_line_break, is_bad_number
-from firstrung.operators.concurrency import run_together
-from firstrung.plans.ingest.records import accepted, data_cells, rejected
-from firstrung.sinks.tables import replace_table, write_table
+from firstrung.plans.ingest.records import (
+    REJECTED,
+    SKIPPED,
+    report_gap,
+    staged,
+    with_cells,
+    with_outcome,
+)
+from firstrung.sinks.tables import write_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.schemas import SCHEMAS
 from firstrung.sources.tables import read_table
 
 SKILLS = "job_skills"
 INDUSTRIES = "job_industries"
+_COLUMNS = ("job_id", "skill_abr", "industry_id")
 
 
 def ingest_supplements(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the skills and industries files, and tell what became of each of their records.
 
     The companies files are stored beside the two raw tables, unparsed. A record's status is
-    'loaded', or the reason for which it is in the quarantine.
+    'loaded', or the reason for which it is in the quarantine. A download without any such record is
+    logged or, if `strict`, stops the load while the previous one is still intact.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     records = read_table(spark, source_dir, "supplement_csv")
-    parsed = parse_supplements(records)
-
-    def load(dataset: str) -> DataFrame:
-        rows = accepted(parsed.where(_is_of(dataset)), SCHEMAS[dataset].names)
-        return replace_table(rows, warehouse.raw(dataset))
+    dataset = F.when(_is_of(SKILLS), SKILLS).otherwise(INDUSTRIES)
+    rows = with_outcome(parse_supplements(records), _COLUMNS, accepted_as=dataset)
+    tables = {name: warehouse.raw(name) for name in (SKILLS, INDUSTRIES)}
+    tables[REJECTED] = warehouse.quarantine("supplements")
+    with staged(rows, warehouse, tables) as outcomes:
+        if outcomes.where(F.col("outcome") != SKIPPED).isEmpty():
+            report_gap("no skills or industries have landed", strict)
+    write_table(records.where(_is_of("companies")), warehouse.raw("companies_csv"))
 
-    skills, industries, quarantine, _ = run_together(
-        spark,
-        partial(load, SKILLS),
-        partial(load, INDUSTRIES),
-        partial(replace_table, rejected(parsed), warehouse.quarantine("supplements")),
-        partial(write_table, records.where(_is_of("companies")), warehouse.raw("companies_csv")),
-    )
-    return (
-        skills.unionByName(industries, allowMissingColumns=True)
-        .unionByName(quarantine, allowMissingColumns=True)
-        .select(
-            "record_id",
-            F.when(_is_of(SKILLS), SKILLS).otherwise(INDUSTRIES).alias("dataset"),
-            F.coalesce("reason", F.lit("loaded")).alias("status"),
-            "job_id",
-            "skill_abr",
-            "industry_id",
-        )
-    )
+    stored = spark.read.schema(rows.schema).parquet(*tables.values())
+    status = F.coalesce("reason", F.lit("loaded"))
+    return stored.select("record_id", dataset.alias("dataset"), status.alias("status"), *_COLUMNS)
 
 
 def parse_supplements(records: DataFrame) -> DataFrame:
-    """Add typed columns and a `reason` to the data records of skills and industries files.
+    """Add typed columns and a `reason` to the records of skills and industries files.
 
     These files hold codes and no prose, so a line break or a missing cell is damage.
     """
@@ -74,7 +66,7 @@ def parse_supplements(records: DataFrame) -> DataFrame:
         "industry_id": F.when(_is_of(INDUSTRIES), cell_value(code, "bigint")),
     }
     wanted = records.where(_is_of(SKILLS) | _is_of(INDUSTRIES))
-    return data_cells(wanted).withColumns({**values, "reason": reason}).drop("cells")
+    return with_cells(wanted).withColumns({**values, "reason": reason}).drop("cells")
 
 
 def _is_of(dataset: str) -> Column:

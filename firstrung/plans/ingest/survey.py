@@ -1,19 +1,25 @@
 """Loading the yearly survey files, whose columns and column order differ from year to year."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.csv_cells import cell_value, has_line_break, is_bad_number
-from firstrung.operators.concurrency import run_together
 from firstrung.plans.ingest.headers import aligned_cells, cell_of, misalignment
-from firstrung.plans.ingest.records import accepted, is_data_record, is_header, rejected, report_gap
-from firstrung.sinks.tables import replace_table, write_table
+from firstrung.plans.ingest.records import (
+    ACCEPTED,
+    REJECTED,
+    SKIPPED,
+    is_header,
+    report_gap,
+    staged,
+    with_outcome,
+)
+from firstrung.sinks.tables import read_stored, replace_table
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.sources.schemas import SURVEY_RESPONSES, type_names
 from firstrung.sources.tables import read_table
 
+TABLE = "survey_responses"
 EXPECTED_YEARS = (2022, 2023, 2024)
 
 # The header under which each raw column comes, after the header was made a valid name.
@@ -41,17 +47,13 @@ def ingest_survey(
     year is logged or, if `strict`, stops the load while the previous one is still intact.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
-    records = read_survey_records(spark, source_dir)
-    check = partial(_check_years, records, warehouse, strict)
-    parsed, _ = run_together(spark, partial(parse_survey, records), check)
-
-    responses = accepted(parsed, ["survey_year", *HEADER_OF_COLUMN])
-    stored, _ = run_together(
-        spark,
-        partial(replace_table, responses, warehouse.raw("survey_responses")),
-        partial(write_table, rejected(parsed), warehouse.quarantine("survey_responses")),
-    )
-    return stored.drop("file_name")
+    parsed = parse_survey(read_survey_records(spark, source_dir))
+    rows = with_outcome(parsed, HEADER_OF_COLUMN, kept=["survey_year"])
+    tables = {ACCEPTED: warehouse.raw(TABLE), REJECTED: warehouse.quarantine(TABLE)}
+    with staged(rows, warehouse, tables) as outcomes:
+        _check_years(outcomes, warehouse, strict)
+    returned = rows.select("record_id", "survey_year", *HEADER_OF_COLUMN)
+    return read_stored(spark, tables[ACCEPTED], returned.schema)
 
 
 def read_survey_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def read_survey_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_survey(records: DataFrame) -> DataFrame:
-    """Add the survey columns and a `reason` to the data records."""
+    """Add the survey columns and a `reason` to the records."""
     types = type_names(SURVEY_RESPONSES)
     values = {name: cell_value(cell_of(name), types[name]) for name in HEADER_OF_COLUMN}
     reason = (
@@ -73,10 +75,10 @@ def parse_survey(records: DataFrame) -> DataFrame:
     return aligned_cells(records, HEADER_OF_COLUMN).withColumns({**values, "reason": reason})
 
 
-def _check_years(records: DataFrame, warehouse: Warehouse, strict: bool) -> None:
-    per_year = records.groupBy("survey_year").agg(
+def _check_years(outcomes: DataFrame, warehouse: Warehouse, strict: bool) -> None:
+    per_year = outcomes.groupBy("survey_year").agg(
         F.count_if(is_header()).alias("headers"),
-        F.count_if(is_data_record()).alias("data_records"),
+        F.count_if(F.col("outcome") != SKIPPED).alias("data_records"),
     )
     report = replace_table(per_year, warehouse.report("survey_years"))
     landed = report.where(F.col("survey_year").isin(*EXPECTED_YEARS) & (F.col("data_records") > 0))

@@ -5,24 +5,23 @@ by running it again, and a second run leaves what the first did.
 """
 
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import sum_or_zero
-from firstrung.functions.title_rule import TitleRule
 from firstrung.operators.concurrency import run_together
+from firstrung.plans.ingest.companies import ingest_companies
 from firstrung.plans.ingest.postings import ingest_postings
 from firstrung.plans.ingest.supplements import ingest_supplements
 from firstrung.plans.ingest.survey import ingest_survey
 from firstrung.plans.warehouse.marts import MART_INPUTS, MARTS
-from firstrung.plans.warehouse.staging import clean_job_skills, clean_postings, clean_survey
-from firstrung.plans.warehouse.unified import tech_postings, unify
-from firstrung.sinks.scratch import materialize, working_folder
-from firstrung.sinks.tables import replace_table, write_table
+from firstrung.plans.warehouse.unified import read_tech_postings
+from firstrung.plans.warehouse.views import VIEWS, publish_views, read_view
+from firstrung.sinks.scratch import working_folder
+from firstrung.sinks.tables import replace_table
 from firstrung.sinks.warehouse import Warehouse
-from firstrung.sources.tables import read_checked_table, read_title_rule
+from firstrung.sources.tables import read_checked_table
 
 _LAYER_BY_PREFIX = {"stage": "staging", "jobs": "intermediate", "mart": "mart"}
 _STACKED_MART_COLUMNS = (
@@ -37,13 +36,6 @@ _STACKED_MART_COLUMNS = (
 )
 
 
-class _RawTables(NamedTuple):
-    postings: DataFrame
-    skills: DataFrame
-    survey: DataFrame
-    rule: TitleRule
-
-
 def build_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -64,22 +56,22 @@ def annual_refresh(
 ) -> DataFrame:
     """Load a whole download from the lake and rebuild the marts from it; return them stacked.
 
-    Supplements load only after the postings did, so that both are always of one download. The
-    survey has nothing to do with either and loads alongside. `strict` is passed on to the loads.
+    Skills, industries and companies load only after the postings did, so that all are of one
+    download. The survey has nothing to do with them and loads alongside. `strict` is passed on.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
 
     def load_postings_then_supplements() -> None:
         ingest_postings(spark, source_dir, warehouse.root, strict)
-        ingest_supplements(spark, source_dir, warehouse.root)
-
-    def copy_title_rules() -> None:
-        # Read in full first, in case the lake is the warehouse's own raw folder.
-        rules = materialize(read_checked_table(spark, source_dir, "title_rules"))
-        write_table(rules, warehouse.raw("title_rules"))
+        ingest_supplements(spark, source_dir, warehouse.root, strict)
+        run_together(
+            spark,
+            partial(ingest_companies, spark, source_dir, warehouse.root),
+            partial(warehouse.adopt, spark, source_dir, "title_rules"),
+        )
 
     load_survey = partial(ingest_survey, spark, source_dir, warehouse.root, strict)
-    run_together(spark, load_postings_then_supplements, load_survey, copy_title_rules)
+    run_together(spark, load_postings_then_supplements, load_survey)
 
     models = build_models(spark, warehouse.raw_dir, warehouse)
     marts = [
@@ -95,47 +87,36 @@ def annual_refresh(
 def build_models(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build the seven models in dependency order and publish each as a view of its name.
 
-    A failure ends the build, so nothing is ever built on a failed model. The earlier marts are not
-    touched until the postings behind the new ones have been read in full.
+    A failure ends the build, so nothing is ever built on a failed model.
     """
-    raw = _read_raw_tables(spark, raw_dir)
-    views = _published(_views(raw))
+    names = ("postings", "job_skills", "survey_responses")
+    run_together(spark, *(partial(read_checked_table, spark, raw_dir, name) for name in names))
+    publish_views(spark, warehouse, raw_dir)
+    views, marts = run_together(
+        spark, partial(_views, spark, warehouse), partial(build_marts, spark, raw_dir, warehouse)
+    )
+    return _published(views | marts)
 
+
+def build_marts(spark: SparkSession, raw_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the three marts, once the postings behind the new ones have been read in full."""
     # One narrow snapshot gives all marts the same rows, and runs the title rule once for the three.
     with working_folder(spark) as folder:
-        narrow = tech_postings(raw.postings, raw.rule).select(*MART_INPUTS)
-        tech = replace_table(narrow, f"{folder}/tech")
+        tech = replace_table(read_tech_postings(spark, raw_dir).select(*MART_INPUTS), folder)
         stored = run_together(spark, *(partial(mart.store, tech, warehouse) for mart in MARTS))
-    return views | _published({mart.model: table for mart, table in zip(MARTS, stored)})
-
+    return {mart.model: table for mart, table in zip(MARTS, stored)}
 
-def query_warehouse(
-    spark: SparkSession, warehouse_dir: str, sql: str, source_dir: str | None = None
-) -> DataFrame:
-    """Run Spark SQL over the seven models of a built warehouse, without building anything.
 
-    The views read the raw tables in `source_dir`, by default the warehouse's own.
-    """
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL over the seven models of a built warehouse, without building anything."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    views = _views(_read_raw_tables(spark, source_dir or warehouse.raw_dir))
-    _published(views | {mart.model: mart.read(spark, warehouse) for mart in MARTS})
+    marts = {mart.model: mart.read(spark, warehouse) for mart in MARTS}
+    _published(_views(spark, warehouse) | marts)
     return spark.sql(sql)
 
 
-def _read_raw_tables(spark: SparkSession, raw_dir: str) -> _RawTables:
-    names = ("postings", "job_skills", "survey_responses")
-    reads = [partial(read_checked_table, spark, raw_dir, name) for name in names]
-    return _RawTables(*run_together(spark, *reads, partial(read_title_rule, spark, raw_dir)))
-
-
-def _views(raw: _RawTables) -> dict[str, DataFrame]:
-    staged_skills = clean_job_skills(raw.skills)
-    return {
-        "stage_postings": clean_postings(raw.postings, raw.rule),
-        "stage_job_skills": staged_skills,
-        "stage_survey": clean_survey(raw.survey),
-        "jobs_unified": unify(raw.postings, raw.rule, staged_skills),
-    }
+def _views(spark: SparkSession, warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: read_view(spark, warehouse.root, name) for name in VIEWS}
 
 
 def _published(models: dict[str, DataFrame]) -> dict[str, DataFrame]:

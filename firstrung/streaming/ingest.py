@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.dates import date_of_millis
-from firstrung.functions.numbers import sum_or_zero
-from firstrung.operators.concurrency import run_together
-from firstrung.plans.ingest.postings import accepted_postings, rejected_postings
+from firstrung.operators.joins import measured_join
+from firstrung.plans.ingest.postings import LOADED_LAKE_FILES, lake_file, parse_postings
+from firstrung.plans.ingest.records import ACCEPTED, REJECTED, SKIPPED, with_outcome
 from firstrung.sinks import files
-from firstrung.sinks.tables import replace_table
+from firstrung.sinks.tables import move_files, replace_table, write_once, write_table
 from firstrung.sinks.warehouse import Warehouse
+from firstrung.sources.schemas import POSTINGS
 from firstrung.sources.tables import stream_table
 from firstrung.streaming.runner import CATCH_UP, Pace, run_stream
 
-TABLE = "streamed_postings"
-_OUTCOMES = ("accepted", "rejected", "skipped")
+STREAM = "streamed_postings"
+_OUTCOMES = (ACCEPTED, REJECTED, SKIPPED)
 _LOG_SCHEMA = (
     "file_name string, accepted bigint, rejected bigint, skipped bigint, newest_posted_date date"
 )
@@ -27,15 +28,17 @@ def stream_ingest_postings(
 ) -> DataFrame:
     """Load postings records as they land, each exactly once, and return the load log per file.
 
-    Every batch adds a partition of its own number to the raw table, the quarantine and the log. A
-    repeated batch replaces those partitions, so a restart neither loses nor doubles a record.
+    They are appended to the raw table that staging reads, and to its quarantine. Records that
+    `ingest_postings` has put there already are logged, but not stored again.
     """
     warehouse = Warehouse.at(spark, warehouse_dir)
     records = stream_table(spark, source_dir, "postings_csv", pace.max_files_per_batch)
-    files.make_folder(spark, warehouse.report(TABLE))
-    run_stream(records, partial(_load_batch, warehouse), warehouse.state(TABLE), pace)
+    for report in (STREAM, LOADED_LAKE_FILES):
+        files.make_folder(spark, warehouse.report(report))
+    traced = records.withColumn("lake_file", lake_file())
+    run_stream(traced, partial(_load_batch, warehouse), f"{warehouse.state(STREAM)}/progress", pace)
 
-    log = spark.read.schema(_LOG_SCHEMA).parquet(warehouse.report(TABLE))
+    log = spark.read.schema(_LOG_SCHEMA).parquet(warehouse.report(STREAM))
     return log.groupBy("file_name").agg(
         *(F.sum(outcome).alias(outcome) for outcome in _OUTCOMES),
         F.max("newest_posted_date").alias("newest_posted_date"),
@@ -43,30 +46,26 @@ def stream_ingest_postings(
 
 
 def _load_batch(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
-    def store(rows: DataFrame, table: str) -> DataFrame:
-        return replace_table(rows, f"{table}/batch={batch}")
+    """Parse a batch into a staging folder, and move its files into the tables.
 
-    loaded, refused = run_together(
-        records.sparkSession,
-        partial(store, accepted_postings(records), warehouse.raw(TABLE)),
-        partial(store, rejected_postings(records), warehouse.quarantine(TABLE)),
-    )
-    store(_load_log(records, loaded, refused), warehouse.report(TABLE))
+    A repeated batch finds them staged, and moves only those that are left. So no file is ever added
+    twice, which would mislead the streams that follow the raw table.
+    """
+    spark = records.sparkSession
+    staging = f"{warehouse.state(STREAM)}/staging"
+    write_once(spark, staging, str(batch), partial(_stage, warehouse, records, staging, batch))
+    move_files(spark, f"{staging}/place={ACCEPTED}", warehouse.raw("postings"))
+    move_files(spark, f"{staging}/place={REJECTED}", warehouse.quarantine("postings"))
 
 
-def _load_log(records: DataFrame, loaded: DataFrame, refused: DataFrame) -> DataFrame:
-    """Count what the two stores really hold of each file; the rest of its records was skipped."""
-    one = F.lit(1)
-    posted_date = date_of_millis("original_listed_time").alias("posted_date")
-    tallies = records.select("file_name", one.alias("landed"))
-    for stored in (
-        loaded.select("file_name", one.alias("accepted"), posted_date),
-        refused.select("file_name", one.alias("rejected")),
-    ):
-        tallies = tallies.unionByName(stored, allowMissingColumns=True)
-    return tallies.groupBy("file_name").agg(
-        sum_or_zero("accepted").alias("accepted"),
-        sum_or_zero("rejected").alias("rejected"),
-        (F.sum("landed") - sum_or_zero("accepted") - sum_or_zero("rejected")).alias("skipped"),
-        F.max("posted_date").alias("newest_posted_date"),
+def _stage(warehouse: Warehouse, records: DataFrame, staging: str, batch: int) -> None:
+    reader = records.sparkSession.read.schema("lake_file string")
+    loaded = reader.parquet(warehouse.report(LOADED_LAKE_FILES)).withColumn("place", F.lit(SKIPPED))
+    parsed = parse_postings(measured_join(records, loaded, "lake_file", "left"))
+    rows = with_outcome(parsed, POSTINGS.names, kept=["place"])
+    placed = rows.withColumn("place", F.coalesce("place", "outcome"))
+    log = replace_table(placed, staging, "place").groupBy("file_name").agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in _OUTCOMES),
+        F.max(date_of_millis("original_listed_time")).alias("newest_posted_date"),
     )
+    write_table(log, f"{warehouse.report(STREAM)}/batch={batch}")

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from firstrung.__main__ import COMMANDS, main
+from firstrung.plans.ingest.records import IncompleteDownload
 from tests.results import rows
-from tests.tables import millis
+from tests.tables import millis, write_tables
 
 LISTED = millis("2024-03-01")
 DOWNLOAD = {
@@ -27,8 +28,10 @@ def test_from_csv_files_to_the_dashboard(spark, tmp_path):
         (tmp_path / "download" / name).write_bytes(text.encode())
     download, lake, warehouse, out = (f"{tmp_path}/{name}" for name in ("download", "l", "w", "o"))
 
-    main(["land_download", download, lake])
-    main(["annual_refresh", lake, "--warehouse-dir", warehouse, "--strict"])
+    main(["land_files", download, lake])
+    main(["annual_refresh", lake, "--warehouse-dir", warehouse])
+    with pytest.raises(IncompleteDownload):
+        main(["annual_refresh", write_tables(tmp_path / "empty"), "--warehouse-dir", warehouse])
     main(["stored_tiles", warehouse, "--first-date", "2024-03-01", "--output-dir", out])
     main(["source_freshness", f"{warehouse}/raw", "--as-of", "2025-04-06", "--output-dir", out])
     sql = "SELECT sum(skill_count) FROM jobs_unified JOIN mart_ghost_postings USING (company_name)"

@@ -1,14 +1,16 @@
 """What the loads store besides their result. All records are made up, some deliberately broken."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firstrung.plans.audits.landing import rejection_preview
+from firstrung.plans.ingest.companies import ingest_companies
 from firstrung.plans.ingest.postings import ingest_postings
 from firstrung.plans.ingest.records import IncompleteDownload
 from firstrung.plans.ingest.supplements import ingest_supplements
 from firstrung.plans.ingest.survey import ingest_survey
 from firstrung.sinks.warehouse import Warehouse
-from tests.results import rows
+from tests.results import plan_of, rows
 from tests.tables import records
 
 POSTINGS_FILES = {
@@ -117,3 +119,18 @@ def test_the_preview_foretells_the_quarantines(spark, source):
         ("supplement_csv", "job_skills_0.csv", "short", 2, 3),
         ("survey_csv", "survey_2022.csv", "bad_response_id", 1, 3),
     ]
+
+
+@pytest.mark.parametrize(
+    "load", [ingest_postings, ingest_supplements, ingest_survey, ingest_companies]
+)
+def test_a_load_parses_its_records_once(spark, awkward_dir, warehouse_dir, monkeypatch, load):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    load(spark, awkward_dir, warehouse_dir)
+    assert sum("split(record_text" in plan for plan in plans) == 1

@@ -16,6 +16,7 @@ from firstrung.operators.joins import lookup_join, measured_join
 from firstrung.operators.linear_models import fit_least_squares, fit_logistic
 from firstrung.operators.mentions import count_mentions
 from firstrung.operators.raking import rake
+from firstrung.operators.ranking import with_total_before
 from firstrung.session import overridden
 from tests.by_hand import raked_weights
 from tests.results import AS_IF_LARGE, AS_IF_SKEWED, plan_of, rows, task_sizes
@@ -65,29 +66,32 @@ def test_frequent_itemsets_stop_at_their_size_limit(spark):
     assert 0 < sum(len(items) == 3 for items, _ in expected) < 35
 
 
-@pytest.mark.parametrize("max_inline_terms", [0, 100])
-def test_mentions_count_each_text_once_per_term(spark, max_inline_terms):
-    texts = ["ruby on rails, ruby", "x" * 30_000 + "rails", "café", "", None]
-    terms = ["ruby", "ruby on rails", "rails", "é", "absent"]
+def test_mentions_count_each_text_once_per_term(spark):
+    texts = ["ruby on rails, ruby", "x" * 30_000 + "rails", "café", "café", "", None]
+    terms = ["ruby", "ruby on rails", "rails", "é", "s", *(f"rubber {n}" for n in range(500))]
     found = count_mentions(
         spark.createDataFrame(zip(texts), "body string"),
         F.col("body"),
         spark.createDataFrame(zip(terms), "term string"),
         by=[],
-        max_inline_terms=max_inline_terms,
-        max_characters_per_scan=20,
     )
-    assert dict(rows(found)) == {None: 5, "ruby": 1, "ruby on rails": 1, "rails": 2, "é": 1}
+    assert dict(rows(found)) == {None: 6, "ruby": 1, "ruby on rails": 1, "rails": 2, "é": 2, "s": 2}
+    assert "EvalPython" not in plan_of(found)
 
 
-@pytest.mark.parametrize("max_rows_in_memory", [0, 100])
-def test_raking_scales_rows_and_columns_in_turn(spark, max_rows_in_memory):
+def test_totals_before_each_row_carry_over_from_range_to_range(spark):
+    numbers = spark.range(-200_000, 200_000, 25_000).withColumn("key", F.col("id") % 2 == 0)
+    totals = with_total_before(numbers, "before", F.lit(3), "id", "key")
+    assert [before for _, before in rows(totals, "id", "before")] == list(range(0, 48, 3))
+
+
+def test_raking_scales_rows_and_columns_in_turn(spark):
     counts = {(1, "a", "x"): 9, (1, "a", "y"): 1, (1, "b", "y"): 4, (2, "a", "z"): 2}
     counts |= {(2, "b", "x"): 1, (2, "c", "x"): 3, (2, "c", "y"): 8, (2, "c", "z"): 1}
     cells = spark.createDataFrame(
         [(*cell, count) for cell, count in counts.items()], "year int, r string, c string, n int"
     )
-    raked = rake(cells, "year", "r", "c", ["x", "y", "z"], "n", 3, max_rows_in_memory)
+    raked = rake(cells, "year", "r", "c", ["x", "y", "z"], "n", 3)
     weights = {row[:3]: row[-1] for row in rows(raked)}
     assert weights == pytest.approx(raked_weights(counts, passes=3))
 
@@ -106,6 +110,14 @@ def test_linear_models_recover_their_coefficients(spark):
     assert np.abs(rows(errors)).max() < 0.005
 
 
+def test_a_fit_sees_fine_differences_in_any_number_of_feature_rows(spark):
+    x, y, z = F.col("id") % 7 / 200, F.col("id") % 1_000, F.floor(F.col("id") / 1_000)
+    line = 100 * x + y / 100 - z / 50
+    points = spark.range(300_000)
+    error = F.abs(fit_least_squares(points, [x, y, z], line) - line)
+    assert points.agg(F.max(error)).first()[0] < 0.05
+
+
 def test_a_logistic_fit_stays_finite_when_a_feature_decides_the_outcome(spark):
     points, x = spark.range(-300, 300), F.col("id")
     chances = rows(points.select(x, fit_logistic(points, [x], x >= 0)))

@@ -6,16 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from firstrung.jobs import JOBS
+from firstrung.plans.ingest.postings import ingest_postings
+from firstrung.plans.warehouse.staging import stage_postings
+from firstrung.sinks import files
 from firstrung.sinks.warehouse import Warehouse
 from firstrung.streaming.ghost_alerts import stream_ghost_alerts
-from firstrung.streaming.ghost_mart import stream_ghost_mart
+from firstrung.streaming.ghost_mart import GhostTables, stream_ghost_mart
 from firstrung.streaming.ingest import stream_ingest_postings
 from firstrung.streaming.runner import Pace
 from firstrung.streaming.trends import stream_seniority_trends
 from tests.awkward import awkward_tables
 from tests.faults import stopped_at
 from tests.results import assert_same_result, defined_result, rows
-from tests.tables import add_file, posting, records, update
+from tests.tables import add_file, millis, posting, records, update
 
 FILE_BY_FILE = Pace(max_files_per_batch=1)
 EVERY_SECOND = Pace(interval="1 second")
@@ -24,10 +27,11 @@ EVERY_SECOND = Pace(interval="1 second")
 @pytest.mark.parametrize(
     ("name", "table", "stop_after"),
     [
-        ("stream_ingest_postings", "postings_csv", "*/raw/*"),
+        ("stream_ingest_postings", "postings_csv", "*/staging"),
         ("stream_seniority_trends", "postings", "*/live/*"),
         ("stream_ghost_alerts", "posting_updates", "*/live/ghost_alerts.parquet"),
-        ("stream_ghost_mart", "posting_updates", "*/totals-*"),
+        ("stream_ghost_mart", "posting_updates", "*/totals"),
+        ("stream_ghost_mart", "posting_updates", "*/jobs"),
     ],
 )
 def test_a_stream_resumes_after_a_stop(spark, source, warehouse_dir, name, table, stop_after):
@@ -54,11 +58,73 @@ def test_a_repeated_batch_stores_each_record_once(spark, source, warehouse_dir):
         stream_ingest_postings(spark, source_dir, warehouse_dir)
     stream_ingest_postings(spark, source_dir, warehouse_dir)
 
-    assert rows(spark.read.parquet(warehouse.raw("streamed_postings")), "job_id") == [(1,)]
-    quarantine = spark.read.parquet(warehouse.quarantine("streamed_postings"))
+    assert rows(spark.read.parquet(warehouse.raw("postings")), "job_id") == [(1,)]
+    quarantine = spark.read.parquet(warehouse.quarantine("postings"))
     assert rows(quarantine, "record_no", "reason") == [(3, "bad_job_id")]
 
 
+def landed(number: int) -> list[dict]:
+    """A file with one entry-level tech posting, whose job id is the file's number."""
+    record = f"{number},1,Acme,Data Engineer,Entry level,,,,,,,{millis('2024-03-01')},"
+    return records({f"postings_{number}.csv": ["header", record]}, first_id=10 * number)
+
+
+def test_streamed_postings_join_the_loaded_ones_in_staging_once(spark, source, warehouse_dir):
+    lake_dir, warehouse = source(postings_csv=landed(1)), Warehouse(warehouse_dir)
+    warehouse.adopt(spark, lake_dir, "title_rules")
+    ingest_postings(spark, lake_dir, warehouse_dir)
+    add_file(lake_dir, "postings_csv", landed(2))
+    add_file(lake_dir, "postings_csv", landed(3))
+
+    def move_one_and_stop(*arguments, rename=files.rename):
+        rename(*arguments)
+        raise OSError("stopped between two files")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="between two files"):
+        patch.setattr(files, "rename", move_one_and_stop)
+        stream_ingest_postings(spark, lake_dir, warehouse_dir)
+    log = stream_ingest_postings(spark, lake_dir, warehouse_dir)
+    assert rows(log, "accepted", "rejected", "skipped") == [(1, 0, 1)] * 3
+    assert rows(stage_postings(spark, warehouse.raw_dir), "job_id") == [(1,), (2,), (3,)]
+
+
+def test_reloaded_postings_are_not_counted_twice(spark, source, warehouse_dir):
+    lake_dir, warehouse = source(postings_csv=landed(1)), Warehouse(warehouse_dir)
+    warehouse.adopt(spark, lake_dir, "title_rules")
+
+    def counts_and_recounts():
+        counts = stream_seniority_trends(spark, warehouse.raw_dir, warehouse_dir)
+        checkpoints = files.matching(spark, f"{warehouse.state('seniority_trends')}/*/offsets")
+        return rows(counts, "job_count"), len(checkpoints)
+
+    for load in (1, 2):
+        ingest_postings(spark, lake_dir, warehouse_dir)
+        assert counts_and_recounts() == ([(1,)], load)
+    add_file(warehouse.raw_dir, "postings", [posting()])
+    assert counts_and_recounts() == ([(2,)], 2)
+
+
+def test_the_ghost_state_stays_small_and_other_buckets_untouched(spark, source, warehouse_dir):
+    postings = [posting(job_id=n, company_name=f"Firm {n // 2}") for n in range(200)]
+    source_dir = source(postings=postings)
+    tables = GhostTables.within(spark, Warehouse(warehouse_dir))
+
+    def files_in_use():
+        return {path for table in vars(tables).values() for path in table.read().inputFiles()}
+
+    stream_ghost_mart(spark, source_dir, warehouse_dir)
+    before = files_in_use()
+    for hour in range(20):
+        sighting = update(hour, hour, job_id=1, company_name="Firm 0", applies=41.0 + hour)
+        add_file(source_dir, "posting_updates", [sighting])
+    mart = stream_ghost_mart(spark, source_dir, warehouse_dir, FILE_BY_FILE)
+
+    assert rows(mart)[0] == ("Firm 0", 2, 1, 50.0, 35.0)
+    assert rows(tables.jobs.read().where("job_id = 1"), "update_id") == [(19,)]
+    assert spark.read.parquet(tables.jobs.path).where("job_id = 1").count() == 2
+    assert len(before - files_in_use()) == 3 < len(before) / 4
+
+
 def test_a_late_sighting_corrects_an_alert_and_a_fall_does_not(spark, source, warehouse_dir):
     source_dir = source(posting_updates=[update(1, hour=5, applies=70.0)])
     assert rows(stream_ghost_alerts(spark, source_dir, warehouse_dir), "update_id") == [(1,)]

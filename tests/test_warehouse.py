@@ -1,5 +1,6 @@
 """The marts' figures and layout, and the two end-to-end jobs."""
 
+from collections import Counter
 from datetime import date
 from itertools import pairwise
 from pathlib import Path
@@ -8,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from firstrung.plans.audits.landing import rejection_preview
 from firstrung.plans.dashboard.tiles import stored_tiles
+from firstrung.plans.employers.comparisons import competition_by_company_size
 from firstrung.plans.warehouse.build import annual_refresh, build_warehouse
 from firstrung.plans.warehouse.marts import (
     MARTS,
@@ -113,6 +116,19 @@ def test_a_refresh_leaves_nothing_of_the_last(
     assert sorted(rows(refreshed), key=repr) == refreshed_rows
 
 
+def test_a_refresh_loads_the_register_and_quarantines_what_was_foretold(
+    spark, awkward_dir, warehouse_dir
+):
+    annual_refresh(spark, awkward_dir, warehouse_dir)
+    assert rows(competition_by_company_size(spark, Warehouse(warehouse_dir).raw_dir))
+
+    stored = sorted(Path(warehouse_dir, "quarantine").iterdir())
+    quarantines = [rows(spark.read.parquet(str(path)), "file_name", "reason") for path in stored]
+    assert len(quarantines) == 4 and all(quarantines)
+    counts = sorted((*key, count) for key, count in Counter(sum(quarantines, [])).items())
+    assert rows(rejection_preview(spark, awkward_dir), "file_name", "reason", "records") == counts
+
+
 def test_a_refresh_survives_stops_at_every_stage(spark, awkward_dir, warehouse_dir, refreshed_rows):
     warehouse = Warehouse(warehouse_dir)
     with stopped_at(warehouse.raw("postings")):
