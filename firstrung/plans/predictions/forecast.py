@@ -85,13 +85,14 @@ def _with_expected_total(calendar: DataFrame) -> DataFrame:
     in_upper_half = 2 * weight_up_to_here >= total_over("weight", "weekday")
     median = F.min(F.when(F.col("in_upper_half"), job_count)).over(Window.partitionBy("weekday"))
     level = ratio(mean(job_count, "week"), mean(F.col("weekday_mean"), "week"))
-    age = F.col("centred_week")
-    weekly_growth = mean(age * F.col("level")) / F.greatest(mean(age * age), F.lit(_NEGLIGIBLE))
+    recency, excess = week - F.col("mean_week"), F.col("level") - F.col("mean_level")
+    weekly_growth = mean(recency * excess) / F.greatest(mean(recency**2), F.lit(_NEGLIGIBLE))
     return (
         calendar.withColumn("in_upper_half", in_upper_half)
         .withColumn("ordinary_weight", F.when(job_count <= 2 * median + 3, F.col("weight")))
         .withColumn("weekday_mean", mean(job_count, "weekday"))
-        .withColumns({"level": level, "centred_week": week - mean(week)})
-        .withColumn("trend", mean(F.col("level")) + weekly_growth * age)
+        .withColumns({"level": level, "mean_week": mean(week)})
+        .withColumn("mean_level", mean(F.col("level")))
+        .withColumn("trend", F.col("mean_level") + weekly_growth * recency)
         .withColumn("expected", F.col("weekday_mean") * F.col("trend"))
     )
