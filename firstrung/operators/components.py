@@ -69,10 +69,12 @@ def _local_roots(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame
 
     lot_a, lot_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     owner = F.when(lot_a < lot_b, F.col("a")).otherwise(F.col("b"))
-    # Rebalancing lets Spark split the edges of a hub over several tasks.
-    dealt = edges.withColumn("owner", owner).hint("rebalance", "owner").drop("owner")
+    # Rebalancing lets Spark split the edges of a hub over several tasks. Sorting gives a task that
+    # has to be repeated the same chunks, and so the same roots, as its first attempt.
+    dealt = edges.withColumn("owner", owner).hint("rebalance", "owner")
+    ordered = dealt.sortWithinPartitions("owner", "a", "b").drop("owner")
     node_type = edges.schema["a"].dataType.simpleString()
-    local = dealt.mapInArrow(contract_chunks, f"node {node_type}, root {node_type}")
+    local = ordered.mapInArrow(contract_chunks, f"node {node_type}, root {node_type}")
     return local.groupBy("node").agg(F.collect_set("root").alias("roots"))
 
 
