@@ -28,6 +28,9 @@ MIN_GROUP_POSTINGS = 2
 # The beginnings of words by which a company's name gives it away as a staffing agency.
 AGENCY_WORDS = ("placement", "recruit", "staffing", "talent")
 
+# '3', '3+' or '3-5' years of experience. Group 1 is the lower end: a number of one or two digits.
+_YEARS_ASKED = r"([0-9](?<![0-9]{2})[0-9]?)(?:\+|-[0-9]+)? (?i:years of experience)"
+
 
 def seniority_of(level: ColumnOrName) -> Column:
     """The seniority class of a raw experience label; 'Unknown' for blanks and misspellings."""
@@ -63,6 +66,12 @@ def is_ghost() -> Column:
     return F.col("applicant_count") >= GHOST_APPLICANTS
 
 
+def required_years() -> Column:
+    """The most years of experience that a staged posting's description asks for; null if none."""
+    mentions = F.regexp_extract_all("job_description", F.lit(_YEARS_ASKED), 1)
+    return F.array_max(mentions.cast("array<int>"))
+
+
 def is_agency() -> Column:
     """Whether a company's name suggests that it hires for others; false for a null name."""
     pattern = f"(?i)(?<![a-z])(?:{'|'.join(AGENCY_WORDS)})"

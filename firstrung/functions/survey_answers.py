@@ -44,15 +44,19 @@ def technologies() -> Column:
     return list_entries(F.concat_ws(";", "language_have_worked_with", "webframe_have_worked_with"))
 
 
-def experience_band() -> Column:
-    """A respondent's years of professional coding as one of `EXPERIENCE_BANDS`."""
+def professional_years() -> Column:
+    """A respondent's years of professional coding; null if the answer gives none."""
     answer = F.col("years_code_pro")
-    years = (
+    return (
         F.when(answer == "Under 1", 0)
         .when(answer == "Over 50", 51)
         .when(answer.rlike(r"\A[0-9]{1,2}\z"), answer.try_cast("int"))
     )
-    band = F.lit(_UNKNOWN_BAND)
+
+
+def experience_band() -> Column:
+    """A respondent's years of professional coding as one of `EXPERIENCE_BANDS`."""
+    years, band = professional_years(), F.lit(_UNKNOWN_BAND)
     for name, first_year in _FIRST_YEAR_OF_BAND.items():
         band = F.when(years >= first_year, name).otherwise(band)
     return band

@@ -2,7 +2,7 @@
 
 from firstrung.plans.audits import landing, raw_tables
 from firstrung.plans.dashboard import kpis, tiles
-from firstrung.plans.developers import ai_adoption, ai_and_hiring, technologies
+from firstrung.plans.developers import ai_adoption, ai_and_hiring, reach, technologies
 from firstrung.plans.employers import comparisons, identity, segments
 from firstrung.plans.estimates import sketches
 from firstrung.plans.ghosts import evidence, suspects
@@ -108,6 +108,7 @@ JOBS_BY_SUBJECT = {
         technologies.survey_common_stacks,
         ai_and_hiring.ai_exposure_by_technology,
         ai_and_hiring.ai_effect_on_entry_hiring,
+        reach.developer_job_reach,
     ),
     "Updates": (
         upsert_postings,

@@ -1,10 +1,11 @@
-"""Counting the texts that contain each of a table of terms, without pairing texts with terms.
+"""Finding the texts that contain each of a table of terms, without pairing texts with terms.
 
 The terms are indexed by their first two bytes, their lead. Wherever a text has one of the leads, a
 window as long as that lead's longest term is cut out, joined to the lead's terms and verified. Only
 such windows can be shuffled, never a whole text.
 """
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,32 +20,49 @@ from firstrung.sinks.scratch import materialize
 _LEAD_BYTES = 2
 # No UTF-8 text holds these bytes. Appended to every text, they are the term that all rows mention.
 _END_MARK = b"\xff" * _LEAD_BYTES
+_WORD_CHARACTERS = f"{string.ascii_letters}{string.digits}+#"
 
 
-def count_mentions(rows: DataFrame, text: Column, terms: DataFrame, by: Sequence[str]) -> DataFrame:
+def count_mentions(
+    rows: DataFrame, text: Column, terms: DataFrame, by: Sequence[str], whole_words: bool = False
+) -> DataFrame:
     """Per `term` and `by` columns, the number of `rows` whose whole text contains the term.
 
-    `terms` has one column of distinct, non-empty strings. Under a null term come the numbers of all
-    rows, so that shares need no second scan.
+    Under a null term come the numbers of all rows, so that shares need no second scan.
+    """
+    mentions = find_mentions(rows, text, terms, by, whole_words)
+    return mentions.groupBy("term", *by).agg(F.count_distinct("row").alias("rows"))
+
+
+def find_mentions(
+    rows: DataFrame, text: Column, terms: DataFrame, kept: Sequence[str], whole_words: bool = False
+) -> DataFrame:
+    """Each occurrence of a `term`, with a number for its `row` and that row's `kept` columns.
+
+    `terms` has one column of distinct, non-empty strings. Every row also mentions a null term. With
+    `whole_words`, no ASCII letter, digit, '+' or '#' may stand directly before or after a term.
     """
     index = materialize(_by_lead(terms))
     leads = index.groupBy("lead").agg(F.max(F.length("bytes")).alias("longest"))
 
-    marked = F.concat(or_blank(text).cast("binary"), F.lit(_END_MARK))
+    # A window has one more byte at each end, so every text gets a blank at each end.
+    padded = F.concat(F.lit(b" "), or_blank(text).cast("binary"), F.lit(b" " + _END_MARK))
+    window = F.substring("text", F.col("place") - 1, F.col("longest") + 2)
     windows = (
-        with_column_once(rows, "text", marked)
-        .select(*by, "text", F.monotonically_increasing_id().alias("row"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") - 1)))
+        with_column_once(rows, "text", padded)
+        .select(*kept, "text", F.monotonically_increasing_id().alias("row"))
+        .withColumn("place", F.explode(F.sequence(F.lit(2), F.length("text") - 1)))
         .withColumn("lead", F.substring("text", F.col("place"), _LEAD_BYTES))
         .join(F.broadcast(leads), "lead")
-        .select(*by, "row", "lead", F.substring("text", "place", "longest").alias("window"))
-    )
-    return (
-        measured_join(windows, index, "lead", "inner")
-        .where(F.startswith("window", "bytes"))
-        .groupBy("term", *by)
-        .agg(F.count_distinct("row").alias("rows"))
+        .select(*kept, "row", "lead", window.alias("window"))
     )
+    size = F.length("bytes")
+    is_mention = F.substring("window", 2, size) == F.col("bytes")
+    if whole_words:
+        for neighbour in (F.substring("window", 1, 1), F.substring("window", size + 2, 1)):
+            is_mention &= ~neighbour.cast("string").isin(*_WORD_CHARACTERS)
+    mentions = measured_join(windows, index, "lead", "inner").where(is_mention)
+    return mentions.select("term", "row", *kept)
 
 
 def _by_lead(terms: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Technologies give many more: each has an adoption rate among its developers and
 among the postings that name it. All of this measures association, not cause.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import percent, ratio, sum_or_zero
@@ -17,8 +17,6 @@ from firstrung.plans.developers.ai_adoption import read_professionals
 from firstrung.plans.warehouse.unified import read_known_postings
 from firstrung.sinks.scratch import materialize
 
-_WORD_BREAKS = r"""[\t\r\n.,;:!?*/()\[\]"'-]"""
-
 
 def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set each technology's AI adoption against the entry-level share of its postings, per year.
@@ -37,14 +35,13 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
             F.count("*").alias("developers"),
             percent(F.count_if(uses_ai()), F.count("*")).alias("adoption_pct"),
         )
-        .withColumn("term", _spaced_words(F.col("technology")))
     )
-    terms = adoption.where(F.trim("term") != "").select("term").distinct()
+    terms = adoption.select("technology").dropna().distinct()
     known = read_known_postings(spark, source_dir)
-    text = _spaced_words(F.concat_ws(" ", "job_title", "job_description"))
+    text = F.concat_ws(";", "job_title", "job_description")
     hiring = (
-        count_mentions(known, text, terms, ["post_year", "seniority_category"])
-        .groupBy("post_year", F.col("term").alias("named"))
+        count_mentions(known, text, terms, ["post_year", "seniority_category"], whole_words=True)
+        .groupBy("post_year", "term")
         .agg(
             F.sum("rows").alias("job_count"),
             sum_or_zero("rows", where=is_entry()).alias("entry_count"),
@@ -52,8 +49,8 @@ def ai_exposure_by_technology(spark: SparkSession, source_dir: str) -> DataFrame
     )
     same_year = F.col("survey_year") == F.col("post_year")
     return (
-        adoption.join(hiring, same_year & F.col("term").eqNullSafe(F.col("named")), "left")
-        .drop("term", "named", "post_year")
+        adoption.join(hiring, same_year & F.col("technology").eqNullSafe(F.col("term")), "left")
+        .drop("term", "post_year")
         .fillna(0, ["job_count", "entry_count"])
         .withColumn("entry_pct", percent("entry_count", "job_count"))
     )
@@ -111,8 +108,3 @@ def _comparison_points(exposure: DataFrame) -> DataFrame:
     )
     points = rows.select(F.inline(F.array(level, F.when(~is_market, change))))
     return points.where(F.col("weight").isNotNull())
-
-
-def _spaced_words(text: Column) -> Column:
-    """The text with spaces around it and for its punctuation, so that terms match whole words."""
-    return F.concat(F.lit(" "), F.regexp_replace(text, _WORD_BREAKS, " "), F.lit(" "))

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstrung.functions.numbers import exact_sum, percent, ratio, rounded_percent, rounded_ratio
-from firstrung.functions.posting_terms import ENTRY, is_entry, is_ghost, is_reportable
+from firstrung.functions.posting_terms import (
+    ENTRY,
+    is_entry,
+    is_ghost,
+    is_reportable,
+    required_years,
+)
 from firstrung.operators.ranking import total_over, value_standings
 from firstrung.plans.warehouse.unified import (
     read_eligible_postings,
@@ -23,9 +29,6 @@ LARGEST_EMPLOYERS = 10
 # An entry-level role that asks for this many years is not really open to newcomers.
 INFLATED_YEARS = 3
 
-# '3', '3+' or '3-5' years of experience. Group 1 is the lower end: a number of one or two digits.
-_YEARS_ASKED = r"([0-9](?<![0-9]{2})[0-9]?)(?:\+|-[0-9]+)? (?i:years of experience)"
-
 
 def entry_top_employers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the companies in the first 25 places by entry-level tech postings; ties all stay."""
@@ -138,11 +141,10 @@ def experience_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A posting requires the largest number of years that its description mentions anywhere.
     """
-    mentions = F.regexp_extract_all("job_description", F.lit(_YEARS_ASKED), 1).cast("array<int>")
     stating, inflated = F.count("years"), F.count_if(F.col("years") >= INFLATED_YEARS)
     return (
         read_known_postings(spark, source_dir, ENTRY)
-        .select("company_name", F.array_max(mentions).alias("years"))
+        .select("company_name", required_years().alias("years"))
         .groupBy("company_name")
         .agg(
             F.count("*").alias("entry_postings"),

@@ -10,6 +10,7 @@ from firstrung.plans.developers.ai_and_hiring import (
     ai_effect_on_entry_hiring,
     ai_exposure_by_technology,
 )
+from firstrung.plans.developers.reach import developer_job_reach
 from tests.by_hand import raked_weights
 from tests.results import rows, selected_from
 from tests.tables import millis, posting, response, write_tables
@@ -113,3 +114,24 @@ def test_the_effect_copes_with_awkward_and_empty_tables(spark, awkward_dir, empt
     assert figures
     assert all(value is None or np.isfinite(value) for row in figures for value in row)
     assert rows(ai_effect_on_entry_hiring(spark, empty_dir)) == []
+
+
+def test_a_developer_reaches_the_postings_whose_whole_stack_they_know(spark, source):
+    toolboxes = {"C": "Under 1", "C; Go": "3", "C++;C;Go;Vue.js": "NA", "NA": "Over 50"}
+    descriptions = ["C", "C, Go and 3-5 years of experience", "(C++)", "go with Vue.jsx", None]
+    source_dir = source(
+        survey_responses=[
+            response(number, language_have_worked_with=toolbox, years_code_pro=years)
+            for number, (toolbox, years) in enumerate(toolboxes.items())
+        ],
+        postings=[
+            *(posting(description=description) for description in descriptions),
+            *[posting(title="Go Software Engineer", formatted_experience_level="")] * 2,
+        ],
+    )
+    assert rows(developer_job_reach(spark, source_dir)) == [
+        (2024, 0, 0, 1, 1, 1),
+        (2024, 1, 3, 4, 4, 2),
+        (2024, 2, None, 5, 4, 2),
+        (2024, 3, 51, 0, 0, 0),
+    ]
