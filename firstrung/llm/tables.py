@@ -1,12 +1,14 @@
 """The corpus tables of a source folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstrung.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
@@ -14,8 +16,9 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A corpus table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """The declared columns of a corpus table, cast to their declared types."""
+    typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+    return spark.read.parquet(table_path(source_dir, name)).select(*typed)
 
 
 def over_all_cores(table: DataFrame) -> DataFrame:
