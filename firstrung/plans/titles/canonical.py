@@ -20,6 +20,7 @@ from firstrung.operators.ranking import best_per_key
 from firstrung.operators.spelling import corrections
 from firstrung.plans.titles.rule_review import read_distinct_titles
 from firstrung.sinks.scratch import materialize
+from firstrung.sources.tables import read_table
 
 # How the English words for people in a job end. This helps where the corpus knows no reading.
 _NAMES_A_PERSON = r"(?:ant|er|ian|ist|or|yst)\z"
@@ -35,7 +36,8 @@ def canonical_job_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     readings = materialize(_readings(read_distinct_titles(spark, source_dir)))
     keyed = materialize(lookup_join(readings, _role_keys(readings), "wording"))
-    chosen = materialize(_best_readings(keyed))
+    suffixes = _suffixes(keyed, read_table(spark, source_dir, "postings"))
+    chosen = materialize(_best_readings(keyed, suffixes))
     roles = (
         chosen.groupBy("role_key", "wording")
         .agg(F.count("*").alias("titles"), F.sum("row_count").alias("rows"))
@@ -97,7 +99,19 @@ def _role_keys(readings: DataFrame) -> DataFrame:
     )
 
 
-def _best_readings(keyed: DataFrame) -> DataFrame:
+def _suffixes(readings: DataFrame, postings: DataFrame) -> DataFrame:
+    """The lower-cased parts that qualify no role: towns, and what follows several phrases."""
+    frequent = (
+        readings.where(F.col("predecessor").contains(" "))
+        .groupBy(F.lower("wording").alias("qualifier"))
+        .agg(F.count_distinct(F.lower("predecessor")).alias("phrases"))
+        .where(F.col("phrases") >= _PHRASES_BEFORE_A_SUFFIX)
+    )
+    towns = postings.select(F.lower(F.trim(F.substring_index("location", ",", 1))))
+    return frequent.select("qualifier").union(towns).distinct().withColumn("is_suffix", F.lit(True))
+
+
+def _best_readings(keyed: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Each title with the `role_key` and `wording` of the reading that looks most like a role.
 
     First comes the phrase that is most often a whole title. Failing that, a reading must end as
@@ -106,12 +120,6 @@ def _best_readings(keyed: DataFrame) -> DataFrame:
     whole_titles = keyed.where("is_whole")
     support = whole_titles.groupBy("role_key").agg(F.sum("row_count").alias("support"))
     endings = whole_titles.groupBy("last_word").agg(F.lit(True).alias("ends_a_title"))
-    is_suffix = F.count_distinct(F.lower("predecessor")) >= _PHRASES_BEFORE_A_SUFFIX
-    suffixes = (
-        keyed.where(F.col("predecessor").contains(" "))
-        .groupBy(F.lower("wording").alias("qualifier"))
-        .agg(is_suffix.alias("is_suffix"))
-    )
     judged = keyed.withColumn("qualifier", F.lower("qualifier"))
     for evidence, key in ((support, "role_key"), (endings, "last_word"), (suffixes, "qualifier")):
         judged = lookup_join(judged, evidence, key)
@@ -119,7 +127,7 @@ def _best_readings(keyed: DataFrame) -> DataFrame:
     merit = F.struct(
         F.when(F.col("is_phrase"), F.col("support")),
         F.coalesce("ends_a_title", F.col("last_word").rlike(_NAMES_A_PERSON)),
-        ~F.col("is_suffix").eqNullSafe(True),
+        F.isnull("is_suffix"),
         "is_phrase",
         "support",
         -F.col("place"),
