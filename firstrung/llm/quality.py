@@ -168,15 +168,12 @@ def _trails_off(line: Column) -> Column:
 
 
 def _windows(all_words: Column) -> Column:
-    def window(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(all_words, start + step) for step in range(WINDOW_WORDS)))
-
     count = F.greatest(F.size(all_words) - (WINDOW_WORDS - 1), F.lit(0))
-    return F.transform(F.slice(all_words, 1, count), window)
+    return F.arrays_zip(*(F.slice(all_words, 1 + step, count) for step in range(WINDOW_WORDS)))
 
 
 def _words_in_repeated(windows: Column) -> Column:
-    """Sorting brings equal windows together. Most texts have none, and are spared it."""
+    """Sorting brings equal windows together. Where all hashes differ, there are none to find."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -192,8 +189,9 @@ def _words_in_repeated(windows: Column) -> Column:
         return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda total, new: total + new)
 
     def entry(window: Column, start: Column) -> Column:
-        return F.struct(window.alias("window"), start.alias("start"))
+        return F.struct(F.xxhash64(window), window.alias("window"), start.alias("start"))
 
     starts = let(F.sort_array(F.transform(windows, entry)), repeated_starts)
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
+    hashes = F.transform(windows, lambda window: F.xxhash64(window))
+    all_differ = F.size(F.array_distinct(hashes)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(let(starts, covered))
