@@ -6,6 +6,7 @@ both cases, and chaining those few numbers settles where every block stands. Rec
 assembled where they are read; only the few that come in pieces are shuffled.
 """
 
+import hashlib
 import posixpath
 import re
 import sys
@@ -30,8 +31,9 @@ from firstrung.sinks.scratch import materialize
 from firstrung.sinks.tables import replace_table
 from firstrung.sources.schemas import CSV_RECORDS
 
-# 256 TB in blocks of Spark's default size.
-MAX_BLOCKS = 2_000_000
+# 128 TB in blocks of Spark's default size. A block's start takes some 60 bytes to broadcast,
+# however long its file's name is.
+MAX_BLOCKS = 1_000_000
 _COMPRESSION_SUFFIX = r"\.(?:gz|bz2|zst)$"
 _SUMMARY = "file_name string, offset bigint, ends_inside array<boolean>, begun array<bigint>"
 _PIECE = """
@@ -117,13 +119,17 @@ def _summarize_blocks(batches: _Batches) -> _Batches:
         )
 
 
-def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]:
+def _block_key(file_name: str, offset: int) -> bytes:
+    return hashlib.sha256(f"{offset} {file_name}".encode()).digest()
+
+
+def _chain(summaries: list[Row]) -> dict[bytes, tuple[bool, int, int]]:
     """Per block: whether it begins in quotes, and the id and number of the last record begun."""
     starts, record_id = {}, 0
     for file_name, blocks in groupby(sorted(summaries), key=attrgetter("file_name")):
         inside, record_no = False, 0
         for block in blocks:
-            starts[file_name, block.offset] = (inside, record_id, record_no)
+            starts[_block_key(file_name, block.offset)] = (inside, record_id, record_no)
             record_id += block.begun[inside]
             record_no += block.begun[inside]
             inside = block.ends_inside[inside]
@@ -133,7 +139,7 @@ def _chain(summaries: list[Row]) -> dict[tuple[str, int], tuple[bool, int, int]]
 def _assemble_pieces(starts: Broadcast, batches: _Batches) -> _Batches:
     """Join each batch's lines into records. Its first and last may be pieces of one."""
     for (file_name, offset), block in _by_block(batches):
-        inside, record_id, record_no = starts.value[file_name, offset]
+        inside, record_id, record_no = starts.value[_block_key(file_name, offset)]
         for batch, lines in enumerate(block):
             states = _quote_states(lines, inside)
             firsts = np.union1d(0, np.flatnonzero(~states[:-1]))
