@@ -64,6 +64,9 @@ def mine_rules(
     the share `min_support` of all examples. Its `confidence` is the share of bad ones among all it
     covers. Rules that only extend another are pruned. The `anchor` is a rule's rarest token.
 
+    FP-growth lists every frequent combination, so its work doubles with each further token that
+    many URLs share with others. Raise `min_support` if the URLs are long and much alike.
+
     A URL counts once with each label that it has, so a much repeated one cannot make a rule. Null
     URLs and labels are ignored, and no examples give no rules.
     """
