@@ -23,6 +23,7 @@ def encode(
 
     No special tokens are added, but one that a text spells out is recognised. A null or empty text
     has no ids. Repeated rows stay repeated, and time and memory are linear in a text's length.
+    A column named `output` is replaced, and an empty table stays empty.
     """
     let_workers_import(rows.sparkSession)
     return rows.withColumn(output, _apply(Codec.encode, vocabulary, well_formed(text), "binary"))

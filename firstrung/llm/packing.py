@@ -74,8 +74,8 @@ def pack(
     `token_ids`, `sequence_id` and `offset` (within the sequence, without gaps).
 
     Null ids count as none, so such a document is just `end_id`; without that it has no piece.
-    Repeated rows and rows with a null `doc_id` are packed like any other. Other columns are left
-    out, and no documents give no pieces.
+    Repeated rows and rows with a null `doc_id` are packed like any other, and pieces of one length
+    in the order of their ids. Other columns are left out, and no documents give no pieces.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")

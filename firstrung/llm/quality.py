@@ -91,7 +91,8 @@ def judge_quality(
 
     A null text is an empty one and has too few words. A ratio over zero breaks no threshold, nor
     do the stop words of a null or unlisted language; with `lang=None` they count in every text.
-    Rows are judged one by one, repeated ones alike, in n log n time for n words.
+    Rows are judged one by one, repeated ones alike, in n log n time for n words. Columns with the
+    names of those added are replaced, and an empty table stays empty.
     """
     report = _report(thresholds, text, lang, stop_words)
     added = documents.select(report).columns

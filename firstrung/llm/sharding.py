@@ -36,7 +36,8 @@ def assign_shards(
     counting pass skip all other columns. The rows are shuffled once.
 
     Nulls are values like any other, rows that tie on the keys are ordered by their content, and
-    repeated rows each get a place. With fewer rows than shards, the last shards stay empty.
+    repeated rows each get a place. With fewer rows than shards, the last shards stay empty, and
+    without rows all do. A row's size plays no part. Columns with the three names are replaced.
     """
     numbered, count = number_rows(rows, keys)
     shard, slot = locate(F.col("row_number"), count, shards, seed)

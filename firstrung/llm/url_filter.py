@@ -43,7 +43,8 @@ def judge_urls(
     is blocked if a rule from `url_rules.mine_rules` covers it, and otherwise allowed.
 
     A null URL, or one without `://`, has '' for host and path and is allowed. Every row comes
-    back, repeated ones alike, and a URL of any length is read whole.
+    back, repeated ones alike, and a URL of any length is read whole. Columns with the six names are
+    replaced, and an empty table stays empty.
     """
     key, found = spare_name(pages, "covered_url"), spare_name(pages, "finding")
     covered = match_rules(pages, mined_rules, url).select("url", F.struct("tokens", "confidence"))

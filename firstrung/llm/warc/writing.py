@@ -37,7 +37,7 @@ def write_archives(
 
     A null payload is an empty one, a null or empty URL becomes `about:blank`, and white space in a
     URL is percent-encoded. Rows equal in all three columns are one page. Other columns are ignored,
-    and no pages give an archive without records.
+    a payload of any length is stored whole, and no pages give an archive without records.
     """
     date = f"{(captured_at or datetime.now()).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     typed = pages.select(
