@@ -2,6 +2,10 @@
 
 Each stage's result is written as Parquet and read again as the next one's documents, so a lost
 executor never costs more than a part of one stage.
+
+Every stage reads whole texts of any length, and passes an empty table on. All but the last keep the
+documents' columns, extra ones included. Null and empty texts go in the first stage, and repeated
+rows in the third. Wherever one of several must stay, it is that with the smallest id, null last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
