@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import with_column_once
-from firstrung.llm.simhash import simhash
+from firstrung.llm.line_features import features, normalised
 from firstrung.llm.similar_lines import (
     BLOCK_BITS,
     FINGERPRINT_WORDS,
@@ -25,10 +25,6 @@ from firstrung.sinks.scratch import materialize, workspace
 
 MIN_SIMILARITY = 0.8
 
-# Kana and Han characters are written without spaces, so each counts as a word.
-_UNSPACED = r"\u3040-\u30FF\u3400-\u9FFF"
-_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-
 
 def dedup_lines(
     documents: DataFrame,
@@ -52,7 +48,7 @@ def dedup_lines(
     key, removed = spare_name(documents, "document"), spare_name(documents, "removed")
     texts = documents.select(document_key(doc_id, text), text).toDF("document", "text")
     with workspace(documents.sparkSession) as store:
-        occurrences = store(_occurrences(texts))
+        occurrences = store(_occurrences(texts, min_similarity)).where(F.col("length") > 0)
         lines = store(_distinct_lines(occurrences))
         texts_of = partial(_with_texts, texts)
         groups = similar_line_groups(lines, texts_of, min_similarity, block_bits, tile_lines)
@@ -67,26 +63,11 @@ def dedup_lines(
     )
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
-def _occurrences(texts: DataFrame) -> DataFrame:
+def _occurrences(texts: DataFrame, min_similarity: float) -> DataFrame:
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    worded = with_column_once(lines, "words", _words(F.col("raw"))).where(F.size("words") > 0)
-    normal = F.array_join("words", " ")
-    hashes = F.transform(F.array_distinct("words"), lambda word: F.xxhash64(word))
-    described = F.struct(
-        F.unhex(F.md5(normal)).alias("digest"),
-        F.length(normal).alias("length"),
-        hashes.alias("hashes"),
-    )
-    return with_column_once(worded, "line", described).select(
-        F.struct("document", "number").alias("place"),
-        "line.digest",
-        "line.length",
-        simhash(texts.sparkSession, F.col("line.hashes"), FINGERPRINT_WORDS).alias("fingerprint"),
-    )
+    described = features(texts.sparkSession, F.col("raw"), FINGERPRINT_WORDS, 1 - min_similarity)
+    place = F.struct("document", "number").alias("place")
+    return lines.where(F.col("raw") != "").withColumn("line", described).select(place, "line.*")
 
 
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
@@ -105,12 +86,12 @@ def _with_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
     def fetch(line: Column) -> Column:
-        raw = F.get("raw_lines", line["number"])
-        return line.withField("text", F.array_join(_words(raw), " ")).dropFields("number")
+        return line.withField("text", F.get("raw_lines", line["number"])).dropFields("number")
 
     holders = texts.join(wanted.hint("shuffle_hash"), "document")
     split = with_column_once(holders, "raw_lines", F.split("text", "\n"))
-    return split.select(F.inline(F.transform("wanted", fetch)))
+    fetched = split.select(F.inline(F.transform("wanted", fetch)))
+    return fetched.withColumn("text", normalised(texts.sparkSession, F.col("text")))
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:

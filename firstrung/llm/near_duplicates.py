@@ -127,7 +127,7 @@ def _fingerprints(documents: DataFrame, member: Column, text: str, shingle_words
 
     texts = documents.select(member.alias("member"), lower_ascii(or_blank(text)).alias("text"))
     hashed = with_column_once(texts, "hashes", let(words("text"), shingle_hashes))
-    fingerprint = simhash(documents.sparkSession, F.col("hashes"))[0]
+    fingerprint = simhash(documents.sparkSession, F.col("hashes"))
     return hashed.select("member", fingerprint.alias("fingerprint"))
 
 

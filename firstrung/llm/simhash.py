@@ -1,7 +1,5 @@
 """The majority vote that turns the hashes of a text's features into its SimHash fingerprint."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,22 +15,25 @@ _MAX_BYTE = 255
 _STEP, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def simhash(spark: SparkSession, hashes: Column, width: int = 1) -> Column:
-    """An array of `width` bigints, in which a bit is set if it is in over half of the `hashes`.
-
-    The first votes on the hashes as they are, each further one on a remix of them. Without any
-    hashes, no bit is set.
-    """
+def simhash(spark: SparkSession, hashes: Column) -> Column:
+    """The bigint in which a bit is set if it is in over half of the `hashes`; 0 without any."""
 
-    @F.arrow_udf("array<bigint>")
-    def majority_vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            parts = portions(batch, pc.list_value_length(batch), _PORTION_HASHES)
-            bits = np.concatenate([_fingerprints(part, width) for part in parts])
-            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * width, bits.ravel())
+    @F.arrow_udf("bigint")
+    def vote(batch: pa.Array) -> pa.Array:
+        return majority_vote(batch, width=1).flatten()
 
     let_workers_import(spark)
-    return majority_vote(hashes)
+    return vote(hashes)
+
+
+def majority_vote(hashes: pa.ListArray, width: int) -> pa.ListArray:
+    """A fingerprint of `width` bigints for each list of hashes.
+
+    The first is the vote on the hashes as they are, each further one that on a remix of them.
+    """
+    parts = portions(hashes, pc.list_value_length(hashes), _PORTION_HASHES)
+    bits = np.concatenate([_fingerprints(part, width) for part in parts])
+    return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * width, bits.ravel())
 
 
 def _fingerprints(lists: pa.ListArray, width: int) -> np.ndarray:

@@ -64,6 +64,8 @@ def test_repeated_lines_go_and_all_others_stay(spark):
         (f"{with_word_changed(paragraph, 400)}\n{reordered}", [0]),
         ("Echo\necho\nEcho\nEcho 2", [1, 2]),
         ("all rights reserved", [0]),
+        ("Copyright 2023 by the authors\n12 345 6789", []),
+        ("Copyright 1999 by the authors\n98 765 4321", [0]),
         (huge, []),
         (f"inserted {huge} appended\nlast line", [0]),
         ("", []),
