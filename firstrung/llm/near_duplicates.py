@@ -12,6 +12,7 @@ of fingerprints, however large a group of copies is: there are no hot buckets.
 """
 
 import math
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 # Beyond this distance a fingerprint has over ten thousand variants.
 LARGEST_DISTANCE = 5
+# The variants are shuffled a share at a time, so that only this share is on disk at once.
+WAVES = 3
 # Keeps the hash table of a task's join at some 100 MB.
 _BALL_VARIANTS_PER_TASK = 1_000_000
 
@@ -92,28 +95,32 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     """
     if not 0 <= max_distance <= LARGEST_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {LARGEST_DISTANCE}")
-    half = max_distance // 2
+    spark, half = fingerprints.sparkSession, max_distance // 2
     own, mask = F.col("fingerprint"), F.col("mask")
+    ball_variants = fingerprints.count() * sum(math.comb(64, flips) for flips in range(half + 1))
+    tasks = max(shuffle_partitions(spark), ball_variants // (WAVES * _BALL_VARIANTS_PER_TASK))
+    # Each fingerprint turns into hundreds of rows, so even few of them need all tasks.
+    dealt = fingerprints.select(own).repartition(tasks, own)
 
     def variants(flips: range, is_wanted: Column) -> DataFrame:
-        masked = fingerprints.select(own, F.explode(_masks(flips)).alias("mask")).where(is_wanted)
+        masked = dealt.select(own, F.explode(_masks(flips)).alias("mask")).where(is_wanted)
         return masked.select(own.bitwiseXOR(mask).alias("variant"), own)
 
     reach = ball = variants(range(half + 1), F.lit(True))
     if max_distance % 2:
         reach = ball.union(variants(range(half + 1, half + 2), own.bitwiseAND(mask) == mask))
 
-    ball_variants = fingerprints.count() * sum(math.comb(64, flips) for flips in range(half + 1))
-    needed = math.ceil(ball_variants / _BALL_VARIANTS_PER_TASK)
-    tasks = max(needed, shuffle_partitions(fingerprints.sparkSession))
-    anchors = ball.repartition(tasks, "variant").groupBy("variant").agg(F.min(own).alias("a"))
-    return (
-        reach.repartition(tasks, "variant")
-        .join(anchors.hint("shuffle_hash"), "variant")
-        .select("a", own.alias("b"))
-        .distinct()
-        .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))).between(1, max_distance))
-    )
+    def collisions(wave: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("variant"), F.lit(WAVES)) == wave
+        near, far = (side.where(is_due).repartition(tasks, "variant") for side in (ball, reach))
+        anchors = near.groupBy("variant").agg(F.min(own).alias("a"))
+        met = far.join(anchors.hint("shuffle_hash"), "variant")
+        return met.where(own != F.col("a")).select("a", own.alias("b"))
+
+    with workspace(spark) as store:
+        pairs = reduce(DataFrame.union, (store(collisions(wave)) for wave in range(WAVES)))
+        is_close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
+        return materialize(pairs.distinct().where(is_close))
 
 
 def _fingerprints(documents: DataFrame, member: Column, text: str, shingle_words: int) -> DataFrame:
@@ -133,12 +140,10 @@ def _fingerprints(documents: DataFrame, member: Column, text: str, shingle_words
 
 def _first_of_each_group(prints: DataFrame, max_distance: int) -> DataFrame:
     """Each distinct `fingerprint` with the `first`, that is smallest, `member` of its group."""
-    spark = prints.sparkSession
-    with workspace(spark) as store:
+    with workspace(prints.sparkSession) as store:
         distinct = store(prints.groupBy("fingerprint").agg(F.min("member").alias("member")))
-        # Each fingerprint turns into hundreds of rows, so even few of them need all tasks.
-        dealt = distinct.select("fingerprint").repartition(shuffle_partitions(spark), "fingerprint")
-        groups = connected_components(close_pairs(dealt, max_distance)).toDF("fingerprint", "group")
+        links = close_pairs(distinct, max_distance)
+        groups = connected_components(links).toDF("fingerprint", "group")
         grouped = distinct.join(groups, "fingerprint", "left").withColumn(
             "group", F.coalesce("group", "fingerprint")
         )
