@@ -63,17 +63,20 @@ def annual_refresh(
 
     def load_postings_then_supplements() -> None:
         ingest_postings(spark, source_dir, warehouse.root, strict)
-        ingest_supplements(spark, source_dir, warehouse.root, strict)
         run_together(
             spark,
-            partial(ingest_companies, spark, source_dir, warehouse.root),
+            partial(ingest_supplements, spark, source_dir, warehouse.root, strict),
             partial(warehouse.adopt, spark, source_dir, "title_rules"),
         )
 
     load_survey = partial(ingest_survey, spark, source_dir, warehouse.root, strict)
     run_together(spark, load_postings_then_supplements, load_survey)
 
-    models = build_models(spark, warehouse.raw_dir, warehouse)
+    models, _ = run_together(
+        spark,
+        partial(build_models, spark, warehouse.raw_dir, warehouse),
+        partial(ingest_companies, spark, source_dir, warehouse.root),
+    )
     marts = [
         models[mart.model]
         .withColumn("mart", F.lit(mart.name))
