@@ -20,7 +20,7 @@ from firstrung.llm.similar_lines import (
     similar_line_groups,
 )
 from firstrung.llm.text import document_key, let, spare_name
-from firstrung.operators.joins import lookup_join
+from firstrung.operators.joins import lookup_join, measured_join
 from firstrung.sinks.scratch import materialize, workspace
 
 MIN_SIMILARITY = 0.8
@@ -96,14 +96,13 @@ def _with_texts(texts: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _removals(occurrences: DataFrame, lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Each document that loses lines, with their numbers."""
-    earliest = F.min_by("line", "first").alias("line")
-    keepers = groups.join(lines, "line").groupBy("group").agg(earliest)
-    outdone = groups.join(keepers, "line", "left_anti").select("line", F.lit(True).alias("outdone"))
-    repeated = (
-        lines.join(outdone, "line", "left")
-        .where((F.col("copies") > 1) | F.col("outdone"))
-        .select("digest", F.when(F.isnull("outdone"), F.col("first")).alias("kept_place"))
+    grouped = materialize(
+        measured_join(lines, groups, "line", "left")
+        .where((F.col("copies") > 1) | F.col("group").isNotNull())
+        .select("digest", "first", F.coalesce("group", "line").alias("group"))
     )
+    earliest = grouped.groupBy("group").agg(F.min("first").alias("kept_place"))
+    repeated = lookup_join(grouped, earliest, "group").select("digest", "kept_place")
     return (
         lookup_join(occurrences, repeated, "digest", "inner")
         .where(~F.col("place").eqNullSafe(F.col("kept_place")))
