@@ -34,11 +34,14 @@ from firstrung.sinks.tables import shuffle_partitions
 
 # More lists lower the threshold, and so let more entries through.
 LISTS = 2
-# The vector components in a block of queries, and those in a shard of candidates.
-TILE_COMPONENTS = 2**20
+# The candidates in a shard; fewer if their components would exceed `_SHARD_COMPONENTS`.
+SHARD_VECTORS = 2**14
 # Below this squared length, all scores, thresholds and bounds fit 64 bits.
 MAX_SQUARED_NORM = 2.0**61
 
+_SHARD_COMPONENTS = 2**21
+# A block is so many times smaller than a shard, so that a task could even report a whole tile.
+_BLOCKS_PER_SHARD = 8
 _SCORES_AT_ONCE = 2**20
 _NO_SCORE = -(2**62)
 
@@ -57,7 +60,7 @@ def top_k(
     vec_id: str = "vec_id",
     vector: str = "vector",
     lists: int = LISTS,
-    tile_components: int = TILE_COMPONENTS,
+    shard_vectors: int = SHARD_VECTORS,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
@@ -74,7 +77,7 @@ def top_k(
     with workspace(spark) as store:
         queries = store(_usable(queries, vec_id, vector).toDF("query_id", "vector"))
         candidates = store(_first_copies(_usable(candidates, vec_id, vector), k + 1))
-        grid = _Grid.over(queries, candidates, tile_components)
+        grid = _Grid.over(queries, candidates, shard_vectors)
 
         heads = grid.run(partial(_heads, k, lists), grid.to_every_shard(queries))
         best = store(_ranked(_scores(heads, F.col("entries")), k))
@@ -164,12 +167,14 @@ class _Grid:
     shards: int
 
     @classmethod
-    def over(cls, queries: DataFrame, candidates: DataFrame, tile_components: int) -> "_Grid":
-        """The grid whose blocks and shards have about `tile_components` components at most."""
+    def over(cls, queries: DataFrame, candidates: DataFrame, shard_vectors: int) -> "_Grid":
+        """The grid for two stored tables, with at least one tile for each core."""
         measures = F.count("*"), F.max(F.size("vector"))
         counts, lengths = zip(*(side.agg(*measures).first() for side in (queries, candidates)))
         dimensions = max(length or 1 for length in lengths)
-        blocks, shards = (max(1, math.ceil(n * dimensions / tile_components)) for n in counts)
+        per_shard = min(shard_vectors, _SHARD_COMPONENTS / dimensions)
+        sizes = per_shard / _BLOCKS_PER_SHARD, per_shard
+        blocks, shards = (max(1, math.ceil(count / size)) for count, size in zip(counts, sizes))
         cores = queries.sparkSession.sparkContext.defaultParallelism
         return cls(candidates, dimensions, blocks, max(shards, math.ceil(cores / blocks)))
 

@@ -42,7 +42,7 @@ def test_many_tiles_with_ties_negative_scores_and_a_third_of_copies(spark, lists
     candidates = list(zip(random.sample(range(-500, 500), len(vectors)), vectors))
     queries = candidates[-40:]
     sides = (table(spark, SCHEMA, side) for side in (queries, candidates))
-    found = top_k(*sides, k=5, lists=lists, tile_components=140)
+    found = top_k(*sides, k=5, lists=lists, shard_vectors=20)
     assert rows(found) == by_scoring_all(queries, candidates, 5)
 
 
