@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from firstrung.llm.chat.templates import TAGGED, ChatTemplate
 from firstrung.llm.tasks import map_rows
 
-_DIGESTS = (
-    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint, rewrites_history boolean"
-)
+_DIGESTS = """
+    digests struct<n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+                   formatted_chars bigint, rewrites_history boolean>
+"""
+_PART = """
+    first_position bigint, formatted string, context_turns int, is_rewritten boolean,
+    loss_spans array<struct<start int, end int>>
+"""
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate = TAGGED) -> DataFrame:
@@ -24,7 +28,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = TAGGED) -> DataFr
         formatted_chars            the code points of the output
         rewrites_history           whether the template changed earlier text
 
-    A digest must see its input in order, so a conversation's rows stream through one at a time.
+    A conversation that has one row is digested where it is. The rows of any other are brought
+    together, since a digest must see its input in order, and stream through one at a time.
     """
     if template.parse is None:
         raise ValueError("only a template that can parse its output can be audited")
@@ -45,14 +50,18 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = TAGGED) -> DataFr
             totals["rewrites_history"] |= part["is_rewritten"]
         return totals | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
-    def audit(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id, **digests(parts)}
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], "digests": digests([row])} if row["is_whole"] else row
 
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, done), parts in groupby(rows, itemgetter("conv_id", "digests")):
+            yield {"conv_id": conv_id, "digests": done or digests(parts)}
+
+    schema = f"conv_id {formatted.schema['conv_id'].dataType.simpleString()}, {_DIGESTS}"
     ordered = (
-        formatted.repartition("conv_id")
+        map_rows(formatted.drop("spans"), digest_whole, f"{schema}, {_PART}")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_position")
-        .select("conv_id", "formatted", "context_turns", "loss_spans", "is_rewritten")
     )
-    id_type = formatted.schema["conv_id"].dataType.simpleString()
-    return map_rows(ordered, audit, f"conv_id {id_type}, {_DIGESTS}")
+    return map_rows(ordered, digest_rest, schema).select("conv_id", "digests.*")

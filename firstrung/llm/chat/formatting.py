@@ -32,10 +32,10 @@ def format_chats(
 
     Returns `conv_id`, the `formatted` text, the `spans` of its turns from `first_position` on, and
     the `loss_spans` (`start`, `end`) of the texts of `loss_roles`. A conversation takes one row,
-    except in two cases, which lose no turn. If the template changes earlier text when a turn is
-    added, the output before that gets a row of its own, marked `is_rewritten`; the next row counts
-    those turns as `context_turns`. And a conversation of over `max_turns` turns is rendered in
-    parts, which are spread over the tasks.
+    marked `is_whole`, except in two cases, which lose no turn. If the template changes earlier text
+    when a turn is added, the output before that gets a row of its own, marked `is_rewritten`; the
+    next row counts those turns as `context_turns`. And a conversation that reaches `max_turns` is
+    rendered in parts, which are spread over the tasks.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and then text,
     and repeated rows are repeated turns. Rows with a null `conv_id` form one conversation. Other
@@ -45,8 +45,10 @@ def format_chats(
     def render_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, position), part in groupby(rows, itemgetter("conv_id", "part_start")):
             while chunk := [Turn(row["role"], row["text"]) for row in islice(part, max_turns)]:
+                is_uncut = position == 0 and len(chunk) < max_turns
                 for rendering in render_incrementally(template, chunk, position):
-                    yield {"conv_id": conv_id, **rendering._asdict()}
+                    is_whole = is_uncut and len(rendering.spans) == len(chunk)
+                    yield {"conv_id": conv_id, "is_whole": is_whole, **rendering._asdict()}
                 position += len(chunk)
 
     cleaned = turns.select(
@@ -61,7 +63,8 @@ def format_chats(
     id_type = turns.schema["conv_id"].dataType.simpleString()
     trained = F.filter("spans", lambda span: span["role"].isin(list(loss_roles)))
     bounds = trained["text_start"].alias("start"), trained["text_end"].alias("end")
-    return map_rows(ordered, render_parts, f"conv_id {id_type}, {_RENDERING}").withColumns(
+    schema = f"conv_id {id_type}, is_whole boolean, {_RENDERING}"
+    return map_rows(ordered, render_parts, schema).withColumns(
         {"loss_spans": F.arrays_zip(*bounds), "first_position": F.col("spans")[0]["position"]}
     )
 
