@@ -12,7 +12,7 @@ from firstrung.llm.bpe.splitting import split_words
 from firstrung.llm.bpe.vocabulary import ID_BYTES, Vocabulary
 from firstrung.llm.tasks import join_runs, unpack
 
-# A worker remembers the ids of so many words of at most so many bytes: about 70 MB.
+# A worker remembers the ids of so many words of at most so many bytes: about 110 MB.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_WORD_BYTES = 32
 

@@ -69,5 +69,7 @@ def _apply(
         for batch in batches:
             for portion in portions(batch, pc.binary_length(batch), _PORTION_BYTES):
                 yield step(codec, portion)
+        # The worker lives on beside later stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return bpe(values)
