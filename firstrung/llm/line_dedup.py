@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 
 from firstrung.functions.columns import with_column_once
 from firstrung.llm.line_features import features, normalised
-from firstrung.llm.similar_lines import (
-    BLOCK_BITS,
-    FINGERPRINT_WORDS,
-    TILE_LINES,
-    similar_line_groups,
-)
+from firstrung.llm.simhash import BLOCK_BITS
+from firstrung.llm.similar_lines import FINGERPRINT_WORDS, TILE_LINES, similar_line_groups
 from firstrung.llm.text import document_key, let, spare_name
 from firstrung.operators.joins import lookup_join, measured_join
 from firstrung.sinks.scratch import materialize, workspace
@@ -39,8 +35,9 @@ def dedup_lines(
 
     Of each connected group of lines the first occurrence stays, unchanged: that with the smallest
     id (null last), and then the smallest line number (from 0). Edit similarity is measured on the
-    characters of the normalised lines. Fewer `block_bits` find more similar pairs, and are
-    affordable while 2 ** block_bits exceeds a fiftieth of the distinct lines.
+    characters of the normalised lines. Equal lines are always found, and those with one changed
+    word nearly always if it is short beside the line. Fewer `block_bits` find more of the other
+    similar pairs, and are affordable while 2 ** block_bits exceeds a fiftieth of the distinct lines.
 
     Every row comes back, with '' if all its lines go. A null text stays null, and lines without a
     letter or digit always stay. Rows equal in id and text are one document and get the same result.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from firstrung.llm.tasks import let_workers_import, portions
 
+# Each bigint of a fingerprint holds two blocks.
+BLOCK_BITS = 32
+
 _PORTION_HASHES = 2**16
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _MAX_BYTE = 255
@@ -26,33 +29,48 @@ def simhash(spark: SparkSession, hashes: Column) -> Column:
     return vote(hashes)
 
 
-def majority_vote(hashes: pa.ListArray, width: int) -> pa.ListArray:
+def majority_vote(
+    hashes: pa.ListArray, width: int, abstentions: np.ndarray | None = None
+) -> pa.ListArray:
     """A fingerprint of `width` bigints for each list of hashes.
 
     The first is the vote on the hashes as they are, each further one that on a remix of them.
+    `abstentions` names for each hash the one block on which it does not vote; with `2 * width`,
+    which is no block's number, it votes on all.
     """
+    if abstentions is None:
+        abstentions = np.full(len(hashes.values), 2 * width, np.uint8)
     parts = portions(hashes, pc.list_value_length(hashes), _PORTION_HASHES)
-    bits = np.concatenate([_fingerprints(part, width) for part in parts])
+    bits = np.concatenate([_fingerprints(part, width, abstentions) for part in parts])
     return pa.ListArray.from_arrays(np.arange(len(hashes) + 1) * width, bits.ravel())
 
 
-def _fingerprints(lists: pa.ListArray, width: int) -> np.ndarray:
-    hashes = lists.flatten().to_numpy().view(np.uint64)
-    bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
-    words = [_majority(_remixed(hashes, turn) if turn else hashes, bounds) for turn in range(width)]
-    return np.hstack(words)
+def _fingerprints(lists: pa.ListArray, width: int, all_abstentions: np.ndarray) -> np.ndarray:
+    hashes, offsets = lists.flatten().to_numpy().view(np.uint64), lists.offsets.to_numpy()
+    abstentions, bounds = all_abstentions[offsets[0] : offsets[-1]], offsets - offsets[0]
+    # Row a says on which blocks a hash votes that abstains from block a.
+    has_vote = 1 - np.eye(2 * width + 1, 2 * width, dtype="<u4")
+    masks = (has_vote * (2**BLOCK_BITS - 1)).view("<u8")
+    kinds = np.repeat(np.arange(len(lists)) * len(has_vote), np.diff(bounds)) + abstentions
+    of_each_kind = np.bincount(kinds, minlength=len(lists) * len(has_vote)).reshape(len(lists), -1)
+    voters = (of_each_kind @ has_vote).reshape(len(lists), width, 2, 1)
+
+    def vote(turn: int) -> np.ndarray:
+        ballots = (_remixed(hashes, turn) if turn else hashes) & masks[:, turn].take(abstentions)
+        is_set = 2 * _set_bits(ballots, bounds).reshape(-1, 2, BLOCK_BITS) > voters[:, turn]
+        return np.packbits(is_set.reshape(-1, 64), axis=1, bitorder="little").view("<i8")
+
+    return np.hstack([vote(turn) for turn in range(width)])
 
 
-def _majority(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _set_bits(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Counts eight bits per addition, one in each byte, over runs too short to overflow a byte."""
     runs = np.union1d(bounds, np.arange(0, len(hashes), _MAX_BYTE))
     running = np.zeros((len(runs), 8, 8), np.int64)
     for bit in range(8):
         sums = np.add.reduceat((hashes >> np.uint64(bit)) & _LOW_BIT_OF_EACH_BYTE, runs[:-1])
         running[1:, :, bit] = sums.view(np.uint8).reshape(-1, 8)
-    counts = np.diff(running.reshape(-1, 64).cumsum(axis=0)[np.searchsorted(runs, bounds)], axis=0)
-    is_set = 2 * counts > np.diff(bounds)[:, None]
-    return np.packbits(is_set, axis=1, bitorder="little").view("<i8")
+    return np.diff(running.reshape(-1, 64).cumsum(axis=0)[np.searchsorted(runs, bounds)], axis=0)
 
 
 def _remixed(hashes: np.ndarray, turn: int) -> np.ndarray:

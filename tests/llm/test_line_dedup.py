@@ -1,16 +1,27 @@
 """Line dedup keeps one occurrence of each connected group, and everything else."""
 
+from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import duckdb
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from firstrung.llm.edit_similarity import are_similar, edit_distance
 from firstrung.llm.line_dedup import dedup_lines
+from firstrung.llm.line_features import features
 from firstrung.llm.queries import texts_without_repeated_lines
-from firstrung.llm.similar_lines import BLOCKS, MAX_DISTANCE, similar_line_groups
+from firstrung.llm.similar_lines import (
+    BLOCKS,
+    FINGERPRINT_WORDS,
+    MAX_DISTANCE,
+    TILE_LINES,
+    similar_line_groups,
+)
 from tests.llm.corpus import documents, prose, smallest_reachable, table, with_word_changed
 from tests.results import rows
 
@@ -85,6 +96,31 @@ def test_a_third_of_near_copies_leaves_one_and_spares_the_other_lines(spark, cor
     assert rows(result, "doc_id", "text") == list(enumerate([texts[0], *own_lines[1:]]))
 
 
+def test_one_changed_word_is_found_at_every_place_of_a_short_line(spark):
+    random = Random(0)
+
+    def word() -> str:
+        return "".join(random.choices(ascii_lowercase, k=6))
+
+    originals, copies = [], []
+    for length in (6, 8, 11, 17, 30):
+        for place in range(length):
+            originals.append(" ".join(word() for _ in range(length)))
+            copies.append(with_word_changed(originals[-1], place, word()))
+    texts = ["\n".join(originals), "\n".join(copies)]
+    assert rows(dedup_lines(documents(spark, texts)), "doc_id", "text") == [(0, texts[0]), (1, "")]
+
+
+@pytest.mark.parametrize("form", ["chapter {}", "please send all letters to {}"])
+def test_short_lines_that_only_share_a_form_do_not_all_meet_in_one_bucket(spark, form):
+    random = Random(0)
+    lines = [form.format("".join(random.choices(ascii_lowercase, k=12))) for _ in range(1000)]
+    described = features(spark, F.col("text"), FINGERPRINT_WORDS, spare_share=0.2)
+    found = documents(spark, lines).select(described["fingerprint"]).collect()
+    blocks = np.array([fingerprint for (fingerprint,) in found]).view(np.uint32)
+    assert max(max(Counter(block).values()) for block in blocks.T) <= TILE_LINES
+
+
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     odd = [(None, "shared\nown"), (1, "shared"), (1, "shared"), (2, None)]
     odd += [(3, "x\nshared"), (3, "y")]
