@@ -3,7 +3,7 @@
 from firstrung.plans.audits import landing, raw_tables
 from firstrung.plans.dashboard import kpis, tiles
 from firstrung.plans.developers import ai_adoption, ai_and_hiring, reach, technologies
-from firstrung.plans.employers import comparisons, identity, segments
+from firstrung.plans.employers import comparisons, identity, pull, segments
 from firstrung.plans.estimates import sketches
 from firstrung.plans.ghosts import evidence, suspects
 from firstrung.plans.ingest.blocks import land_download
@@ -98,6 +98,7 @@ JOBS_BY_SUBJECT = {
         comparisons.experience_inflation,
         identity.employer_identity_groups,
         segments.employer_segments,
+        pull.applicant_pull_effects,
     ),
     "Developers": (
         ai_adoption.survey_ai_adoption,
