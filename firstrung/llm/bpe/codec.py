@@ -1,7 +1,7 @@
 """Encoding and decoding one Arrow batch."""
 
 import struct
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +73,5 @@ class Codec:
         return BacktrackingEncoder(self._vocabulary)
 
 
-@lru_cache(maxsize=1)
-def codec_for(vocabulary: Vocabulary) -> Codec:
-    """The codec that a worker process keeps from task to task."""
-    return Codec(vocabulary)
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

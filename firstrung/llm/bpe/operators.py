@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstrung.functions.columns import ColumnOrName
-from firstrung.llm.bpe.codec import Codec, codec_for
+from firstrung.llm.bpe.codec import Codec
+from firstrung.llm.bpe.reuse import borrowed_codec
 from firstrung.llm.bpe.vocabulary import ID_BYTES, Vocabulary
 from firstrung.llm.tasks import let_workers_import, portions
 from firstrung.llm.text import well_formed
@@ -65,10 +66,10 @@ def _apply(
 ) -> Column:
     @F.arrow_udf(result)
     def bpe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_for(vocabulary)
-        for batch in batches:
-            for portion in portions(batch, pc.binary_length(batch), _PORTION_BYTES):
-                yield step(codec, portion)
+        with borrowed_codec(vocabulary) as codec:
+            for batch in batches:
+                for portion in portions(batch, pc.binary_length(batch), _PORTION_BYTES):
+                    yield step(codec, portion)
         # The worker lives on beside later stages, which need the memory.
         pa.default_memory_pool().release_unused()
 

@@ -3,8 +3,10 @@
 import hashlib
 import os
 import sys
+import weakref
 from pathlib import Path
 from random import Random
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from hypothesis import strategies as st
 from firstrung.llm import bpe
 from firstrung.llm.bpe import codec
 from firstrung.llm.bpe.backtracking import BacktrackingEncoder
+from firstrung.llm.bpe.reuse import borrowed_codec
 from firstrung.llm.bpe.splitting import split_words
 from firstrung.llm.queries import token_digests
 from tests.llm.corpus import (
@@ -52,7 +55,8 @@ def merged_one_by_one(word: bytes, vocabulary: bpe.Vocabulary) -> list[int]:
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts=st.lists(TRICKY_TEXTS | st.text(max_size=20), max_size=6))
 def test_a_batch_is_encoded_as_the_library_encodes_each_text(vocabulary, texts):
-    encoded = codec.codec_for(vocabulary).encode(pa.array(texts, pa.string()))
+    with borrowed_codec(vocabulary) as shared:
+        encoded = shared.encode(pa.array(texts, pa.string()))
     assert encoded.to_pylist() == [packed(library_ids(text)) for text in texts]
 
 
@@ -126,3 +130,14 @@ def test_no_documents_give_no_rows(spark, vocabulary):
 def test_another_kind_of_tokenizer_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.load_vocabulary(Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json")
+
+
+def test_a_codec_serves_the_next_task_and_goes_once_it_is_idle(vocabulary):
+    gone = Event()
+    with borrowed_codec(vocabulary, idle_seconds=60) as first:
+        weakref.finalize(first, gone.set)
+    with borrowed_codec(vocabulary, idle_seconds=0.5) as second:
+        assert second is first
+        del first, second
+        assert not gone.is_set()
+    assert gone.wait(10)
