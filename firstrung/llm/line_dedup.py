@@ -35,9 +35,9 @@ def dedup_lines(
 
     Of each connected group of lines the first occurrence stays, unchanged: that with the smallest
     id (null last), and then the smallest line number (from 0). Edit similarity is measured on the
-    characters of the normalised lines. Equal lines are always found, and those with one changed
-    word nearly always if it is short beside the line. Fewer `block_bits` find more of the other
-    pairs, and are affordable while 2 ** block_bits exceeds a fiftieth of the distinct lines.
+    characters of the normalised lines. Equal lines are always found, and so are all similar ones
+    whose fingerprints are within `similar_lines.MAX_DISTANCE`. That takes time in the square of the
+    distinct lines. `block_bits` and `tile_lines` change how the work is split, never the result.
 
     Every row comes back, with '' if all its lines go. A null text stays null, and lines without a
     letter or digit always stay. Rows equal in id and text are one document and get the same result.

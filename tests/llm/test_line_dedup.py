@@ -1,6 +1,7 @@
 """Line dedup keeps one occurrence of each connected group, and everything else."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
@@ -11,23 +12,34 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from firstrung.llm.close_pairs import close_pairs
 from firstrung.llm.edit_similarity import are_similar, edit_distance
 from firstrung.llm.line_dedup import dedup_lines
-from firstrung.llm.line_features import features
+from firstrung.llm.line_features import features, normalised
 from firstrung.llm.queries import texts_without_repeated_lines
 from firstrung.llm.similar_lines import (
-    BLOCKS,
     FINGERPRINT_WORDS,
     MAX_DISTANCE,
     TILE_LINES,
     similar_line_groups,
 )
-from tests.llm.corpus import documents, prose, smallest_reachable, table, with_word_changed
+from tests.llm.corpus import (
+    documents,
+    prose,
+    sample_texts,
+    smallest_reachable,
+    table,
+    with_word_changed,
+)
 from tests.results import rows
 
 SHORT_LINES = st.text("ab ", max_size=40)
 
 
+def signed_words(bits: int) -> list[int]:
+    return [((bits >> shift) + 2**63) % 2**64 - 2**63 for shift in range(0, 256, 64)]
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(a=SHORT_LINES, b=SHORT_LINES, tenths=st.integers(0, 10))
 def test_edit_similarity_equals_the_textbook_one(a, b, tenths):
@@ -49,14 +61,7 @@ def test_groups_are_those_of_comparing_all_pairs_also_in_crowded_buckets(spark,
 
     def is_linked(a: int, b: int) -> bool:
         differing = lines[a][0] ^ lines[b][0]
-        return (
-            any(differing >> 32 * block & 0xFFFFFFFF == 0 for block in range(BLOCKS))
-            and differing.bit_count() <= MAX_DISTANCE
-            and are_similar(lines[a][1], lines[b][1], 0.8)
-        )
-
-    def signed_words(bits: int) -> list[int]:
-        return [((bits >> shift) + 2**63) % 2**64 - 2**63 for shift in range(0, 256, 64)]
+        return differing.bit_count() <= MAX_DISTANCE and are_similar(lines[a][1], lines[b][1], 0.8)
 
     numbered = [(n, signed_words(bits), len(text), text) for n, (bits, text) in enumerate(lines)]
     stored = table(spark, "line long, fingerprint array<long>, length int, text string", numbered)
@@ -66,6 +71,50 @@ def test_groups_are_those_of_comparing_all_pairs_also_in_crowded_buckets(spark,
     assert 10 < len(set(expected.values())) < 150
 
 
+@pytest.mark.parametrize("slab_lines", [100, 5_000])
+def test_close_pairs_are_all_those_up_to_the_distance(spark, slab_lines):
+    random = Random(0)
+    origins = [0, 2**256 - 1, *(random.getrandbits(256) for _ in range(30))]
+    lines = []
+    for n in range(2_000):
+        flips = random.sample(range(256), random.choice([0, 8, 71, 72, 73, 201, 256]))
+        bits = random.choice(origins) ^ sum(1 << bit for bit in flips)
+        lines.append((n, n // 2, random.choice([1, 79, 80, 80, 90, 100, 100, 100, 125]), bits))
+    expected = [
+        (a[0], b[0])
+        for a, b in combinations(lines, 2)
+        if a[1] != b[1]
+        and (a[3] ^ b[3]).bit_count() <= MAX_DISTANCE
+        and 5 * min(a[2], b[2]) >= 4 * max(a[2], b[2])
+    ]
+    schema = "line long, group long, length int, fingerprint array<long>"
+    stored = table(spark, schema, [(*line[:3], signed_words(line[3])) for line in lines])
+    found = rows(close_pairs(stored, MAX_DISTANCE, 0.8, slab_lines))
+    assert sorted(tuple(sorted(pair)) for pair in found) == expected
+
+
+def test_sample_lines_with_scattered_edits_go_as_by_edit_similarity_alone(spark, sample_dir):
+    random = Random(0)
+    raw = documents(spark, "\n".join(filter(None, sample_texts(sample_dir))).split("\n"))
+    normal = rows(raw.select(normalised(spark, F.col("text"))).distinct())
+    lines = random.sample([line for (line,) in normal if 30 <= len(set(line.split())) <= 40], 60)
+    # The copies are made up for the test: a word is replaced, one inserted and one deleted.
+    for words in [line.split() for line in lines]:
+        words[random.randrange(len(words))] = "changed"
+        words.insert(random.randrange(len(words)), "added")
+        del words[random.randrange(len(words))]
+        lines.append(" ".join(words))
+
+    def is_linked(a: int, b: int) -> bool:
+        return 5 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+
+    firsts = smallest_reachable(list(range(len(lines))), is_linked)
+    expected = [(line,) for line, first in firsts.items() if line != first]
+    removed = rows(dedup_lines(documents(spark, lines)).where("text = ''"), "doc_id")
+    assert len(removed) == len(expected) >= 60
+    assert removed == expected
+
+
 def test_repeated_lines_go_and_all_others_stay(spark):
     paragraph, huge = prose(0, 900), prose(1, 60_000)
     reordered = " ".join(reversed(paragraph.split()))
