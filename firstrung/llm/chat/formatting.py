@@ -7,7 +7,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstrung.llm.chat.rendering import render_incrementally
+from firstrung.llm.chat.rendering import render_continuation, render_incrementally
 from firstrung.llm.chat.templates import TAGGED, ChatTemplate, Turn
 from firstrung.llm.tasks import map_rows
 from firstrung.llm.text import well_formed
@@ -15,7 +15,7 @@ from firstrung.operators.joins import measured_join
 from firstrung.operators.ranking import running_total
 from firstrung.sinks.scratch import materialize
 
-# Rendering every prefix is quadratic in the turns, so longer conversations go in parts.
+# Rendering every prefix is quadratic in the turns, so an additive template gets them in parts.
 MAX_TURNS = 512
 
 _SPAN = "struct<position bigint, role string, start int, end int, text_start int, text_end int>"
@@ -34,19 +34,26 @@ def format_chats(
     the `loss_spans` (`start`, `end`) of the texts of `loss_roles`. A conversation takes one row,
     marked `is_whole`, except in two cases, which lose no turn. If the template changes earlier text
     when a turn is added, the output before that gets a row of its own, marked `is_rewritten`; the
-    next row counts those turns as `context_turns`. And a conversation that reaches `max_turns` is
-    rendered in parts, which are spread over the tasks.
+    next row counts those turns as `context_turns`. And if the template `is_additive`, a
+    conversation that reaches `max_turns` is spread over the tasks in parts, whose texts concatenate
+    to the whole rendering. Any other template sees the full history at every turn, in one task and
+    in time quadratic in the turns.
 
     Null roles and texts are empty. Null turns come last, ties are ordered by role and then text,
     and repeated rows are repeated turns. Rows with a null `conv_id` form one conversation. Other
     columns are ignored, and no turns give no rows.
     """
+    part_turns = max_turns if template.is_additive else None
 
     def render_parts(rows: Iterator[dict]) -> Iterator[dict]:
         for (conv_id, position), part in groupby(rows, itemgetter("conv_id", "part_start")):
-            while chunk := [Turn(row["role"], row["text"]) for row in islice(part, max_turns)]:
-                is_uncut = position == 0 and len(chunk) < max_turns
-                for rendering in render_incrementally(template, chunk, position):
+            while chunk := [Turn(row["role"], row["text"]) for row in islice(part, part_turns)]:
+                is_uncut = position == 0 and len(chunk) != part_turns
+                if position == 0:
+                    renderings = render_incrementally(template, chunk)
+                else:
+                    renderings = [render_continuation(template, chunk, position)]
+                for rendering in renderings:
                     is_whole = is_uncut and len(rendering.spans) == len(chunk)
                     yield {"conv_id": conv_id, "is_whole": is_whole, **rendering._asdict()}
                 position += len(chunk)
@@ -54,9 +61,12 @@ def format_chats(
     cleaned = turns.select(
         "conv_id", "turn", *(well_formed(name).alias(name) for name in ("role", "text"))
     )
+    if template.is_additive:
+        parted = _with_part_start(cleaned, max_turns)
+    else:
+        parted = cleaned.withColumn("part_start", F.lit(0))
     ordered = (
-        _with_part_start(cleaned, max_turns)
-        .repartition("conv_id", "part_start")
+        parted.repartition("conv_id", "part_start")
         .sortWithinPartitions("conv_id", "part_start", F.asc_nulls_last("turn"), "role", "text")
         .select("conv_id", "part_start", "role", "text")
     )

@@ -60,6 +60,20 @@ def render_incrementally(
     yield Rendering(before, len(history) - len(spans), spans, False)
 
 
+def render_continuation(
+    template: ChatTemplate, turns: Sequence[Turn], first_position: int
+) -> Rendering:
+    """What later turns of a conversation append to the output of an additive template."""
+    # Any turn can stand for the history, since such a template appends the same after all of them.
+    (rendering,) = render_incrementally(template, [turns[0], *turns], first_position - 1)
+    history, *own = rendering.spans
+    spans = [
+        Span(position, role, *(bound - history.end for bound in bounds))
+        for position, role, *bounds in own
+    ]
+    return Rendering(rendering.formatted[history.end :], 0, spans, False)
+
+
 def _find_last_text(template: ChatTemplate, turns: list[Turn], output: str) -> tuple[int, int]:
     """The bounds of the last turn's text; empty if the template does not show it."""
     stand_in = _STAND_IN.format(len(output))

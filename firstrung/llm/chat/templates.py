@@ -18,11 +18,15 @@ class ChatTemplate:
     """Any function from turns to text, and the strings that mean something in its output.
 
     `parse` is its reverse, which only an audit needs. Both see escaped roles and texts.
+
+    `is_additive` promises that every turn after the first only appends text, and the same text
+    whatever came before. Only then can a long conversation be rendered by several tasks.
     """
 
     render: Callable[[Sequence[Turn]], str]
     control_strings: tuple[str, ...] = ()
     parse: Callable[[str], list[Turn]] | None = None
+    is_additive: bool = False
 
     def __post_init__(self) -> None:
         if any(len(control) < 2 or "\\" in control for control in self.control_strings):
@@ -50,5 +54,8 @@ def _parse_tagged(formatted: str) -> list[Turn]:
 # Besides its own markers it escapes those of instruction-style templates, which many tokenizers
 # treat as special too.
 TAGGED = ChatTemplate(
-    _render_tagged, ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]"), _parse_tagged
+    _render_tagged,
+    ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]"),
+    _parse_tagged,
+    is_additive=True,
 )

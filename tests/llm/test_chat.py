@@ -112,6 +112,26 @@ def test_a_very_long_conversation_is_rendered_in_parts(spark):
     assert rows(audit_chats(formatted), *DIGESTS) == digests_by_hand(turns)
 
 
+def numbered(turns) -> str:
+    return "".join(f"{n}. {role}: {text}\n" for n, (role, text) in enumerate(turns, 1))
+
+
+@pytest.mark.parametrize("template", [TAGGED, ChatTemplate(numbered)])
+def test_a_long_conversation_reads_as_if_rendered_at_once(spark, template):
+    talk = [Turn(("user", "assistant")[n % 2], f"turn {n}") for n in range(1_100)]
+    turns = table(spark, SCHEMA, [(1, n, *turn) for n, turn in enumerate(talk)])
+    parts = format_chats(turns, template).orderBy("first_position").collect()
+    assert "".join(part.formatted for part in parts) == template.render(talk)
+    trained = [part.formatted[start:end] for part in parts for start, end in part.loss_spans]
+    assert trained == [turn.text for turn in talk[1::2]]
+
+
+def test_history_rewritten_many_turns_later_is_detected(spark):
+    template = ChatTemplate(lambda turns: TAGGED.render(turns[-20:]))
+    turns = table(spark, SCHEMA, [(1, n, "user", f"turn {n}") for n in range(21)])
+    assert format_chats(turns, template, max_turns=4).where("is_rewritten").count() == 1
+
+
 def test_control_strings_that_cannot_be_broken_are_refused():
     with pytest.raises(ValueError, match="two characters"):
         ChatTemplate(TAGGED.render, ("#",))
