@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstrung.functions.columns import ColumnOrName, with_column_once
+from firstrung.functions.columns import ColumnOrName
 from firstrung.functions.text import or_blank
 from firstrung.llm.text import lower_ascii
 from firstrung.operators.joins import measured_join
@@ -17,7 +17,10 @@ MIN_SUPPORT = 0.001
 MIN_EXAMPLES = 10
 MIN_CONFIDENCE = 0.8
 
-_RULE_SCHEMA = "tokens array<string>, anchor string, support bigint, confidence double"
+_RULE_SCHEMA = """
+    tokens array<string>, anchor string, support bigint, confidence double,
+    alternatives array<array<string>>
+"""
 # The item that stands for the label. No token of a URL looks like it.
 _BAD = "bad"
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -64,6 +67,9 @@ def mine_rules(
     the share `min_support` of all examples. Its `confidence` is the share of bad ones among all it
     covers. Rules that only extend another are pruned. The `anchor` is a rule's rarest token.
 
+    Tokens that occur in just the same examples make equally good rules, which share a row: for each
+    of its `tokens`, `alternatives` lists all those that can take its place, itself first.
+
     FP-growth lists every frequent combination, so its work doubles with each further token that
     many URLs share with others. Raise `min_support` if the URLs are long and much alike.
 
@@ -80,9 +86,10 @@ def mine_rules(
 
     # Half an example less keeps rounding from raising the bar.
     miner = FPGrowth(minSupport=(support - 0.5) / count, numPartitions=shuffle_partitions(spark))
-    found = miner.fit(materialize(_baskets(labelled, support))).freqItemsets
+    classes = materialize(_token_classes(labelled, support))
+    found = miner.fit(materialize(_baskets(labelled, classes))).freqItemsets
     itemsets = materialize(found.select(F.sort_array("items").alias("tokens"), "freq"))
-    rules = materialize(_anchored(_confident_rules(itemsets, min_confidence), itemsets))
+    rules = materialize(_anchored(_confident_rules(itemsets, min_confidence), classes))
 
     extensions = _matches(rules.select(F.col("tokens").alias("held")), rules)
     extensions = extensions.where(F.size("tokens") < F.size("held")).select("held").toDF("tokens")
@@ -90,10 +97,24 @@ def mine_rules(
 
 
 def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
-    """Each distinct `url` that a rule covers, with `tokens` and `confidence` of the surest one."""
-    holders = with_column_once(urls.select(F.col(url).alias("url")), "held", url_tokens("url"))
+    """Each distinct `url` that a rule covers, with `tokens` and `confidence` of the surest one.
+
+    The `tokens` are those of the rule's alternatives that the URL itself holds.
+    """
+    classes = rules.select(F.explode("alternatives").alias("members")).distinct()
+    leaders = classes.select(F.col("members")[0], F.explode("members")).toDF("leader", "token")
+    occurrences = urls.select(F.col(url), F.explode(url_tokens(url))).toDF("url", "token")
+    holders = (
+        measured_join(occurrences, materialize(leaders), "token", "inner")
+        .groupBy("url", "leader")
+        .agg(F.max("token").alias("token"))
+        .groupBy("url")
+        .agg(F.map_from_entries(F.collect_list(F.struct("leader", "token"))).alias("own"))
+        .withColumn("held", F.map_keys("own"))
+    )
+    own_tokens = F.sort_array(F.transform("tokens", lambda leader: F.col("own")[leader]))
     surest = F.max(F.struct("confidence", "support", "tokens"))
-    matched = _matches(holders, rules).groupBy("url")
+    matched = _matches(holders, rules).withColumn("tokens", own_tokens).groupBy("url")
     return matched.agg(surest["tokens"].alias("tokens"), surest["confidence"].alias("confidence"))
 
 
@@ -105,27 +126,35 @@ def _matches(holders: DataFrame, rules: DataFrame) -> DataFrame:
     """
     probes = holders.withColumn("anchor", F.explode("held"))
     holds_all = F.forall("tokens", lambda token: F.array_contains("held", token))
-    return measured_join(probes, rules, "anchor", "inner").where(holds_all)
+    return measured_join(probes, rules.drop("alternatives"), "anchor", "inner").where(holds_all)
 
 
-def _baskets(labelled: DataFrame, support: int) -> DataFrame:
-    """Each example's frequent tokens and its label.
-
-    Of tokens that occur in just the same examples, one stands for all. The others would tell
-    nothing more, and each would double the number of combinations.
-    """
-    occurrences = labelled.select(
+def _occurrences(labelled: DataFrame) -> DataFrame:
+    return labelled.select(
         F.xxhash64("url", "bad").alias("example"), F.explode("tokens").alias("token")
     )
-    telling = (
-        occurrences.groupBy("token")
-        .agg(F.count("*").alias("count"), F.bit_xor("example").alias("examples"))
-        .where(F.col("count") >= support)
-        .groupBy("count", "examples")
-        .agg(F.min("token").alias("token"))
+
+
+def _token_classes(labelled: DataFrame, support: int) -> DataFrame:
+    """The frequent tokens that occur in just the same examples, as `members` of one row.
+
+    The smallest `token` is mined for all, since each further one would double the combinations.
+    """
+    return (
+        _occurrences(labelled)
+        .groupBy("token")
+        .agg(F.count("*").alias("freq"), F.bit_xor("example").alias("examples"))
+        .where(F.col("freq") >= support)
+        .groupBy("freq", "examples")
+        .agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("members"))
+        .drop("examples")
     )
+
+
+def _baskets(labelled: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each example's label, and one token for each class that it holds."""
     labels = labelled.select(F.when(F.col("bad"), _BAD), F.xxhash64("url", "bad"))
-    items = measured_join(occurrences, materialize(telling.select("token")), "token", "left_semi")
+    items = measured_join(_occurrences(labelled), classes.select("token"), "token", "left_semi")
     return items.union(labels).groupBy("example").agg(F.collect_set("token").alias("items"))
 
 
@@ -140,12 +169,14 @@ def _confident_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def _anchored(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
-    singles = itemsets.where(F.size("tokens") == 1)
+def _anchored(rules: DataFrame, classes: DataFrame) -> DataFrame:
     return (
         rules.withColumn("token", F.explode("tokens"))
-        .join(singles.select(F.explode("tokens").alias("token"), "freq"), "token")
+        .join(classes, "token")
         .groupBy("tokens", "support", "confidence")
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("anchor"))
-        .select("tokens", "anchor", "support", "confidence")
+        .agg(
+            F.min(F.struct("freq", "token"))["token"].alias("anchor"),
+            F.sort_array(F.collect_list("members")).alias("alternatives"),
+        )
+        .select("tokens", "anchor", "support", "confidence", "alternatives")
     )

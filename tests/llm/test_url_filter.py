@@ -79,6 +79,27 @@ def test_unseen_urls_are_judged_rightly_and_the_list_overrules(spark, rules):
     assert rows(judged, "url", "verdict") == sorted(expected)
 
 
+def test_each_of_the_tokens_that_always_came_together_fires_the_rule(spark, rules):
+    pages = table(spark, "url string", [("http://casino.example/",), ("http://m.casino.example/",)])
+    known, unseen = rows(judge_urls(pages, rules), "verdict", "mined_rule", "confidence")
+    assert known == unseen and unseen[:2] == (BLOCK, "site:casino")
+
+
+def test_verdicts_are_those_of_counting_the_combinations_of_all_tokens(spark):
+    paths = [("a/b/x/y", True), ("a/b", False), ("x/y", False)]
+    labelled = [(f"://h/{path}#{n}", is_bad) for path, is_bad in paths for n in range(12)]
+    mined = mine_rules(table(spark, "url string, is_bad boolean", labelled))
+
+    def verdict(words: tuple[str, ...]) -> str:
+        labels = [is_bad for path, is_bad in paths if set(words) <= set(path.split("/"))]
+        return BLOCK if sum(labels) >= 0.8 * len(labels) else ALLOW
+
+    chosen = [words for size in range(5) for words in combinations("abxy", size)]
+    expected = sorted((f"://other/{'/'.join(words)}", verdict(words)) for words in chosen)
+    judged = judge_urls(table(spark, "url string", expected), mined)
+    assert rows(judged, "url", "verdict") == expected
+
+
 def test_labels_reach_pages_by_id_however_many_tokens_the_urls_share(spark, corpus):
     long_path = "/".join(f"step{n}" for n in range(60))
     pages = [(n, f"http://{('good', 'bad')[n % 2]}.example/{long_path}/{n}") for n in range(60)]
