@@ -2,49 +2,27 @@
 
 Spark's `multiLine` option gives each file to a single task. Here a file is read in blocks of lines,
 like any text. A block cannot tell whether it begins inside a quoted cell, so a first pass works out
-both cases, and chaining those few numbers settles where every block stands. Records are then
-assembled where they are read; only the few that come in pieces are shuffled.
+both cases, and running totals over those few numbers settle where every block stands. Records are
+then assembled block by block; only the few that come in pieces are shuffled a second time.
 """
 
-import hashlib
 import posixpath
 import re
-import sys
 from collections import Counter
-from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate, groupby, pairwise
-from operator import attrgetter
 from urllib.parse import unquote
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstrung.functions.csv_cells import ends_inside_quotes
-from firstrung.operators.bounded import collect_at_most
+from firstrung.operators.ranking import running_total, with_total_before
 from firstrung.session import overridden
 from firstrung.sinks.scratch import materialize
 from firstrung.sinks.tables import replace_table
 from firstrung.sources.schemas import CSV_RECORDS
 
-# 128 TB in blocks of Spark's default size. A block's start takes some 60 bytes to broadcast,
-# however long its file's name is.
-MAX_BLOCKS = 1_000_000
 _COMPRESSION_SUFFIX = r"\.(?:gz|bz2|zst)$"
-_SUMMARY = "file_name string, offset bigint, ends_inside array<boolean>, begun array<bigint>"
-_PIECE = """
-    record_id bigint, file_name string, record_no bigint, record_text string,
-    offset bigint, batch bigint, is_first boolean, is_last boolean
-"""
-
-_Batches = Iterator[pa.RecordBatch]
-
-# Tasks receive this module's functions with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_BLOCK = ("file_name", "offset")
 
 
 def store_records(spark: SparkSession, folder: str, name_pattern: str, path: str) -> DataFrame:
@@ -57,10 +35,8 @@ def store_records(spark: SparkSession, folder: str, name_pattern: str, path: str
     with overridden(spark, same_blocks):
         lines = _read_lines(spark, folder, name_pattern)
         _require_distinct_names(lines.inputFiles())
-        summaries = materialize(lines.drop("text").mapInArrow(_summarize_blocks, _SUMMARY))
-        starts = _chain(collect_at_most(summaries, MAX_BLOCKS, "file blocks"))
-        assemble = partial(_assemble_pieces, spark.sparkContext.broadcast(starts))
-        return replace_table(_whole_records(lines.mapInArrow(assemble, _PIECE)), path)
+        starts = materialize(_block_starts(_summarize_blocks(lines)))
+        return replace_table(_whole_records(_pieces(lines.join(starts, list(_BLOCK)))), path)
 
 
 def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
@@ -71,6 +47,7 @@ def _read_lines(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     return lines.select(
         "_metadata.file_name",
         F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("place"),
         ends_inside_quotes("value", begins_inside=False).alias("opens"),
         ends_inside_quotes("value", begins_inside=True).alias("stays_open"),
         F.make_valid_utf8("value").alias("text"),
@@ -87,78 +64,73 @@ def _require_distinct_names(urls: list[str]) -> None:
             raise ValueError(f"several files are named {name}")
 
 
-def _by_block(batches: _Batches) -> Iterator[tuple[tuple[str, int], _Batches]]:
-    """A task's batches of lines, cut and grouped by the file name and offset of their blocks."""
-
-    def cut(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        changes = (pc.run_end_encode(batch[name]).run_ends for name in ("file_name", "offset"))
-        return [batch[start:end] for start, end in pairwise([0, *np.union1d(*changes)])]
-
-    def block_of(lines: pa.RecordBatch) -> tuple[str, int]:
-        return lines["file_name"][0].as_py(), lines["offset"][0].as_py()
+def _with_quote_states(stretches: DataFrame, order: str, *keys: str) -> DataFrame:
+    """Add whether each line or block `begins_inside` quotes: if the first does not, and if it does.
 
-    return groupby((lines for batch in batches for lines in cut(batch)), key=block_of)
+    A stretch keeps the state, flips it, or settles it whatever it was. So the state is that which
+    was last settled, flipped as often as it has been since.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
+    settled = F.when(opens == stays_open, opens.cast("int") + flips)
+    last_settled = F.last(settled, ignorenulls=True).over(earlier)
+    states = ((F.coalesce(last_settled, F.lit(case)) + flips) % 2 == 1 for case in (0, 1))
+    counted = stretches.withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+    return counted.withColumn("begins_inside", F.array(*states)).drop("flips")
 
 
-def _quote_states(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
-    """Whether the text is inside quotes before each line, and after the last."""
-    outcomes = zip(*(np.asarray(lines[name]).tolist() for name in ("opens", "stays_open")))
-    states = accumulate(outcomes, lambda state, outcome: outcome[state], initial=bool(inside))
-    return np.fromiter(states, bool)
+def _ends_inside(begins_inside: Column) -> Column:
+    return F.when(begins_inside, F.col("stays_open")).otherwise(F.col("opens"))
 
 
-def _summarize_blocks(batches: _Batches) -> _Batches:
+def _summarize_blocks(lines: DataFrame) -> DataFrame:
     """Per block, how it ends and how many records it begins: if entered outside, and if inside."""
-    for (file_name, offset), block in _by_block(batches):
-        inside, begun = [False, True], [0, 0]
-        for lines in block:
-            states = np.array([_quote_states(lines, case) for case in inside])
-            inside, begun = states[:, -1], begun + (~states[:, :-1]).sum(axis=1)
-        yield pa.RecordBatch.from_pylist(
-            [{"file_name": file_name, "offset": offset, "ends_inside": inside, "begun": begun}]
+    cases = [F.col("begins_inside")[case] for case in (0, 1)]
+    return (
+        _with_quote_states(lines.drop("text"), "place", *_BLOCK)
+        .groupBy(*_BLOCK)
+        .agg(
+            F.max_by(_ends_inside(cases[0]), "place").alias("opens"),
+            F.max_by(_ends_inside(cases[1]), "place").alias("stays_open"),
+            F.array(*(F.count_if(~inside) for inside in cases)).alias("begun"),
         )
+    )
 
 
-def _block_key(file_name: str, offset: int) -> bytes:
-    return hashlib.sha256(f"{offset} {file_name}".encode()).digest()
-
-
-def _chain(summaries: list[Row]) -> dict[bytes, tuple[bool, int, int]]:
-    """Per block: whether it begins in quotes, and the id and number of the last record begun."""
-    starts, record_id = {}, 0
-    for file_name, blocks in groupby(sorted(summaries), key=attrgetter("file_name")):
-        inside, record_no = False, 0
-        for block in blocks:
-            starts[_block_key(file_name, block.offset)] = (inside, record_id, record_no)
-            record_id += block.begun[inside]
-            record_no += block.begun[inside]
-            inside = block.ends_inside[inside]
-    return starts
-
-
-def _assemble_pieces(starts: Broadcast, batches: _Batches) -> _Batches:
-    """Join each batch's lines into records. Its first and last may be pieces of one."""
-    for (file_name, offset), block in _by_block(batches):
-        inside, record_id, record_no = starts.value[_block_key(file_name, offset)]
-        for batch, lines in enumerate(block):
-            states = _quote_states(lines, inside)
-            firsts = np.union1d(0, np.flatnonzero(~states[:-1]))
-            bounds, begun = np.append(firsts, len(lines)), np.cumsum(~states[firsts])
-            grouped_lines = pa.ListArray.from_arrays(bounds, lines["text"])
-            as_text = partial(pa.scalar, type=lines["text"].type)
-            yield pa.record_batch(
-                {
-                    "record_id": record_id + begun,
-                    "file_name": pa.repeat(as_text(_plain_name(file_name)), len(firsts)),
-                    "record_no": record_no + begun,
-                    "record_text": pc.binary_join(grouped_lines, as_text("\n")),
-                    "offset": np.full(len(firsts), offset),
-                    "batch": np.full(len(firsts), batch),
-                    "is_first": ~states[firsts],
-                    "is_last": ~states[bounds[1:]],
-                }
-            )
-            inside, record_id, record_no = states[-1], record_id + begun[-1], record_no + begun[-1]
+def _block_starts(summaries: DataFrame) -> DataFrame:
+    """Per block, the `case` that holds, the `records_before` it, and the `ids_before` its file."""
+    begun = F.col("begun")
+    blocks = materialize(
+        _with_quote_states(summaries, "offset", "file_name")
+        .withColumn("case", F.col("begins_inside")[0].cast("int"))
+        .withColumn("begun", F.get(begun, F.col("case")))
+        .withColumn("records_before", running_total(begun, "offset", "file_name") - begun)
+    )
+    by_name = blocks.groupBy("file_name").agg(F.sum(begun).alias("records")).orderBy("file_name")
+    ranked = materialize(by_name.withColumn("rank", F.monotonically_increasing_id()))
+    files = with_total_before(ranked, "ids_before", F.col("records"), "rank")
+    return blocks.join(files, "file_name").select(*_BLOCK, "case", "records_before", "ids_before")
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Join each block's lines into records. Its first and last may be pieces of one."""
+    inside = F.get("begins_inside", F.col("case"))
+    begun = running_total((~inside).cast("int"), "place", *_BLOCK)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
+    # In a path, unlike in a form, a plus sign stands for itself.
+    name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+    return (
+        _with_quote_states(lines, "place", *_BLOCK)
+        .withColumn("record_no", F.col("records_before") + begun)
+        .withColumn("record_id", F.col("ids_before") + F.col("record_no"))
+        .groupBy(*_BLOCK, "record_id", "record_no")
+        .agg(
+            F.array_join(in_order["text"], "\n").alias("record_text"),
+            F.bool_or(~inside).alias("is_first"),
+            F.bool_or(~_ends_inside(inside)).alias("is_last"),
+        )
+        .withColumn("file_name", F.regexp_replace(name, _COMPRESSION_SUFFIX, ""))
+    )
 
 
 def _whole_records(pieces: DataFrame) -> DataFrame:
@@ -168,7 +140,7 @@ def _whole_records(pieces: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("record_text", bare)
 
     is_whole = F.col("is_first") & F.col("is_last")
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "batch", text)))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", text)))
     rejoined = (
         pieces.where(~is_whole)
         .groupBy("record_id", "file_name", "record_no")

@@ -73,6 +73,16 @@ def test_compressed_marked_and_cut_off_files(land):
     ]
 
 
+def test_blocks_are_neither_collected_nor_passed_through_python(spark, land, monkeypatch):
+    names = ["100% é.csv", "z.csv"]
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toArrow", "toLocalIterator", "mapInArrow"):
+            patch.setattr(type(spark.range(0)), method, lambda *_: pytest.fail("rows left Spark"))
+        landed = land(dict.fromkeys(names, "\n".join(RECORDS).encode()), block_bytes=13)
+    expected = [(name, *record) for name in names for record in enumerate(RECORDS, 1)]
+    assert rows(landed) == [(number, *record) for number, record in enumerate(expected, 1)]
+
+
 def test_two_files_of_one_name_are_refused(land):
     with pytest.raises(ValueError, match="several files are named a.csv"):
         land({"2023/a.csv": b"id\n", "2024/a.csv": b"id\n"})
