@@ -1,6 +1,7 @@
 """What the tests of the training-data operators share."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,26 @@ def vocabulary():
     return load_vocabulary()
 
 
+@pytest.fixture
+def shuffled_bytes(spark, monkeypatch):
+    """Tells the size of the shuffle files written since the test began."""
+    monkeypatch.setattr("firstrung.sinks.scratch._FREE_SHUFFLES_AT_ONCE", {})
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def size(file: Path) -> int:
+        try:
+            return file.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    earlier = files()
+    return lambda: sum(map(size, files() - earlier))
+
+
 @pytest.fixture
 def corpus(spark, tmp_path):
     """Makes a source folder from the corpus tables given by name."""

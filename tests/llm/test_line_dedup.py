@@ -93,6 +93,15 @@ def test_close_pairs_are_all_those_up_to_the_distance(spark, slab_lines):
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_lines_are_not_copied_to_disk_for_each_slab_that_they_meet(spark, shuffled_bytes):
+    random = Random(0)
+    lines = [(n, n, 100, signed_words(random.getrandbits(256))) for n in range(11_000)]
+    schema = "line long, group long, length int, fingerprint array<long>"
+    stored = table(spark, schema, [*lines, (-1, -1, 90, lines[7][3])])
+    assert rows(close_pairs(stored, MAX_DISTANCE, 0.8, slab_lines=1_000)) == [(-1, 7)]
+    assert shuffled_bytes() < 100 * len(lines)
+
+
 def test_sample_lines_with_scattered_edits_go_as_by_edit_similarity_alone(spark, sample_dir):
     random = Random(0)
     raw = documents(spark, "\n".join(filter(None, sample_texts(sample_dir))).split("\n"))
