@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firstrung.llm.close_pairs import close_pairs
-from firstrung.llm.edit_similarity import are_similar, edit_distance
+from firstrung.llm.edit_similarity import are_similar, edit_distance, may_be_similar
 from firstrung.llm.line_dedup import dedup_lines
 from firstrung.llm.line_features import features, normalised
 from firstrung.llm.queries import texts_without_repeated_lines
@@ -102,6 +102,39 @@ def test_lines_are_not_copied_to_disk_for_each_slab_that_they_meet(spark, shuffl
     assert shuffled_bytes() < 100 * len(lines)
 
 
+def test_texts_are_not_copied_to_disk_for_each_close_pair(spark, shuffled_bytes):
+    random = Random(0)
+    texts = [prose(seed, 60) for seed in range(200)]
+    texts += [with_word_changed(texts[0], place) for place in range(40)]
+
+    def near_zero() -> list[int]:
+        flips = [block + bit for block in range(0, 256, 32) for bit in random.sample(range(32), 4)]
+        return signed_words(sum(1 << bit for bit in flips))
+
+    lines = [(n, near_zero(), len(text), text) for n, text in enumerate(texts)]
+    stored = table(spark, "line long, fingerprint array<long>, length int, text string", lines)
+    found = rows(similar_line_groups(stored, lambda some: some, 0.8))
+    assert found == [(line, 0) for line in [0, *range(200, 240)]]
+    assert shuffled_bytes() < 5 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1.0])
+def test_the_batched_bound_keeps_all_similar_pairs_and_drops_unrelated_ones(min_similarity):
+    random = Random(0)
+    pairs = [("", ""), ("", "a"), (prose(0, 900), prose(0, 899))]
+    for length in [*range(1, 200), 640]:
+        line = "".join(random.choices("abcdefgh é東🙂", k=length))
+        edits = int((1 - min_similarity) * length + 1e-9)
+        gone, half = set(random.sample(range(length), edits)), edits // 2
+        others = [line[edits:], line[: length - edits], line[half:] + "x" * half]
+        others += ["".join(by if n in gone else c for n, c in enumerate(line)) for by in ("", "x")]
+        pairs += [pair for other in others for pair in [(line, other), (other, line)]]
+    is_similar = np.array([are_similar(a, b, min_similarity) for a, b in pairs])
+    assert is_similar.sum() > 2_000
+    assert may_be_similar(pairs, min_similarity)[is_similar].all()
+    assert not may_be_similar([(prose(n, 60), prose(n + 50, 60)) for n in range(50)], 0.8).any()
+
+
 def test_sample_lines_with_scattered_edits_go_as_by_edit_similarity_alone(spark, sample_dir):
     random = Random(0)
     raw = documents(spark, "\n".join(filter(None, sample_texts(sample_dir))).split("\n"))
