@@ -3,7 +3,8 @@
 MLlib holds all coefficients in one process and sends them to every task, which rules out a factor
 that grows with the data. Here they stay in a table with a row per *level*, that is per value of a
 factor. The rows are read once, to count how often each two levels meet. A step then joins the
-levels to these counts, and only four sums per factor leave the cluster.
+levels to these counts, by number, and only four sums per factor leave the cluster. No join may
+broadcast, since that would collect the levels in one process again at every step.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,6 +17,8 @@ from firstrung.sinks.scratch import materialize, workspace
 
 INTERCEPT = "intercept"
 MAX_STEPS = 1_000
+# While solving, a factor goes by its position, from 1.
+_INTERCEPT_FACTOR = 1
 
 
 class NoConvergence(ArithmeticError):
@@ -43,11 +46,16 @@ def additive_effects(
     with workspace(rows.sparkSession) as store:
         meetings = store(_meetings(rows, {INTERCEPT: F.lit(None), **factors}, target))
         levels = meetings.where(F.col("level") == F.col("other")).drop("other")
+        levels = store(levels.withColumn("number", F.monotonically_increasing_id()))
+        factor = F.array_position(F.lit([INTERCEPT, *factors]), F.col("level.factor"))
+        start = levels.withColumns({"level": F.col("number"), "factor": factor}).drop("number")
         # Because of the penalty, no error exceeds the residual's length times this divisor.
         max_residual = tolerance / (len(factors) + 2)
-        solved = _solve(levels, meetings, max_residual, max_steps, store)
+        solved = _solve(start, store(_numbered(meetings, levels)), max_residual, max_steps, store)
+        effects = solved.select(F.col("level").alias("number"), "effect").hint("shuffle_hash")
+        named = levels.join(effects, "number")
         raw_mean = (F.col("total") / F.col("rows")).alias("raw_mean")
-        return materialize(solved.select("level.*", "rows", raw_mean, "effect"))
+        return materialize(named.select("level.*", "rows", raw_mean, "effect"))
 
 
 def _meetings(rows: DataFrame, factors: Mapping[str, Column], target: Column) -> DataFrame:
@@ -67,6 +75,15 @@ def _meetings(rows: DataFrame, factors: Mapping[str, Column], target: Column) ->
     )
 
 
+def _numbered(meetings: DataFrame, levels: DataFrame) -> DataFrame:
+    """The meetings with the numbers of their levels, which are cheaper to shuffle than names."""
+    for end in ("level", "other"):
+        numbers = levels.select(F.col("level").alias(end), "number").hint("shuffle_hash")
+        meetings = lookup_join(meetings, numbers, end, "inner")
+        meetings = meetings.drop(end).withColumnRenamed("number", end)
+    return meetings.select("level", "other", "rows")
+
+
 def _solve(
     levels: DataFrame,
     meetings: DataFrame,
@@ -85,9 +102,9 @@ def _solve(
         if sum(factor.squares for factor in sums) <= max_residual**2:
             return state
         shifts = _shifts(sums)
-        gain = sum(factor.gain + shifts[factor.name] * factor.residual for factor in sums)
+        gain = sum(factor.gain + shifts[factor.position] * factor.residual for factor in sums)
         shift = F.create_map(*(F.lit(part) for entry in shifts.items() for part in entry))
-        onward = own_step + shift[F.col("level.factor")] + gain / earlier_gain * direction
+        onward = own_step + shift[F.col("factor")] + gain / earlier_gain * direction
         state = store(_with_response(state.withColumn("direction", onward), meetings))
 
         (curvature,) = state.agg(F.sum(direction * response)).first()
@@ -99,7 +116,7 @@ def _solve(
 
 def _sums_by_factor(state: DataFrame, own_step: Column) -> list[Row]:
     residual = F.col("residual")
-    sums = state.groupBy(F.col("level.factor").alias("name")).agg(
+    sums = state.groupBy(F.col("factor").alias("position")).agg(
         F.count("*").alias("levels"),
         F.sum(residual).alias("residual"),
         F.sum(residual * residual).alias("squares"),
@@ -108,19 +125,19 @@ def _sums_by_factor(state: DataFrame, own_step: Column) -> list[Row]:
     return sums.collect()
 
 
-def _shifts(sums: Sequence[Row]) -> dict[str, float]:
+def _shifts(sums: Sequence[Row]) -> dict[int, float]:
     """How far to move all levels of each factor together, with the intercept moving back.
 
     Such a move changes only the penalty, so steps level by level would hardly find it.
     """
-    (overall,) = (factor.residual for factor in sums if factor.name == INTERCEPT)
-    shifts = {factor.name: (factor.residual - overall) / factor.levels for factor in sums}
-    return shifts | {INTERCEPT: -sum(shifts.values())}
+    (overall,) = (factor.residual for factor in sums if factor.position == _INTERCEPT_FACTOR)
+    shifts = {factor.position: (factor.residual - overall) / factor.levels for factor in sums}
+    return shifts | {_INTERCEPT_FACTOR: -sum(shifts.values())}
 
 
 def _with_response(state: DataFrame, meetings: DataFrame) -> DataFrame:
     """Add each level's `response`: how its residual falls as all effects follow their direction."""
-    directions = state.select(F.col("level").alias("other"), "direction")
+    directions = state.select(F.col("level").alias("other"), "direction").hint("shuffle_hash")
     through_rows = lookup_join(meetings, directions, "other", "inner").select(
         "level", (F.col("rows") * F.col("direction")).alias("response")
     )
@@ -130,4 +147,4 @@ def _with_response(state: DataFrame, meetings: DataFrame) -> DataFrame:
 
 
 def _penalty() -> Column:
-    return (F.col("level.factor") != INTERCEPT).cast("int")
+    return (F.col("factor") != _INTERCEPT_FACTOR).cast("int")
