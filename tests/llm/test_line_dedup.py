@@ -93,6 +93,29 @@ def test_close_pairs_are_all_those_up_to_the_distance(spark, slab_lines):
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+@pytest.mark.parametrize("slab_lines", [3_000, 10_000])
+def test_counts_of_letters_rule_out_unlike_lines_but_no_similar_ones(spark, slab_lines):
+    random = Random(0)
+    lines, similar, unlike = [], set(), set()
+    # Made up for the test: a line, two copies with just the edits allowed, and another script.
+    for first in range(0, 4_800, 4):
+        length = 1_500 if first % 400 == 0 else random.randrange(80, 120)
+        text = "".join(random.choices("aaaaaabcde", k=length))
+        replaced, lengthened = "z" * (length // 5) + text[length // 5 :], text + "z" * (length // 4)
+        greek = "".join(random.choices("πρστυ", k=length))
+        fingerprint = signed_words(random.getrandbits(256))
+        for n, line in enumerate([text, replaced, lengthened, greek], first):
+            lines.append((n, n, len(line), fingerprint, line))
+        similar |= {(first, first + 1), (first, first + 2)}
+        unlike |= {(n, first + 3) for n in range(first, first + 3)}
+    schema = "line long, group long, length int, fingerprint array<long>, text string"
+    found = rows(close_pairs(table(spark, schema, lines), MAX_DISTANCE, 0.8, slab_lines))
+    distinct = {tuple(sorted(pair)) for pair in found}
+    assert len(distinct) == len(found)
+    assert similar <= distinct
+    assert len(unlike & distinct) < len(unlike) / 10
+
+
 def test_lines_are_not_copied_to_disk_for_each_slab_that_they_meet(spark, shuffled_bytes):
     random = Random(0)
     lines = [(n, n, 100, signed_words(random.getrandbits(256))) for n in range(11_000)]
