@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from firstrung.llm import edit_similarity
 from firstrung.llm.close_pairs import close_pairs
 from firstrung.llm.edit_similarity import are_similar, edit_distance, may_be_similar
 from firstrung.llm.line_dedup import dedup_lines
@@ -116,6 +117,53 @@ def test_counts_of_letters_rule_out_unlike_lines_but_no_similar_ones(spark, slab
     assert len(unlike & distinct) < len(unlike) / 10
 
 
+@pytest.mark.parametrize("slab_lines", [50, 1_000])
+def test_close_lines_of_one_kind_are_listed_only_if_their_own_letters_allow_it(spark, slab_lines):
+    random = Random(0)
+    lines, expected = [], []
+    # Made up for the test: a line, a copy with just the edits allowed, and one with an edit more.
+    for first in range(0, 300, 3):
+        length, fingerprint = random.randrange(20, 400), signed_words(random.getrandbits(256))
+        text = "".join(random.choices("abcde", k=length))
+        for n, edits in enumerate([0, length // 5, length // 5 + 1], first):
+            lines.append((n, n, length, fingerprint, "vwxyz"[first % 5] * edits + text[edits:]))
+        expected += [(first, first + 1), (first + 1, first + 2)]
+    schema = "line long, group long, length int, fingerprint array<long>, text string"
+    found = rows(close_pairs(table(spark, schema, lines), MAX_DISTANCE, 0.8, slab_lines))
+    assert sorted(tuple(sorted(pair)) for pair in found) == expected
+
+
+def test_long_unrelated_lines_are_told_apart_in_a_small_part_of_their_table(monkeypatch):
+    last_column, cells = edit_similarity._last_column, []
+
+    def counted(rises, falls, matches, in_reach):
+        matches = list(matches)
+        cells.append(len(matches) * in_reach.bit_count())
+        return last_column(rises, falls, matches, in_reach)
+
+    monkeypatch.setattr(edit_similarity, "_last_column", counted)
+    one, other = prose(0, 2_000), prose(1, 2_000)
+    assert not are_similar(one, other, 0.8)
+    assert 0 < sum(cells) < len(one) * len(other) / 10
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh "])
+def test_a_limit_changes_no_distance_within_it_wherever_the_edits_are(alphabet):
+    random = Random(0)
+    for length in [1, 127, 128, 129, 256, 257, *random.sample(range(2, 900), 20)]:
+        line, fresh = ("".join(random.choices(alphabet, k=length)) for _ in range(2))
+        shift = random.randint(1, 1 + length // 5)
+        scattered = "".join(c if random.random() < 0.9 else random.choice(["", "zz"]) for c in line)
+        shifted = "z" * shift + line[:-shift], line[shift:] + "z" * shift, line[shift:] + "z"
+        for other in (fresh, scattered, *shifted):
+            [(distance,)] = duckdb.execute("SELECT levenshtein(?, ?)", [line, other]).fetchall()
+            for pair in [(line, other), (other, line)]:
+                for limit in (distance, distance + 1, None):
+                    assert edit_distance(*pair, limit) == distance
+                for limit in (distance - 1, (distance - 1) // 2):
+                    assert edit_distance(*pair, limit) > limit
+
+
 def test_lines_are_not_copied_to_disk_for_each_slab_that_they_meet(spark, shuffled_bytes):
     random = Random(0)
     lines = [(n, n, 100, signed_words(random.getrandbits(256))) for n in range(11_000)]
